@@ -12,8 +12,8 @@ from bidsift.operators.metrics import binary_metrics, multiclass_metrics
 
 def as_cases(scored: DataFrame, models: Iterable[str], keep: Sequence[str]) -> DataFrame:
     """Return one row per input row and `model`, with `class_scores` and the labels `actual` and `predicted`."""
-    pairs = [f"'{name}', {name}" for name in models]
-    stacked = scored.selectExpr(*keep, "label AS actual", f"stack({len(pairs)}, {', '.join(pairs)}) AS (model, class_scores)")
+    entries = ", ".join(f"struct('{name}' AS model, {name} AS class_scores)" for name in models)
+    stacked = scored.selectExpr(*keep, "label AS actual", f"inline(array({entries}))")
     return with_columns(stacked, predicted=arg_max("class_scores"))
 
 

@@ -59,7 +59,7 @@ class KeywordModel:
     def fit(cls, rows: DataFrame, slots: TermSlots = KEYWORD_SLOTS) -> KeywordModel:
         """Fit on requests with `keywords` and `is_h`. Equal requests enter once, with their number as weight."""
         texts = checkpoint(distinct_texts(rows, n_requests="count(*)", n_positive="count_if(is_h = 1)"))
-        vocabulary = Vocabulary.fit_texts(texts, ranked=True)
+        vocabulary = Vocabulary.fit_texts(texts, "term_rank")
         totals = texts.selectExpr("coalesce(sum(n_requests), 0)", "coalesce(sum(n_positive), 0)").first()
 
         without_terms = texts.where("size(tokens) = 0")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions.sql import json_literal, named, with_columns
-from bidsift.operators.lookup import Lookup, attach
+from bidsift.operators.lookup import Lookup
 from bidsift.sources.storage import collect_bounded
 
 FACETS = ("device", "os", "browser")
@@ -53,10 +53,9 @@ class AgentRules:
         rows = collect_bounded(table.select(*AgentRule._fields), MAX_RULES, "user agent rules")
         return cls(AgentRule(*row) for row in rows)
 
-    def enrich(self, requests: DataFrame) -> DataFrame:
-        """Add the `AGENT_FEATURES` to every request."""
-        rows = fill_agent(requests)
-        winners = self._with_winners(rows.select("useragent").distinct())
+    def describe(self, requests: DataFrame) -> Lookup:
+        """Return the `AGENT_FEATURES` of each distinct agent of the requests."""
+        winners = self._with_winners(fill_agent(requests.select("useragent")).distinct())
 
         def output(facet: str, field: str) -> str:
             template = f"{facet}_rule.{field}"
@@ -70,7 +69,7 @@ class AgentRules:
             os=f"coalesce({output('os', 'family')}, '{NO_FAMILY}')",
             ua=f"coalesce({output('browser', 'family')}, '{NO_FAMILY}')",
         )
-        return attach(rows, Lookup.stage(winners.select("useragent", *features), "useragent"))
+        return Lookup.stage(winners.select("useragent", *features), "useragent")
 
     def coverage(self, requests: DataFrame) -> DataFrame:
         """Count the requests and distinct agents that each rule wins; null priority means no rule."""

@@ -55,6 +55,12 @@ def fill_unknown(enriched: DataFrame) -> DataFrame:
     return with_postal_code(enriched).fillna(UNKNOWN, [*AGENT_FEATURES, "base_path"])
 
 
+def _fit_levels(enriched: DataFrame, settings: FeatureSettings) -> tuple[LevelStats, KeepLists]:
+    columns = list(dict.fromkeys(["devicetype", *settings.min_shares, *settings.min_counts, *ENCODED_COLUMNS]))
+    stats = fit_target_stats(fill_unknown(enriched), columns)
+    return stats, KeepLists.fit(stats, settings.min_shares, settings.min_counts)
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """Everything that is needed to turn raw requests into features without refitting."""
@@ -68,17 +74,34 @@ class FeatureState:
     @classmethod
     def fit(cls, enriched: DataFrame, agent_rules: AgentRules, settings: FeatureSettings) -> FeatureState:
         """Fit on enriched, labelled rows in two scans: one of the categories and one of the keywords."""
-        columns = list(dict.fromkeys(["devicetype", *settings.min_shares, *settings.min_counts, *ENCODED_COLUMNS]))
-        stats, vocabulary = run_concurrently(
-            enriched.sparkSession,
-            [partial(fit_target_stats, fill_unknown(enriched), columns), partial(Vocabulary.fit, enriched, ranked=True)],
-        )
-        keep_lists = KeepLists.fit(stats, settings.min_shares, settings.min_counts)
-        return cls(settings, agent_rules, stats, keep_lists, vocabulary)
+        fits = [partial(_fit_levels, enriched, settings), partial(Vocabulary.fit, enriched, "term_rank")]
+        levels, vocabulary = run_concurrently(enriched.sparkSession, fits)
+        return cls(settings, agent_rules, *levels, vocabulary)
+
+    @classmethod
+    def fit_transform(
+        cls, enriched: DataFrame, fitted_on: str, agent_rules: AgentRules, settings: FeatureSettings
+    ) -> tuple[FeatureState, DataFrame]:
+        """Fit on the rows that meet a condition and transform all, with one scan fewer than doing so in turn."""
+        fits = [
+            partial(_fit_levels, enriched.where(fitted_on), settings),
+            partial(Vocabulary.fit_transform, enriched, fitted_on, "term_rank"),
+        ]
+        levels, (vocabulary, with_terms) = run_concurrently(enriched.sparkSession, fits)
+        state = cls(settings, agent_rules, *levels, vocabulary)
+        return state, state._with_level_features(with_terms)
 
     def transform(self, enriched: DataFrame) -> DataFrame:
         """Impute `devicetype` and add the buckets, both encodings and `terms` to enriched requests."""
-        rows = impute_mode(fill_unknown(self.vocabulary.with_terms(enriched)), self.level_stats, "devicetype")
+        return self._with_level_features(self.vocabulary.with_terms(enriched))
+
+    def featurize(self, requests: DataFrame) -> DataFrame:
+        """Enrich and transform raw requests."""
+        lookups = [partial(self.vocabulary.with_terms, requests), partial(self.agent_rules.describe, requests)]
+        return self._with_level_features(enrich(*run_concurrently(requests.sparkSession, lookups)))
+
+    def _with_level_features(self, enriched: DataFrame) -> DataFrame:
+        rows = impute_mode(fill_unknown(enriched), self.level_stats, "devicetype")
         rows = self.keep_lists.bucket(with_columns(rows, platformtype_top=bucket_by_list("platformtype")))
         rows = encode_levels(rows, self.level_stats, m=self.settings.smoothing)
         if self.settings.encode_octets:
@@ -89,10 +112,6 @@ class FeatureState:
             **{f"{octet}_ce": f"CAST({octet} AS BIGINT)" for octet in ("ip1", "ip2", "ip3")},
         )
 
-    def featurize(self, requests: DataFrame) -> DataFrame:
-        """Enrich and transform raw requests."""
-        return self.transform(enrich(requests, self.agent_rules))
-
     def save(self, path: str) -> None:
         """Store the state, replacing an older one."""
         spark = self.level_stats.table.sparkSession

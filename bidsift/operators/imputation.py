@@ -12,7 +12,6 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bidsift.constants import UNKNOWN
 from bidsift.functions.sql import double, json_literal, named, with_columns

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidsift.functions.fields import keyword_terms
 from bidsift.functions.sql import named, with_columns
@@ -22,6 +21,8 @@ from bidsift.sources.tables import write_table
 # A text's terms travel under its digest, so a long text is not repeated for each of them.
 TEXT_KEY = "unhex(sha2(coalesce(keywords, ''), 256))"
 
+ORDERS = {"term_index": ["term"], "term_rank": ["-df", "term"]}
+
 
 def distinct_texts(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Return each distinct `keywords` text as `text_key` and `tokens`, with aggregates over its rows."""
@@ -49,7 +50,8 @@ def attach_by_text(rows: DataFrame, per_text: DataFrame) -> DataFrame:
 class Vocabulary:
     """The fitted terms with their `df`, `n_occurrences` and smoothed `idf`.
 
-    A ranked vocabulary also has `term_rank`, from 0 by falling `df`, by which models place terms.
+    Fitting can number the terms from 0: as `term_index` in code point order, or as `term_rank` by
+    falling `df`, which is how models place them.
     """
 
     table: DataFrame
@@ -57,12 +59,19 @@ class Vocabulary:
     size_bytes: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, ranked: bool = False) -> Vocabulary:
+    def fit(cls, rows: DataFrame, numbered: str | None = None) -> Vocabulary:
         """Learn the terms of the requests' keywords."""
-        return cls.fit_texts(checkpoint(distinct_texts(rows, n_requests="count(*)")), ranked)
+        return cls.fit_texts(checkpoint(distinct_texts(rows, n_requests="count(*)")), numbered)
+
+    @classmethod
+    def fit_transform(cls, rows: DataFrame, fitted_on: str, numbered: str | None = None) -> tuple[Vocabulary, DataFrame]:
+        """Fit on the rows that meet a condition and add `terms` to all, finding the distinct texts only once."""
+        texts = checkpoint(distinct_texts(rows, n_requests=f"count_if({fitted_on})"))
+        vocabulary = cls.fit_texts(texts.where("n_requests > 0"), numbered)
+        return vocabulary, vocabulary._with_terms(rows, texts.drop("n_requests"))
 
     @classmethod
-    def fit_texts(cls, texts: DataFrame, ranked: bool = False) -> Vocabulary:
+    def fit_texts(cls, texts: DataFrame, numbered: str | None = None) -> Vocabulary:
         """Learn the terms from checkpointed `distinct_texts` that have `n_requests`."""
         n_requests = texts.selectExpr("coalesce(sum(n_requests), 0)").first()[0]
         counts = (
@@ -71,9 +80,7 @@ class Vocabulary:
             .agg(*named(df="sum(n_requests)", n_occurrences="sum(n_requests * n_occurrences)"))
         )
         table = with_columns(counts, idf=f"ln({1 + n_requests}D / (1 + df)) + 1")
-        if ranked:
-            table = number_rows(table, [], [F.desc("df"), "term"], "term_rank", start=0)
-        table = checkpoint(table)
+        table = number_rows(table, ORDERS[numbered], numbered) if numbered else checkpoint(table)
         return cls(table, *table.selectExpr("count(*)", total_bytes(table)).first())
 
     def save(self, path: str) -> Vocabulary:
@@ -112,8 +119,11 @@ class Vocabulary:
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         """Add `terms`, as in `weigh_texts`, to every request; it is empty without known terms."""
-        ranks = ["term_rank"] if "term_rank" in self.table.columns else []
-        weighed = attach_by_text(rows, self.weigh_texts(distinct_texts(rows), ranks))
+        return self._with_terms(rows, distinct_texts(rows))
+
+    def _with_terms(self, rows: DataFrame, texts: DataFrame) -> DataFrame:
+        numbers = [name for name in ORDERS if name in self.table.columns]
+        weighed = attach_by_text(rows, self.weigh_texts(texts, numbers))
         return with_columns(weighed, terms="coalesce(terms, array())")
 
 

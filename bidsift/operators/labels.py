@@ -92,16 +92,19 @@ def user_modes(requests: DataFrame, codes: Lookup) -> DataFrame:
     return with_columns(totals.where("n_rows = most"), n_winners=f"count(*) {per_user}").drop("most")
 
 
+def _with_codes(requests: DataFrame, codes: Lookup) -> DataFrame:
+    return with_columns(attach(labelled_rows(requests), codes), has_code="taxonomy IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class LabelRepair:
     """The repaired labels of one request log.
 
     Requests that agree in user, raw label and specialty are repaired alike, so the log is first
     reduced to one row per such group. However many requests a user has, the code list bounds the
-    number of their groups. Reports need nothing more; `rows` joins the outcome back to the requests.
+    number of their groups. Reports need nothing more; `apply` joins the outcome back to the requests.
     """
 
-    requests: DataFrame
     codes: Lookup
     label_groups: DataFrame
     from_user_mode: bool
@@ -119,10 +122,9 @@ class LabelRepair:
     ) -> LabelRepair:
         """Repair a log. With `from_user_mode`, a request's class is `tax1` instead of its own specialty."""
         codes = code_list(specialties)
-        rows = with_columns(attach(labelled_rows(requests), codes), has_code="taxonomy IS NOT NULL")
-        groups = rows.groupBy(*cls.GROUP_KEYS).agg(*named(n_rows="count(*)")).repartition(USER)
+        groups = _with_codes(requests, codes).groupBy(*cls.GROUP_KEYS).agg(*named(n_rows="count(*)"))
         voted = with_columns(
-            groups,
+            groups.repartition(USER),
             votes=f"sum(if(classification IS NULL, 0, n_rows)) OVER (PARTITION BY {USER}, classification)",
         )
         repaired = with_columns(
@@ -132,7 +134,7 @@ class LabelRepair:
                 first(classification) OVER (PARTITION BY {USER} ORDER BY votes DESC, classification),
                 classification)""",
         )
-        return cls(rows, codes, checkpoint(repaired.drop("votes")), from_user_mode, min_class_rows)
+        return cls(codes, checkpoint(repaired.drop("votes")), from_user_mode, min_class_rows)
 
     def classes(self) -> DataFrame:
         """Return each `raw_class`, its `n_rows` and the `taxonomy_pred` left after merging rare ones."""
@@ -149,15 +151,15 @@ class LabelRepair:
         """Return the groups with their `n_rows`, `is_h`, `tax1` and `taxonomy_pred`."""
         return self._with_class(self.label_groups)
 
-    def user_level_rows(self) -> DataFrame:
+    def apply_user_labels(self, requests: DataFrame) -> DataFrame:
         """Return the labelled requests with `code`, `classification`, `is_h` and `tax1`."""
         changed = self.label_groups.where("is_h <> is_hcp OR NOT tax1 <=> classification").drop("n_rows")
-        rows = attach(self.requests, Lookup.measure(changed, *self.GROUP_KEYS))
+        rows = attach(_with_codes(requests, self.codes), Lookup.measure(changed, *self.GROUP_KEYS))
         return with_columns(rows, is_h="coalesce(is_h, is_hcp)", tax1="coalesce(tax1, classification)")
 
-    def rows(self) -> DataFrame:
-        """Return the labelled requests with all repaired labels."""
-        return self._with_class(self.user_level_rows())
+    def apply(self, requests: DataFrame) -> DataFrame:
+        """Return the labelled requests of the repaired log with all repaired labels."""
+        return self._with_class(self.apply_user_labels(requests))
 
     def _with_raw_class(self, rows: DataFrame) -> DataFrame:
         specialty = "tax1" if self.from_user_mode else "classification"

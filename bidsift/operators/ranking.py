@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidsift.functions.hashing import shuffle_hash
-from bidsift.functions.sql import named, with_columns
+from bidsift.functions.sql import json_literal, named, with_columns
 from bidsift.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
@@ -27,10 +27,19 @@ def running_sums(rows: DataFrame, groups: Sequence[str], order: Order, **sums: s
     return _sum_across_slices(checkpoint(ranged), groups, order, sums)
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add a column that numbers the rows of each group in the given order."""
-    counted = running_sums(rows, groups, order, _count="1L")
-    return with_columns(counted, **{name: f"_count + {start - 1}"}).drop("_count", "_count_total")
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a column that numbers all rows from 0 by the SQL expressions in `order`, and checkpoint them."""
+    # Within a sorted partition the generated ids count up, so only each partition's start is missing.
+    ordered = rows.orderBy(*map(F.expr, order))
+    stored = checkpoint(with_columns(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
+    slices = sorted(stored.groupBy("_slice").agg(*named(size="count(*)", first="min(_serial)")).collect())
+
+    shifts, start = [0] * (slices[-1][0] + 1 if slices else 0), 0
+    for index, size, first in slices:
+        shifts[index] = start - first
+        start += size
+    number = F.get(json_literal(shifts, "array<bigint>"), "_slice") + F.col("_serial")
+    return stored.withColumn(name, number).drop("_slice", "_serial")
 
 
 def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:

@@ -22,11 +22,12 @@ from bidsift.sources.tables import read_checked, read_csv, table_path
 class Locations:
     """Where the inputs lie. Each is a Parquet table, a Latin-1 `.csv` file or a folder of such files.
 
-    Without `agent_rules`, the built-in rules for widespread agents apply.
+    Jobs that only train need no `scoring_requests`. Without `agent_rules`, the built-in rules for
+    widespread agents apply.
     """
 
     bid_requests: str
-    scoring_requests: str
+    scoring_requests: str | None
     specialties: str
     agent_rules: str | None = None
 
@@ -43,8 +44,10 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return any(name.lower().endswith((".csv", ".csv.gz")) for name in list_names(spark, path))
 
 
-def read_requests(spark: SparkSession, path: str, schema: StructType, load_dir: str | None = None) -> DataFrame:
+def read_requests(spark: SparkSession, path: str | None, schema: StructType, load_dir: str | None = None) -> DataFrame:
     """Read requests. CSV files are first loaded into `load_dir`, which also gets their quarantine."""
+    if path is None:
+        return spark.createDataFrame([], schema).limit(0)
     if _holds_csv(spark, path):
         return load_files(spark, path, output_folder(spark, load_dir), schema).select(*schema.names)
     return read_checked(spark, path, schema)
@@ -86,5 +89,5 @@ class Inputs:
 
     def check_ids(self) -> None:
         """Refuse null or repeated request ids. Specialty codes are checked wherever they are used."""
-        require_unique_key(self.bid_requests, "id", "bid_requests")
-        require_unique_key(self.scoring_requests, "id", "scoring_requests")
+        names = ("bid_requests", "scoring_requests")
+        run_concurrently(self.spark, [partial(require_unique_key, getattr(self, name), "id", name) for name in names])

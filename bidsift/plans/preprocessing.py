@@ -1,25 +1,26 @@
 """The preprocessing job: from raw requests to stored feature tables.
 
-Under its output folder it writes
+Under its output folder it writes the following, with one `dataset=<name>` table for each dataset:
 
-    enriched/            both kinds of request with repaired labels and row features
-    state/               the fitted `FeatureState`
-    features/            every feature of every request, partitioned by dataset
-    variants/<name>/     the same rows with one encoder and one kind of term value
-    report/              table shapes and label counts
+    enriched/          both kinds of request with repaired labels and row features
+    features/          every feature of every request
+    variants/<name>/   the same rows with one encoder and one kind of term value
+
+Beside them lie the fitted `FeatureState` in `state/`, and table shapes and label counts in `report/`.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsift.constants import LABELLED, SCORING, TRAIN
+from bidsift.constants import HOLDOUT, LABELLED, SCORING, TRAIN
 from bidsift.functions.sql import named, with_columns
+from bidsift.learning.tasks import FEATURES, KEYS
 from bidsift.operators.encoders import ENCODED_COLUMNS
 from bidsift.operators.enrichment import enrich
 from bidsift.operators.features import FeatureSettings, FeatureState
@@ -27,7 +28,7 @@ from bidsift.operators.labels import LabelRepair, stack_datasets
 from bidsift.operators.sampling import split_by_user, stratified_split
 from bidsift.plans.inputs import Inputs
 from bidsift.session import run_concurrently
-from bidsift.sources.tables import write_table
+from bidsift.sources.tables import spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +39,17 @@ VARIANTS = {
     "ce_tfidf": ("ce", "weight"),
     "ce_counts": ("ce", "n_occurrences"),
 }
+MODEL_VARIANT = "mee_tfidf"
+
+# Nothing is fitted on these once the row features exist.
+_SPENT_COLUMNS = ("bidrequestip", "ip4", "useragent", "url", "channeltype", "taxonomy", "code", "classification", "tax1")
 
 
 def select_variant(features: DataFrame, name: str) -> DataFrame:
     """Keep one encoder's columns and one kind of term value; all other columns stay."""
     encoder, value = VARIANTS[name]
     other_encoder = "ce" if encoder == "mee" else "mee"
-    terms = f"transform(terms, t -> struct(t.term AS term, t.term_rank AS term_rank, t.{value} AS {value}))"
+    terms = f"arrays_zip(terms.term, terms.term_rank, terms.{value})"
     return with_columns(features, terms=terms).drop(*(f"{column}_{other_encoder}" for column in ENCODED_COLUMNS))
 
 
@@ -61,18 +66,25 @@ class FeatureTables:
         """Open the outputs of an earlier run."""
         return cls(path, spark.read.parquet(f"{path}/features"), FeatureState.load(spark, f"{path}/state"))
 
-    def variant(self, name: str) -> DataFrame:
-        """Read a stored variant, with all its datasets."""
-        return self.features.sparkSession.read.parquet(f"{self.path}/variants/{name}")
+    def variant(self, name: str, dataset: str) -> DataFrame:
+        """Read one dataset of a stored variant."""
+        return self.features.sparkSession.read.parquet(f"{self.path}/variants/{name}/dataset={dataset}")
 
 
-def store_enriched(inputs: Inputs, path: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def store_enriched(
+    inputs: Inputs, path: str, settings: FeatureSettings = FeatureSettings(), without: Sequence[str] = ()
+) -> DataFrame:
     """Store the snapshot that every fit starts from: the datasets 'labelled' and 'scoring' in one schema."""
-    repair = LabelRepair.fit(
-        inputs.bid_requests, inputs.specialties, settings.class_from_user_mode, settings.min_class_rows
-    )
-    requests = stack_datasets(repair.rows(), inputs.scoring_requests)
-    return write_table(enrich(requests, inputs.agent_rules), path, partition_by=["dataset"])
+
+    def repaired() -> DataFrame:
+        options = (settings.class_from_user_mode, settings.min_class_rows)
+        return LabelRepair.fit(inputs.bid_requests, inputs.specialties, *options).apply(spread(inputs.bid_requests))
+
+    describe_agents = partial(inputs.agent_rules.describe, stack_datasets(inputs.bid_requests, inputs.scoring_requests))
+    _, labelled, agents = run_concurrently(inputs.spark, [inputs.check_ids, repaired, describe_agents])
+    enriched = enrich(stack_datasets(labelled, spread(inputs.scoring_requests)), agents).drop(*without)
+    run_concurrently(inputs.spark, _dataset_writes(enriched, path, [LABELLED, SCORING]))
+    return inputs.spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
 def build_feature_tables(
@@ -87,29 +99,58 @@ def build_feature_tables(
     State is fitted on the dataset 'train' and applied alike to 'train', 'holdout' and 'scoring'.
     Without a holdout, for final training, it is fitted on the whole dataset 'labelled'.
     """
-    spark = inputs.spark
-    inputs.check_ids()
     enriched = store_enriched(inputs, f"{path}/enriched", settings)
+    tables = _store_features(inputs, enriched, path, settings, with_holdout, lambda features: features)
+
+    datasets = [TRAIN, HOLDOUT, SCORING] if with_holdout else [LABELLED, SCORING]
+    writes = [partial(write_table, _label_report(tables.features), f"{path}/report")]
+    for name in variants:
+        writes += _dataset_writes(select_variant(tables.features, name), f"{path}/variants/{name}", datasets)
+    run_concurrently(inputs.spark, writes)
+    return tables
+
+
+def build_model_table(
+    inputs: Inputs, path: str, settings: FeatureSettings = FeatureSettings(), with_holdout: bool = True
+) -> FeatureTables:
+    """Run the job for the models' sake alone: store only keys, labels, the default features and weights."""
+
+    def model_columns(features: DataFrame) -> DataFrame:
+        return select_variant(features, MODEL_VARIANT).select(*KEYS, "is_hcp", "is_h", "taxonomy_pred", *FEATURES, "terms")
 
-    labelled = fitted_on = enriched.where(f"dataset = '{LABELLED}'")
+    enriched = store_enriched(inputs, f"{path}/enriched", settings, without=_SPENT_COLUMNS)
+    return _store_features(inputs, enriched, path, settings, with_holdout, model_columns)
+
+
+def _store_features(
+    inputs: Inputs,
+    enriched: DataFrame,
+    path: str,
+    settings: FeatureSettings,
+    with_holdout: bool,
+    select: Callable[[DataFrame], DataFrame],
+) -> FeatureTables:
     if with_holdout:
         split = split_by_user if settings.split_by_user else stratified_split
-        labelled = split(labelled, share=settings.holdout_share, seed=settings.seed)
-        fitted_on = labelled.where(f"dataset = '{TRAIN}'")
-    state = FeatureState.fit(fitted_on, inputs.agent_rules, settings)
-
-    def store_features() -> DataFrame:
-        requests = labelled.unionByName(enriched.where(f"dataset = '{SCORING}'"))
-        return write_table(state.transform(requests), f"{path}/features", partition_by=["dataset"])
-
-    features, _ = run_concurrently(spark, [store_features, partial(state.save, f"{path}/state")])
-    writes = [
-        partial(write_table, select_variant(features, name), f"{path}/variants/{name}", ["dataset"])
-        for name in variants
-    ]
-    run_concurrently(spark, [*writes, partial(write_table, _label_report(features), f"{path}/report")])
+        labelled = split(enriched.where(f"dataset = '{LABELLED}'"), share=settings.holdout_share, seed=settings.seed)
+        enriched = labelled.unionByName(enriched.where(f"dataset = '{SCORING}'"))
+    fitted_on = f"dataset = '{TRAIN if with_holdout else LABELLED}'"
+    state, features = FeatureState.fit_transform(enriched, fitted_on, inputs.agent_rules, settings)
     log.info("Fitted on %d rows with %d terms", state.level_stats.totals["n_rows"], state.vocabulary.n_terms)
-    return FeatureTables(path, features, state)
+
+    writes = [partial(write_table, select(features), f"{path}/features", ["dataset"]), partial(state.save, f"{path}/state")]
+    stored, _ = run_concurrently(inputs.spark, writes)
+    return FeatureTables(path, stored, state)
+
+
+def _dataset_writes(rows: DataFrame, path: str, datasets: Sequence[str]) -> list[Callable[[], None]]:
+    """Return one write per dataset. Where datasets are read apart anyway, this spares a partitioned write's sort."""
+
+    def write(dataset: str) -> None:
+        part = rows.where(f"dataset = '{dataset}'").drop("dataset")
+        part.write.mode("overwrite").parquet(f"{path}/dataset={dataset}")
+
+    return [partial(write, dataset) for dataset in datasets]
 
 
 def _label_report(features: DataFrame) -> DataFrame:

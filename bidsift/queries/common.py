@@ -1,14 +1,16 @@
 """Inputs that many queries start from."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.operators.agents import AgentRules
+from bidsift.operators.enrichment import enrich
 from bidsift.operators.labels import LabelRepair, labelled_rows, stack_datasets
 from bidsift.plans.inputs import Inputs, Locations
-from bidsift.plans.preprocessing import FeatureTables, build_feature_tables
+from bidsift.plans.preprocessing import FeatureTables, build_model_table
 from bidsift.sources.tables import read_table
 
 
@@ -28,20 +30,35 @@ def label_repair(spark: SparkSession, data_dir: str, from_user_mode: bool = Fals
     return LabelRepair.fit(requests, specialties, from_user_mode)
 
 
+def repaired_requests(spark: SparkSession, data_dir: str, from_user_mode: bool = False) -> DataFrame:
+    """Return the labelled requests with their repaired labels."""
+    return label_repair(spark, data_dir, from_user_mode).apply(read_table(spark, data_dir, "bid_requests"))
+
+
 def agent_rules(spark: SparkSession, data_dir: str) -> AgentRules:
     """Return the data folder's user agent rules."""
     return AgentRules.from_table(read_table(spark, data_dir, "agent_rules"))
 
 
+def enriched(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Add all row features to requests, using the data folder's user agent rules."""
+    return enrich(requests, agent_rules(spark, data_dir).describe(requests))
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Return the inputs of the feature and model jobs."""
     return Inputs.read(spark, Locations.in_folder(data_dir))
 
 
 def model_tables(spark: SparkSession, data_dir: str, folder: str, with_holdout: bool = True) -> FeatureTables:
-    """Build and store the one feature table that models read, without the variants."""
-    inputs = read_inputs(spark, data_dir)
-    return build_feature_tables(inputs, f"{folder}/preprocessing", variants=(), with_holdout=with_holdout)
+    """Build and store just what models read of the feature tables."""
+    return build_model_table(read_inputs(spark, data_dir), f"{folder}/preprocessing", with_holdout=with_holdout)
+
+
+def labelled_model_tables(spark: SparkSession, data_dir: str, folder: str, with_holdout: bool = True) -> FeatureTables:
+    """Do the same without the scoring requests."""
+    inputs = Inputs.read(spark, replace(Locations.in_folder(data_dir), scoring_requests=None))
+    return build_model_table(inputs, f"{folder}/preprocessing", with_holdout=with_holdout)
 
 
 def stacked(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,12 +7,12 @@ from bidsift.functions.sql import named
 from bidsift.operators import encoders, imputation
 from bidsift.operators.buckets import MIN_COUNTS, MIN_SHARES, KeepLists
 from bidsift.operators.encoders import ENCODED_COLUMNS
-from bidsift.operators.enrichment import enrich, with_encoder_levels, with_postal_code, with_site
+from bidsift.operators.enrichment import with_encoder_levels, with_postal_code, with_site
 from bidsift.operators.features import fill_unknown
 from bidsift.operators.labels import HAS_SPECIALTY, propagate_label
 from bidsift.operators.levels import LevelStats
 from bidsift.operators.sampling import deal_folds
-from bidsift.queries.common import agent_rules, all_requests, label_repair, labelled_requests
+from bidsift.queries.common import all_requests, enriched, labelled_requests, repaired_requests
 from bidsift.sources.storage import checkpoint, output_folder
 from bidsift.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the lists of the levels that are common enough to keep their name."""
-    rows = fill_unknown(enrich(labelled_requests(spark, data_dir), agent_rules(spark, data_dir)))
+    rows = fill_unknown(enriched(spark, data_dir, labelled_requests(spark, data_dir)))
     keep_lists = KeepLists.fit(LevelStats.fit(rows, [*MIN_SHARES, *MIN_COUNTS]))
     return keep_lists.save(f"{output_folder(spark, output_dir)}/keep_lists").table
 
@@ -43,7 +43,7 @@ def bucket_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn devices, systems, browsers and sites with too few labelled requests into 'Others'."""
-    rows = fill_unknown(enrich(all_requests(spark, data_dir), agent_rules(spark, data_dir)))
+    rows = fill_unknown(enriched(spark, data_dir, all_requests(spark, data_dir)))
     stats = LevelStats.fit(rows.where(f"dataset = '{LABELLED}'"), list(MIN_COUNTS))
     bucketed = KeepLists.fit(stats, min_shares={}).bucket(rows)
     return bucketed.select("dataset", "id", *(f"{column}_top" for column in MIN_COUNTS))
@@ -75,6 +75,6 @@ def m_estimate_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFra
 
 def m_estimate_encode_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site a smoothed share of every specialty."""
-    rows = with_site(label_repair(spark, data_dir).rows().where(HAS_SPECIALTY))
+    rows = with_site(repaired_requests(spark, data_dir).where(HAS_SPECIALTY))
     pairs = rows.groupBy("base_path", "taxonomy_pred").agg(*named(n_pair="count(*)"))
     return encoders.class_encodings(checkpoint(pairs), "base_path", "taxonomy_pred")

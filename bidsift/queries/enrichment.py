@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.functions import address, fields
-from bidsift.functions.sql import named, with_columns
+from bidsift.functions.sql import named
 from bidsift.operators.agents import AGENT_FEATURES, fill_agent
 from bidsift.operators.enrichment import ADDRESS_FEATURES, URL_FEATURES, with_address_features, with_url_features
 from bidsift.operators.labels import USER, fill_user
 from bidsift.plans.preprocessing import store_enriched
-from bidsift.queries.common import agent_rules, read_inputs
+from bidsift.queries.common import agent_rules, enriched, read_inputs
 from bidsift.sources.storage import output_folder
 from bidsift.sources.tables import read_table, write_table
 
@@ -29,8 +29,7 @@ def ip_scope(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def enrich_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read device, operating system and browser from each request's user agent."""
-    requests = read_table(spark, data_dir, "bid_requests")
-    return agent_rules(spark, data_dir).enrich(requests).select("id", *AGENT_FEATURES)
+    return enriched(spark, data_dir, read_table(spark, data_dir, "bid_requests")).select("id", *AGENT_FEATURES)
 
 
 def agent_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

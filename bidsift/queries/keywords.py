@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidsift.constants import LABELLED
 from bidsift.learning.logistic import KeywordModel
 from bidsift.operators.keywords import Vocabulary, top_terms
 from bidsift.operators.labels import propagate_label
-from bidsift.operators.ranking import number_rows, top_rows
-from bidsift.queries.common import all_requests, label_repair, labelled_requests
+from bidsift.operators.ranking import top_rows
+from bidsift.queries.common import all_requests, labelled_requests, repaired_requests
 from bidsift.sources.storage import output_folder
 from bidsift.sources.tables import read_table
 
 
 def keyword_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store every term of the labelled requests, with its frequencies and idf."""
-    fitted = Vocabulary.fit(labelled_requests(spark, data_dir))
-    indexed = Vocabulary(number_rows(fitted.table, [], ["term"], "term_index", start=0), fitted.n_terms, fitted.size_bytes)
-    stored = indexed.save(f"{output_folder(spark, output_dir)}/vocabulary")
+    vocabulary = Vocabulary.fit(labelled_requests(spark, data_dir), numbered="term_index")
+    stored = vocabulary.save(f"{output_folder(spark, output_dir)}/vocabulary")
     return stored.table.select("term", "term_index", "df", "n_occurrences", "idf")
 
 
 def _request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocabulary = Vocabulary.fit(labelled_requests(spark, data_dir))
-    return vocabulary.with_terms(all_requests(spark, data_dir)).selectExpr("dataset", "id", "inline(terms)")
+    _, rows = Vocabulary.fit_transform(all_requests(spark, data_dir), fitted_on=f"dataset = '{LABELLED}'")
+    return rows.selectExpr("dataset", "id", "inline(terms)")
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten terms that are most typical of each class, by mean TF-IDF weight."""
-    return top_terms(label_repair(spark, data_dir).rows(), "taxonomy_pred")
+    return top_terms(repaired_requests(spark, data_dir), "taxonomy_pred")
 
 
 def keyword_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

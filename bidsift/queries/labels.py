@@ -7,19 +7,19 @@ from bidsift.functions.sql import named, with_columns
 from bidsift.operators import labels
 from bidsift.operators.labels import IDENTIFIED_USER, IS_IDENTIFIED, USER
 from bidsift.operators.profiling import code_coverage
-from bidsift.queries.common import label_repair, labelled_requests
+from bidsift.queries.common import label_repair, labelled_requests, repaired_requests
 from bidsift.sources.tables import read_table
 
 
 def repair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every labelled request its repaired flag, its specialty names and its training class."""
-    rows = label_repair(spark, data_dir).rows()
+    rows = repaired_requests(spark, data_dir)
     return rows.select("id", USER, "is_hcp", "is_h", "code", "classification", "tax1", "taxonomy_pred")
 
 
 def label_from_user_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each request's class from its user's leading specialty, which also labels rows without a code."""
-    return label_repair(spark, data_dir, from_user_mode=True).rows().select("id", "is_h", "tax1", "taxonomy_pred")
+    return repaired_requests(spark, data_dir, from_user_mode=True).select("id", "is_h", "tax1", "taxonomy_pred")
 
 
 def propagate_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def propagate_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each user's leading specialty beside the request's own."""
-    return label_repair(spark, data_dir).user_level_rows().select("id", "classification", "tax1")
+    rows = label_repair(spark, data_dir).apply_user_labels(read_table(spark, data_dir, "bid_requests"))
+    return rows.select("id", "classification", "tax1")
 
 
 def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from bidsift.plans.inputs import Locations
 from bidsift.plans.modelling import FINAL_MODEL, start_experiment, task_rows
 from bidsift.plans.preprocessing import FeatureTables
 from bidsift.plans.workflow import Workflow
-from bidsift.queries.common import model_tables, stacked
+from bidsift.queries.common import labelled_model_tables, model_tables, stacked
 from bidsift.session import run_concurrently
 from bidsift.sources import schemas
 from bidsift.sources.storage import output_folder
@@ -43,7 +43,7 @@ ENSEMBLE_FAMILIES = ("logistic", "discriminant", "bayes", "tree", "forest")
 
 
 def _compare(spark: SparkSession, data_dir: str, folder: str, task: Task) -> DataFrame:
-    with start_experiment(model_tables(spark, data_dir, folder), task) as experiment:
+    with start_experiment(labelled_model_tables(spark, data_dir, folder), task) as experiment:
         leaderboard = write_table(experiment.compare(COMPARED_FAMILIES[task]), f"{folder}/leaderboard")
         best = experiment.refit({family: Candidate.original(family) for family in best_families(leaderboard)})
     ModelSet(experiment.vectorizer, best, final=next(iter(best))).save(spark, f"{folder}/models")
@@ -61,7 +61,7 @@ def compare_models_specialty(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _tune(spark: SparkSession, data_dir: str, folder: str, task: Task, family: str) -> DataFrame:
-    with start_experiment(model_tables(spark, data_dir, folder), task) as experiment:
+    with start_experiment(labelled_model_tables(spark, data_dir, folder), task) as experiment:
         trials = write_table(experiment.tune([family], experiment.settings.tuning_draws), f"{folder}/trials")
         chosen = experiment.refit(experiment.chosen(trials))
     ModelSet(experiment.vectorizer, chosen, final=family).save(spark, f"{folder}/models")
@@ -82,7 +82,7 @@ def tune_model_specialty(
 
 def _ensemble_cases(spark: SparkSession, data_dir: str, folder: str, task: Task) -> DataFrame:
     """Fit and store five members with their blends and stacks, and return their holdout cases."""
-    tables = model_tables(spark, data_dir, folder)
+    tables = labelled_model_tables(spark, data_dir, folder)
     with start_experiment(tables, task) as experiment:
         ranked = experiment.chosen(experiment.tune(ENSEMBLE_FAMILIES, draws=0))
         fitted = experiment.combine({f"member{place}": member for place, member in enumerate(ranked.values(), 1)})
@@ -121,7 +121,7 @@ def _fit_on_train(tables: FeatureTables, task: Task, candidate: Candidate) -> Mo
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank, per task, the ten encoded features and terms that a random forest gains most from."""
-    tables = model_tables(spark, data_dir, output_folder(spark, output_dir))
+    tables = labelled_model_tables(spark, data_dir, output_folder(spark, output_dir))
 
     def rank(task: Task) -> DataFrame:
         forest = _fit_on_train(tables, task, Candidate.original("forest"))
@@ -132,7 +132,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str
 
 def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank, per task, the inputs of a two-member stack by the holdout accuracy that shuffling them costs."""
-    tables = model_tables(spark, data_dir, output_folder(spark, output_dir))
+    tables = labelled_model_tables(spark, data_dir, output_folder(spark, output_dir))
 
     def rank(task: Task) -> DataFrame:
         with start_experiment(tables, task) as experiment:

@@ -9,7 +9,7 @@ from bidsift.operators.encoders import ENCODED_COLUMNS
 from bidsift.operators.enrichment import with_encoder_levels, with_postal_code, with_site
 from bidsift.operators.labels import IS_IDENTIFIED, USER
 from bidsift.operators.levels import level_shares
-from bidsift.queries.common import all_requests, for_both_sources, label_repair, labelled_requests
+from bidsift.queries.common import all_requests, for_both_sources, labelled_requests, repaired_requests
 
 CATEGORY_COLUMNS = (
     "devicetype",
@@ -40,7 +40,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe who visits each site: requests, users, professionals and the leading specialty."""
-    return profiling.audience(with_site(label_repair(spark, data_dir).rows()), "base_path")
+    return profiling.audience(with_site(repaired_requests(spark, data_dir)), "base_path")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,6 @@ def approx_frequent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_specialty_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the identified users of each class that each site reaches."""
-    rows = with_site(label_repair(spark, data_dir).rows()).where(f"taxonomy_pred IS NOT NULL AND {IS_IDENTIFIED}")
+    rows = with_site(repaired_requests(spark, data_dir)).where(f"taxonomy_pred IS NOT NULL AND {IS_IDENTIFIED}")
     reach = named(n_requests="count(*)", approx_users=sketches.approx_distinct(USER))
     return rows.groupBy("base_path", "taxonomy_pred").agg(*reach)

@@ -6,13 +6,13 @@ from bidsift.constants import TRAIN
 from bidsift.learning.tasks import TASKS
 from bidsift.operators import sampling
 from bidsift.operators.labels import USER, propagate_label
-from bidsift.queries.common import label_repair
+from bidsift.queries.common import repaired_requests
 from bidsift.sources.storage import checkpoint
 from bidsift.sources.tables import read_table
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_repair(spark, data_dir).rows().select("id", *sampling.LABEL_STRATA)
+    return repaired_requests(spark, data_dir).select("id", *sampling.LABEL_STRATA)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return table.select(*schema.names)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Rebalance a stored table that has fewer splits than the cluster has cores, before costly work per row."""
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if is_narrow else scan
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an older one, and return the stored rows."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
