@@ -7,7 +7,7 @@ plan through `F.lit` or `json_literal` and are never pasted into SQL.
 import json
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,11 @@ def json_literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def literal_table(spark: SparkSession, records: list[dict], fields: str) -> DataFrame:
+    """Return a few records as a table, given DDL such as 'name: string'. A missing field is null."""
+    return spark.range(1, numPartitions=1).select(F.inline(json_literal(records, f"array<struct<{fields}>>")))
+
+
 def double(value: float | None) -> str:
     """A DOUBLE literal that keeps every digit of the value."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"

@@ -10,7 +10,8 @@ _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+"
 
 def clean(url: str) -> str:
     """Drop what browsers ignore: leading spaces and control characters, tabs and line breaks."""
-    return rf"regexp_replace({url}, r'^[\x00-\x20]+|[\t\r\n]', '')"
+    trimmed = rf"if(ascii({url}) > 32, {url}, regexp_replace({url}, r'^[\x00-\x20]+', ''))"
+    return rf"replace(replace(replace({trimmed}, '\t'), '\r'), '\n')"
 
 
 def scheme(url: str) -> str:

@@ -38,7 +38,7 @@ def _optimum(rows: DataFrame, size: int, n_rows: int, n_positive: int) -> tuple[
     if n_positive in (0, n_rows):
         return np.zeros(size), (math.inf if n_positive else -math.inf) if n_rows else None
     estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / n_rows, standardization=False, family="binomial", tol=1e-12, maxIter=2_000
+        weightCol="weight", regParam=1 / n_rows, standardization=False, family="binomial", tol=1e-9, maxIter=2_000
     )
     model = estimator.fit(checkpoint(rows).coalesce(useful_partitions(n_rows)))
     return model.coefficients.toArray(), model.intercept

@@ -6,20 +6,31 @@ The rules become one native expression, which runs once per distinct agent and n
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.functions.sql import json_literal, named, with_columns
-from bidsift.operators.lookup import Lookup
+from bidsift.functions.sql import json_literal, literal_table, named, with_columns
+from bidsift.operators.lookup import Lookup, attach
 from bidsift.sources.storage import collect_bounded
 
 FACETS = ("device", "os", "browser")
-AGENT_FEATURES = ("device_brand", "device_family", "device_model", "os", "ua")
 MISSING_AGENT = " "
 NO_FAMILY = "Other"
 MAX_RULES = 10_000
+MAX_LISTED_AGENTS = 100_000
+
+# Each feature: the facet whose winning rule decides it, and the field of that rule.
+_SOURCES = {
+    "device_brand": ("device", "brand"),
+    "device_family": ("device", "family"),
+    "device_model": ("device", "model"),
+    "os": ("os", "family"),
+    "ua": ("browser", "family"),
+}
+AGENT_FEATURES = tuple(_SOURCES)
 
 
 class AgentRule(NamedTuple):
@@ -41,6 +52,10 @@ def fill_agent(requests: DataFrame) -> DataFrame:
     return requests.fillna({"useragent": MISSING_AGENT})
 
 
+def _count_agents(requests: DataFrame) -> DataFrame:
+    return fill_agent(requests).groupBy("useragent").agg(*named(n_requests="count(*)"))
+
+
 class AgentRules:
     """A rule table, ready to apply."""
 
@@ -53,52 +68,70 @@ class AgentRules:
         rows = collect_bounded(table.select(*AgentRule._fields), MAX_RULES, "user agent rules")
         return cls(AgentRule(*row) for row in rows)
 
-    def describe(self, requests: DataFrame) -> Lookup:
-        """Return the `AGENT_FEATURES` of each distinct agent of the requests."""
-        winners = self._with_winners(fill_agent(requests.select("useragent")).distinct())
-
-        def output(facet: str, field: str) -> str:
-            template = f"{facet}_rule.{field}"
-            group = f"regexp_extract(useragent, {facet}_rule.pattern, 1)"
-            return f"if(contains({template}, '$1'), replace({template}, '$1', {group}), {template})"
-
-        features = named(
-            device_brand=output("device", "brand"),
-            device_family=f"coalesce({output('device', 'family')}, '{NO_FAMILY}')",
-            device_model=output("device", "model"),
-            os=f"coalesce({output('os', 'family')}, '{NO_FAMILY}')",
-            ua=f"coalesce({output('browser', 'family')}, '{NO_FAMILY}')",
-        )
-        return Lookup.stage(winners.select("useragent", *features), "useragent")
+    def match(self, rows: DataFrame, agent: str = "useragent") -> DataFrame:
+        """Add `matched`, a struct of the `AGENT_FEATURES` of an SQL expression, by running the rules on each row."""
+
+        def feature(facet: str, field: str) -> str:
+            template, group = f"{facet}_rule.{field}", f"regexp_extract({agent}, {facet}_rule.pattern, 1)"
+            text = f"if(contains({template}, '$1'), replace({template}, '$1', {group}), {template})"
+            return f"coalesce({text}, '{NO_FAMILY}')" if field == "family" else text
+
+        features = ", ".join(f"{feature(*source)} AS {name}" for name, source in _SOURCES.items())
+        return self._with_winners(rows, agent).selectExpr(*rows.columns, f"struct({features}) AS matched")
+
+    def describe(self, requests: DataFrame) -> AgentFeatures:
+        """Match each distinct agent of the requests once."""
+        agents = Lookup.stage(self.match(_count_agents(requests)), "useragent")
+        if agents.fits_broadcast:
+            return AgentFeatures(agents)
+        n_requests = agents.table.selectExpr("sum(n_requests)").first()[0]
+        frequent = agents.table.where(f"n_requests > {n_requests // MAX_LISTED_AGENTS}")
+        return AgentFeatures(Lookup.measure(frequent, "useragent"), rules_for_unlisted=self)
 
     def coverage(self, requests: DataFrame) -> DataFrame:
         """Count the requests and distinct agents that each rule wins; null priority means no rule."""
-        agents = fill_agent(requests).groupBy("useragent").agg(*named(n_requests="count(*)"))
         facets = ", ".join(f"'{facet}', {facet}_rule.priority" for facet in FACETS)
-        wins = self._with_winners(agents).selectExpr(
-            f"stack({len(FACETS)}, {facets}) AS (facet, priority)", "n_requests", "1L AS n_agents"
+        wins = self._with_winners(_count_agents(requests), "useragent").selectExpr(
+            f"stack({len(FACETS)}, {facets}) AS (facet, priority)", "n_requests"
         )
+        outcomes = [{"facet": facet} for facet in FACETS] + [rule._asdict() for rule in self.rules]
+        placeholders = literal_table(requests.sparkSession, outcomes, "facet: string, priority: int")
         return (
-            wins.unionByName(with_columns(self._outcomes(requests.sparkSession), n_requests="0L", n_agents="0L"))
+            wins.unionByName(placeholders, allowMissingColumns=True)
             .groupBy("facet", "priority")
-            .agg(*named(n_requests="sum(n_requests)", n_agents="sum(n_agents)"))
+            .agg(*named(n_requests="coalesce(sum(n_requests), 0)", n_agents="count(n_requests)"))
         )
 
-    def _outcomes(self, spark: SparkSession) -> DataFrame:
-        outcomes = [{"facet": facet} for facet in FACETS] + [rule._asdict() for rule in self.rules]
-        listed = json_literal(outcomes, "array<struct<facet: string, priority: int>>")
-        return spark.range(1, numPartitions=1).select(F.inline(listed))
-
-    def _with_winners(self, agents: DataFrame) -> DataFrame:
+    def _with_winners(self, rows: DataFrame, agent: str) -> DataFrame:
         """Add `<facet>_rule`: the winning rule as a struct, or null."""
-        return agents.withColumns({f"{facet}_rule": self._winner(facet) for facet in FACETS})
+        return rows.withColumns({f"{facet}_rule": self._winner(facet, F.expr(agent)) for facet in FACETS})
 
-    def _winner(self, facet: str) -> Column:
+    def _winner(self, facet: str, agent: Column) -> Column:
         # (?d) makes only LF end a line. The empty group stands in where a pattern has none of its own.
         rules = [rule._replace(pattern=f"(?d:{rule.pattern})()") for rule in self.rules if rule.facet == facet]
-        matches = [F.when(F.rlike("useragent", F.lit(rule.pattern)), index) for index, rule in enumerate(rules)]
+        matches = [F.when(F.rlike(agent, F.lit(rule.pattern)), index) for index, rule in enumerate(rules)]
         listed = json_literal(
             [rule._asdict() for rule in rules],
             "array<struct<priority: int, pattern: string, family: string, brand: string, model: string>>",
         )
         return F.get(listed, F.coalesce(*matches, F.lit(len(rules))))
+
+
+@dataclass(frozen=True)
+class AgentFeatures:
+    """The matched agents of some requests.
+
+    When there are too many to broadcast, only the frequent ones are listed and the rest are matched
+    request by request, which is far cheaper than shuffling all requests by agent.
+    """
+
+    listed: Lookup
+    rules_for_unlisted: AgentRules | None = None
+
+    def add_to(self, requests: DataFrame) -> DataFrame:
+        """Add the `AGENT_FEATURES` to the requests that were described."""
+        rows = attach(fill_agent(requests), self.listed).withColumnRenamed("matched", "listed")
+        if self.rules_for_unlisted:
+            rows = self.rules_for_unlisted.match(rows, "if(listed IS NULL, useragent, NULL)")
+            rows = with_columns(rows, listed="coalesce(listed, matched)")
+        return rows.select(*requests.columns, "listed.*")

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from bidsift.constants import UNKNOWN
 from bidsift.functions import address, fields, url
 from bidsift.functions.sql import with_columns
-from bidsift.operators.agents import fill_agent
+from bidsift.operators.agents import AgentFeatures
 from bidsift.operators.labels import fill_user
-from bidsift.operators.lookup import Lookup, attach
 
 OCTETS = ("ip1", "ip2", "ip3", "ip4")
 ADDRESS_FEATURES = (*OCTETS, "ip_class")
@@ -65,10 +64,10 @@ def with_encoder_levels(requests: DataFrame) -> DataFrame:
     return with_site(with_address_features(with_postal_code(requests)))
 
 
-def enrich(requests: DataFrame, agents: Lookup) -> DataFrame:
+def enrich(requests: DataFrame, agents: AgentFeatures) -> DataFrame:
     """Fill the user, normalise the keywords and add all address, agent and URL features.
 
     `agents` is what `AgentRules.describe` found for these requests.
     """
-    rows = with_url_features(with_address_features(attach(fill_agent(fill_user(requests)), agents)))
+    rows = with_url_features(with_address_features(agents.add_to(fill_user(requests))))
     return with_columns(rows, keywords=fields.normalize_keywords("keywords"))

@@ -6,9 +6,11 @@ professional, and the user's most frequent specialty is `tax1`. Anonymous reques
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidsift.constants import ANONYMOUS_USER, LABELLED, NOT_DOCTOR, OTHERS, SCORING, UNKNOWN
 from bidsift.errors import InputError
@@ -42,6 +44,11 @@ def stack_datasets(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
     )
 
 
+def exclude_classes(repaired: DataFrame, classes: Sequence[str] = (NOT_DOCTOR, UNKNOWN)) -> DataFrame:
+    """Remove the requests of some classes. Unlike NOT IN, this keeps those whose class is null."""
+    return repaired.where(~F.coalesce(F.col("taxonomy_pred").isin(list(classes)), F.lit(False)))
+
+
 def user_label_counts(requests: DataFrame) -> DataFrame:
     """Count the positive and negative requests of each identified user, and give their flag `is_h`."""
     counts = (

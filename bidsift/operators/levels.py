@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.functions.sql import best_by, named, with_columns
+from bidsift.functions.sql import best_by, literal_table, named, with_columns
 from bidsift.operators.lookup import Lookup, attach, total_bytes
 from bidsift.operators.ranking import running_sums
 from bidsift.sources.storage import checkpoint, read_json, write_json
@@ -33,9 +33,7 @@ def profile_levels(counts: DataFrame, columns: Sequence[str], **more: str) -> Da
 
     The row has `n_rows`, `n_null`, `n_distinct`, `top_value`, `top_count` and any further aggregates.
     """
-    placeholders = counts.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name")
-    )
+    placeholders = literal_table(counts.sparkSession, [{"column_name": name} for name in columns], "column_name: string")
     aggregates = named(
         n_rows="coalesce(sum(n_rows), 0)",
         n_null="coalesce(sum(if(level IS NULL, n_rows, 0)), 0)",

@@ -68,14 +68,15 @@ class Lookup:
         """Checkpoint a computed table, then measure it."""
         return cls.measure(checkpoint(table), *keys)
 
-
-def _fits_broadcast(lookup: Lookup) -> bool:
-    return lookup.size_bytes <= _setting(lookup.table.sparkSession, BROADCAST_BYTES)
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        return self.size_bytes <= _setting(self.table.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_checked(lookup: Lookup) -> DataFrame:
     """Return the table for a join of the caller's own, marked for broadcast only if it is small."""
-    return F.broadcast(lookup.table) if _fits_broadcast(lookup) else lookup.table
+    return F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table
 
 
 def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFrame:
@@ -85,7 +86,7 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFram
     """
     joined = rows
     for lookup in lookups:
-        if _fits_broadcast(lookup):
+        if lookup.fits_broadcast:
             joined = join_null_safe(joined, F.broadcast(lookup.table), lookup.keys)
         else:
             joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.keys), spread_by)
@@ -122,4 +123,4 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by
         salted(rows, f"CAST(pmod(xxhash64({spread_by}), _salts) AS INT)"),
         salted(table, "explode(sequence(0, _salts - 1))").hint("merge"),
         (*lookup.keys, "_salt"),
-    )
+    ).drop("_salt")

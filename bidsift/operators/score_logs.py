@@ -98,7 +98,7 @@ def blend_binary(scores: DataFrame, members: Sequence[str], sizes: Mapping[str,
         n_votes=over_members(_vote(probability, margin)),
         total=over_members(probability),
     ).where("n_members > 0")
-    means = with_columns(tallies, p_hcp="if(n_probabilities = n_members, total / n_members, NULL)")
+    means = with_columns(tallies, p_hcp="if(n_probabilities = n_members, try_divide(total, n_members), NULL)")
     return means.selectExpr(
         "blend",
         "id",

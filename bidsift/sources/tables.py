@@ -55,7 +55,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an older one, and return the stored rows."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
