@@ -1,16 +1,16 @@
-"""Fill missing features: by the mode, or by predicting each feature from the others in turn.
+"""Fill missing features: by the mode, or by predicting each numeric feature from the others in turn.
 
-The iterative imputers follow the chained equations of van Buuren and Groothuis-Oudshoorn (2011).
+Iterative imputation follows the chained equations of van Buuren and Groothuis-Oudshoorn (2011).
 A sweep visits every incomplete column once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bidsift.constants import UNKNOWN
@@ -19,11 +19,11 @@ from bidsift.operators.levels import LevelStats
 from bidsift.sources.storage import collect_bounded
 
 SWEEPS = 5
-MAX_PATTERNS = 2**14
+MAX_CONDENSED_ROWS = 1_000_000
 
-# Below these relative sizes, a variance and an eigenvalue are rounding noise.
-_CONSTANT_VARIANCE = 1e-20
-_COLLINEAR_EIGENVALUE = 1e-11
+_MAX_MERGE_TASKS = 64
+# Among columns of unit length, a smaller singular value is rounding noise.
+_RANK_TOLERANCE = 1e-11
 
 
 def impute_mode(rows: DataFrame, stats: LevelStats, column: str, sentinel: str = UNKNOWN) -> DataFrame:
@@ -32,79 +32,64 @@ def impute_mode(rows: DataFrame, stats: LevelStats, column: str, sentinel: str =
     return rows if mode is None else rows.replace(sentinel, mode, [column])
 
 
-@dataclass
-class _PatternMoments:
-    """Row counts, means and covariances of the current values, per pattern of missing columns."""
+def _condense(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace the rows of each pattern of missing columns by a few that have the same inner products.
 
-    missing: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    covariances: np.ndarray
-
-    @classmethod
-    def measure(cls, rows: DataFrame, columns: Sequence[str]) -> _PatternMoments:
-        width = len(columns)
-        values = [f"coalesce(CAST({column} AS DOUBLE), 0D)" for column in columns]
-        aggregates = named(
-            size="count(*)",
-            means=f"array({', '.join(f'avg({value})' for value in values)})",
-            pairs=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in combinations_with_replacement(values, 2))})",
-        )
-        pattern = " + ".join(f"if({column} IS NULL, {1 << bit}L, 0L)" for bit, column in enumerate(columns))
-        grouped = rows.groupBy(*named(pattern=pattern)).agg(*aggregates)
-        found = sorted(collect_bounded(grouped, MAX_PATTERNS, "patterns of missing values"))
-
-        covariances = np.zeros((len(found), width, width))
-        first, second = np.triu_indices(width)
-        for covariance, row in zip(covariances, found):
-            covariance[first, second] = covariance[second, first] = row.pairs
-        return cls(
-            np.array([[row.pattern >> bit & 1 for bit in range(width)] for row in found], bool).reshape(-1, width),
-            np.array([row.size for row in found], float),
-            np.array([row.means for row in found]).reshape(-1, width),
-            covariances,
+    Those are the rows of the R factor in a QR decomposition, taken per partition and then merged
+    (Demmel et al., 2012). Returns their constant column, their values and their mask of missing values.
+    """
+    width = 1 + len(columns)
+
+    def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = {}
+        for batch in batches:
+            patterns, block = batch["pattern"].to_numpy(), batch["row"].flatten().to_numpy().reshape(-1, width)
+            for pattern in np.unique(patterns):
+                so_far = factors.get(pattern, block[:0])
+                factors[pattern] = np.linalg.qr(np.vstack([so_far, block[patterns == pattern]]), mode="r")
+        for pattern, factor in factors.items():
+            yield pa.record_batch({"pattern": np.full(len(factor), pattern), "row": factor.tolist()})
+
+    numbers = rows.select(
+        *named(
+            pattern=" + ".join(["0L", *(f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))]),
+            row=f"array({', '.join(['1D', *(f'coalesce({name}, 0D)' for name in columns)])})",
         )
-
-    def pooled(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the mean and covariance over the rows of the chosen patterns."""
-        weights = self.sizes[chosen] / self.sizes[chosen].sum()
-        mean = weights @ self.means[chosen]
-        offsets = self.means[chosen] - mean
-        return mean, np.tensordot(weights, self.covariances[chosen], 1) + offsets.T * weights @ offsets
-
-    def predict(self, column: int, intercept: float, slopes: np.ndarray) -> None:
-        """Set a column, wherever it is missing, to a linear function of the others."""
-        mapping = np.eye(len(slopes))
-        mapping[column] = slopes
-        chosen = self.missing[:, column]
-        self.means[chosen, column] = intercept + self.means[chosen] @ slopes
-        self.covariances[chosen] = mapping @ self.covariances[chosen] @ mapping.T
-
-
-def _least_squares(mean: np.ndarray, covariance: np.ndarray, target: int) -> np.ndarray:
-    """Return the slopes of smallest norm among those that fit the target best; its own slope is 0."""
-    variances = np.diag(covariance)
-    used = variances > _CONSTANT_VARIANCE * mean**2
-    used[target] = False
-    # Rank is judged on correlations, so that a column with huge values does not drown the others.
-    scale = np.sqrt(variances[used])
-    eigenvalues, axes = np.linalg.eigh(covariance[np.ix_(used, used)] / np.outer(scale, scale))
-    axes = axes / scale[:, None]
-    solid = eigenvalues > _COLLINEAR_EIGENVALUE
-    fitted = axes[:, solid] @ (axes[:, solid].T @ covariance[used, target] / eigenvalues[solid])
+    )
+    schema = "pattern bigint, row array<double>"
+    merge_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_MERGE_TASKS)
+    merged = numbers.mapInArrow(factorize, schema).repartition(merge_tasks).mapInArrow(factorize, schema)
+    found = collect_bounded(merged, MAX_CONDENSED_ROWS, "condensed rows; there are too many patterns of missing values")
+
+    matrix = np.reshape([row for _, row in found], (-1, width))
+    patterns = np.array([pattern for pattern, _ in found], np.int64)
+    return matrix[:, 0], matrix[:, 1:], (patterns[:, None] >> np.arange(len(columns)) & 1).astype(bool)
+
+
+def _regress(ones: np.ndarray, values: np.ndarray, target: int) -> tuple[float, np.ndarray]:
+    """Fit one column on the others. Of equally good slopes, return those of smallest norm; its own is 0."""
+    means = ones @ values / (ones @ ones)
+    centred = values - np.outer(ones, means)
+    # Rank is judged on scaled columns, so that one with huge values does not drown the others.
+    lengths = np.linalg.norm(values, axis=0)
+    used = (lengths > 0) & (np.arange(len(means)) != target)
+    padded = np.vstack([centred, np.zeros((len(means), len(means)))])
+    left, singular, right = np.linalg.svd(padded[:, used] / lengths[used], full_matrices=False)
+    axes, solid = (right / lengths[used]).T, singular > _RANK_TOLERANCE
+
+    fitted = axes[:, solid] @ (padded[:, target] @ left[:, solid] / singular[solid])
     free, _ = np.linalg.qr(axes[:, ~solid])
-    slopes = np.zeros(len(mean))
+    slopes = np.zeros(len(means))
     slopes[used] = fitted - free @ (free.T @ fitted)
-    return slopes
+    return float(means[target] - slopes @ means), slopes
 
 
 @dataclass(frozen=True)
 class RegressionImputer:
-    """Iterative linear imputation of numeric columns, fitted in a single aggregation.
+    """Iterative linear imputation of numeric columns, fitted in a single pass.
 
     Imputed values are linear in a row's observed values, with one function per pattern of missing
-    columns. The means and covariances of each pattern therefore determine every regression of every
-    sweep exactly, and the rows need not be read again.
+    columns. All regressions of all sweeps therefore give the same result on condensed rows.
     """
 
     columns: Sequence[str]
@@ -114,28 +99,28 @@ class RegressionImputer:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], sweeps: int = SWEEPS) -> RegressionImputer:
         """Fit the regressions. Missing values start at the observed mean, or at 0 if there is none."""
-        moments = _PatternMoments.measure(rows, columns)
-        n_observed = moments.sizes @ ~moments.missing
-        start_values = moments.sizes @ moments.means / np.maximum(n_observed, 1)
-        moments.means += moments.missing * start_values
+        ones, values, missing = _condense(rows, columns)
+        start_values = ones @ values / np.maximum(ones**2 @ ~missing, 1)
+        values = np.where(missing, np.outer(ones, start_values), values)
 
         steps = []
-        partly_missing = np.flatnonzero(moments.missing.any(axis=0) & (n_observed > 0)).tolist()
+        partly_missing = np.flatnonzero(missing.any(axis=0) & ~missing.all(axis=0)).tolist()
         for column in partly_missing * sweeps:
-            mean, covariance = moments.pooled(~moments.missing[:, column])
-            slopes = _least_squares(mean, covariance, column)
-            intercept = float(mean[column] - slopes @ mean)
-            moments.predict(column, intercept, slopes)
+            absent = missing[:, column]
+            intercept, slopes = _regress(ones[~absent], values[~absent], column)
+            values[absent, column] = intercept * ones[absent] + values[absent] @ slopes
             steps.append({"target": column, "intercept": intercept, "slopes": slopes.tolist()})
         return cls(list(columns), start_values.tolist(), steps)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Turn the columns into doubles without nulls, and add `n_imputed`. Observed values never change."""
+        if not self.columns:
+            return with_columns(rows, n_imputed="0")
         steps = json_literal(self.steps, "array<struct<target: int, intercept: double, slopes: array<double>>>")
-        started = ", ".join(f"coalesce({name}, {double(value)})" for name, value in zip(self.columns, self.start_values))
+        started = (f"coalesce({name}, {double(value)})" for name, value in zip(self.columns, self.start_values))
         observed = ", ".join(f"{name} IS NOT NULL" for name in self.columns)
         prediction = "aggregate(zip_with(now, step.slopes, (x, w) -> x * w), step.intercept, (a, b) -> a + b)"
-        swept = f"""aggregate(_steps, array({started}), (now, step) ->
+        swept = f"""aggregate(_steps, array({", ".join(started)}), (now, step) ->
             if(array({observed})[step.target], now, transform(now, (x, i) -> if(i = step.target, {prediction}, x))))"""
 
         n_imputed = " + ".join(f"CAST({name} IS NULL AS INT)" for name in self.columns)

@@ -85,3 +85,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
 def plan_of(table: DataFrame) -> str:
     """Return the physical plan as text."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_models(folder: Path) -> set[str]:
+    """Return the names of the models in a stored model set."""
+    return {file.parent.name for file in folder.glob("*/model.json")}
