@@ -128,8 +128,9 @@ class Vectorizer:
         return rows.withColumn("label", label_index(self.classes))
 
     def transform(self, rows: DataFrame, keep: Sequence[str], vectors: Sequence[str] = (WIDE, NARROW)) -> DataFrame:
-        """Return the kept columns and the named vectors."""
-        filled = self.numbers.transform(self.categories.transform(rows))
+        """Return the kept columns, unchanged even if they are features, and the named vectors."""
+        copied = with_columns(rows, **{f"_kept_{name}": name for name in keep})
+        filled = self.numbers.transform(self.categories.transform(copied))
         # Counts are brought to about 1 and kept from going negative, which naive Bayes cannot take.
         means = zip(self.numbers.columns, self.numbers.start_values)
         scaled = with_columns(filled, **{name: f"greatest({name} / {double(max(mean, 1))}, 0D)" for name, mean in means})
@@ -141,7 +142,7 @@ class Vectorizer:
                 concat(`values`, terms.weight) AS `values`)"""
             for vector in vectors
         }
-        listed = self.encoder.encode(scaled).select(*keep, *named(**entries))
+        listed = self.encoder.encode(scaled).select(*named(**{name: f"_kept_{name}" for name in keep}, **entries))
         return as_sparse_vectors(listed, **{vector: self.size(vector) for vector in vectors})
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -17,8 +17,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
-            # The tests run many short jobs, which the quick JIT compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests repeat a few hundred plans, whose generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -68,6 +68,11 @@ def test_both_vectors_keep_every_term_weight(experiment, holdout):
         assert wide.toArray()[first_term:].sum() == narrow.toArray()[first_term:].sum() == 0.2
 
 
+def test_kept_feature_columns_pass_through_unchanged(experiment, holdout):
+    vectors = experiment.vectorizer.transform(holdout, ["id", "noise", "constant"])
+    assert by_id(vectors, "noise", "constant") == by_id(holdout, "noise", "constant")
+
+
 def test_every_family_and_ensemble_finds_the_signal(models, holdout):
     scored = models.score(models.vectorizer.with_label(holdout), ["label"]).toPandas()
     for name, model in models.models.items():

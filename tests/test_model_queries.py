@@ -21,16 +21,21 @@ MARGINS = {"hcp": 0.10, "specialty": 0.20}
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, tmp_path_factory):
-    """Start the selected queries a few at a time; each yields its rows and its output folder."""
+def runs(request, spark, sample_dir, sample_tables, tmp_path_factory):
+    """Start the selected queries a few at a time; each yields its rows and its output folder.
+
+    Those that only train share one feature table instead of each building the same.
+    """
 
     def run(name, folder):
         return all_queries()[name](spark, sample_dir, str(folder)).toArrow(), folder
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(3)
-    yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in dict.fromkeys(names)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("bidsift.queries.models.labelled_model_tables", lambda *_: sample_tables)
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -58,7 +63,7 @@ def beats_commonest(accuracy, targets, task):
 
 
 def with_users(rows, sample_dir):
-    users = run_sql(f"SELECT id, is_h AS known, tax1 FROM scoring_requests LEFT JOIN ({STREAM_USER_LABELS}) USING (userplatformuid)", sample_dir)
+    users = run_sql(f"SELECT id, userplatformuid, is_h AS known, tax1 FROM scoring_requests LEFT JOIN ({STREAM_USER_LABELS}) USING (userplatformuid)", sample_dir)
     assert sorted(rows.id) == sorted(users["id"].to_pylist())
     joined = rows.merge(users.to_pandas())
     assert (joined.is_hcp == joined.prediction_label | (joined.known == 1)).all()
@@ -74,7 +79,7 @@ def test_final_results_agree_with_what_is_known_of_the_users(rows, inputs, sampl
     known = joined.dropna(subset="known")
     assert beats_commonest((known.prediction_label == known.known).mean(), known.known, "hcp")
     named = known[known.known == 1].dropna(subset="tax1")
-    assert (named.taxonomy == named.tax1).mean() >= 0.35
+    assert (named.taxonomy == named.tax1).groupby(named.userplatformuid).mean().mean() >= 0.35
 
 
 @pytest.mark.parametrize("name", ["classify_hcp"])
