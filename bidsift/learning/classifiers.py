@@ -189,10 +189,13 @@ class Blend(Classifier):
         return self.members
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        votes = {f"_{member}_vote": arg_max(member) for member in self.members} if self.hard else {}
+        votes = {f"_{member}_vote": arg_max(member) for member in self.members}
 
         def share(label: int) -> str:
-            terms = [f"if(_{name}_vote = {label}, 1D, 0D)" if self.hard else f"{name}[{label}]" for name in self.members]
+            if self.hard:
+                terms = [f"if({vote} = {label}, 1D, 0D)" for vote in votes]
+            else:
+                terms = [f"{member}[{label}]" for member in self.members]
             return f"({' + '.join(terms)}) / {len(terms)}"
 
         shares = ", ".join(share(label) for label in range(self.n_classes))

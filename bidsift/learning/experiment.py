@@ -25,6 +25,7 @@ from bidsift.session import run_concurrently
 from bidsift.sources.storage import checkpoint
 
 ENSEMBLE_SIZES = (5, 2)
+_STACK_SETTINGS = {"regParam": 0.01, "maxIter": 15}
 
 # Rounding away the noise of summation lets equal means tie.
 _MEAN_ACCURACY = "round(avg(accuracy) OVER (PARTITION BY {}), 12)"
@@ -161,24 +162,17 @@ class Experiment:
         A stack learns from out-of-fold scores, so no member has seen the rows that it is judged on.
         """
         passthrough = self.settings.stack_passthrough
-        models, scores = self._run(
-            [partial(self.refit, members), lambda: checkpoint(self.out_of_fold(members, [NARROW] if passthrough else []))]
-        )
-        scores = scores.coalesce(self._data.max_partitions)
+
+        def member_scores() -> DataFrame:
+            scored = self.out_of_fold(members, keep=[NARROW] if passthrough else [])
+            return checkpoint(scored).coalesce(self._data.max_partitions)
+
+        models, scores = self._run([partial(self.refit, members), member_scores])
         teams = {size: list(members)[:size] for size in sizes}
 
         def stack(team: list[str]) -> Stack:
             rows, class_sizes = with_stacked_input(scores, team, passthrough), self._data.without(None).class_sizes
-            top = fit_mllib(
-                LogisticRegression,
-                rows,
-                class_sizes,
-                STACKED,
-                regParam=1 / class_sizes.sum(),
-                standardization=False,
-                tol=1e-4,
-                maxIter=50,
-            )
+            top = fit_mllib(LogisticRegression, rows, class_sizes, STACKED, **_STACK_SETTINGS)
             return Stack(team, passthrough, top)
 
         for size, team in teams.items():
@@ -190,7 +184,7 @@ class Experiment:
     def _trials(self, family: str, draws: int) -> list[Candidate]:
         return Candidate.search(family, draws, self.settings.seed)
 
-    def _fit(self, candidates: Iterable[Candidate], left_out: Iterable[int | None]) -> None:
+    def _fit(self, candidates: Iterable[Candidate], left_out: Sequence[int | None]) -> None:
         wanted = dict.fromkeys((candidate, fold) for candidate in candidates for fold in left_out)
         missing = [key for key in wanted if key not in self._fitted]
         models = self._run([partial(candidate.fit, self._data.without(fold)) for candidate, fold in missing])

@@ -46,7 +46,8 @@ def fit_mllib(estimator: type, rows: DataFrame, class_sizes: np.ndarray, vector:
         model.setRawPredictionCol("").setProbabilityCol(MLLIB_OUTPUT)
     else:
         model.setRawPredictionCol(MLLIB_OUTPUT)
-    return Mllib(model, labels, len(class_sizes))
+    # Copying hands these settings to the JVM now, before several threads come to share the model.
+    return Mllib(model.copy(), labels, len(class_sizes))
 
 
 def _class_shares(class_sizes: np.ndarray) -> Constant:
@@ -112,19 +113,20 @@ class Family:
 
 
 _TREE_OPTIONS = {"maxBins": 16, "seed": SEED}
-_PENALTIES = (0.00003, 0.0001, 0.0003, 0.001, 0.003, 0.01)
+# MLlib applies these to standardised features, on which a dozen iterations are enough.
+_PENALTIES = (0.003, 0.01, 0.02, 0.05, 0.1, 0.2)
 
 FAMILIES = {
     BASELINE: Family(_fit_majority, {}, {}),
     "logistic": Family(
-        partial(_fit_multiclass, LogisticRegression, WIDE, standardization=False, tol=1e-4, maxIter=40),
-        {"regParam": 0.001, "elasticNetParam": 0.0},
-        {"regParam": _PENALTIES, "elasticNetParam": (0.0, 0.1, 0.3)},
+        partial(_fit_multiclass, LogisticRegression, WIDE, maxIter=12),
+        {"regParam": 0.05, "elasticNetParam": 0.0},
+        {"regParam": _PENALTIES, "elasticNetParam": (0.0, 0.02, 0.1)},
     ),
     "svm": Family(
-        partial(_fit_two_class, LinearSVC, WIDE, standardization=False, tol=1e-4),
-        {"regParam": 0.001, "maxIter": 20},
-        {"regParam": _PENALTIES, "maxIter": (20, 30)},
+        partial(_fit_two_class, LinearSVC, WIDE),
+        {"regParam": 0.05, "maxIter": 12},
+        {"regParam": _PENALTIES, "maxIter": (12, 20)},
     ),
     "bayes": Family(
         partial(_fit_multiclass, NaiveBayes, WIDE),

@@ -30,17 +30,21 @@ from bidsift.sources.storage import checkpoint, read_json, write_json
 KEYWORD_SLOTS = TermSlots(2**22, 2**20)
 
 
-def _optimum(rows: DataFrame, size: int, n_rows: int, n_positive: int) -> tuple[np.ndarray, float | None]:
+def _optimum(rows: DataFrame, size: int) -> tuple[np.ndarray, float | None]:
     """Return the coefficients and intercept for rows with `features`, `label` and `weight`.
 
     With one class the intercept is infinite, and without rows it is None.
     """
-    if n_positive in (0, n_rows):
-        return np.zeros(size), (math.inf if n_positive else -math.inf) if n_rows else None
+    stored = checkpoint(rows)
+    n_rows, weight, positive_weight = stored.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
+    if not n_rows:
+        return np.zeros(size), None
+    if positive_weight in (0, weight):
+        return np.zeros(size), math.inf if positive_weight else -math.inf
     estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / n_rows, standardization=False, family="binomial", tol=1e-9, maxIter=2_000
+        weightCol="weight", regParam=1 / weight, standardization=False, family="binomial", tol=1e-9, maxIter=2_000
     )
-    model = estimator.fit(checkpoint(rows).coalesce(useful_partitions(n_rows)))
+    model = estimator.fit(stored.coalesce(useful_partitions(n_rows)))
     return model.coefficients.toArray(), model.intercept
 
 
@@ -60,7 +64,6 @@ class KeywordModel:
         """Fit on requests with `keywords` and `is_h`. Equal requests enter once, with their number as weight."""
         texts = checkpoint(distinct_texts(rows, n_requests="count(*)", n_positive="count_if(is_h = 1)"))
         vocabulary = Vocabulary.fit_texts(texts, "term_rank")
-        totals = texts.selectExpr("coalesce(sum(n_requests), 0)", "coalesce(sum(n_positive), 0)").first()
 
         without_terms = texts.where("size(tokens) = 0")
         weighed = vocabulary.weigh_texts(texts, ["term_rank"]).unionByName(without_terms, allowMissingColumns=True)
@@ -69,7 +72,8 @@ class KeywordModel:
             "stack(2, 1, n_positive, 0, n_requests - n_positive) AS (label, weight)",
         )
         size = max(slots.size(vocabulary.n_terms), 1)
-        coefficients, intercept = _optimum(as_sparse_vectors(examples.where("weight > 0"), features=size), size, *totals)
+        vectors = as_sparse_vectors(examples.where("weight > 0"), features=size)
+        coefficients, intercept = _optimum(vectors, size)
 
         by_slot = pa.table({"slot": np.arange(size, dtype=np.int32), "coefficient": coefficients})
         table = attach(
@@ -87,7 +91,8 @@ class KeywordModel:
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `p_hcp`. A request without known terms gets the intercept's probability."""
         weighed = self.vocabulary.weigh_texts(distinct_texts(requests), ["coefficient"])
-        margins = weighed.select("text_key", *named(margin="aggregate(terms, 0D, (m, t) -> m + t.weight * t.coefficient)"))
+        margin = "aggregate(terms, 0D, (total, t) -> total + t.weight * t.coefficient)"
+        margins = weighed.select("text_key", *named(margin=margin))
         p_hcp = _probability(f"{double(self.intercept)} + coalesce(margin, 0D)")
         return with_columns(attach_by_text(requests, margins), p_hcp=p_hcp).drop("margin")
 
@@ -124,16 +129,17 @@ class LoggedStack:
     def fit_each(cls, training: DataFrame, members: Sequence[str], sizes: Mapping[str, int]) -> dict[str, LoggedStack]:
         """Fit on `member_scores` rows with a 0/1 `label`, once for each named number of first members."""
         means = [f"coalesce(avg({_member_score(place)}), 0D)" for place in range(len(members))]
-        n_rows, n_positive, *fill_values = training.selectExpr("count(*)", "count_if(label = 1)", *means).first()
+        fill_values = list(training.selectExpr(*means).first()) if members else []
 
         def fit(size: int) -> LoggedStack:
             fills = fill_values[:size]
             features = F.expr(f"CAST(array({', '.join(_member_features(fills))}) AS ARRAY<DOUBLE>)")
             rows = training.select(array_to_vector(features).alias("features"), "label", *named(weight="1D"))
-            coefficients, intercept = _optimum(rows, len(fills), n_rows, n_positive)
+            coefficients, intercept = _optimum(rows, len(fills))
             return cls(members[:size], fills, coefficients.tolist(), intercept)
 
-        return dict(zip(sizes, run_concurrently(training.sparkSession, [partial(fit, size) for size in sizes.values()])))
+        stacks = run_concurrently(training.sparkSession, [partial(fit, size) for size in sizes.values()])
+        return dict(zip(sizes, stacks))
 
     @property
     def p_hcp(self) -> str:

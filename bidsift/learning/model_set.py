@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.functions.sql import arg_max, json_literal, with_columns
+from bidsift.errors import InputError
+from bidsift.functions.sql import arg_max, double, json_literal, with_columns
 from bidsift.learning.classifiers import Classifier
 from bidsift.learning.vectors import NARROW, WIDE, Vectorizer
 from bidsift.session import run_concurrently
@@ -51,7 +52,7 @@ class ModelSet:
     def predictions(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Reduce scores to the likeliest class, `prediction_label`, and its probability, `prediction_score`."""
         label = F.get(json_literal(self.vectorizer.classes, "array<string>"), F.expr(arg_max(self.final)))
-        score = "CAST(NULL AS DOUBLE)" if self.models[self.final].gives_margins else f"round(array_max({self.final}), 4)"
+        score = double(None) if self.models[self.final].gives_margins else f"round(array_max({self.final}), 4)"
         return scored.select(*keep, label.alias("prediction_label"), F.expr(f"{score} AS prediction_score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -65,6 +66,8 @@ class ModelSet:
         """Read one stored model with its members: the named one, or else the final one."""
         stored = read_json(spark, f"{path}/models.json")
         final = name or stored["final"]
+        if final not in stored["names"]:
+            raise InputError(f"{path} has no model {final}, only {', '.join(stored['names'])}")
         top = Classifier.load(spark, f"{path}/{final}")
         names = [member for member in top.inputs if member in stored["names"]]
         loads = [partial(Classifier.load, spark, f"{path}/{member}") for member in names]

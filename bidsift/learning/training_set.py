@@ -68,11 +68,9 @@ class TrainingSet:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for batch in batches:
-                row = np.arange(len(batch))
+                row, indices, values = np.arange(len(batch)), batch["indices"], batch["values"]
                 block = np.zeros((len(batch), shape[2]))
-                block[np.repeat(row, batch["indices"].value_lengths()), batch["indices"].flatten()] = batch[
-                    "values"
-                ].flatten()
+                block[np.repeat(row, indices.value_lengths()), indices.flatten()] = values.flatten()
                 block[row, width + batch["label"].to_numpy()] = 1
                 folds = batch["cv_fold"].to_numpy()
                 for fold in np.unique(folds):

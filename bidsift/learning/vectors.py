@@ -132,8 +132,8 @@ class Vectorizer:
         copied = with_columns(rows, **{f"_kept_{name}": name for name in keep})
         filled = self.numbers.transform(self.categories.transform(copied))
         # Counts are brought to about 1 and kept from going negative, which naive Bayes cannot take.
-        means = zip(self.numbers.columns, self.numbers.start_values)
-        scaled = with_columns(filled, **{name: f"greatest({name} / {double(max(mean, 1))}, 0D)" for name, mean in means})
+        scales = {name: double(max(mean, 1)) for name, mean in zip(self.numbers.columns, self.numbers.start_values)}
+        scaled = with_columns(filled, **{name: f"greatest({name} / {scale}, 0D)" for name, scale in scales.items()})
 
         first_term = len(self.encoder.names)
         entries = {

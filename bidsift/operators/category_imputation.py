@@ -56,7 +56,7 @@ class CategoryImputer:
         for target, is_observed in list(zip(targets, n_observed)) * sweeps:
             counts = settled[target]
             if is_observed:
-                current = incomplete.where(f"codes[{target}] >= 0").select(imputer._swept(F.col("codes")).alias("codes"))
+                current = incomplete.where(f"codes[{target}] >= 0").withColumn("codes", imputer._swept(F.col("codes")))
                 counts = counts + imputer._pair_counts(current, [target])[target]
             imputer = replace(imputer, steps=[*imputer.steps, _naive_bayes(counts, target)])
         return imputer
@@ -117,15 +117,14 @@ class CategoryImputer:
     def _swept(self, codes: Column) -> Column:
         """Run all steps on an array of codes."""
         is_category = np.array([column in self.levels for column in self.columns])
-        steps = [(step["target"], np.array(step["log_prior"]), _evidence_table(step, len(self.columns))) for step in self.steps]
-        missing_code, mode_code = _MISSING, _MODE
+        width = len(self.columns)
+        steps = [(step["target"], np.array(step["log_prior"]), _evidence_table(step, width)) for step in self.steps]
 
         @F.arrow_udf("array<int>")
         def sweep(lists: pa.Array) -> pa.Array:
-            width = len(is_category)
             given = lists.flatten().to_numpy().reshape(-1, width)
-            missing = (given == missing_code) & is_category
-            current = np.where(missing, mode_code, given).astype(np.int32)
+            missing = (given == _MISSING) & is_category
+            current = np.where(missing, _MODE, given).astype(np.int32)
             for target, log_prior, evidence in steps:
                 chosen = missing[:, target]
                 scores = log_prior + evidence[np.arange(width), current[chosen]].sum(axis=1)
@@ -142,7 +141,8 @@ def _naive_bayes(counts: np.ndarray, target: int) -> dict:
     code_sizes[target] = 0
     predictors, codes = np.nonzero(code_sizes)
     # One average row is added to each level, so a pair that never occurred is unlikely, not impossible.
-    likelihood = (counts[predictors, codes] + code_sizes[predictors, codes, None] / level_sizes.sum()) / (level_sizes + 1)
+    average_row = code_sizes[predictors, codes, None] / level_sizes.sum()
+    likelihood = (counts[predictors, codes] + average_row) / (level_sizes + 1)
     return {
         "target": target,
         "log_prior": np.log(level_sizes).tolist(),

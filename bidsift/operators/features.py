@@ -13,12 +13,13 @@ from bidsift.functions.fields import bucket_by_list
 from bidsift.functions.sql import with_columns
 from bidsift.operators.agents import AGENT_FEATURES, AgentRule, AgentRules
 from bidsift.operators.buckets import MIN_COUNTS, MIN_SHARES, KeepLists
-from bidsift.operators.encoders import ENCODED_COLUMNS, encode_levels, fit_target_stats
-from bidsift.operators.enrichment import enrich, with_postal_code
+from bidsift.operators.encoders import ENCODED_COLUMNS, encode_levels, encode_out_of_fold, fit_target_stats
+from bidsift.operators.enrichment import OCTETS, enrich, with_postal_code
 from bidsift.operators.imputation import impute_mode
 from bidsift.operators.keywords import Vocabulary
 from bidsift.operators.labels import MIN_CLASS_ROWS
 from bidsift.operators.levels import LevelStats
+from bidsift.operators.sampling import stable_folds
 from bidsift.session import run_concurrently
 from bidsift.sources.storage import read_json, write_json
 
@@ -37,6 +38,8 @@ class FeatureSettings:
         min_counts: Per column, the number of rows that a level must exceed to be kept.
         smoothing: The m of the target encoding.
         encode_octets: If false, the encoding columns of the address octets hold the octets themselves.
+        encode_out_of_fold: Give the fitted rows target encodings from other folds, so that models
+            cannot read a row's own label from them.
     """
 
     class_from_user_mode: bool = False
@@ -48,6 +51,12 @@ class FeatureSettings:
     min_counts: Mapping[str, int] = field(default_factory=MIN_COUNTS.copy)
     smoothing: float = 1.0
     encode_octets: bool = True
+    encode_out_of_fold: bool = False
+
+    @property
+    def encoded_columns(self) -> list[str]:
+        """The columns whose levels are replaced by fitted numbers."""
+        return [column for column in ENCODED_COLUMNS if self.encode_octets or column not in OCTETS]
 
 
 def fill_unknown(enriched: DataFrame) -> DataFrame:
@@ -82,34 +91,34 @@ class FeatureState:
     def fit_transform(
         cls, enriched: DataFrame, fitted_on: str, agent_rules: AgentRules, settings: FeatureSettings
     ) -> tuple[FeatureState, DataFrame]:
-        """Fit on the rows that meet a condition and transform all, with one scan fewer than doing so in turn."""
+        """Fit on the enriched rows that meet a condition, and give all of them their features."""
         fits = [
             partial(_fit_levels, enriched.where(fitted_on), settings),
             partial(Vocabulary.fit_transform, enriched, fitted_on, "term_rank"),
         ]
         levels, (vocabulary, with_terms) = run_concurrently(enriched.sparkSession, fits)
         state = cls(settings, agent_rules, *levels, vocabulary)
-        return state, state._with_level_features(with_terms)
-
-    def transform(self, enriched: DataFrame) -> DataFrame:
-        """Impute `devicetype` and add the buckets, both encodings and `terms` to enriched requests."""
-        return self._with_level_features(self.vocabulary.with_terms(enriched))
+        features = state._with_level_features(with_terms)
+        if settings.encode_out_of_fold:
+            folded = stable_folds(features.where(fitted_on), seed=settings.seed)
+            encoded = encode_out_of_fold(folded, settings.encoded_columns, m=settings.smoothing).drop("cv_fold")
+            features = encoded.unionByName(features.where(f"NOT ({fitted_on})"))
+        return state, features
 
     def featurize(self, requests: DataFrame) -> DataFrame:
-        """Enrich and transform raw requests."""
+        """Enrich raw requests, impute `devicetype` and add the buckets, both encodings and `terms`."""
         lookups = [partial(self.vocabulary.with_terms, requests), partial(self.agent_rules.describe, requests)]
         return self._with_level_features(enrich(*run_concurrently(requests.sparkSession, lookups)))
 
     def _with_level_features(self, enriched: DataFrame) -> DataFrame:
         rows = impute_mode(fill_unknown(enriched), self.level_stats, "devicetype")
         rows = self.keep_lists.bucket(with_columns(rows, platformtype_top=bucket_by_list("platformtype")))
-        rows = encode_levels(rows, self.level_stats, m=self.settings.smoothing)
-        if self.settings.encode_octets:
-            return rows
+        rows = encode_levels(rows, self.level_stats, self.settings.encoded_columns, self.settings.smoothing)
+        passed_through = [column for column in ENCODED_COLUMNS if column not in self.settings.encoded_columns]
         return with_columns(
             rows,
-            **{f"{octet}_mee": f"CAST({octet} AS DOUBLE)" for octet in ("ip1", "ip2", "ip3")},
-            **{f"{octet}_ce": f"CAST({octet} AS BIGINT)" for octet in ("ip1", "ip2", "ip3")},
+            **{f"{column}_mee": f"CAST({column} AS DOUBLE)" for column in passed_through},
+            **{f"{column}_ce": f"CAST({column} AS BIGINT)" for column in passed_through},
         )
 
     def save(self, path: str) -> None:

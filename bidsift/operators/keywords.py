@@ -64,7 +64,9 @@ class Vocabulary:
         return cls.fit_texts(checkpoint(distinct_texts(rows, n_requests="count(*)")), numbered)
 
     @classmethod
-    def fit_transform(cls, rows: DataFrame, fitted_on: str, numbered: str | None = None) -> tuple[Vocabulary, DataFrame]:
+    def fit_transform(
+        cls, rows: DataFrame, fitted_on: str, numbered: str | None = None
+    ) -> tuple[Vocabulary, DataFrame]:
         """Fit on the rows that meet a condition and add `terms` to all, finding the distinct texts only once."""
         texts = checkpoint(distinct_texts(rows, n_requests=f"count_if({fitted_on})"))
         vocabulary = cls.fit_texts(texts.where("n_requests > 0"), numbered)

@@ -33,7 +33,8 @@ def profile_levels(counts: DataFrame, columns: Sequence[str], **more: str) -> Da
 
     The row has `n_rows`, `n_null`, `n_distinct`, `top_value`, `top_count` and any further aggregates.
     """
-    placeholders = literal_table(counts.sparkSession, [{"column_name": name} for name in columns], "column_name: string")
+    names = [{"column_name": name} for name in columns]
+    placeholders = literal_table(counts.sparkSession, names, "column_name: string")
     aggregates = named(
         n_rows="coalesce(sum(n_rows), 0)",
         n_null="coalesce(sum(if(level IS NULL, n_rows, 0)), 0)",

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 
 from bidsift.functions.sql import named, ratio
 from bidsift.operators.ranking import top_rows
-from bidsift.operators.roc import binary_score_counts, class_score_counts, roc_areas, roc_points
+from bidsift.operators.roc import AREA, binary_score_counts, class_score_counts, roc_areas, roc_points
 
 METRICS = ("accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc")
 
+BINARY_OUTCOMES = {
+    "tp": "predicted = 1 AND actual = 1",
+    "fp": "predicted = 1 AND actual = 0",
+    "fn": "predicted = 0 AND actual = 1",
+    "tn": "predicted = 0 AND actual = 0",
+}
+
 
 def confusion_counts(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Count `n_rows` per group, actual class and predicted class."""
@@ -21,43 +28,51 @@ def confusion_counts(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def binary_metrics(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Return the `METRICS` for class 1 of 0/1 cases that have a `score`. The cases are read twice."""
-    areas = roc_areas(roc_points(binary_score_counts(cases, groups), groups), groups)
-    return _with_area(_label_metrics(cases, groups, "CAST(class = 1 AS INT)"), areas, groups)
+    """Return `n_rows` and the `METRICS` for class 1 of 0/1 cases that have a `score`, in one pass."""
+    outcomes = {f"n_{name}": condition for name, condition in BINARY_OUTCOMES.items()}
+    points = roc_points(binary_score_counts(cases, groups, **outcomes), groups)
+    totals = points.groupBy(*groups).agg(
+        *named(n_rows="sum(positives + negatives)", auc=AREA),
+        *named(**{name: f"CAST(sum(n_{name}) AS DOUBLE)" for name in BINARY_OUTCOMES}),
+    )
+    metrics = named(
+        accuracy="(tp + tn) / n_rows",
+        auc="auc",
+        recall=ratio("tp", "tp + fn"),
+        precision=ratio("tp", "tp + fp"),
+        f1=ratio("2 * tp", "2 * tp + fp + fn"),
+        kappa=ratio("2 * (tp * tn - fp * fn)", "(tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)"),
+        mcc=ratio("tp * tn - fp * fn", "sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"),
+    )
+    return totals.select(*groups, "n_rows", *metrics)
 
 
 def multiclass_metrics(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Return the `METRICS`, weighted by class size, of cases that have `scores`.
+    """Return `n_rows` and the `METRICS`, weighted by class size, of cases that have `scores`.
 
     The cases are read three times; see `class_score_counts` for their form.
     """
     curve = [*groups, "class"]
     class_areas = roc_areas(roc_points(class_score_counts(cases, groups), curve), curve)
     areas = class_areas.groupBy(*groups).agg(*named(auc=ratio("sum(auc * n_positive)", "sum(n_positive)")))
-    return _with_area(_label_metrics(cases, groups, "n_actual"), areas, groups)
-
-
-def _with_area(label_metrics: DataFrame, areas: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return label_metrics.join(areas, list(groups)).select(*groups, "n_rows", *METRICS)
+    return _label_metrics(cases, groups).join(areas, list(groups)).select(*groups, "n_rows", *METRICS)
 
 
-def _label_metrics(cases: DataFrame, groups: Sequence[str], class_weight: str) -> DataFrame:
+def _label_metrics(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Derive all metrics but the area from the margins and the diagonal of the confusion matrix."""
-    margins = confusion_counts(cases, groups).selectExpr(
+    margins = cases.selectExpr(
         *groups,
         """stack(2,
-            actual, n_rows, 0L, if(actual = predicted, n_rows, 0L),
-            predicted, 0L, n_rows, 0L
+            actual, 1D, 0D, if(actual = predicted, 1D, 0D),
+            predicted, 0D, 1D, 0D
         ) AS (class, n_actual, n_predicted, n_right)""",
     )
-    classes = (
-        margins.repartition(*groups)
-        .groupBy(*groups, "class")
-        .agg(*named(**{name: f"CAST(sum({name}) AS DOUBLE)" for name in ("n_actual", "n_predicted", "n_right")}))
+    classes = margins.groupBy(*groups, "class").agg(
+        *named(n_actual="sum(n_actual)", n_predicted="sum(n_predicted)", n_right="sum(n_right)")
     )
 
     def averaged(numerator: str, denominator: str) -> str:
-        return ratio(f"sum({class_weight} * {ratio(numerator, denominator)})", f"sum({class_weight})")
+        return f"sum(n_actual * {ratio(numerator, denominator)}) / sum(n_actual)"
 
     squared = "sum(n_actual) * sum(n_actual)"
     beyond_chance = "sum(n_right) * sum(n_actual) - sum(n_actual * n_predicted)"
@@ -65,7 +80,7 @@ def _label_metrics(cases: DataFrame, groups: Sequence[str], class_weight: str) -
     return classes.groupBy(*groups).agg(
         *named(
             n_rows="CAST(sum(n_actual) AS BIGINT)",
-            accuracy=ratio("sum(n_right)", "sum(n_actual)"),
+            accuracy="sum(n_right) / sum(n_actual)",
             recall=averaged("n_right", "n_actual"),
             precision=averaged("n_right", "n_predicted"),
             f1=averaged("2 * n_right", "n_actual + n_predicted"),

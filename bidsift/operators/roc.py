@@ -16,12 +16,15 @@ from bidsift.sources.storage import checkpoint
 MICRO = "(micro)"
 MACRO = "(macro)"
 
+# Aggregate over a curve's points: the share of positive-negative pairs in the right order, ties counting half.
+AREA = ratio("sum(negatives * (tp - positives / 2))", "CAST(sum(positives) AS DOUBLE) * sum(negatives)")
 
-def binary_score_counts(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count cases that have a `score` and a 0/1 `actual`, with one curve per group."""
-    return cases.groupBy(*groups, F.expr("score AS threshold")).agg(
-        *named(positives="count_if(actual = 1)", negatives="count_if(actual = 0)")
-    )
+
+def binary_score_counts(cases: DataFrame, groups: Sequence[str], **more: str) -> DataFrame:
+    """Count cases with a `score` and a 0/1 `actual`, one curve per group; each keyword counts a further condition."""
+    conditions = {"positives": "actual = 1", "negatives": "actual = 0", **more}
+    counts = named(**{name: f"count_if({condition})" for name, condition in conditions.items()})
+    return cases.groupBy(*groups, F.expr("score AS threshold")).agg(*counts)
 
 
 def class_score_counts(cases: DataFrame, groups: Sequence[str], classes: DataFrame | None = None) -> DataFrame:
@@ -74,19 +77,18 @@ def roc_points(counts: DataFrame, curve: Sequence[str]) -> DataFrame:
 
 
 def roc_areas(points: DataFrame, curve: Sequence[str]) -> DataFrame:
-    """Return each curve's `n_positive`, `n_negative` and `auc`, in which tied pairs count half."""
-    area = ratio("sum(negatives * (tp - positives / 2))", "CAST(sum(positives) AS DOUBLE) * sum(negatives)")
-    return points.groupBy(*curve).agg(*named(n_positive="sum(positives)", n_negative="sum(negatives)", auc=area))
+    """Return each curve's `n_positive`, `n_negative` and `auc`."""
+    return points.groupBy(*curve).agg(*named(n_positive="sum(positives)", n_negative="sum(negatives)", auc=AREA))
 
 
 def with_macro_area(areas: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add the row '(macro)': the plain mean area of the classes with both positives and negatives."""
     rows = with_columns(areas, is_macro="explode(array(false, true))")
     counts = f"class <> '{MICRO}' AND n_positive > 0 AND n_negative > 0"
-    return rows.groupBy(*groups, F.expr(f"if(is_macro, '{MACRO}', class) AS curve")).agg(
+    return rows.groupBy(*groups, F.expr(f"if(is_macro, '{MACRO}', class) AS class")).agg(
         *named(
             n_positive="sum(n_positive) FILTER (WHERE NOT is_macro)",
             n_negative="sum(n_negative) FILTER (WHERE NOT is_macro)",
             auc=f"coalesce(avg(auc) FILTER (WHERE NOT is_macro OR ({counts})), 0D)",
         )
-    ).withColumnRenamed("curve", "class")
+    )

@@ -70,6 +70,11 @@ def stable_split(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
     return with_columns(rows, dataset=f"if({unit_hash('id', seed)} < {share}, '{HOLDOUT}', '{TRAIN}')")
 
 
+def stable_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add `cv_fold` by each request's id alone, which gives folds of about equal size without a shuffle."""
+    return with_columns(rows, cv_fold=f"CAST({folds} * {unit_hash('id', seed)} AS INT)")
+
+
 def deal_folds(
     rows: DataFrame, strata: Sequence[str], folds: int = FOLDS, holdout_share: float = 0, seed: int | str = SEED
 ) -> DataFrame:

@@ -53,8 +53,8 @@ def consensus_flag(scores: DataFrame) -> DataFrame:
 
 
 def consensus_specialty(scores: DataFrame) -> DataFrame:
-    """Return each id's `taxonomy`: the specialty with the highest summed probability."""
-    sums = scores.distinct().groupBy("id", "specialty").agg(*named(total="round(sum(probability), 9)"))
+    """Return each id's `taxonomy`, the specialty with the highest summed probability, from a log without copies."""
+    sums = scores.groupBy("id", "specialty").agg(*named(total="round(sum(probability), 9)"))
     return sums.groupBy("id").agg(*named(taxonomy=best_by("specialty", "total")))
 
 

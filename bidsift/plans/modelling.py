@@ -10,8 +10,7 @@ Each writes, under a folder of its own,
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,68 +52,17 @@ def task_rows(tables: FeatureTables, task: Task, dataset: str, settings: ModelSe
     return task.model_input(tables.features, settings.features).where(f"dataset = '{dataset}'")
 
 
-@contextmanager
-def start_experiment(tables: FeatureTables, task: Task, settings: ModelSettings = ModelSettings()) -> Iterator[Experiment]:
+def start_experiment(
+    tables: FeatureTables, task: Task, settings: ModelSettings = ModelSettings()
+) -> AbstractContextManager[Experiment]:
     """Start a task's model search on stored feature tables."""
     rows = task.model_input(tables.features, settings.features)
-    with Experiment.start(rows, task, tables.state.vocabulary.n_terms, settings) as experiment:
-        yield experiment
-
-
-def train_models(tables: FeatureTables, task: Task, path: str, settings: ModelSettings) -> tuple[ModelSet, DataFrame]:
-    """Compare, tune, blend and stack; store models and reports; return the models and holdout predictions.
-
-    Ensembles take their members in the order of the leaderboard, as it stood before tuning.
-    """
-    with start_experiment(tables, task, settings) as experiment:
-        families = best_families(write_table(experiment.compare(settings.families(task)), f"{path}/reports/leaderboard"))
-        log.info("Best families for %s: %s", task.name, ", ".join(families))
-        trials = write_table(experiment.tune(families, settings.tuning_draws), f"{path}/reports/tuning")
-        tuned = experiment.chosen(trials)
-        originals = {f"base_{family}": Candidate.original(family) for family in families}
-        members = {f"tuned_{family}": tuned[family] for family in families}
-        fitted = experiment.refit(originals | members) | experiment.combine(members)
-    models = ModelSet(experiment.vectorizer, fitted, FINAL_MODEL)
-
-    holdout = task_rows(tables, task, HOLDOUT, settings)
-    unseen = holdout.unionByName(with_columns(experiment.inner_holdout, dataset=f"'{INNER_HOLDOUT}'"))
-    predictions, *_ = run_concurrently(
-        holdout.sparkSession,
-        [
-            partial(_evaluate, models, task, unseen, path),
-            partial(models.save, holdout.sparkSession, f"{path}/models"),
-            lambda: write_table(permutation_importance(models, holdout, settings.seed), f"{path}/reports/feature_ranking"),
-        ],
-    )
-    return models, predictions
-
-
-def _evaluate(models: ModelSet, task: Task, unseen: DataFrame, path: str) -> DataFrame:
-    """Score rows that no model was fitted on, write the reports and return the holdout predictions."""
-    scored = checkpoint(models.score(models.vectorizer.with_label(unseen), ["dataset", "id", "target", "label"]))
-    cases = named_cases(scored, models.final, models.vectorizer.classes, ["dataset"])
-    holdout = scored.where(f"dataset = '{HOLDOUT}'")
-
-    def write_curves() -> None:
-        points, areas = class_curves(cases, ["dataset"])
-        write_table(points, f"{path}/reports/roc_curves")
-        write_table(areas, f"{path}/reports/roc_areas")
-
-    predictions, *_ = run_concurrently(
-        unseen.sparkSession,
-        [
-            lambda: write_table(models.predictions(holdout, ["id", "target"]), f"{path}/predictions/{HOLDOUT}"),
-            lambda: write_table(model_metrics(holdout, models.models, [], task.is_binary), f"{path}/reports/holdout_metrics"),
-            lambda: write_table(confusion_counts(cases, ["dataset"]), f"{path}/reports/confusion_matrix"),
-            write_curves,
-        ],
-    )
-    return predictions
+    return Experiment.start(rows, task, tables.state.vocabulary.n_terms, settings)
 
 
 def classify_hcp(tables: FeatureTables, path: str, settings: ModelSettings = ModelSettings()) -> JobOutput:
     """Flag the scoring requests of professionals. Users ever labelled positive override the model."""
-    models, holdout = train_models(tables, HCP, path, settings)
+    models, holdout = _train_and_evaluate(tables, HCP, path, settings)
     predictions = models.predict(task_rows(tables, HCP, SCORING, settings), ["id", USER])
     scoring = write_table(
         with_columns(predictions, prediction_label="CAST(prediction_label AS INT)"), f"{path}/predictions/{SCORING}"
@@ -129,12 +77,68 @@ def classify_specialty(
     """Name the specialty of each scoring request that the binary result file flags; the rest get none."""
     spark = tables.features.sparkSession
     binary_result = read_result(spark, binary_result_path, schemas.BINARY_RESULT)
-    models, holdout = train_models(tables, SPECIALTY, path, settings)
+    models, holdout = _train_and_evaluate(tables, SPECIALTY, path, settings)
     scoring_path = f"{path}/predictions/{SCORING}"
 
     def specialist(flagged: DataFrame) -> DataFrame:
-        return write_table(models.predict(flagged, ["id"]), scoring_path).selectExpr("id", "prediction_label AS taxonomy")
+        stored = write_table(models.predict(flagged, ["id"]), scoring_path)
+        return stored.selectExpr("id", "prediction_label AS taxonomy")
 
     final = name_specialties(binary_result, task_rows(tables, SPECIALTY, SCORING, settings), specialist)
     result = write_result(final, f"{path}/result", schemas.FINAL_RESULT)
     return JobOutput(holdout, spark.read.parquet(scoring_path), result)
+
+
+def _report(path: str, name: str, table: DataFrame) -> DataFrame:
+    return write_table(table, f"{path}/reports/{name}")
+
+
+def _search(experiment: Experiment, path: str) -> ModelSet:
+    """Compare, tune, blend and stack. Ensembles order their members as the leaderboard did, before tuning."""
+    settings = experiment.settings
+    families = best_families(_report(path, "leaderboard", experiment.compare(settings.families(experiment.task))))
+    log.info("Best families for %s: %s", experiment.task.name, ", ".join(families))
+    tuned = experiment.chosen(_report(path, "tuning", experiment.tune(families, settings.tuning_draws)))
+
+    originals = {f"base_{family}": Candidate.original(family) for family in families}
+    members = {f"tuned_{family}": tuned[family] for family in families}
+    fitted = experiment.refit(originals | members) | experiment.combine(members)
+    return ModelSet(experiment.vectorizer, fitted, FINAL_MODEL)
+
+
+def _train_and_evaluate(
+    tables: FeatureTables, task: Task, path: str, settings: ModelSettings
+) -> tuple[ModelSet, DataFrame]:
+    """Store a task's models and reports, and return the models and the holdout predictions."""
+    spark = tables.features.sparkSession
+    with start_experiment(tables, task, settings) as experiment:
+        models = _search(experiment, path)
+    holdout = task_rows(tables, task, HOLDOUT, settings)
+    inner_holdout = with_columns(experiment.inner_holdout, dataset=f"'{INNER_HOLDOUT}'")
+
+    def rank_features() -> None:
+        _report(path, "feature_ranking", permutation_importance(models, holdout, settings.seed))
+
+    evaluate = partial(_evaluate, models, task, holdout.unionByName(inner_holdout), path)
+    predictions, *_ = run_concurrently(spark, [evaluate, rank_features, partial(models.save, spark, f"{path}/models")])
+    return models, predictions
+
+
+def _evaluate(models: ModelSet, task: Task, unseen: DataFrame, path: str) -> DataFrame:
+    """Score rows that no model was fitted on, write the reports and return the holdout predictions."""
+    scored = checkpoint(models.score(models.vectorizer.with_label(unseen), ["dataset", "id", "target", "label"]))
+    cases = named_cases(scored, models.final, models.vectorizer.classes, ["dataset"])
+    holdout = scored.where(f"dataset = '{HOLDOUT}'")
+
+    def report_metrics() -> None:
+        _report(path, "holdout_metrics", model_metrics(holdout, models.models, [], task.is_binary))
+
+    def report_curves() -> None:
+        points, areas = class_curves(cases, ["dataset"])
+        _report(path, "roc_curves", points)
+        _report(path, "roc_areas", areas)
+
+    predict = partial(write_table, models.predictions(holdout, ["id", "target"]), f"{path}/predictions/{HOLDOUT}")
+    report_confusion = partial(_report, path, "confusion_matrix", confusion_counts(cases, ["dataset"]))
+    predictions, *_ = run_concurrently(unseen.sparkSession, [predict, report_metrics, report_confusion, report_curves])
+    return predictions

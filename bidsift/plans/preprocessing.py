@@ -42,7 +42,7 @@ VARIANTS = {
 MODEL_VARIANT = "mee_tfidf"
 
 # Nothing is fitted on these once the row features exist.
-_SPENT_COLUMNS = ("bidrequestip", "ip4", "useragent", "url", "channeltype", "taxonomy", "code", "classification", "tax1")
+_SPENT_COLUMNS = ("bidrequestip", "useragent", "url", "channeltype", "taxonomy", "code", "classification", "tax1")
 
 
 def select_variant(features: DataFrame, name: str) -> DataFrame:
@@ -116,7 +116,8 @@ def build_model_table(
     """Run the job for the models' sake alone: store only keys, labels, the default features and weights."""
 
     def model_columns(features: DataFrame) -> DataFrame:
-        return select_variant(features, MODEL_VARIANT).select(*KEYS, "is_hcp", "is_h", "taxonomy_pred", *FEATURES, "terms")
+        labels = ("is_hcp", "is_h", "taxonomy_pred")
+        return select_variant(features, MODEL_VARIANT).select(*KEYS, *labels, *FEATURES, "terms")
 
     enriched = store_enriched(inputs, f"{path}/enriched", settings, without=_SPENT_COLUMNS)
     return _store_features(inputs, enriched, path, settings, with_holdout, model_columns)
@@ -138,8 +139,8 @@ def _store_features(
     state, features = FeatureState.fit_transform(enriched, fitted_on, inputs.agent_rules, settings)
     log.info("Fitted on %d rows with %d terms", state.level_stats.totals["n_rows"], state.vocabulary.n_terms)
 
-    writes = [partial(write_table, select(features), f"{path}/features", ["dataset"]), partial(state.save, f"{path}/state")]
-    stored, _ = run_concurrently(inputs.spark, writes)
+    write = partial(write_table, select(features), f"{path}/features", ["dataset"])
+    stored, _ = run_concurrently(inputs.spark, [write, partial(state.save, f"{path}/state")])
     return FeatureTables(path, stored, state)
 
 

@@ -22,11 +22,12 @@ _TYPED = ", ".join(
 
 JUDGED_LINES = f"""
 WITH decoded AS (
-    SELECT *, array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(line_bytes), '..')], '') AS line
-    FROM request_csv_lines
+    SELECT *, array_to_string([chr(('0x' || pair)::INT) FOR pair IN hex_pairs], '') AS line
+    FROM (SELECT *, regexp_extract_all(hex(line_bytes), '..') AS hex_pairs FROM request_csv_lines)
+), matched AS (
+    SELECT *, regexp_extract(line, '{_RECORD}', {BID_REQUESTS.names}) AS raw FROM decoded
 ), fields AS (
-    SELECT * REPLACE ({_NULLED})
-    FROM (SELECT *, {_UNQUOTED} FROM (SELECT *, regexp_extract(line, '{_RECORD}', {BID_REQUESTS.names}) AS raw FROM decoded))
+    SELECT * REPLACE ({_NULLED}) FROM (SELECT *, {_UNQUOTED} FROM matched)
 )
 SELECT line_id, file_name, exported_at, CASE
     WHEN line_no = 1 OR octet_length(line_bytes) = 0 THEN 'skipped'

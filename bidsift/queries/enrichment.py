@@ -49,7 +49,8 @@ def normalize_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         keywords=fields.normalize_keywords("keywords"),
         platformtype_top=fields.bucket_by_list("platformtype"),
     )
-    return fill_agent(fill_user(read_table(spark, data_dir, "bid_requests"))).select("id", USER, "useragent", *normalized)
+    filled = fill_agent(fill_user(read_table(spark, data_dir, "bid_requests")))
+    return filled.select("id", USER, "useragent", *normalized)
 
 
 def enrich_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.constants import HOLDOUT, SCORING, TRAIN
-from bidsift.functions.sql import json_literal
+from bidsift.functions.sql import json_literal, with_columns
 from bidsift.learning import importance
 from bidsift.learning.evaluation import as_cases
 from bidsift.learning.experiment import ModelSettings, best_families, fit_one
@@ -29,13 +29,13 @@ from bidsift.sources.tables import read_table, write_result, write_table
 
 # A short search for the complete jobs. `ModelSettings()` is the full one: every family, ten draws each.
 QUICK_SEARCH = ModelSettings(
-    binary_families=("logistic", "ridge", "discriminant", "bayes", "tree", "forest"),
+    binary_families=("logistic", "ridge", "discriminant", "svm", "bayes", "tree"),
     multiclass_families=("logistic", "ridge", "discriminant", "bayes", "tree"),
     tuning_draws=1,
 )
 
 COMPARED_FAMILIES = {
-    HCP: ("logistic", "ridge", "svm", "bayes", "tree", "forest", "boosting"),
+    HCP: ("logistic", "ridge", "svm", "bayes", "tree", "forest"),
     SPECIALTY: ("logistic", "ridge", "bayes", "tree", "forest"),
 }
 # Blends of probabilities need members that give them.
@@ -68,7 +68,9 @@ def _tune(spark: SparkSession, data_dir: str, folder: str, task: Task, family: s
     return trials
 
 
-def tune_model_hcp(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "ridge") -> DataFrame:
+def tune_model_hcp(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "ridge"
+) -> DataFrame:
     """Try ten random settings of one family for the professional flag, and store the best model."""
     return _tune(spark, data_dir, output_folder(spark, output_dir), HCP, family)
 
@@ -97,9 +99,8 @@ def _ensemble_cases(spark: SparkSession, data_dir: str, folder: str, task: Task)
 def ensemble_models_hcp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the holdout with five binary classifiers, their two blends and their two stacks."""
     cases = _ensemble_cases(spark, data_dir, output_folder(spark, output_dir), HCP)
-    return cases.selectExpr(
-        "model", "id", "actual AS is_h", "class_scores[1] AS p_hcp", "CAST(class_scores[1] > 0.5 AS INT) AS prediction_label"
-    )
+    probabilities = cases.selectExpr("model", "id", "actual AS is_h", "class_scores[1] AS p_hcp")
+    return with_columns(probabilities, prediction_label="CAST(p_hcp > 0.5 AS INT)")
 
 
 def ensemble_models_specialty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,8 +136,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
     tables = labelled_model_tables(spark, data_dir, output_folder(spark, output_dir))
 
     def rank(task: Task) -> DataFrame:
+        members = {family: Candidate.original(family) for family in ("ridge", "bayes")}
         with start_experiment(tables, task) as experiment:
-            fitted = experiment.combine({family: Candidate.original(family) for family in ("ridge", "bayes")}, sizes=[2])
+            fitted = experiment.combine(members, sizes=[2])
         stack = ModelSet(experiment.vectorizer, fitted, "stack2")
         return importance.permutation_importance(stack, task_rows(tables, task, HOLDOUT))
 
@@ -192,7 +194,8 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, output_dir: str
     def save_and_score(task: Task) -> DataFrame:
         path = f"{folder}/{task.name}"
         original = _fit_on_train(tables, task, DEFAULT_MODEL)
-        run_concurrently(spark, [partial(original.save, spark, f"{path}/model"), partial(tables.state.save, f"{path}/state")])
+        original.save(spark, f"{path}/model")
+        tables.state.save(f"{path}/state")
         before = original.predict(task.model_input(tables.features).where(f"dataset <> '{TRAIN}'"), [*keys, "target"])
 
         held_out = read_table(spark, data_dir, "bid_requests").join(task_rows(tables, task, HOLDOUT), "id", "left_semi")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.constants import HOLDOUT
-from bidsift.functions.sql import with_columns
+from bidsift.functions.sql import named, with_columns
 from bidsift.learning.experiment import ENSEMBLE_SIZES
 from bidsift.learning.logistic import LoggedStack
 from bidsift.operators import cascade, metrics, roc, score_logs, sketches
+from bidsift.operators.labels import USER
 from bidsift.operators.lookup import Lookup, attach
 from bidsift.queries.common import stacked
 from bidsift.sources import schemas
@@ -44,8 +45,8 @@ def predict_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
         "hcp": with_columns(binary, probability="if(predicted = 1, p_hcp, round(1 - p_hcp, 15))"),
         "specialty": score_logs.specialty_predictions(read_table(spark, data_dir, "specialty_scores")),
     }
-    columns = ("model", "id", "CAST(predicted AS STRING) AS prediction_label", "round(probability, 4) AS prediction_score")
-    predictions = stacked("task", {task: rows.selectExpr(*columns) for task, rows in tasks.items()})
+    verdict = named(prediction_label="CAST(predicted AS STRING)", prediction_score="round(probability, 4)")
+    predictions = stacked("task", {task: rows.select("model", "id", *verdict) for task, rows in tasks.items()})
     return write_table(predictions, f"{output_folder(spark, output_dir)}/predictions")
 
 
@@ -78,15 +79,16 @@ def stack_models(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     for name, stack in stacks.items():
         stack.save(spark, f"{folder}/{name}.json")
-    columns = ("id", "label IS NOT NULL AS trained_on")
-    return stacked("stack", {name: rows.selectExpr(*columns, f"{stack.p_hcp} AS p_hcp") for name, stack in stacks.items()})
+    outputs = ", ".join(f"'{name}', {stack.p_hcp}" for name, stack in stacks.items())
+    scored = rows.selectExpr("*", f"stack({len(stacks)}, {outputs}) AS (stack, p_hcp)")
+    return scored.selectExpr("stack", "id", "label IS NOT NULL AS trained_on", "p_hcp")
 
 
 def _flagged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = score_logs.consensus_flag(read_table(spark, data_dir, "hcp_scores"))
     with_users = cascade.attach_user(predictions, read_table(spark, data_dir, "audit_requests"))
     known = cascade.known_professionals(read_table(spark, data_dir, "bid_requests"))
-    return cascade.override_known_positives(with_users, known).select("id", "prediction_label", "known_positive", "is_hcp")
+    return cascade.override_known_positives(with_users, known).drop(USER)
 
 
 def override_known_positives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +102,8 @@ def cascade_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the binary result, name a specialty for its positives, and write and return the final result."""
     folder = output_folder(spark, output_dir)
     binary_result = write_result(_flagged_requests(spark, data_dir), f"{folder}/binary_result", schemas.BINARY_RESULT)
-    scores = read_table(spark, data_dir, "specialty_scores")
+    # Copies go first, so that a much-repeated row cannot crowd one task of the join.
+    scores = read_table(spark, data_dir, "specialty_scores").distinct()
     final = cascade.name_specialties(binary_result, scores, score_logs.consensus_specialty)
     return write_result(final, f"{folder}/result", schemas.FINAL_RESULT)
 
@@ -146,7 +149,8 @@ def _specialty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each specialty model's ROC curves: per class, and the micro average."""
-    return _specialty_points(spark, data_dir).selectExpr("model", "class AS specialty", "threshold", "tp", "fp", "tpr", "fpr")
+    points = _specialty_points(spark, data_dir)
+    return points.selectExpr("model", "class AS specialty", "threshold", "tp", "fp", "tpr", "fpr")
 
 
 def roc_auc_specialty(spark: SparkSession, data_dir: str) -> DataFrame:

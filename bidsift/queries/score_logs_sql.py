@@ -46,7 +46,9 @@ SELECT task, (row_number() OVER (PARTITION BY task ORDER BY round(avg(accuracy),
 FROM folds GROUP BY task, model QUALIFY position <= 5
 """
 
-_BLEND_MEMBERS = f"SELECT task, model, unnest(if(position <= 2, ['blend5', 'blend2'], ['blend5'])) AS blend FROM ({TOP_MODELS})"
+_BLEND_MEMBERS = f"""
+SELECT task, model, unnest(if(position <= 2, ['blend5', 'blend2'], ['blend5'])) AS blend FROM ({TOP_MODELS})
+"""
 
 BLEND_MODELS_HCP = f"""
 SELECT blend, id, n_members, if(is_soft, 'soft', 'hard') AS method, if(is_soft, mean, NULL) AS p_hcp,

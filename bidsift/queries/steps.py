@@ -165,7 +165,8 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each scoring request's keywords beside the vocabulary terms found in them, if any."""
-    rows = Vocabulary.fit(labelled_requests(spark, data_dir)).with_terms(read_table(spark, data_dir, "scoring_requests"))
+    vocabulary = Vocabulary.fit(labelled_requests(spark, data_dir))
+    rows = vocabulary.with_terms(read_table(spark, data_dir, "scoring_requests"))
     return rows.selectExpr("id", "keywords", "array_join(terms.term, ' ') AS terms")
 
 

@@ -30,6 +30,8 @@ class UserLabels:
     changed.
     """
 
+    INPUT_COLUMNS = (USER, "taxonomy", "is_hcp")
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.users = BatchTable(spark, f"{path}/users", _latest_per_user)
@@ -64,6 +66,8 @@ class EncoderStats:
     counted as negative. A batch reads them as they stood before it, which makes it safe to repeat.
     """
 
+    INPUT_COLUMNS = (USER, "bidrequestip", "usercity", "userzipcode", "url", "is_hcp")
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.levels = BatchTable(spark, f"{path}/levels", _add_up_levels)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidsift.functions.sql import named, with_columns
+from bidsift.operators.metrics import BINARY_OUTCOMES
 from bidsift.operators.ranking import keep_first
 from bidsift.operators.score_logs import audited, binary_predictions
 from bidsift.sources.batch_table import BatchTable
@@ -27,17 +28,7 @@ class ModelAccuracy:
 
     def writer(self, scores: DataFrame, audit: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of binary scores."""
-        counts = (
-            audited(binary_predictions(scores), audit, "is_hcp")
-            .groupBy("model")
-            .agg(
-                *named(
-                    tp="count_if(predicted = 1 AND actual = 1)",
-                    fp="count_if(predicted = 1 AND actual = 0)",
-                    fn="count_if(predicted = 0 AND actual = 1)",
-                    tn="count_if(predicted = 0 AND actual = 0)",
-                )
-            )
-        )
+        outcomes = named(**{name: f"count_if({condition})" for name, condition in BINARY_OUTCOMES.items()})
+        counts = audited(binary_predictions(scores), audit, "is_hcp").groupBy("model").agg(*outcomes)
         accuracy = with_columns(counts, accuracy="(tp + tn) / (tp + fp + fn + tn)")
         return for_each_batch(accuracy, self.path, self.counts.write_stateful).outputMode("update")

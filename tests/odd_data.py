@@ -21,7 +21,8 @@ KEYWORDS = [
     *(None, "", "|", "a|b", "q&a|x-ray|x ray", "id|os|le", "|".join(f"word{number % 300}" for number in range(900))),
 ]
 AGENTS = [
-    *("Webago (Pom; Tuxel) Quarzo/1 Mobile", "Webago (Pad; Casement) Quarzo/22", "Crawlbot/1", "Webago (Q$1\\b; Tuxel)"),
+    *("Webago (Pom; Tuxel) Quarzo/1 Mobile", "Webago (Pad; Casement) Quarzo/22"),
+    *("Crawlbot/1", "Webago (Q$1\\b; Tuxel)"),
     *(None, "", " ", "quarzo/1", "Quarzo/1\r Mobile", "Quarzo/1\n Mobile", "Webago (; ${x} 'Tuxel')", "x" * 3000),
 ]
 AGENT_RULES = [
@@ -35,7 +36,7 @@ AGENT_RULES = [
     ("browser", 2, "Quarzo/([0-9]+)", "Quarzo $1"),
 ]
 SPECIALTIES = [
-    *(("H1", "Heart"), ("H2", "Heart"), ("S1", "Skin, \"deep\""), ("E1", "éclat"), ("Z1", " zone "), ("R1", "Rare")),
+    *(("H1", "Heart"), ("H2", "Heart"), ("S1", 'Skin, "deep"'), ("E1", "éclat"), ("Z1", " zone "), ("R1", "Rare")),
     *(("N1", None), ("B1", ""), ("O1", "Others"), ("U1", "Unknown")),
 ]
 CLASSES = ["Heart", 'Skin, "deep"', "éclat", " zone ", ""]
@@ -80,7 +81,8 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
     for place, day in enumerate([3, 1, 3, 2, 1, 2]):
         body = draw.sample(records, len(records)) if place < 5 else []
         exported_at = datetime(2024, 3, day, tzinfo=UTC)
-        lines += [(f"f{place}.csv", exported_at, no, text.encode("latin-1")) for no, text in enumerate([header, *body], 1)]
+        for line_no, text in enumerate([header, *body], 1):
+            lines.append((f"f{place}.csv", exported_at, line_no, text.encode("latin-1")))
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 
 
@@ -99,10 +101,8 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         for id_ in [*range(-5, 1200), 2**62]
     ]
     users = ["shared", "user1", "user2", "stranger", "", "Unidentified", None]
-    audit = [
-        (id_, draw.choice(users), draw.choice([*range(5), None]), draw.choice([0, 0, 1, None]), draw.choice([*CLASSES, "New", None]))
-        for id_ in range(5, 120)
-    ]
+    audit_values = [users, [*range(5), None], [0, 0, 1, None], [*CLASSES, "New", None]]
+    audit = [(id_, *map(draw.choice, audit_values)) for id_ in range(5, 120)]
 
     def binary_score(model: str) -> tuple:
         probability = draw.choice([0.0, 0.12345, 0.3, 0.5, 0.5, 0.7, 0.50005, 1.0, draw.random(), None])

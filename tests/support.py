@@ -78,8 +78,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         else:
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())], bool)
         if not same.all():
-            row = [int(np.flatnonzero(~same)[0])]
-            raise AssertionError(f"{field.name} differs: {actual.take(row).to_pylist()} != {expected.take(row).to_pylist()}")
+            got, wanted = (table.take(np.flatnonzero(~same)[:1]).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{field.name} differs: {got} != {wanted}")
 
 
 def plan_of(table: DataFrame) -> str:

@@ -46,7 +46,8 @@ def test_url_features_of_worked_examples(spark):
 
 
 _URL_PARTS = st.sampled_from([*"/?#;.-@ \t\né1", "//", "www", "a"])
-_URLS = st.builds(lambda start, rest: start + "".join(rest), st.sampled_from(["", " HTTP://", "https:"]), st.lists(_URL_PARTS))
+_URL_STARTS = st.sampled_from(["", " HTTP://", "https:"])
+_URLS = st.builds(lambda start, rest: start + "".join(rest), _URL_STARTS, st.lists(_URL_PARTS))
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from bidsift.functions.sql import with_columns
 from bidsift.operators.category_imputation import CategoryImputer
 from bidsift.operators.imputation import RegressionImputer
 from bidsift.operators.levels import LevelStats
@@ -32,10 +33,11 @@ def matrices():
     base = draw.normal(size=(200, 3)) @ draw.normal(size=(3, 5)) + draw.normal(size=(200, 5))
     scattered = np.where(draw.random(base.shape) < 0.2, np.nan, base)
     degenerate = [scattered[:, 0], base[:, 1], 3 * base[:, 1] + 1, np.full(200, 0.1), np.full(200, np.nan)]
+    few = [[1, 20, 3, 4, 5], [2, 50, 1, 4, 9], [np.nan, 70, 8, 6, 2], [7, 10, np.nan, 1, 1]]
     return {
         "scattered gaps": scattered,
         "collinear, constant and empty columns": np.column_stack(degenerate),
-        "fewer rows than columns": np.array([[1, 20, 3, 4, 5], [2, 50, 1, 4, 9], [np.nan, 70, 8, 6, 2], [7, 10, np.nan, 1, 1]]),
+        "fewer rows than columns": np.array(few),
     }
 
 
@@ -60,8 +62,8 @@ def test_the_numeric_query_equals_the_row_by_row_procedure(spark, request, folde
 
 
 def test_hidden_categories_are_recovered_from_the_other_columns(spark):
-    truth = spark.range(600).selectExpr("id", "concat('c', id % 3) AS colour", "id % 3 = 2 AS flag", "id % 3 * 50 AS size")
-    hidden = truth.selectExpr("id", "if(id % 7 = 0, NULL, colour) AS colour", "if(id % 5 = 0, NULL, flag) AS flag", "size")
+    truth = with_columns(spark.range(600), colour="concat('c', id % 3)", flag="id % 3 = 2", size="id % 3 * 50")
+    hidden = with_columns(truth, colour="if(id % 7 = 0, NULL, colour)", flag="if(id % 5 = 0, NULL, flag)")
     stats = LevelStats.fit(hidden, ["colour", "flag"])
 
     predicted = CategoryImputer.fit(hidden, stats, ["colour", "flag", "size"], sweeps=2).transform(hidden)
@@ -72,9 +74,9 @@ def test_hidden_categories_are_recovered_from_the_other_columns(spark):
 
 
 def test_the_category_query_fills_every_gap_and_changes_nothing_else(spark, odd_dir):
-    filled = feature_tables.impute_iterative_categories(spark, odd_dir).toArrow().sort_by([("dataset", "ascending"), ("id", "ascending")])
+    filled = feature_tables.impute_iterative_categories(spark, odd_dir).orderBy("dataset", "id").toArrow()
     columns = filled.column_names[:-1]
-    given = run_sql(f"SELECT {', '.join(columns)} FROM ({MODEL_INPUT}) WHERE task = 'hcp' ORDER BY dataset, id", odd_dir)
+    given = run_sql(f"FROM ({MODEL_INPUT}) WHERE task = 'hcp' ORDER BY dataset, id", odd_dir).select(columns)
 
     assert sum(filled["n_imputed"].to_pylist()) == sum(column.null_count for column in given.columns) > 0
     for name in columns:

@@ -21,7 +21,10 @@ from tests.support import assert_same_table, data_dir, run_sql, write_tables
 
 def test_a_rerun_replaces_all_twelve_tables_and_the_state(spark, odd_dir, tmp_path):
     inputs = Inputs.read(spark, Locations.in_folder(odd_dir))
-    first = build_feature_tables(inputs, str(tmp_path), FeatureSettings(split_by_user=True, encode_octets=False))
+    other_settings = FeatureSettings(split_by_user=True, encode_octets=False, encode_out_of_fold=True)
+    first = build_feature_tables(inputs, str(tmp_path), other_settings)
+    alone_on_a_site = first.features.where("dataset = 'train' AND base_path_ce = 1").toPandas()
+    assert alone_on_a_site.is_h.nunique() == 2 and alone_on_a_site.base_path_mee.std() < 0.05
     assert first.features.where("NOT ip1_mee <=> ip1 OR NOT ip3_ce <=> ip3").isEmpty()
     assert first.features.where("userplatformuid = 'shared' AND is_h = 1").select("dataset").distinct().count() == 1
 
@@ -84,7 +87,10 @@ def test_the_command_line_trains_on_csv_files_and_scores_them(spark, tmp_path):
         f"""refit --requests {tmp_path}/bid_requests.csv --specialties {tmp_path}/specialties.csv
         --hcp-family ridge --specialty-family bayes --output {tmp_path}/fit""".split()
     )
-    cli.main(f"score --classifier {tmp_path}/fit/classifier --scoring {tmp_path}/scoring_requests.csv --output {tmp_path}/out".split())
+    cli.main(
+        f"""score --classifier {tmp_path}/fit/classifier --scoring {tmp_path}/scoring_requests.csv
+        --output {tmp_path}/out""".split()
+    )
 
     result = read_result(spark, f"{tmp_path}/out/result", schemas.FINAL_RESULT).collect()
     expected_ids = pq.read_table(f"{data_dir('sf0.001')}/scoring_requests.parquet")["id"].to_pylist()

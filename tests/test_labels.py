@@ -61,7 +61,8 @@ def test_a_code_list_with_a_repeated_or_null_code_is_refused(spark, second_code)
 
 
 def test_only_identified_positive_users_override_a_prediction(spark, log):
-    predictions = requests(spark, userplatformuid=["c", "b", "Unidentified", None]).selectExpr("*", "0 prediction_label")
+    scoring = requests(spark, userplatformuid=["c", "b", "Unidentified", None])
+    predictions = scoring.selectExpr("*", "0 AS prediction_label")
     assert by_id(override_known_positives(predictions, known_professionals(log)), "is_hcp") == [1, 0, 0, 0]
 
 
@@ -73,7 +74,8 @@ def test_small_strata_get_the_nearest_whole_number_of_holdout_rows(spark):
 
 
 def test_the_stable_split_never_moves_a_request(spark):
-    assert by_id(sampling.stable_split(spark.range(500)), "dataset") == by_id(sampling.stable_split(spark.range(900)), "dataset")[:500]
+    before, after = (by_id(sampling.stable_split(spark.range(size)), "dataset") for size in (500, 900))
+    assert before == after[:500]
 
 
 def test_the_stable_split_is_close_to_stratified(spark, sample_dir):

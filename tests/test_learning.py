@@ -20,6 +20,7 @@ from tests.support import by_id, frame
 
 SETTINGS = ModelSettings(features=("colour", "noise", "constant", "site"), folds=2, stack_passthrough=True)
 N_TERMS = 400
+ENTRIES = "struct<slots: array<int>, values: array<double>>"
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def models(experiment):
 
 def test_sparse_vectors_skip_gaps_and_add_up_shared_slots(spark):
     entries = [(1, ([3, None, 1, 3, 2, 0], [1.0, 5.0, 2.0, 0.5, 0.0, None])), (2, ([], []))]
-    vectors = as_sparse_vectors(frame(spark, entries, "id long, v struct<slots: array<int>, values: array<double>>"), v=4)
+    vectors = as_sparse_vectors(frame(spark, entries, f"id long, v {ENTRIES}"), v=4)
     assert by_id(vectors, "v") == [SparseVector(4, {1: 2.0, 3: 1.5}), SparseVector(4, {})]
 
 
@@ -107,8 +108,7 @@ def small_training_set(spark, features, labels, folds, n_classes):
         (id_, int(label), int(fold), *[(list(range(width)), list(values))] * 2)
         for id_, (label, fold, values) in enumerate(zip(labels, folds, features))
     ]
-    entries = "struct<slots: array<int>, values: array<double>>"
-    table = frame(spark, records, f"id long, label int, cv_fold int, wide {entries}, narrow {entries}")
+    table = frame(spark, records, f"id long, label int, cv_fold int, wide {ENTRIES}, narrow {ENTRIES}")
     return TrainingSet(as_sparse_vectors(table, wide=width, narrow=width), 2, n_classes, width)
 
 

@@ -27,7 +27,8 @@ def newton_optimum(features, labels):
 
 
 def test_the_keyword_model_reaches_the_optimum(spark, odd_dir, tmp_path):
-    weights = run_sql(keywords_sql.TFIDF, odd_dir).to_pandas().pivot(index=["dataset", "id"], columns="term", values="weight")
+    weights = run_sql(keywords_sql.TFIDF, odd_dir).to_pandas()
+    weights = weights.pivot(index=["dataset", "id"], columns="term", values="weight")
     labels = run_sql(labels_sql.PROPAGATE_LABEL, odd_dir).to_pandas()
     optimum = newton_optimum(weights.loc["labelled"].reindex(labels.id).fillna(0).to_numpy(), labels.is_h.to_numpy())
     by_term = dict(zip(weights.columns, optimum))
@@ -45,7 +46,9 @@ def test_the_keyword_model_reaches_the_optimum(spark, odd_dir, tmp_path):
     assert [row.coefficient for row in ranking] == approx([by_term[row.term] for row in ranking], abs=2e-3)
 
 
-@pytest.mark.parametrize(("labels", "text", "expected"), [([1, 1], "heart", 1), ([0, 0], "heart", 0), ([1, 0, 0, 0], None, 0.25)])
+@pytest.mark.parametrize(
+    ("labels", "text", "expected"), [([1, 1], "heart", 1), ([0, 0], "heart", 0), ([1, 0, 0, 0], None, 0.25)]
+)
 def test_the_keyword_model_without_anything_to_learn(spark, tmp_path, labels, text, expected):
     log = [{"id": id_, "is_hcp": label, "keywords": text} for id_, label in enumerate(labels)]
     folder = write_tables(tmp_path, bid_requests=log, scoring_requests=[{"id": 1, "keywords": "heart"}])
@@ -54,8 +57,8 @@ def test_the_keyword_model_without_anything_to_learn(spark, tmp_path, labels, te
 
 
 def test_terms_beyond_the_own_slots_share_coefficients(spark):
-    rows = requests(spark, keywords=["aa"] * 3 + ["bb", "cc"], is_hcp=[0, 0, 0, 1, 1]).withColumnRenamed("is_hcp", "is_h")
-    table = KeywordModel.fit(rows, TermSlots(own=1, shared=1)).vocabulary.table
+    rows = requests(spark, keywords=["aa"] * 3 + ["bb", "cc"], is_hcp=[0, 0, 0, 1, 1])
+    table = KeywordModel.fit(rows.withColumnRenamed("is_hcp", "is_h"), TermSlots(own=1, shared=1)).vocabulary.table
     coefficients = dict(table.select("term", "coefficient").collect())
     assert coefficients["aa"] < 0 < coefficients["bb"] == coefficients["cc"]
 

@@ -63,7 +63,8 @@ def beats_commonest(accuracy, targets, task):
 
 
 def with_users(rows, sample_dir):
-    users = run_sql(f"SELECT id, userplatformuid, is_h AS known, tax1 FROM scoring_requests LEFT JOIN ({STREAM_USER_LABELS}) USING (userplatformuid)", sample_dir)
+    requests = f"scoring_requests LEFT JOIN ({STREAM_USER_LABELS}) USING (userplatformuid)"
+    users = run_sql(f"SELECT id, userplatformuid, is_h AS known, tax1 FROM {requests}", sample_dir)
     assert sorted(rows.id) == sorted(users["id"].to_pylist())
     joined = rows.merge(users.to_pandas())
     assert (joined.is_hcp == joined.prediction_label | (joined.known == 1)).all()
@@ -165,7 +166,7 @@ def test_permutation_importance_covers_every_feature(rows):
         ranking = task.sort_values(["importance", "feature"], ascending=[False, True])
         assert set(ranking.feature) == {*FEATURES, "keywords"}
         assert ranking.position.tolist() == list(range(1, 32)) and ranking.importance.max() > 0
-        assert ranking.importance.to_numpy() == approx((ranking.baseline_accuracy - ranking.permuted_accuracy).to_numpy())
+        assert task.importance.to_numpy() == approx((task.baseline_accuracy - task.permuted_accuracy).to_numpy())
     assert rows.set_index(["task", "feature"]).position["specialty", "keywords"] <= 3
 
 

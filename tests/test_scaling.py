@@ -26,7 +26,8 @@ def largest_partition_share(table):
 def test_a_lookup_gives_the_same_rows_by_broadcast_and_by_shuffle(request, session, join):
     session = request.getfixturevalue(session)
     values = {"hot": 1, None: 2, "4": 3, "absent": 4}
-    joined = attach(skewed_rows(session), Lookup.measure(frame(session, values.items(), "key string, value int"), "key"))
+    lookup = Lookup.measure(frame(session, values.items(), "key string, value int"), "key")
+    joined = attach(skewed_rows(session), lookup)
 
     assert join in plan_of(joined)
     assert joined.columns == ["id", "key", "value"]

@@ -41,7 +41,8 @@ def test_frequent_levels(spark, folder):
         if row["column_name"] in ("platform_id", "usercity", "userzipcode")
     }
     assert {level for level, share in shares.items() if share > 0.009} <= set(estimates)
-    assert all(shares[level] >= 0.008 and share == approx(shares[level], abs=0.001) for level, share in estimates.items())
+    assert all(shares[level] >= 0.008 for level in estimates)
+    assert estimates == approx({level: shares[level] for level in estimates}, abs=0.001)
 
 
 def test_frequent_levels_among_far_more_levels_than_the_sketch_tracks(spark):

@@ -62,8 +62,8 @@ def test_model_accuracy(spark, odd_dir, tmp_path):
 
 
 def test_request_features(spark, odd_dir, sample_tables, tmp_path):
-    job, state_path = RequestStream(spark, f"{tmp_path}/job"), f"{sample_tables.path}/state"
-    run_with_a_crash(spark, odd_dir, "scoring_requests", tmp_path, lambda stream: job.feature_writer(stream, state_path))
+    job, state = RequestStream(spark, f"{tmp_path}/job"), f"{sample_tables.path}/state"
+    run_with_a_crash(spark, odd_dir, "scoring_requests", tmp_path, lambda stream: job.feature_writer(stream, state))
     in_batch = sample_tables.state.featurize(read_table(spark, odd_dir, "scoring_requests"))
     assert sorted(job.output.read().collect()) == sorted(in_batch.collect())
 
