@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from bidsift.constants import HOLDOUT_SHARE
 from bidsift.errors import InputError
 from bidsift.learning.experiment import ModelSettings
 from bidsift.learning.families import FAMILIES, Candidate
@@ -22,7 +24,8 @@ from bidsift.sources.tables import write_result, write_table
 
 
 def _feature_settings(args: argparse.Namespace) -> FeatureSettings:
-    return FeatureSettings(class_from_user_mode=args.class_from_user_mode, split_by_user=args.split_by_user)
+    names = [field.name for field in fields(FeatureSettings) if field.name in args]
+    return FeatureSettings(**{name: getattr(args, name) for name in names})
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,10 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--agent-rules", help="user agent rules to use in place of the built-in ones")
     training.add_argument("--output", required=True, help="the folder to write to")
     training.add_argument("--class-from-user-mode", action="store_true", help="label by the user's leading specialty")
+    training.add_argument("--encode-out-of-fold", action="store_true", help="keep a row's label out of its encodings")
 
     run = commands.add_parser("run", parents=[training], help="run or resume the whole workflow")
     run.add_argument("--scoring", required=True, help="the requests to classify, as Parquet or CSV")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    run.add_argument("--holdout-share", type=float, default=HOLDOUT_SHARE, help="0 searches on all labelled requests")
     run.add_argument("--split-by-user", action="store_true", help="keep each user on one side of the split")
     run.add_argument("--variants", nargs="*", choices=VARIANTS, default=list(VARIANTS), help="feature tables to store")
     run.add_argument("--families", nargs="+", choices=FAMILIES, help="the classifier families to compare")
@@ -86,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     refit = commands.add_parser("refit", parents=[training], help="fit OUTPUT/classifier on all labelled requests")
     refit.add_argument("--hcp-family", choices=FAMILIES, default=DEFAULT_MODEL.family)
     refit.add_argument("--specialty-family", choices=FAMILIES, default=DEFAULT_MODEL.family)
-    refit.set_defaults(action=_refit, split_by_user=False)
+    refit.set_defaults(action=_refit)
 
     export = commands.add_parser("export", help="store a finished workflow's stacks as WORKFLOW/classifier")
     export.add_argument("workflow", help="the output folder of `run`")

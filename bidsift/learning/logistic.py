@@ -29,6 +29,18 @@ from bidsift.sources.storage import checkpoint, read_json, write_json
 # MLlib sends the coefficients to every executor, so their number has to be bounded: 40 MB here.
 KEYWORD_SLOTS = TermSlots(2**22, 2**20)
 
+_SOLVER = {"standardization": False, "tol": 1e-8, "maxIter": 1_000}
+
+
+def _preconditioner(spark: SparkSession, size: int) -> DataFrame:
+    """Return a row that adds 10 to every feature's sum of squares, yet weighs too little to move the optimum.
+
+    MLlib's solver always divides features by their standard deviation. That of a rare term is tiny,
+    which makes its penalty so steep that the fit takes hundreds of passes. With this floor it takes about 40.
+    """
+    features = array_to_vector(F.expr(f"array_repeat(1e10D, {size})")).alias("features")
+    return spark.range(1, numPartitions=1).select(features, *named(label="0", weight="1e-19D"))
+
 
 def _optimum(rows: DataFrame, size: int) -> tuple[np.ndarray, float | None]:
     """Return the coefficients and intercept for rows with `features`, `label` and `weight`.
@@ -41,10 +53,9 @@ def _optimum(rows: DataFrame, size: int) -> tuple[np.ndarray, float | None]:
         return np.zeros(size), None
     if positive_weight in (0, weight):
         return np.zeros(size), math.inf if positive_weight else -math.inf
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / weight, standardization=False, family="binomial", tol=1e-9, maxIter=2_000
-    )
-    model = estimator.fit(stored.coalesce(useful_partitions(n_rows)))
+    estimator = LogisticRegression(weightCol="weight", regParam=1 / weight, **_SOLVER)
+    conditioned = stored.unionByName(_preconditioner(rows.sparkSession, size))
+    model = estimator.fit(conditioned.coalesce(useful_partitions(n_rows)))
     return model.coefficients.toArray(), model.intercept
 
 

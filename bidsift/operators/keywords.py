@@ -25,12 +25,8 @@ ORDERS = {"term_index": ["term"], "term_rank": ["-df", "term"]}
 
 
 def distinct_texts(rows: DataFrame, **aggregates: str) -> DataFrame:
-    """Return each distinct `keywords` text as `text_key` and `tokens`, with aggregates over its rows."""
-    filled = rows.fillna({"keywords": ""})
-    if aggregates:
-        texts = filled.groupBy("keywords").agg(*named(**aggregates))
-    else:
-        texts = filled.select("keywords").distinct()
+    """Return each distinct `keywords` text as `text_key` and `tokens`, with `n_rows` and further aggregates."""
+    texts = rows.fillna({"keywords": ""}).groupBy("keywords").agg(*named(n_rows="count(*)", **aggregates))
     return with_columns(texts, text_key=TEXT_KEY, tokens=keyword_terms("keywords")).drop("keywords")
 
 
@@ -41,9 +37,10 @@ def text_terms(texts: DataFrame) -> DataFrame:
     return tokens.groupBy(*carried, "term").agg(*named(n_occurrences="count(*)"))
 
 
-def attach_by_text(rows: DataFrame, per_text: DataFrame) -> DataFrame:
-    """Give each request the columns that were computed for its `text_key`."""
-    return attach(with_columns(rows, text_key=TEXT_KEY), Lookup.stage(per_text, "text_key")).drop("text_key")
+def attach_by_text(rows: DataFrame, per_text: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """Give each request the columns computed for its `text_key`. Pass the rows' `distinct_texts` if at hand."""
+    lookup = Lookup.stage(per_text, "text_key", key_counts=texts)
+    return attach(with_columns(rows, text_key=TEXT_KEY), lookup).drop("text_key")
 
 
 @dataclass(frozen=True)
@@ -70,7 +67,7 @@ class Vocabulary:
         """Fit on the rows that meet a condition and add `terms` to all, finding the distinct texts only once."""
         texts = checkpoint(distinct_texts(rows, n_requests=f"count_if({fitted_on})"))
         vocabulary = cls.fit_texts(texts.where("n_requests > 0"), numbered)
-        return vocabulary, vocabulary._with_terms(rows, texts.drop("n_requests"))
+        return vocabulary, vocabulary.with_terms(rows, texts)
 
     @classmethod
     def fit_texts(cls, texts: DataFrame, numbered: str | None = None) -> Vocabulary:
@@ -119,13 +116,14 @@ class Vocabulary:
             squares -> transform(terms, t -> struct({kept}, t.raw / sqrt(squares) AS weight)))"""
         return with_columns(gathered, terms=scaled)
 
-    def with_terms(self, rows: DataFrame) -> DataFrame:
-        """Add `terms`, as in `weigh_texts`, to every request; it is empty without known terms."""
-        return self._with_terms(rows, distinct_texts(rows))
+    def with_terms(self, rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+        """Add `terms`, as in `weigh_texts`, to every request; it is empty without known terms.
 
-    def _with_terms(self, rows: DataFrame, texts: DataFrame) -> DataFrame:
+        `texts` are the rows' checkpointed `distinct_texts`, if the caller has them.
+        """
         numbers = [name for name in ORDERS if name in self.table.columns]
-        weighed = attach_by_text(rows, self.weigh_texts(texts, numbers))
+        tokens = (distinct_texts(rows) if texts is None else texts).select("text_key", "tokens")
+        weighed = attach_by_text(rows, self.weigh_texts(tokens, numbers), texts)
         return with_columns(weighed, terms="coalesce(terms, array())")
 
 
@@ -133,7 +131,7 @@ def top_terms(rows: DataFrame, group: str, n: int = 10) -> DataFrame:
     """Rank the n terms with the highest mean TF-IDF weight within each non-null class in `group`."""
     counts = checkpoint(rows.groupBy(group, "keywords").agg(*named(n_requests="count(*)")))
     texts = checkpoint(distinct_texts(counts, n_requests="sum(n_requests)"))
-    weighed = Vocabulary.fit_texts(texts).weigh_texts(texts.drop("n_requests"))
+    weighed = Vocabulary.fit_texts(texts).weigh_texts(texts.select("text_key", "tokens"))
 
     grouped = counts.where(f"{group} IS NOT NULL")
     sums = (

@@ -161,7 +161,8 @@ class LabelRepair:
     def apply_user_labels(self, requests: DataFrame) -> DataFrame:
         """Return the labelled requests with `code`, `classification`, `is_h` and `tax1`."""
         changed = self.label_groups.where("is_h <> is_hcp OR NOT tax1 <=> classification").drop("n_rows")
-        rows = attach(_with_codes(requests, self.codes), Lookup.measure(changed, *self.GROUP_KEYS))
+        changes = Lookup.measure(changed, *self.GROUP_KEYS, key_counts=self.label_groups)
+        rows = attach(_with_codes(requests, self.codes), changes)
         return with_columns(rows, is_h="coalesce(is_h, is_hcp)", tax1="coalesce(tax1, classification)")
 
     def apply(self, requests: DataFrame) -> DataFrame:

@@ -52,21 +52,26 @@ def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of `keys`, and an upper bound on its size."""
+    """A table with at most one row per value of `keys`, and an upper bound on its size.
+
+    `key_counts` may give `n_rows` for every key of the rows that it will be attached to. Hot keys
+    are then taken from it, instead of from one more pass over those rows.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
+    key_counts: DataFrame | None = None
 
     @classmethod
-    def measure(cls, table: DataFrame, *keys: str) -> Lookup:
+    def measure(cls, table: DataFrame, *keys: str, key_counts: DataFrame | None = None) -> Lookup:
         """Measure a table that is cheap to read again, such as a stored one."""
-        return cls(table, keys, table.selectExpr(total_bytes(table)).first()[0])
+        return cls(table, keys, table.selectExpr(total_bytes(table)).first()[0], key_counts)
 
     @classmethod
-    def stage(cls, table: DataFrame, *keys: str) -> Lookup:
+    def stage(cls, table: DataFrame, *keys: str, key_counts: DataFrame | None = None) -> Lookup:
         """Checkpoint a computed table, then measure it."""
-        return cls.measure(checkpoint(table), *keys)
+        return cls.measure(checkpoint(table), *keys, key_counts=key_counts)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -87,25 +92,27 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFram
     joined = rows
     for lookup in lookups:
         if lookup.fits_broadcast:
-            joined = join_null_safe(joined, F.broadcast(lookup.table), lookup.keys)
+            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
         else:
-            joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.keys), spread_by)
+            joined = _salted_join(joined, lookup, _hot_keys(rows, lookup), spread_by)
     return joined
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "left") -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Join on equally named keys, treating null as a value, and keep the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), "left").drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """List the hashes of the keys with too many rows for one task, and how many salts each needs."""
     rows_per_salt = _setting(rows.sparkSession, ROWS_PER_SALT)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count > {rows_per_salt}")
-    largest = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    salts = f"CAST(least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS INT)"
+    is_hot = f"n_rows > {rows_per_salt}"
+    counted = with_columns(rows, n_rows="1L") if lookup.key_counts is None else lookup.key_counts.where(is_hot)
+    counts = counted.groupBy(F.xxhash64(*lookup.keys).alias("_key_hash")).agg(*named(n_rows="sum(n_rows)"))
+    largest = counts.where(is_hot).orderBy(F.desc("n_rows")).limit(MAX_SALTED_KEYS)
+    salts = f"CAST(least(ceil(n_rows / {rows_per_salt}), {MAX_SALTS}) AS INT)"
     return checkpoint(largest.select("_key_hash", *named(_salts=salts)))
 
 
@@ -119,7 +126,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by
 
     # Equal keys hash alike only if they have the same type on both sides.
     table = lookup.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys})
-    return join_null_safe(
+    return _left_join(
         salted(rows, f"CAST(pmod(xxhash64({spread_by}), _salts) AS INT)"),
         salted(table, "explode(sequence(0, _salts - 1))").hint("merge"),
         (*lookup.keys, "_salt"),

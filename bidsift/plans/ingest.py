@@ -1,14 +1,18 @@
 """Load delivered request files into typed tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bidsift.operators.ranking import keep_first
 from bidsift.sources import deliveries, schemas
 from bidsift.sources.batch_table import BatchTable
-from bidsift.sources.storage import checkpoint
+from bidsift.sources.storage import checkpoint, exists
 from bidsift.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def load_lines(lines: DataFrame, path: str, schema: StructType = schemas.BID_REQUESTS) -> DataFrame:
     """Type delivered lines in one pass and return the accepted ones as stored.
@@ -16,12 +20,18 @@ def load_lines(lines: DataFrame, path: str, schema: StructType = schemas.BID_REQ
     `<path>/outcome=accepted` is the request table and `<path>/outcome=rejected` the quarantine.
     """
     parsed = deliveries.without_skipped(deliveries.parse_lines(lines, schema))
-    return deliveries.accepted(write_table(parsed, path, partition_by=["outcome"]))
+    stored = write_table(parsed, path, partition_by=["outcome"])
+    quarantine = f"{path}/outcome={deliveries.REJECTED}"
+    if exists(lines.sparkSession, quarantine):
+        log.warning("Some lines were rejected; see %s", quarantine)
+    return deliveries.accepted(stored)
 
 
 def load_files(spark: SparkSession, source: str, path: str, schema: StructType = schemas.BID_REQUESTS) -> DataFrame:
-    """Do the same for a CSV file or a folder of them."""
-    return load_lines(deliveries.read_lines(spark, source), path, schema)
+    """Do the same for a CSV file or a folder of them, after checking their headers."""
+    lines = deliveries.read_lines(spark, source)
+    deliveries.require_headers(lines, schema)
+    return load_lines(lines, path, schema)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str
 
     def rank(task: Task) -> DataFrame:
         forest = _fit_on_train(tables, task, Candidate.original("forest"))
-        return importance.tree_importance(forest, tables.state.vocabulary)
+        return importance.weight_importance(forest, tables.state.vocabulary)
 
     return _for_both_tasks(spark, rank)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from bidsift.errors import InputError
 from bidsift.functions.sql import computed_once, named, with_columns
 from bidsift.operators.lookup import Lookup, attach
 from bidsift.operators.ranking import running_sums
@@ -62,6 +63,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.REQUEST_CSV_LINES.names)
 
 
+def require_headers(lines: DataFrame, schema: StructType) -> None:
+    """Refuse files whose header does not name the declared columns in order, since fields are read by position."""
+    names = f"regexp_replace(lower(decode(line_bytes, '{LATIN_1}')), '[^a-z0-9_,]', '')"
+    expected = ",".join(schema.names)
+    wrong = lines.where(f"line_no = 1 AND {names} <> '{expected}'").select("file_name").take(3)
+    if wrong:
+        raise InputError(f"The header of {', '.join(row.file_name for row in wrong)} is not {expected.upper()}")
+
+
 def parse_lines(lines: DataFrame, schema: StructType = schemas.BID_REQUESTS) -> DataFrame:
     """Give every line its `outcome`, a rejected one its `reason`, and an accepted one its typed fields.
 

@@ -36,14 +36,14 @@ def test_the_keyword_model_reaches_the_optimum(spark, odd_dir, tmp_path):
     scored = keywords.keyword_logistic_model(spark, odd_dir, str(tmp_path)).toPandas()
     assert sorted(scored.id) == run_sql("SELECT id FROM scoring_requests ORDER BY id", odd_dir)["id"].to_pylist()
     expected = probabilities(weights.loc["scoring"].reindex(scored.id).fillna(0).to_numpy(), optimum)
-    np.testing.assert_allclose(scored.p_hcp, expected, atol=2e-4)
+    np.testing.assert_allclose(scored.p_hcp, expected, atol=1e-5)
 
     stored = KeywordModel.load(spark, f"{tmp_path}/keyword_model")
-    assert dict(stored.vocabulary.table.select("term", "coefficient").collect()) == approx(by_term, abs=2e-3)
+    assert dict(stored.vocabulary.table.select("term", "coefficient").collect()) == approx(by_term, abs=1e-4)
 
     ranking = keywords.feature_importance(spark, odd_dir).orderBy("position").collect()
-    assert [abs(row.coefficient) for row in ranking] == approx(sorted(abs(optimum[:-1]), reverse=True)[:10], abs=2e-3)
-    assert [row.coefficient for row in ranking] == approx([by_term[row.term] for row in ranking], abs=2e-3)
+    assert [abs(row.coefficient) for row in ranking] == approx(sorted(abs(optimum[:-1]), reverse=True)[:10], abs=1e-4)
+    assert [row.coefficient for row in ranking] == approx([by_term[row.term] for row in ranking], abs=1e-4)
 
 
 @pytest.mark.parametrize(

@@ -41,6 +41,12 @@ def test_a_folder_of_latin_1_files_is_loaded_and_bad_lines_are_quarantined(spark
     ]
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text(HEADER.replace("URL,KEYWORDS", "KEYWORDS,URL"))
+    with pytest.raises(InputError, match="header of swapped.csv"):
+        load_files(spark, str(tmp_path / "swapped.csv"), str(tmp_path / "out"))
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
