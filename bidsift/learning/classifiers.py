@@ -45,10 +45,6 @@ class Classifier(ABC):
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the scores as the column `output`."""
 
-    def slot_weights(self) -> np.ndarray:
-        """Return how much each slot of its vector matters, or nothing for a model that cannot tell."""
-        return np.zeros(0)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, replacing an older one."""
         write_json(spark, f"{path}/model.json", {"kind": type(self).__name__, "fields": self._store(spark, path)})
@@ -115,9 +111,6 @@ class Linear(Classifier):
 
         return rows.withColumn(output, linear_scores(F.unwrap_udt(NARROW)))
 
-    def slot_weights(self) -> np.ndarray:
-        return np.abs(self.weights).mean(axis=0)
-
 
 @dataclass(frozen=True)
 class Mllib(Classifier):
@@ -143,15 +136,6 @@ class Mllib(Classifier):
         spread = ", ".join(places.get(label, "0D") for label in range(self.n_classes))
         return with_columns(scored, **{output: f"array({spread})"})
 
-    def slot_weights(self) -> np.ndarray:
-        if isinstance(self.model, classification.LogisticRegressionModel):
-            return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0)
-        if isinstance(self.model, classification.LinearSVCModel):
-            return np.abs(self.model.coefficients.toArray())
-        if isinstance(self.model, classification.NaiveBayesModel):
-            return super().slot_weights()
-        return self.model.featureImportances.toArray()
-
     def _store(self, spark: SparkSession, path: str) -> dict:
         self.model.write().session(spark).overwrite().save(f"{path}/mllib")
         return {"type": type(self.model).__name__, "labels": self.labels, "n_classes": self.n_classes}

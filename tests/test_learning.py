@@ -10,7 +10,7 @@ from bidsift.learning import families
 from bidsift.learning.classifiers import Blend, Constant
 from bidsift.learning.experiment import Experiment, ModelSettings, fit_one
 from bidsift.learning.families import FAMILIES, Candidate, Family
-from bidsift.learning.importance import permutation_importance, weight_importance
+from bidsift.learning.importance import permutation_importance, tree_importance
 from bidsift.learning.model_set import ModelSet
 from bidsift.learning.tasks import SPECIALTY
 from bidsift.learning.training_set import TrainingSet
@@ -161,10 +161,10 @@ def test_permutation_importance_equals_shuffling_one_column_at_a_time(spark, mod
         assert ranking["colour"][column] == approx(n_right / ranking["colour"].n_rows)
 
 
-@pytest.mark.parametrize("family", ["tree", "logistic", "ridge"])
-def test_a_single_model_weighs_the_planted_feature_most(spark, models, family):
+@pytest.mark.parametrize("family", ["tree", "forest"])
+def test_a_tree_model_weighs_the_planted_feature_most(spark, models, family):
     vocabulary = Vocabulary(spark.range(N_TERMS).selectExpr("string(id) AS term", "id AS term_rank"), N_TERMS, 0)
-    best = weight_importance(ModelSet(models.vectorizer, models.models, family), vocabulary, n=1).first()
+    best = tree_importance(ModelSet(models.vectorizer, models.models, family), vocabulary, n=1).first()
     assert best.feature.startswith("colour=")
 
 
