@@ -95,30 +95,34 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the arrays `slots` and `values`. Entries whose slot or value is null stand for nothing."""
-        slots, values, places = [], [], {}
+        numbers: dict[int, str] = {}
+        level_slots: dict[str, dict[str, int]] = {}
         first = 0
         for encoding in self.encodings:
-            column = encoding.column
             if encoding.kind == NUMBER:
-                slots.append(str(first))
-                values.append(f"CAST({column} AS DOUBLE)")
+                numbers[first] = f"CAST({encoding.column} AS DOUBLE)"
             elif encoding.kind == TARGET:
-                for index in range(len(encoding.levels)):
-                    count = f"n_class_{index}"
-                    prior = double(self.class_stats.share(count))
-                    slots.append(str(first + index))
-                    values.append(m_estimate(level_count(column, count), level_count(column), prior))
+                numbers.update(enumerate(self._class_shares(encoding), first))
             else:
-                listed = json_literal(list(encoding.levels), "array<string>")
-                places[f"_{column}_place"] = F.array_position(listed, F.expr(column))
-                slots.append(f"CAST(nullif(_{column}_place, 0) + {first - 1} AS INT)")
-                values.append("1D")
+                level_slots[encoding.column] = {level: slot for slot, level in enumerate(encoding.levels, first)}
             first += len(encoding.names)
 
         wide = list(self.class_stats.columns) if self.class_stats else []
-        placed = (self.class_stats.attach(rows, wide) if wide else rows).withColumns(places)
-        encoded = with_columns(placed, slots=f"array({', '.join(slots)})", values=f"array({', '.join(values)})")
-        return drop_stats(encoded, wide).drop(*places)
+        counted = self.class_stats.attach(rows, wide) if wide else rows
+        marked = f"zip_with(array({', '.join(level_slots)}), _level_slots, (level, slot_of) -> slot_of[level])"
+        encoded = with_columns(
+            counted.withColumn("_level_slots", json_literal(list(level_slots.values()), "array<map<string, int>>")),
+            slots=f"concat(array({', '.join(map(str, numbers))}), {marked})",
+            values=f"concat(array({', '.join(numbers.values())}), array_repeat(1D, {len(level_slots)}))",
+        )
+        return drop_stats(encoded, wide).drop("_level_slots")
+
+    def _class_shares(self, encoding: ColumnEncoding) -> list[str]:
+        column, counts = encoding.column, [f"n_class_{index}" for index in range(len(encoding.levels))]
+        return [
+            m_estimate(level_count(column, count), level_count(column), double(self.class_stats.share(count)))
+            for count in counts
+        ]
 
     def long_form(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return one row per key and `feature` whose `feature_value` is neither null nor 0."""
