@@ -67,6 +67,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("bidsift", description="Label, featurise and classify ad bid requests.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     training = argparse.ArgumentParser(add_help=False)
@@ -125,6 +126,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("bidsift").setLevel(logging.INFO)
     try:
-        args.action(build_session(args.master), args)
+        args.action(build_session(args.master, dict(item.partition("=")[::2] for item in args.conf)), args)
     except InputError as error:
         parser.exit(1, f"bidsift: {error}\n")

@@ -97,14 +97,10 @@ class Experiment:
     ) -> Iterator[Experiment]:
         """Set an inner holdout aside from the train rows of model input, and cache the folds."""
         train = rows.where(f"dataset = '{TRAIN}'")
-        vectorizer, folded = run_concurrently(
-            rows.sparkSession,
-            [
-                partial(_fit_vectorizer, train, task, n_terms, settings),
-                partial(checkpoint, assign_folds(train, folds=settings.folds, seed=settings.seed)),
-            ],
-        )
-        with _training_set(folded.where("cv_fold IS NOT NULL"), vectorizer, settings.folds) as data:
+        folded = checkpoint(assign_folds(train, folds=settings.folds, seed=settings.seed))
+        in_folds = folded.where("cv_fold IS NOT NULL")
+        vectorizer = _fit_vectorizer(in_folds, task, n_terms, settings)
+        with _training_set(in_folds, vectorizer, settings.folds) as data:
             yield cls(task, settings, vectorizer, data, folded.where("cv_fold IS NULL").drop("cv_fold"))
 
     def out_of_fold(self, candidates: Mapping[str, Candidate], keep: Sequence[str] = ()) -> DataFrame:

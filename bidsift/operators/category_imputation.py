@@ -29,27 +29,28 @@ _MODE = 1
 
 @dataclass(frozen=True)
 class CategoryImputer:
-    """Fills the columns in `levels`. Without `steps`, it fills in the mode."""
+    """Fills the columns in `levels` from each other and from the `numbers`. Without `steps`, it fills in the mode."""
 
-    columns: Sequence[str]
     levels: Mapping[str, Sequence[str]]
+    numbers: Sequence[str]
     steps: Sequence[dict]
 
     @classmethod
     def fit(cls, rows: DataFrame, stats: LevelStats, columns: Sequence[str], sweeps: int = SWEEPS) -> CategoryImputer:
         """Fit on the columns. Those in `stats` are categories; the others are numbers that only predict."""
         categories = [column for column in columns if column in stats.columns and stats.columns[column].n_distinct]
-        targets = [columns.index(column) for column in categories if stats.columns[column].n_null]
+        numbers = [column for column in columns if column not in stats.columns]
+        targets = [index for index, column in enumerate(categories) if stats.columns[column].n_null]
         if not (sweeps and targets):
-            return cls(list(columns), {column: [stats.columns[column].top_value] for column in categories}, [])
+            return cls({column: [stats.columns[column].top_value] for column in categories}, numbers, [])
 
         place = "row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, level)"
         ranked = with_columns(stats.table.where("level IS NOT NULL"), place=place).where(f"place <= {MAX_CODE}")
         common = sorted(ranked.collect(), key=lambda row: row.place)
         levels = {column: [row.level for row in common if row.column_name == column] for column in categories}
-        imputer = cls(list(columns), levels, [])
+        imputer = cls(levels, numbers, [])
 
-        codes = imputer._codes(rows).alias("codes")
+        codes = imputer._codes().alias("codes")
         settled = imputer._pair_counts(rows.where(f"NOT {imputer._is_incomplete}").select(codes), targets)
         incomplete = checkpoint(rows.where(imputer._is_incomplete).select(codes))
         n_observed = incomplete.selectExpr(*(f"count_if(codes[{target}] >= 0)" for target in targets)).first()
@@ -68,34 +69,36 @@ class CategoryImputer:
             return rows.fillna(
                 {name: mode == "true" if types[name] == "boolean" else mode for name, (mode, *_) in self.levels.items()}
             )
-        swept = rows.where(self._is_incomplete).withColumn("_codes", self._swept(self._codes(rows)))
-        filled = {
-            name: F.coalesce(
-                name,
-                F.element_at(self._level_list(name), F.expr(f"_codes[{self.columns.index(name)}]")).cast(types[name]),
-            )
-            for name in self.levels
-        }
+        swept = rows.where(self._is_incomplete).withColumn("_codes", self._swept(self._codes()))
+        filled = {}
+        for index, (name, levels) in enumerate(self.levels.items()):
+            level = F.element_at(json_literal(levels, "array<string>"), F.expr(f"nullif(_codes[{index}], 0)"))
+            filled[name] = F.coalesce(name, level.cast(types[name]))
         return rows.where(f"NOT {self._is_incomplete}").unionByName(swept.withColumns(filled).drop("_codes"))
 
+    @property
+    def columns(self) -> list[str]:
+        """All columns, in the order of their codes."""
+        return [*self.levels, *self.numbers]
+
     @property
     def _is_incomplete(self) -> str:
         return f"({' OR '.join(f'{name} IS NULL' for name in self.levels)})"
 
-    def _level_list(self, column: str) -> Column:
-        return json_literal(self.levels[column], "array<string>")
+    def _codes(self) -> Column:
+        """Return the codes of all columns as an array."""
 
-    def _codes(self, rows: DataFrame) -> Column:
-        types = dict(rows.dtypes)
-
-        def code(column: str) -> Column:
-            if column in self.levels:
-                return F.array_position(self._level_list(column), F.expr(f"CAST({column} AS STRING)"))
-            if types[column] in ("string", "boolean"):
-                return F.lit(None)
-            return F.expr(f"if({column} IS NULL, NULL, least(floor(6 * log1p(abs({column}))), {MAX_CODE}))")
+        def bin_of(column: str) -> str:
+            return f"if({column} IS NULL, {_MISSING}, least(floor(6 * log1p(abs({column}))), {MAX_CODE}))"
 
-        return F.array(*(F.coalesce(code(column), F.lit(_MISSING)) for column in self.columns)).cast("array<int>")
+        texts = F.expr(f"array({', '.join(f'CAST({column} AS STRING)' for column in self.levels)})")
+        places = F.zip_with(
+            texts,
+            json_literal(list(self.levels.values()), "array<array<string>>"),
+            lambda text, levels: F.coalesce(F.array_position(levels, text), F.lit(_MISSING)),
+        )
+        bins = F.expr(f"array({', '.join(map(bin_of, self.numbers))})")
+        return F.concat(places, bins).cast("array<int>")
 
     def _pair_counts(self, coded: DataFrame, targets: Sequence[int]) -> dict[int, np.ndarray]:
         """Count, per target, the rows by predicting column, its code and the target's level."""

@@ -28,6 +28,7 @@ from bidsift.operators.labels import LabelRepair, stack_datasets
 from bidsift.operators.sampling import split_by_user, stratified_split
 from bidsift.plans.inputs import Inputs
 from bidsift.session import run_concurrently
+from bidsift.sources.storage import write_json
 from bidsift.sources.tables import spread, write_table
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def build_feature_tables(
     tables = _store_features(inputs, enriched, path, settings, with_holdout, lambda features: features)
 
     datasets = [TRAIN, HOLDOUT, SCORING] if with_holdout else [LABELLED, SCORING]
-    writes = [partial(write_table, _label_report(tables.features), f"{path}/report")]
+    writes = [partial(_write_report, inputs, tables.features, f"{path}/report")]
     for name in variants:
         writes += _dataset_writes(select_variant(tables.features, name), f"{path}/variants/{name}", datasets)
     run_concurrently(inputs.spark, writes)
@@ -154,8 +155,12 @@ def _dataset_writes(rows: DataFrame, path: str, datasets: Sequence[str]) -> list
     return [partial(write, dataset) for dataset in datasets]
 
 
-def _label_report(features: DataFrame) -> DataFrame:
+def _write_report(inputs: Inputs, features: DataFrame, path: str) -> None:
     counts = features.groupBy("dataset", "is_h", "taxonomy_pred").agg(*named(n_rows="count(*)"))
-    return with_columns(
-        counts, n_dataset_rows="sum(n_rows) OVER (PARTITION BY dataset)", n_columns=str(len(features.columns))
-    )
+    dataset_sizes = write_table(counts, f"{path}/labels").groupBy("dataset").sum("n_rows").collect()
+
+    raw = {"bid_requests": inputs.bid_requests, "scoring_requests": inputs.scoring_requests}
+    shapes = {name: {"n_rows": table.count(), "n_columns": len(table.columns)} for name, table in raw.items()}
+    shapes |= {dataset: {"n_rows": n_rows, "n_columns": len(features.columns)} for dataset, n_rows in dataset_sizes}
+    write_json(inputs.spark, f"{path}/shapes.json", shapes)
+    log.info("Table shapes: %s", shapes)

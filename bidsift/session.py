@@ -13,8 +13,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Jobs checkpoint intermediate tables; this lets Spark drop the files once nothing reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM leaves longer methods uncompiled, which makes stages over wide rows several times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

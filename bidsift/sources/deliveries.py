@@ -77,8 +77,8 @@ def parse_lines(lines: DataFrame, schema: StructType = schemas.BID_REQUESTS) ->
 
     The header and empty lines are skipped. A line has a bad shape if a quoted field is not closed
     properly or the number of fields is wrong. It has a bad value if the id is missing, a number is
-    unreadable or the label is neither 0 nor 1. Only rejected lines keep their `line_bytes`.
-    Works on streams too.
+    unreadable or the label is neither 0 nor 1. Only rejected lines keep their `line_bytes`; their
+    fields hold whatever could be read. Works on streams too.
     """
     decoded = with_columns(lines, _line=f"decode(line_bytes, '{LATIN_1}')")
     split = decoded.withColumn("_fields", F.regexp_extract_all(F.expr("concat(_line, ',')"), F.lit(_FIELD), 1))
@@ -103,14 +103,10 @@ def parse_lines(lines: DataFrame, schema: StructType = schemas.BID_REQUESTS) ->
         END""",
     )
 
-    def typed(name: str) -> str:
-        value = f"try_cast(substring_index({name}, '.', 1) AS {numbers[name]})" if name in numbers else name
-        return f"if(_verdict = '{ACCEPTED}', {value}, NULL)"
-
     is_rejected = f"_verdict IN ('{BAD_SHAPE}', '{BAD_VALUE}')"
     return with_columns(
         computed_once(judged, "_verdict"),
-        **{name: typed(name) for name in schema.names},
+        **{name: f"try_cast(substring_index({name}, '.', 1) AS {sql_type})" for name, sql_type in numbers.items()},
         line_bytes=f"if({is_rejected}, line_bytes, NULL)",
         reason=f"if({is_rejected}, _verdict, NULL)",
         outcome=f"if({is_rejected}, '{REJECTED}', _verdict)",
@@ -146,7 +142,7 @@ def load_report(parsed: DataFrame) -> DataFrame:
             n_bad_shape=f"count_if(reason = '{BAD_SHAPE}')",
             n_bad_value=f"count_if(reason = '{BAD_VALUE}')",
             n_accepted=f"count_if(outcome = '{ACCEPTED}')",
-            n_ids="count(DISTINCT id)",
+            n_ids=f"count(DISTINCT if(outcome = '{ACCEPTED}', id, NULL))",
             n_unlabelled=f"count_if(outcome = '{ACCEPTED}' AND is_hcp IS NULL)",
         )
     )

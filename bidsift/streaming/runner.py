@@ -4,7 +4,6 @@ Every job returns a `DataStreamWriter` with its checkpoint already set. Start it
 run it continuously, or pass it to `catch_up`. Starting it again resumes where it stopped.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ def replay(spark: SparkSession, table: str, schema: StructType, landing: str, ba
             files_per_batch = max(1, spark.sparkContext.defaultParallelism // 2)
             rows.repartition(batches * files_per_batch).write.mode("overwrite").parquet(landing)
         table, rows = landing, spark.read.schema(schema).parquet(landing)
-    return watch_folder(spark, table, schema, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, table, schema, max(1, len(rows.inputFiles()) // batches))
 
 
 def for_each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -1,5 +1,6 @@
 """What the jobs store, how they resume, and the command line."""
 
+import json
 from dataclasses import replace
 from itertools import product
 
@@ -41,7 +42,9 @@ def test_a_rerun_replaces_all_twelve_tables_and_the_state(spark, odd_dir, tmp_pa
         shown = stored.selectExpr("id", f"usercity_{encoder}", f"aggregate(terms.{value}, {sums[value]}")
         sql = f"SELECT {', '.join(shown.columns)} FROM expected WHERE dataset = '{dataset}'"
         assert_same_table(shown.toArrow(), run_sql(sql, odd_dir, expected=expected))
-    assert sum(pq.read_table(tmp_path / "report")["n_rows"].to_pylist()) == expected.num_rows
+    assert sum(pq.read_table(tmp_path / "report/labels")["n_rows"].to_pylist()) == expected.num_rows
+    shapes = json.loads((tmp_path / "report/shapes.json").read_text())
+    assert shapes["scoring_requests"] == {"n_rows": shapes["scoring"]["n_rows"], "n_columns": 12}
 
 
 def test_a_repeated_request_id_stops_the_job_before_it_writes(spark, tmp_path):
