@@ -103,7 +103,7 @@ class KeywordModel:
         """Add `p_hcp`. A request without known terms gets the intercept's probability."""
         weighed = self.vocabulary.weigh_texts(distinct_texts(requests), ["coefficient"])
         margin = "aggregate(terms, 0D, (total, t) -> total + t.weight * t.coefficient)"
-        margins = weighed.select("text_key", *named(margin=margin))
+        margins = Lookup.stage(weighed.select("text_key", *named(margin=margin)), "text_key")
         p_hcp = _probability(f"{double(self.intercept)} + coalesce(margin, 0D)")
         return with_columns(attach_by_text(requests, margins), p_hcp=p_hcp).drop("margin")
 

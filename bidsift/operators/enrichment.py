@@ -59,6 +59,11 @@ def with_postal_code(requests: DataFrame) -> DataFrame:
     return with_columns(requests, userzipcode=fields.normalize_zip("userzipcode"))
 
 
+def with_plain_keywords(requests: DataFrame) -> DataFrame:
+    """Turn the pipes in `keywords` into spaces."""
+    return with_columns(requests, keywords=fields.normalize_keywords("keywords"))
+
+
 def with_encoder_levels(requests: DataFrame) -> DataFrame:
     """Derive just what the encoders read from raw requests: postal code, octets and site."""
     return with_site(with_address_features(with_postal_code(requests)))
@@ -69,5 +74,4 @@ def enrich(requests: DataFrame, agents: AgentFeatures) -> DataFrame:
 
     `agents` is what `AgentRules.describe` found for these requests.
     """
-    rows = with_url_features(with_address_features(agents.add_to(fill_user(requests))))
-    return with_columns(rows, keywords=fields.normalize_keywords("keywords"))
+    return with_url_features(with_address_features(agents.add_to(with_plain_keywords(fill_user(requests)))))

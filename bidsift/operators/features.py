@@ -14,9 +14,9 @@ from bidsift.functions.sql import with_columns
 from bidsift.operators.agents import AGENT_FEATURES, AgentRule, AgentRules
 from bidsift.operators.buckets import MIN_COUNTS, MIN_SHARES, KeepLists
 from bidsift.operators.encoders import ENCODED_COLUMNS, encode_levels, encode_out_of_fold, fit_target_stats
-from bidsift.operators.enrichment import OCTETS, enrich, with_postal_code
+from bidsift.operators.enrichment import OCTETS, enrich, with_plain_keywords, with_postal_code
 from bidsift.operators.imputation import impute_mode
-from bidsift.operators.keywords import Vocabulary
+from bidsift.operators.keywords import Vocabulary, add_terms
 from bidsift.operators.labels import MIN_CLASS_ROWS
 from bidsift.operators.levels import LevelStats
 from bidsift.operators.sampling import stable_folds
@@ -94,21 +94,23 @@ class FeatureState:
         """Fit on the enriched rows that meet a condition, and give all of them their features."""
         fits = [
             partial(_fit_levels, enriched.where(fitted_on), settings),
-            partial(Vocabulary.fit_transform, enriched, fitted_on, "term_rank"),
+            partial(Vocabulary.fit_and_weigh, enriched, fitted_on, "term_rank"),
         ]
-        levels, (vocabulary, with_terms) = run_concurrently(enriched.sparkSession, fits)
+        levels, (vocabulary, terms_by_text) = run_concurrently(enriched.sparkSession, fits)
         state = cls(settings, agent_rules, *levels, vocabulary)
-        features = state._with_level_features(with_terms)
+        features = state._with_level_features(enriched)
         if settings.encode_out_of_fold:
             folded = stable_folds(features.where(fitted_on), seed=settings.seed)
             encoded = encode_out_of_fold(folded, settings.encoded_columns, m=settings.smoothing).drop("cv_fold")
             features = encoded.unionByName(features.where(f"NOT ({fitted_on})"))
-        return state, features
+        return state, add_terms(features, terms_by_text)
 
     def featurize(self, requests: DataFrame) -> DataFrame:
         """Enrich raw requests, impute `devicetype` and add the buckets, both encodings and `terms`."""
-        lookups = [partial(self.vocabulary.with_terms, requests), partial(self.agent_rules.describe, requests)]
-        return self._with_level_features(enrich(*run_concurrently(requests.sparkSession, lookups)))
+        describe_agents = partial(self.agent_rules.describe, requests)
+        weigh_texts = partial(self.vocabulary.weigh, with_plain_keywords(requests))
+        agents, terms_by_text = run_concurrently(requests.sparkSession, [describe_agents, weigh_texts])
+        return add_terms(self._with_level_features(enrich(requests, agents)), terms_by_text)
 
     def _with_level_features(self, enriched: DataFrame) -> DataFrame:
         rows = impute_mode(fill_unknown(enriched), self.level_stats, "devicetype")

@@ -37,10 +37,14 @@ def text_terms(texts: DataFrame) -> DataFrame:
     return tokens.groupBy(*carried, "term").agg(*named(n_occurrences="count(*)"))
 
 
-def attach_by_text(rows: DataFrame, per_text: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-    """Give each request the columns computed for its `text_key`. Pass the rows' `distinct_texts` if at hand."""
-    lookup = Lookup.stage(per_text, "text_key", key_counts=texts)
-    return attach(with_columns(rows, text_key=TEXT_KEY), lookup).drop("text_key")
+def attach_by_text(rows: DataFrame, per_text: Lookup) -> DataFrame:
+    """Give each request the columns that were computed for its `text_key`."""
+    return attach(with_columns(rows, text_key=TEXT_KEY), per_text).drop("text_key")
+
+
+def add_terms(rows: DataFrame, terms_by_text: Lookup) -> DataFrame:
+    """Add `terms` to every request; it is empty without known terms."""
+    return with_columns(attach_by_text(rows, terms_by_text), terms="coalesce(terms, array())")
 
 
 @dataclass(frozen=True)
@@ -61,13 +65,11 @@ class Vocabulary:
         return cls.fit_texts(checkpoint(distinct_texts(rows, n_requests="count(*)")), numbered)
 
     @classmethod
-    def fit_transform(
-        cls, rows: DataFrame, fitted_on: str, numbered: str | None = None
-    ) -> tuple[Vocabulary, DataFrame]:
-        """Fit on the rows that meet a condition and add `terms` to all, finding the distinct texts only once."""
+    def fit_and_weigh(cls, rows: DataFrame, fitted_on: str, numbered: str | None = None) -> tuple[Vocabulary, Lookup]:
+        """Fit on the rows that meet a condition and `weigh` all rows, finding the distinct texts only once."""
         texts = checkpoint(distinct_texts(rows, n_requests=f"count_if({fitted_on})"))
         vocabulary = cls.fit_texts(texts.where("n_requests > 0"), numbered)
-        return vocabulary, vocabulary.with_terms(rows, texts)
+        return vocabulary, vocabulary._terms_by_text(texts)
 
     @classmethod
     def fit_texts(cls, texts: DataFrame, numbered: str | None = None) -> Vocabulary:
@@ -116,15 +118,13 @@ class Vocabulary:
             squares -> transform(terms, t -> struct({kept}, t.raw / sqrt(squares) AS weight)))"""
         return with_columns(gathered, terms=scaled)
 
-    def with_terms(self, rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-        """Add `terms`, as in `weigh_texts`, to every request; it is empty without known terms.
+    def weigh(self, rows: DataFrame) -> Lookup:
+        """Return the `terms` of each distinct text of the requests, for `add_terms`."""
+        return self._terms_by_text(checkpoint(distinct_texts(rows)))
 
-        `texts` are the rows' checkpointed `distinct_texts`, if the caller has them.
-        """
+    def _terms_by_text(self, texts: DataFrame) -> Lookup:
         numbers = [name for name in ORDERS if name in self.table.columns]
-        tokens = (distinct_texts(rows) if texts is None else texts).select("text_key", "tokens")
-        weighed = attach_by_text(rows, self.weigh_texts(tokens, numbers), texts)
-        return with_columns(weighed, terms="coalesce(terms, array())")
+        return Lookup.stage(self.weigh_texts(texts.select("text_key", "tokens"), numbers), "text_key", key_counts=texts)
 
 
 def top_terms(rows: DataFrame, group: str, n: int = 10) -> DataFrame:

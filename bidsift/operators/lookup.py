@@ -26,6 +26,7 @@ MAX_SALTS = 2**16
 
 _FIELD_BYTES = 8
 _ROW_BYTES = 40
+_UNMEASURED = 2**63
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:
@@ -89,13 +90,24 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFram
 
     No row is dropped or doubled. `spread_by` is a column that differs between the rows of one key.
     """
-    joined = rows
+    large = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    if large:
+        combined = _combine(rows, large) if len(large) > 1 else large[0]
+        rows = _salted_join(rows, combined, _hot_keys(rows, combined.keys, combined.key_counts), spread_by)
     for lookup in lookups:
         if lookup.fits_broadcast:
-            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
-        else:
-            joined = _salted_join(joined, lookup, _hot_keys(rows, lookup), spread_by)
-    return joined
+            rows = _left_join(rows, F.broadcast(lookup.table), lookup.keys)
+    return rows
+
+
+def _combine(rows: DataFrame, lookups: list[Lookup]) -> Lookup:
+    """Join the lookups to the rows' distinct key combinations, so that the wide rows are shuffled only once."""
+    keys = tuple(dict.fromkeys(key for lookup in lookups for key in lookup.keys))
+    counts = checkpoint(rows.groupBy(*keys).agg(*named(n_rows="count(*)")))
+    table = combinations = counts.select(*keys)
+    for lookup in lookups:
+        table = _salted_join(table, lookup, _hot_keys(combinations, lookup.keys), spread_by=", ".join(keys))
+    return Lookup(table, keys, _UNMEASURED, counts)
 
 
 def _left_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -105,12 +117,12 @@ def _left_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Data
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), "left").drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: tuple[str, ...], key_counts: DataFrame | None = None) -> DataFrame:
     """List the hashes of the keys with too many rows for one task, and how many salts each needs."""
     rows_per_salt = _setting(rows.sparkSession, ROWS_PER_SALT)
     is_hot = f"n_rows > {rows_per_salt}"
-    counted = with_columns(rows, n_rows="1L") if lookup.key_counts is None else lookup.key_counts.where(is_hot)
-    counts = counted.groupBy(F.xxhash64(*lookup.keys).alias("_key_hash")).agg(*named(n_rows="sum(n_rows)"))
+    counted = with_columns(rows, n_rows="1L") if key_counts is None else key_counts.where(is_hot)
+    counts = counted.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(n_rows="sum(n_rows)"))
     largest = counts.where(is_hot).orderBy(F.desc("n_rows")).limit(MAX_SALTED_KEYS)
     salts = f"CAST(least(ceil(n_rows / {rows_per_salt}), {MAX_SALTS}) AS INT)"
     return checkpoint(largest.select("_key_hash", *named(_salts=salts)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.constants import LABELLED
 from bidsift.learning.logistic import KeywordModel
-from bidsift.operators.keywords import Vocabulary, top_terms
+from bidsift.operators.keywords import Vocabulary, add_terms, top_terms
 from bidsift.operators.labels import propagate_label
 from bidsift.operators.ranking import top_rows
 from bidsift.queries.common import all_requests, labelled_requests, repaired_requests
@@ -20,8 +20,9 @@ def keyword_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, rows = Vocabulary.fit_transform(all_requests(spark, data_dir), fitted_on=f"dataset = '{LABELLED}'")
-    return rows.selectExpr("dataset", "id", "inline(terms)")
+    rows = all_requests(spark, data_dir)
+    _, terms_by_text = Vocabulary.fit_and_weigh(rows, fitted_on=f"dataset = '{LABELLED}'")
+    return add_terms(rows, terms_by_text).selectExpr("dataset", "id", "inline(terms)")
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from bidsift.operators.agents import AGENT_FEATURES
 from bidsift.operators.encoders import ENCODED_COLUMNS, encode_levels
 from bidsift.operators.enrichment import OCTETS, with_address_features, with_encoder_levels
 from bidsift.operators.features import fill_unknown
-from bidsift.operators.keywords import Vocabulary
+from bidsift.operators.keywords import Vocabulary, add_terms
 from bidsift.operators.labels import USER, LabelRepair
 from bidsift.operators.levels import LevelStats, count_levels, profile_levels
 from bidsift.operators.lookup import Lookup, attach
@@ -166,7 +166,8 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each scoring request's keywords beside the vocabulary terms found in them, if any."""
     vocabulary = Vocabulary.fit(labelled_requests(spark, data_dir))
-    rows = vocabulary.with_terms(read_table(spark, data_dir, "scoring_requests"))
+    scoring = read_table(spark, data_dir, "scoring_requests")
+    rows = add_terms(scoring, vocabulary.weigh(scoring))
     return rows.selectExpr("id", "keywords", "array_join(terms.term, ' ') AS terms")
 
 

@@ -7,7 +7,7 @@ from bidsift.operators import buckets
 from bidsift.operators.buckets import KeepLists
 from bidsift.operators.encoders import encode_levels, fit_target_stats
 from bidsift.operators.imputation import impute_mode
-from bidsift.operators.keywords import Vocabulary
+from bidsift.operators.keywords import Vocabulary, add_terms
 from bidsift.operators.levels import LevelStats
 from tests.support import by_id, requests
 
@@ -53,7 +53,8 @@ def test_a_column_without_a_repeated_level_encodes_as_the_prior(spark):
 def test_term_weights_drop_unseen_terms_before_normalising(spark, tmp_path):
     texts = ["Heart care|heart", "skin care", "A"]
     Vocabulary.fit(requests(spark, keywords=texts), "term_rank").save(str(tmp_path))
-    rows = Vocabulary.load(spark, str(tmp_path)).with_terms(requests(spark, keywords=[*texts, "heart unseen", None]))
+    probe = requests(spark, keywords=[*texts, "heart unseen", None])
+    rows = add_terms(probe, Vocabulary.load(spark, str(tmp_path)).weigh(probe))
 
     def close(weight):
         return approx(weight, abs=1e-6)

@@ -40,6 +40,17 @@ def test_a_shuffled_lookup_spreads_hot_keys_over_the_tasks(cramped_spark):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_several_large_lookups_shuffle_the_rows_only_once(cramped_spark):
+    rows = skewed_rows(cramped_spark).selectExpr("*", "id % 5 AS other", "uuid() AS payload")
+    lookups = [Lookup.stage(rows.groupBy(key).count().toDF(key, f"n_{key}"), key) for key in ("key", "other")]
+    joined = attach(rows, *lookups)
+
+    assert by_id(joined, "n_key", "n_other") == [(1 if id_ % 3 == 1 else 1000, 600) for id_ in range(N_ROWS)]
+    assert largest_partition_share(joined) < 0.25
+    above_the_rows = plan_of(joined).split("uuid(")[0]
+    assert above_the_rows.count("Exchange hashpartitioning") == 1
+
+
 def test_a_lookup_is_measured_by_its_bytes_and_not_by_its_rows(spark):
     table = spark.range(2).selectExpr("id", "array_repeat(struct(repeat('x', 1000) AS text), 500) AS entries")
     assert Lookup.measure(table, "id").size_bytes > 1_000_000
