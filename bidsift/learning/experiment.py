@@ -66,9 +66,9 @@ def _fit_vectorizer(train: DataFrame, task: Task, n_terms: int, settings: ModelS
     return Vectorizer.fit(train, settings.features, n_terms, task.is_binary, settings.category_sweeps)
 
 
-def _training_set(folded: DataFrame, vectorizer: Vectorizer, n_folds: int) -> TrainingSet:
+def _training_set(folded: DataFrame, vectorizer: Vectorizer, n_folds: int, concurrent_fits: int) -> TrainingSet:
     vectors = vectorizer.transform(vectorizer.with_label(folded), ["label", "cv_fold"])
-    return TrainingSet(vectors, n_folds, len(vectorizer.classes), vectorizer.size(NARROW))
+    return TrainingSet(vectors, n_folds, len(vectorizer.classes), vectorizer.size(NARROW), concurrent_fits)
 
 
 def fit_one(
@@ -76,7 +76,7 @@ def fit_one(
 ) -> ModelSet:
     """Fit a single model on all given rows of a task's model input, without folds."""
     vectorizer = _fit_vectorizer(train, task, n_terms, settings)
-    with _training_set(with_columns(train, cv_fold="0"), vectorizer, n_folds=1) as data:
+    with _training_set(with_columns(train, cv_fold="0"), vectorizer, n_folds=1, concurrent_fits=1) as data:
         return ModelSet(vectorizer, {candidate.family: candidate.fit(data.without(None))}, candidate.family)
 
 
@@ -100,7 +100,7 @@ class Experiment:
         folded = checkpoint(assign_folds(train, folds=settings.folds, seed=settings.seed))
         in_folds = folded.where("cv_fold IS NOT NULL")
         vectorizer = _fit_vectorizer(in_folds, task, n_terms, settings)
-        with _training_set(in_folds, vectorizer, settings.folds) as data:
+        with _training_set(in_folds, vectorizer, settings.folds, settings.parallelism) as data:
             yield cls(task, settings, vectorizer, data, folded.where("cv_fold IS NULL").drop("cv_fold"))
 
     def out_of_fold(self, candidates: Mapping[str, Candidate], keep: Sequence[str] = ()) -> DataFrame:

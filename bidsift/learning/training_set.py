@@ -16,12 +16,12 @@ from bidsift.learning.vectors import NARROW
 from bidsift.sources.storage import checkpoint
 
 # Iterative fits start many jobs, and on fewer rows than this a task costs more to start than to run.
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 2_500
 
 
-def useful_partitions(n_rows: float) -> int:
-    """Return the largest number of partitions that pays off for fitting on so many rows."""
-    return max(2, math.ceil(n_rows / MIN_PARTITION_ROWS))
+def useful_partitions(n_rows: float, concurrent_fits: int = 1) -> int:
+    """Return the most partitions that pay off for a fit. Fits that run side by side fill the cores with fewer."""
+    return max(2, math.ceil(n_rows / MIN_PARTITION_ROWS / concurrent_fits))
 
 
 class TrainingSet:
@@ -30,13 +30,13 @@ class TrainingSet:
     The cache is filled from a checkpoint, so a lost executor costs a read and not the feature plan.
     """
 
-    def __init__(self, vectors: DataFrame, n_folds: int, n_classes: int, narrow_size: int):
+    def __init__(self, vectors: DataFrame, n_folds: int, n_classes: int, narrow_size: int, concurrent_fits: int = 1):
         stored = checkpoint(vectors)
         self.n_folds, self.n_classes, self.narrow_size = n_folds, n_classes, narrow_size
         self.class_sizes = np.zeros((n_folds, n_classes))
         for fold, label, n_rows in stored.groupBy("cv_fold", "label").count().collect():
             self.class_sizes[fold, label] = n_rows
-        self.max_partitions = useful_partitions(self.class_sizes.sum())
+        self.max_partitions = useful_partitions(self.class_sizes.sum(), concurrent_fits)
         self.rows = stored.coalesce(self.max_partitions)
         self._products: np.ndarray | None = None
         self._products_lock = Lock()

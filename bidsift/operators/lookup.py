@@ -88,7 +88,7 @@ def broadcast_checked(lookup: Lookup) -> DataFrame:
 def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFrame:
     """Add the other columns of each lookup to the rows, matching on the keys; null matches null.
 
-    No row is dropped or doubled. `spread_by` is a column that differs between the rows of one key.
+    No row is dropped or doubled. `spread_by` names columns that differ between the rows of one key.
     """
     large = [lookup for lookup in lookups if not lookup.fits_broadcast]
     if large:

@@ -14,7 +14,7 @@ from bidsift.operators.validation import require_unique_key
 from bidsift.plans.ingest import load_files
 from bidsift.session import run_concurrently
 from bidsift.sources import schemas
-from bidsift.sources.storage import list_names, output_folder
+from bidsift.sources.storage import any_match, output_folder
 from bidsift.sources.tables import read_checked, read_csv, table_path
 
 
@@ -39,9 +39,7 @@ class Locations:
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return False
-    return any(name.lower().endswith((".csv", ".csv.gz")) for name in list_names(spark, path))
+    return path.lower().endswith((".csv", ".csv.gz")) or any_match(spark, path + "/*.{csv,CSV,csv.gz}")
 
 
 def read_requests(spark: SparkSession, path: str | None, schema: StructType, load_dir: str | None = None) -> DataFrame:

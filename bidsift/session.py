@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Jobs checkpoint intermediate tables; this lets Spark drop the files once nothing reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Model searches and streams come back to more plans than Spark's default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Label repair and encoder statistics that follow a stream of labelled requests."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from bidsift.sources.batch_table import BatchTable
 from bidsift.sources.storage import checkpoint
 from bidsift.streaming.runner import for_each_batch
 
+_LEVELS = ", ".join(ENCODED_COLUMNS)
+
 
 def _latest_per_user(updates: DataFrame) -> DataFrame:
     # A user's number of requests only grows, so it orders their updates.
@@ -86,30 +89,30 @@ class EncoderStats:
         return with_columns(levels, m_estimate=m_estimate("n_positive", "n_rows", double(prior), m))
 
     def _update(self, batch: DataFrame, number: int) -> None:
-        levels = ", ".join(ENCODED_COLUMNS)
         groups = checkpoint(batch.groupBy(USER, "is_hcp", *ENCODED_COLUMNS).agg(*named(n="count(*)")))
+        positive = self._positive_users_of(groups, number)
+        newcomers = replace(positive, table=positive.table.where("is_new"))
 
-        users = groups.where(IS_IDENTIFIED).groupBy(USER).agg(*named(is_hcp="max(is_hcp)"))
-        known = self.positive_users.read(up_to=number - 1) if number else users.select(USER).limit(0)
-        seen_before = known.join(users, USER, "left_semi").selectExpr(USER, "false AS is_new")
-        positive = Lookup.stage(
-            seen_before.unionByName(users.where("is_hcp = 1").selectExpr(USER, "true AS is_new"))
-            .groupBy(USER)
-            .agg(*named(is_new="every(is_new)")),
-            USER,
-        )
-        newcomers = Lookup(positive.table.where("is_new"), positive.keys, positive.size_bytes)
-
-        repaired = with_columns(attach(groups, positive, spread_by=levels), is_h="if(is_new IS NULL, is_hcp, 1)")
+        repaired = with_columns(attach(groups, positive, spread_by=_LEVELS), is_h="if(is_new IS NULL, is_hcp, 1)")
         changes = repaired.selectExpr(*ENCODED_COLUMNS, "n AS n_rows", "n * is_h AS n_positive")
         if number:
-            earlier = attach(self.negative_requests.read(up_to=number - 1), newcomers, spread_by=levels)
+            earlier = attach(self.negative_requests.read(up_to=number - 1), newcomers, spread_by=_LEVELS)
             flipped = earlier.where("is_new").selectExpr(*ENCODED_COLUMNS, "0L AS n_rows", "n AS n_positive")
             changes = changes.unionByName(flipped)
 
-        outputs = {
-            self.levels: _add_up_levels(unpivot_levels(changes, ENCODED_COLUMNS, ["n_rows", "n_positive"])),
-            self.positive_users: newcomers.table.select(USER),
-            self.negative_requests: repaired.where(f"is_h = 0 AND {IS_IDENTIFIED}").select(USER, *ENCODED_COLUMNS, "n"),
-        }
-        run_concurrently(batch.sparkSession, [partial(table.write, rows, number) for table, rows in outputs.items()])
+        negative = repaired.where(f"is_h = 0 AND {IS_IDENTIFIED}")
+        outputs = [
+            (self.levels, _add_up_levels(unpivot_levels(changes, ENCODED_COLUMNS, ["n_rows", "n_positive"]))),
+            (self.positive_users, newcomers.table.select(USER)),
+            (self.negative_requests, negative.select(USER, *ENCODED_COLUMNS, "n")),
+        ]
+        run_concurrently(batch.sparkSession, [partial(table.write, rows, number) for table, rows in outputs])
+
+    def _positive_users_of(self, groups: DataFrame, number: int) -> Lookup:
+        """Return the users of a batch who are positive by now; `is_new` marks those who were not before it."""
+        users = groups.where(IS_IDENTIFIED).groupBy(USER).agg(*named(is_hcp="max(is_hcp)"))
+        marks = users.where("is_hcp = 1").selectExpr(USER, "true AS is_new")
+        if number:
+            known = self.positive_users.read(up_to=number - 1).join(users, USER, "left_semi")
+            marks = marks.unionByName(known.selectExpr(USER, "false AS is_new"))
+        return Lookup.stage(marks.groupBy(USER).agg(*named(is_new="every(is_new)")), USER)

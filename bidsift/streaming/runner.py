@@ -25,12 +25,14 @@ def replay(spark: SparkSession, table: str, schema: StructType, landing: str, ba
     once, so that a restart sees the same files.
     """
     rows = spark.read.schema(schema).parquet(table)
-    if len(rows.inputFiles()) < batches:
-        if not exists(spark, f"{landing}/_SUCCESS"):
-            files_per_batch = max(1, spark.sparkContext.defaultParallelism // 2)
-            rows.repartition(batches * files_per_batch).write.mode("overwrite").parquet(landing)
-        table, rows = landing, spark.read.schema(schema).parquet(landing)
-    return watch_folder(spark, table, schema, max(1, len(rows.inputFiles()) // batches))
+    n_files = len(rows.inputFiles())
+    if n_files >= batches:
+        return watch_folder(spark, table, schema, n_files // batches)
+
+    files_per_batch = max(1, spark.sparkContext.defaultParallelism // 2)
+    if not exists(spark, f"{landing}/_SUCCESS"):
+        rows.repartition(batches * files_per_batch).write.mode("overwrite").parquet(landing)
+    return watch_folder(spark, landing, schema, files_per_batch)
 
 
 def for_each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

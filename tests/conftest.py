@@ -17,9 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
-            # The tests repeat a few hundred plans, whose generated code is worth keeping.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
