@@ -61,7 +61,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = all_queries()[args.name](spark, args.data_dir)
-    (write_table(result, f"{args.output}/{args.name}") if args.output else result).show(truncate=40)
+    (write_table(result, f"{args.output}/{args.name}.parquet") if args.output else result).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a data folder and show its first rows")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
     query.add_argument("data_dir", help="a folder with the input tables as <name>.parquet")
-    query.add_argument("--output", help="also store the whole result as OUTPUT/<name>")
+    query.add_argument("--output", help="also store the whole result as OUTPUT/<name>.parquet")
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the ready-made queries")

@@ -63,6 +63,11 @@ def _fit_multiclass(estimator: type, vector: str, part: TrainingPart, **settings
     return fit_mllib(estimator, part.rows, part.class_sizes, vector, **settings)
 
 
+def _fit_bayes(part: TrainingPart, **settings: Any) -> Classifier:
+    # The Gaussian kind visits every slot of a row, filled or not.
+    return _fit_multiclass(NaiveBayes, NARROW if settings["modelType"] == "gaussian" else WIDE, part, **settings)
+
+
 def _fit_two_class(estimator: type, vector: str, part: TrainingPart, **settings: Any) -> Classifier:
     sizes = part.class_sizes
     if len(sizes) <= 2:
@@ -129,7 +134,7 @@ FAMILIES = {
         {"regParam": _PENALTIES, "maxIter": (12, 20)},
     ),
     "bayes": Family(
-        partial(_fit_multiclass, NaiveBayes, WIDE),
+        _fit_bayes,
         {"smoothing": 0.1, "modelType": "multinomial"},
         {"smoothing": (0.01, 0.03, 0.1, 0.3, 1.0), "modelType": ("multinomial", "complement", "gaussian")},
     ),

@@ -20,7 +20,8 @@ from bidsift.operators.imputation import RegressionImputer
 from bidsift.session import run_concurrently
 from bidsift.sources.storage import read_json, write_json
 
-# Linear models and naive Bayes cost the same at any width. Trees and normal equations do not.
+# Models that visit only a row's filled slots get the wide vector. Trees and normal equations pay for
+# every slot, and get the narrow one.
 WIDE = "wide"
 NARROW = "narrow"
 

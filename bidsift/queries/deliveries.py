@@ -21,7 +21,8 @@ def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     `plans.ingest.load_files` does the same for a folder of CSV files.
     """
-    requests = load_lines(read_table(spark, data_dir, "request_csv_lines"), output_folder(spark, output_dir))
+    lines = read_table(spark, data_dir, "request_csv_lines")
+    requests = load_lines(lines, f"{output_folder(spark, output_dir)}/lines")
     return requests.select("line_id", *schemas.BID_REQUESTS.names)
 
 

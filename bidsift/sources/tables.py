@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from bidsift.errors import InputError
 from bidsift.sources import schemas
+from bidsift.sources.storage import any_match
 
 LATIN_1 = "ISO-8859-1"
 
@@ -53,8 +54,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance") if is_narrow else scan
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that has content but no sign of an earlier output, since writing there would wipe it out."""
+    if any_match(spark, f"{path}/*") and not any_match(spark, path + "/{_SUCCESS,_temporary,part-*,*=*}"):
+        raise InputError(f"{path} is not empty and holds no table to replace")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an older one, and return the stored rows."""
+    _require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
@@ -81,6 +89,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
 
 def write_result(frame: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Write a result as a folder of UTF-8 CSV files with headers, and return the stored rows."""
+    _require_replaceable(frame.sparkSession, path)
     frame.select(*schema.names).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return read_result(frame.sparkSession, path, schema)
 

@@ -72,6 +72,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
+        if left.equals(right):
+            continue
         if pa.types.is_floating(field.type):
             same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=tolerance)
             same |= left.is_null().to_numpy() & right.is_null().to_numpy()

@@ -19,7 +19,8 @@ from bidsift.operators.keywords import Vocabulary
 from bidsift.operators.ranking import shuffled_positions
 from tests.support import by_id, frame
 
-SETTINGS = ModelSettings(features=("colour", "noise", "constant", "site"), folds=2, stack_passthrough=True)
+FEATURES = ("colour", "noise", "constant", "site")
+SETTINGS = ModelSettings(FEATURES, folds=2, stack_passthrough=True, category_sweeps=1)
 N_TERMS = 400
 ENTRIES = "struct<slots: array<int>, values: array<double>>"
 

@@ -13,7 +13,7 @@ from bidsift.queries.deliveries_sql import UPSERT_REQUEST_DELIVERIES
 from bidsift.sources import deliveries, schemas
 from bidsift.sources.batch_table import BatchTable
 from bidsift.sources.storage import collect_bounded, shared_folder
-from bidsift.sources.tables import read_checked, read_csv, read_table, write_result
+from bidsift.sources.tables import read_checked, read_csv, read_table, write_result, write_table
 from tests.support import assert_same_table, by_id, frame, run_sql, write_tables
 
 HEADER = ",".join(schemas.BID_REQUESTS.names).upper()
@@ -81,6 +81,13 @@ def test_a_result_file_gives_back_exactly_what_was_last_written(spark, tmp_path)
     assert all(file.read_text().startswith("id,is_hcp,taxonomy\n") for file in tmp_path.glob("*.csv"))
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="holds no table to replace"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_table_with_a_wrong_type_or_a_missing_column_is_refused(spark, tmp_path):
     spark.range(1).selectExpr("id AS code").write.parquet(str(tmp_path / "t"))
     with pytest.raises(InputError, match="code should be string but is bigint; classification .* missing"):
