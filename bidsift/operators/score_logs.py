@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from bidsift.functions.sql import best_by, json_literal, named, with_columns
 
-HAS_SCORE = "(p_hcp IS NOT NULL OR margin IS NOT NULL)"
-
 
 def _vote(p_hcp: str, margin: str) -> str:
     return f"CAST(coalesce({p_hcp} > 0.5, {margin} > 0) AS INT)"
@@ -23,10 +21,15 @@ def _mean_vote(mean: str) -> str:
     return f"CAST(round({mean}, 9) > 0.5 AS INT)"
 
 
+def binary_votes(scores: DataFrame) -> DataFrame:
+    """Keep the rows that have a score, and add it as `score` with the 0/1 class `predicted`."""
+    scored = scores.where("p_hcp IS NOT NULL OR margin IS NOT NULL")
+    return with_columns(scored, score="coalesce(p_hcp, margin)", predicted=_vote("p_hcp", "margin"))
+
+
 def binary_predictions(scores: DataFrame) -> DataFrame:
-    """Return one row per model and id with its `score` and the 0/1 class `predicted`."""
-    once = scores.where(HAS_SCORE).dropDuplicates(["id", "model"])
-    return with_columns(once, score="coalesce(p_hcp, margin)", predicted=_vote("p_hcp", "margin"))
+    """Return the `binary_votes` with one row per model and id."""
+    return binary_votes(scores).dropDuplicates(["id", "model"])
 
 
 def specialty_predictions(scores: DataFrame) -> DataFrame:

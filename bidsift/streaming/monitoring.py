@@ -5,15 +5,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bidsift.functions.sql import named, with_columns
 from bidsift.operators.metrics import BINARY_OUTCOMES
-from bidsift.operators.ranking import keep_first
-from bidsift.operators.score_logs import audited, binary_predictions
+from bidsift.operators.score_logs import audited, binary_votes
 from bidsift.sources.batch_table import BatchTable
+from bidsift.sources.storage import checkpoint
 from bidsift.streaming.runner import for_each_batch
 
 
-def _latest_per_model(updates: DataFrame) -> DataFrame:
-    # A model's number of counted scores only grows, so it orders its updates.
-    return keep_first(updates, "model", "tp + fp + fn + tn DESC")
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("model").agg(*named(**{name: f"sum({name})" for name in BINARY_OUTCOMES}))
+    return with_columns(totals, accuracy="(tp + tn) / (tp + fp + fn + tn)")
 
 
 class ModelAccuracy:
@@ -24,11 +24,22 @@ class ModelAccuracy:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.counts = BatchTable(spark, f"{path}/counts", _latest_per_model)
+        self.counts = BatchTable(spark, f"{path}/counts", _add_up)
 
     def writer(self, scores: DataFrame, audit: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of binary scores."""
-        outcomes = named(**{name: f"count_if({condition})" for name, condition in BINARY_OUTCOMES.items()})
-        counts = audited(binary_predictions(scores), audit, "is_hcp").groupBy("model").agg(*outcomes)
-        accuracy = with_columns(counts, accuracy="(tp + tn) / (tp + fp + fn + tn)")
-        return for_each_batch(accuracy, self.path, self.counts.write_stateful).outputMode("update")
+        # A stream's `dropDuplicates` would send all copies of a score to one task, whereas an aggregation
+        # merges them first. A batch has one timestamp, also when it is done again, so a score is new if
+        # all its copies so far share theirs.
+        sightings = (
+            with_columns(binary_votes(scores), batch_time="current_timestamp()")
+            .groupBy("id", "model")
+            .agg(*named(predicted="max(predicted)", is_new="min(batch_time) = max(batch_time)"))
+        )
+
+        def count_new(batch: DataFrame, number: int) -> None:
+            cases = audited(checkpoint(batch.where("is_new")), audit, "is_hcp")
+            outcomes = {name: f"CAST({condition} AS BIGINT)" for name, condition in BINARY_OUTCOMES.items()}
+            self.counts.write(_add_up(with_columns(cases, **outcomes)), number)
+
+        return for_each_batch(sightings, self.path, count_new).outputMode("update")
