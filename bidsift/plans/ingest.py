@@ -28,7 +28,7 @@ def load_lines(lines: DataFrame, path: str, schema: StructType = schemas.BID_REQ
 
 
 def load_files(spark: SparkSession, source: str, path: str, schema: StructType = schemas.BID_REQUESTS) -> DataFrame:
-    """Do the same for a CSV file or a folder of them, after checking their headers."""
+    """Load a CSV file or a folder of them as `load_lines` does, after checking their headers."""
     lines = deliveries.read_lines(spark, source)
     deliveries.require_headers(lines, schema)
     return load_lines(lines, path, schema)

@@ -56,7 +56,7 @@ def model_tables(spark: SparkSession, data_dir: str, folder: str, with_holdout:
 
 
 def labelled_model_tables(spark: SparkSession, data_dir: str, folder: str, with_holdout: bool = True) -> FeatureTables:
-    """Do the same without the scoring requests."""
+    """Build and store what models read of the labelled requests alone."""
     inputs = Inputs.read(spark, replace(Locations.in_folder(data_dir), scoring_requests=None))
     return build_model_table(inputs, f"{folder}/preprocessing", with_holdout=with_holdout)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidsift.sources import deliveries, schemas
+from bidsift.streaming.runner import checkpoint_location
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class LineIngest:
             deliveries.without_skipped(deliveries.parse_lines(lines))
             .writeStream.format("parquet")
             .partitionBy("outcome")
-            .options(path=f"{self.path}/lines", checkpointLocation=f"{self.path}/checkpoint")
+            .options(path=f"{self.path}/lines", checkpointLocation=checkpoint_location(self.path))
         )
 
     def requests(self) -> DataFrame:

@@ -35,9 +35,14 @@ def replay(spark: SparkSession, table: str, schema: StructType, landing: str, ba
     return watch_folder(spark, landing, schema, files_per_batch)
 
 
+def checkpoint_location(path: str) -> str:
+    """Return where a job with the given folder records its progress."""
+    return f"{path}/checkpoint"
+
+
 def for_each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Return a writer that passes each batch and its number to a function that is safe to repeat."""
-    return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", checkpoint_location(path)).foreachBatch(handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from bidsift.queries import streams_sql
+from bidsift.queries import streams, streams_sql
 from bidsift.sources import schemas
 from bidsift.sources.tables import read_table
 from bidsift.streaming.ingest import LineIngest
@@ -68,6 +68,13 @@ def test_request_features(spark, odd_dir, sample_tables, tmp_path):
     assert sorted(job.output.read().collect()) == sorted(in_batch.collect())
 
 
+def test_a_finished_backfill_neither_refits_nor_doubles_when_called_again(spark, odd_dir, tmp_path):
+    first = streams.stream_scoring_features(spark, odd_dir, str(tmp_path)).toArrow()
+    fitted_at = (tmp_path / "state/state.json").stat().st_mtime_ns
+    assert_same_table(streams.stream_scoring_features(spark, odd_dir, str(tmp_path)).toArrow(), first)
+    assert (tmp_path / "state/state.json").stat().st_mtime_ns == fitted_at
+
+
 def test_a_table_with_enough_files_is_replayed_without_a_copy(spark, tmp_path):
     table = spark.range(0, 60, 1, 6)
     table.write.parquet(f"{tmp_path}/table")
