@@ -4,8 +4,9 @@ Paths are anything Hadoop can open, such as `hdfs://`, an object store or a loca
 """
 
 import json
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints have a home.
 
-    Only a session on one machine may leave it unset; that session gets a temporary folder.
+    Only a session on one machine may leave it unset; that session uses a folder in its warehouse.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="bidsift-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/bidsift"
     if not checkpoints:
         context.setCheckpointDir(folder)
     return folder
@@ -37,6 +38,17 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark).rstrip('/')}/bidsift-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Lend a new folder inside the shared folder, and remove it with all that was put there."""
+    folder = output_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -62,6 +74,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any path matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
