@@ -64,7 +64,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write a Parquet table in place of an older one, and return the stored rows."""
     _require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1) -> DataFrame:
