@@ -179,8 +179,9 @@ def _split(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFra
     halved = with_columns(halved, taken=f"aggregate(counts, {urn}, (urn, own) -> {let('drawn', drawn, after)}).taken")
 
     rest, following = "zip_with(counts, taken, (a, b) -> a - b)", "zip_with(firsts, taken, (a, b) -> a + b)"
-    halves = f"stack(2, low, half, taken, firsts, half, high, {rest}, {following}) AS (low, high, counts, firsts)"
-    return halved.selectExpr(halves).where("low < high")
+    left = "struct(low, half AS high, taken AS counts, firsts)"
+    right = f"struct(half AS low, high, {rest} AS counts, {following} AS firsts)"
+    return halved.selectExpr(f"inline(array({left}, {right}))").where("low < high")
 
 
 def _hypergeometric(total: str, marked: str, wanted: str, key: str) -> str:
