@@ -4,4 +4,11 @@ For every request the library answers two questions: does it come from a healthc
 (HCP), and if so, of which specialty?
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,7 +28,7 @@ from bidsift.operators.labels import LabelRepair, stack_datasets
 from bidsift.operators.sampling import split_by_user, stratified_split
 from bidsift.plans.inputs import Inputs
 from bidsift.session import run_concurrently
-from bidsift.sources.storage import write_json
+from bidsift.sources.storage import list_names, write_json
 from bidsift.sources.tables import spread, write_table
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def store_enriched(
     describe_agents = partial(inputs.agent_rules.describe, stack_datasets(inputs.bid_requests, inputs.scoring_requests))
     _, labelled, agents = run_concurrently(inputs.spark, [inputs.check_ids, repaired, describe_agents])
     enriched = enrich(stack_datasets(labelled, spread(inputs.scoring_requests)), agents).drop(*without)
-    run_concurrently(inputs.spark, _dataset_writes(enriched, path, [LABELLED, SCORING]))
+    run_concurrently(inputs.spark, [partial(_write_dataset, enriched, path, name) for name in (LABELLED, SCORING)])
     return inputs.spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
@@ -98,15 +98,17 @@ def build_feature_tables(
     """Run the job, replacing earlier outputs.
 
     State is fitted on the dataset 'train' and applied alike to 'train', 'holdout' and 'scoring'.
-    Without a holdout, for final training, it is fitted on the whole dataset 'labelled'.
+    Without a holdout, for final training, it is fitted on the whole dataset 'labelled'. Variants that an
+    earlier run stored in the folder are replaced too, so none is left that disagrees with the new state.
     """
     enriched = store_enriched(inputs, f"{path}/enriched", settings)
     tables = _store_features(inputs, enriched, path, settings, with_holdout, lambda features: features)
 
     datasets = [TRAIN, HOLDOUT, SCORING] if with_holdout else [LABELLED, SCORING]
     writes = [partial(_write_report, inputs, tables.features, f"{path}/report")]
-    for name in variants:
-        writes += _dataset_writes(select_variant(tables.features, name), f"{path}/variants/{name}", datasets)
+    for name in dict.fromkeys([*variants, *(VARIANTS.keys() & list_names(inputs.spark, f"{path}/variants"))]):
+        rows = select_variant(tables.features, name)
+        writes.append(partial(_write_variant, rows, f"{path}/variants/{name}", datasets))
     run_concurrently(inputs.spark, writes)
     return tables
 
@@ -145,14 +147,18 @@ def _store_features(
     return FeatureTables(path, stored, state)
 
 
-def _dataset_writes(rows: DataFrame, path: str, datasets: Sequence[str]) -> list[Callable[[], None]]:
-    """Return one write per dataset. Where datasets are read apart anyway, this spares a partitioned write's sort."""
+def _write_dataset(rows: DataFrame, path: str, dataset: str) -> None:
+    """Write one dataset. Where datasets are read apart anyway, this spares a partitioned write's sort."""
+    write_table(rows.where(f"dataset = '{dataset}'").drop("dataset"), f"{path}/dataset={dataset}")
 
-    def write(dataset: str) -> None:
-        part = rows.where(f"dataset = '{dataset}'").drop("dataset")
-        part.write.mode("overwrite").parquet(f"{path}/dataset={dataset}")
 
-    return [partial(write, dataset) for dataset in datasets]
+def _write_variant(rows: DataFrame, path: str, datasets: Sequence[str]) -> None:
+    """Write all datasets of a variant. If the folder has others, the variant is replaced as one partitioned table."""
+    spark, folders = rows.sparkSession, {f"dataset={dataset}": dataset for dataset in datasets}
+    if any(name.startswith("dataset=") and name not in folders for name in list_names(spark, path)):
+        write_table(rows, path, ["dataset"])
+        datasets = [folders[name] for name in folders.keys() - list_names(spark, path)]
+    run_concurrently(spark, [partial(_write_dataset, rows, path, dataset) for dataset in datasets])
 
 
 def _write_report(inputs: Inputs, features: DataFrame, path: str) -> None:

@@ -74,6 +74,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system, and from that system's root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it exists, and return its full URI."""
     file_system, location = _locate(spark, path)
@@ -87,12 +93,33 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in a folder; a missing folder has none."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Count the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
+def all_folders(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether every path that matches a glob pattern is a folder."""
+    file_system, location = _locate(spark, pattern)
+    return all(status.isDirectory() for status in file_system.globStatus(location) or ())
+
+
+def files_digest(spark: SparkSession, path: str) -> int | None:
+    """Hash the names, sizes and times of the data files at a path, without reading them. None means no files."""
+    if not any_match(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Return the sorted names in a folder that match a glob pattern; a missing folder has none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 from bidsift.errors import InputError
 from bidsift.sources import schemas
-from bidsift.sources.storage import any_match
+from bidsift.sources.storage import all_folders, count_matches
 
 LATIN_1 = "ISO-8859-1"
 
 # How delivered files spell a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
+# What Spark's writers leave in a table's folder, besides the folders of its partitions.
+_WRITER_FILES = "{_SUCCESS,_temporary,part-[0-9][0-9][0-9][0-9][0-9]*,.*.crc,.spark-staging-*}"
+
 # RFC 4180: quotes are doubled, and spaces belong to the field.
 _CSV_DIALECT = {
     "header": True,
@@ -55,9 +58,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a folder that has content but no sign of an earlier output, since writing there would wipe it out."""
-    if any_match(spark, f"{path}/*") and not any_match(spark, path + "/{_SUCCESS,_temporary,part-*,*=*}"):
-        raise InputError(f"{path} is not empty and holds no table to replace")
+    """Refuse a path that holds anything but an earlier output, since writing there would wipe it out."""
+    folders = path
+    while count_matches(spark, folders):
+        expected = count_matches(spark, f"{folders}/{_WRITER_FILES}") + count_matches(spark, f"{folders}/*=*")
+        if not all_folders(spark, folders) or count_matches(spark, f"{folders}/*") != expected:
+            raise InputError(f"{path} is not empty and holds no table to replace, or other files beside it")
+        folders = f"{folders}/*=*"
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
