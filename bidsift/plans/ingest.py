@@ -5,9 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bidsift.operators.ranking import keep_first
 from bidsift.sources import deliveries, schemas
-from bidsift.sources.batch_table import BatchTable
+from bidsift.sources.batch_table import BatchTable, KeyedTable
 from bidsift.sources.storage import checkpoint, exists
 from bidsift.sources.tables import write_table
 
@@ -34,10 +33,6 @@ def load_files(spark: SparkSession, source: str, path: str, schema: StructType =
     return load_lines(lines, path, schema)
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return keep_first(versions, "id", "exported_at DESC, line_id DESC")
-
-
 class RequestLog:
     """A stored request log with each id once: its latest export wins, then its last line.
 
@@ -45,7 +40,7 @@ class RequestLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.requests = BatchTable(spark, f"{path}/requests", _latest_versions)
+        self.requests = KeyedTable(spark, f"{path}/requests", "id", ["exported_at", "line_id"])
         self.quarantine = BatchTable(spark, f"{path}/quarantine", lambda lines: lines.distinct())
 
     def merge(self, lines: DataFrame) -> None:

@@ -1,29 +1,24 @@
 """Label repair and encoder statistics that follow a stream of labelled requests."""
 
-from dataclasses import replace
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from bidsift.functions.sql import double, named, with_columns
 from bidsift.operators.encoders import ENCODED_COLUMNS, m_estimate
 from bidsift.operators.enrichment import with_encoder_levels
-from bidsift.operators.labels import IS_IDENTIFIED, USER, code_list, labelled_rows
+from bidsift.operators.labels import IDENTIFIED_USER, IS_IDENTIFIED, USER, code_list, labelled_rows
 from bidsift.operators.levels import unpivot_levels
-from bidsift.operators.lookup import Lookup, attach, broadcast_checked
-from bidsift.operators.ranking import keep_first
-from bidsift.session import run_concurrently
-from bidsift.sources.batch_table import BatchTable
-from bidsift.sources.storage import checkpoint
-from bidsift.streaming.runner import for_each_batch
-
-_LEVELS = ", ".join(ENCODED_COLUMNS)
-
-
-def _latest_per_user(updates: DataFrame) -> DataFrame:
-    # A user's number of requests only grows, so it orders their updates.
-    return keep_first(updates, USER, "n_requests DESC")
+from bidsift.operators.lookup import broadcast_checked
+from bidsift.sources.batch_table import BatchTable, KeyedTable
+from bidsift.streaming.runner import for_each_update
 
 
 class UserLabels:
@@ -37,7 +32,8 @@ class UserLabels:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.users = BatchTable(spark, f"{path}/users", _latest_per_user)
+        # A user's number of requests only grows, so it orders their updates.
+        self.users = KeyedTable(spark, f"{path}/users", USER, ["n_requests"])
 
     def writer(self, requests: DataFrame, specialties: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of labelled requests."""
@@ -54,7 +50,7 @@ class UserLabels:
                 )
             )
         )
-        return for_each_batch(users, self.path, self.users.write_stateful).outputMode("update")
+        return for_each_update(users, self.path, self.users.write_stateful)
 
 
 def _add_up_levels(changes: DataFrame) -> DataFrame:
@@ -64,9 +60,9 @@ def _add_up_levels(changes: DataFrame) -> DataFrame:
 class EncoderStats:
     """Keeps the level counts of the count and target encoders, under repaired labels.
 
-    A user's first positive request also turns their earlier ones positive. So three tables are kept:
-    the changes to the counts, the users known to be positive, and the levels of the requests that were
-    counted as negative. A batch reads them as they stood before it, which makes it safe to repeat.
+    A user's first positive request also turns their earlier ones positive. So the state store keeps each
+    user's level counts while they are negative, and only a mark once they are positive. A batch touches
+    the state of its own users and no other.
     """
 
     INPUT_COLUMNS = (USER, "bidrequestip", "usercity", "userzipcode", "url", "is_hcp")
@@ -74,13 +70,25 @@ class EncoderStats:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.levels = BatchTable(spark, f"{path}/levels", _add_up_levels)
-        self.positive_users = BatchTable(spark, f"{path}/positive_users", lambda users: users)
-        self.negative_requests = BatchTable(spark, f"{path}/negative_requests", lambda requests: requests)
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of labelled requests."""
-        rows = with_encoder_levels(labelled_rows(requests)).select(USER, "is_hcp", *ENCODED_COLUMNS)
-        return for_each_batch(rows, self.path, self._update)
+        rows = with_columns(with_encoder_levels(labelled_rows(requests)), owner=IDENTIFIED_USER)
+        counts = unpivot_levels(rows, ENCODED_COLUMNS, ["owner", "is_hcp"]).mapInArrow(
+            _count_in_task, "owner string, lane int, column_name string, level string, n_rows long, n_positive long"
+        )
+        changes = counts.groupBy("owner", "lane").applyInPandasWithState(
+            _settle,
+            outputStructType="column_name string, level string, n_rows long, n_positive long",
+            stateStructType="is_positive boolean, columns array<string>, levels array<string>, counts array<long>",
+            outputMode="update",
+            timeoutConf="NoTimeout",
+        )
+
+        def store(batch: DataFrame, number: int) -> None:
+            self.levels.write_stateful(_add_up_levels(batch), number)
+
+        return for_each_update(changes, self.path, store)
 
     def read(self, m: float = 1.0) -> DataFrame:
         """Read each level's `n_rows`, `n_positive` and `m_estimate` as they stand."""
@@ -88,31 +96,49 @@ class EncoderStats:
         prior = levels.selectExpr("sum(n_positive) / sum(n_rows)").first()[0]
         return with_columns(levels, m_estimate=m_estimate("n_positive", "n_rows", double(prior), m))
 
-    def _update(self, batch: DataFrame, number: int) -> None:
-        groups = checkpoint(batch.groupBy(USER, "is_hcp", *ENCODED_COLUMNS).agg(*named(n="count(*)")))
-        positive = self._positive_users_of(groups, number)
-        newcomers = replace(positive, table=positive.table.where("is_new"))
-
-        repaired = with_columns(attach(groups, positive, spread_by=_LEVELS), is_h="if(is_new IS NULL, is_hcp, 1)")
-        changes = repaired.selectExpr(*ENCODED_COLUMNS, "n AS n_rows", "n * is_h AS n_positive")
-        if number:
-            earlier = attach(self.negative_requests.read(up_to=number - 1), newcomers, spread_by=_LEVELS)
-            flipped = earlier.where("is_new").selectExpr(*ENCODED_COLUMNS, "0L AS n_rows", "n AS n_positive")
-            changes = changes.unionByName(flipped)
-
-        negative = repaired.where(f"is_h = 0 AND {IS_IDENTIFIED}")
-        outputs = [
-            (self.levels, _add_up_levels(unpivot_levels(changes, ENCODED_COLUMNS, ["n_rows", "n_positive"]))),
-            (self.positive_users, newcomers.table.select(USER)),
-            (self.negative_requests, negative.select(USER, *ENCODED_COLUMNS, "n")),
-        ]
-        run_concurrently(batch.sparkSession, [partial(table.write, rows, number) for table, rows in outputs])
-
-    def _positive_users_of(self, groups: DataFrame, number: int) -> Lookup:
-        """Return the users of a batch who are positive by now; `is_new` marks those who were not before it."""
-        users = groups.where(IS_IDENTIFIED).groupBy(USER).agg(*named(is_hcp="max(is_hcp)"))
-        marks = users.where("is_hcp = 1").selectExpr(USER, "true AS is_new")
-        if number:
-            known = self.positive_users.read(up_to=number - 1).join(users, USER, "left_semi")
-            marks = marks.unionByName(known.selectExpr(USER, "false AS is_new"))
-        return Lookup.stage(marks.groupBy(USER).agg(*named(is_new="every(is_new)")), USER)
+
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count levels before the shuffle, so that a busy user sends counts and not requests.
+
+    The label is already final for anonymous requests, and for users with a positive request at hand.
+    Their counts have no owner and travel in the task's own lane; such a user sends just one row without
+    a column.
+    """
+    for batch in batches:
+        positives = pc.unique(batch["owner"].filter(pc.equal(batch["is_hcp"], 1))).drop_null()
+        is_positive = pc.is_in(batch["owner"], positives)
+        owners = pc.if_else(is_positive, None, batch["owner"])
+        lanes = pc.if_else(owners.is_null(), TaskContext.get().partitionId(), 0).cast(pa.int32())
+        keys = {"owner": owners, "lane": lanes, "column_name": batch["column_name"], "level": batch["level"]}
+        rows = pa.table(keys | {"is_h": pc.if_else(is_positive, 1, batch["is_hcp"])})
+        counts = rows.group_by(list(keys), use_threads=False).aggregate([("is_h", "count"), ("is_h", "sum")])
+        counts = counts.rename_columns({"is_h_count": "n_rows", "is_h_sum": "n_positive"})
+        marks = pa.table({"owner": positives, "lane": pa.repeat(pa.scalar(0, pa.int32()), len(positives))})
+        yield from pa.concat_tables([counts, marks], promote_options="default").to_batches()
+
+
+def _settle(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Yield what one owner's new counts change in the statistics."""
+    columns = ["column_name", "level", "n_rows", "n_positive"]
+    if key[0] is None:
+        yield from (part[columns] for part in parts)
+        return
+
+    is_positive, names, levels, counts = state.getOption or (False, [], [], [])
+    pending, arrived = Counter(dict(zip(zip(names, levels), counts))), Counter()
+    for part in parts:
+        for name, level, n_rows in zip(part["column_name"], part["level"], part["n_rows"]):
+            if name is None:
+                is_positive = True
+            else:
+                arrived[name, level] += int(n_rows)
+    pending.update(arrived)
+
+    if is_positive:
+        changes = [(*pair, arrived[pair], n_rows) for pair, n_rows in pending.items()]
+        pending.clear()
+    else:
+        changes = [(*pair, n_rows, 0) for pair, n_rows in arrived.items()]
+    state.update((is_positive, [name for name, _ in pending], [level for _, level in pending], list(pending.values())))
+    if changes:
+        yield pd.DataFrame(changes, columns=columns)

@@ -1,14 +1,17 @@
 """Running accuracy of the binary models, as their scores are logged."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidsift.functions.sql import named, with_columns
+from bidsift.operators.lookup import Lookup, broadcast_checked
 from bidsift.operators.metrics import BINARY_OUTCOMES
-from bidsift.operators.score_logs import audited, binary_votes
+from bidsift.operators.score_logs import binary_votes
 from bidsift.sources.batch_table import BatchTable
-from bidsift.sources.storage import checkpoint
-from bidsift.streaming.runner import for_each_batch
+from bidsift.streaming.runner import for_each_update
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -16,10 +19,25 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return with_columns(totals, accuracy="(tp + tn) / (tp + fp + fn + tn)")
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the copies that one task sees, so that a much copied score does not flood the join."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _verified_labels(audit: DataFrame) -> DataFrame:
+    """Prepare the audit side once: as a broadcast if it is small, else cached in the order that the join needs."""
+    labels = Lookup.stage(audit.where("is_hcp IS NOT NULL").selectExpr("id", "is_hcp AS actual"), "id")
+    if labels.fits_broadcast:
+        return broadcast_checked(labels)
+    return labels.table.repartition("id").sortWithinPartitions("id").persist()
+
+
 class ModelAccuracy:
     """Keeps each model's confusion counts and accuracy against the verified labels.
 
-    A copy of a score may come at any later time, so the state store remembers every id and model.
+    A copy of a score may come at any later time, so the state store remembers every audited id
+    and model. Scores of other requests never reach it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,18 +46,11 @@ class ModelAccuracy:
 
     def writer(self, scores: DataFrame, audit: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of binary scores."""
-        # A stream's `dropDuplicates` would send all copies of a score to one task, whereas an aggregation
-        # merges them first. A batch has one timestamp, also when it is done again, so a score is new if
-        # all its copies so far share theirs.
-        sightings = (
-            with_columns(binary_votes(scores), batch_time="current_timestamp()")
-            .groupBy("id", "model")
-            .agg(*named(predicted="max(predicted)", is_new="min(batch_time) = max(batch_time)"))
-        )
-
-        def count_new(batch: DataFrame, number: int) -> None:
-            cases = audited(checkpoint(batch.where("is_new")), audit, "is_hcp")
+        votes = binary_votes(scores).select("id", "model", "predicted")
+        cases = votes.mapInArrow(_without_copies, votes.schema.toNullable()).join(_verified_labels(audit), "id")
+
+        def count(new_cases: DataFrame, number: int) -> None:
             outcomes = {name: f"CAST({condition} AS BIGINT)" for name, condition in BINARY_OUTCOMES.items()}
-            self.counts.write(_add_up(with_columns(cases, **outcomes)), number)
+            self.counts.write_stateful(_add_up(with_columns(new_cases, **outcomes)), number)
 
-        return for_each_batch(sightings, self.path, count_new).outputMode("update")
+        return for_each_update(cases.dropDuplicates(["id", "model"]), self.path, count)

@@ -12,6 +12,13 @@ from pyspark.sql.types import StructType
 
 from bidsift.sources.storage import exists
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, under a declared schema."""
@@ -45,6 +52,18 @@ def for_each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, in
     return stream.writeStream.option("checkpointLocation", checkpoint_location(path)).foreachBatch(handle)
 
 
+def for_each_update(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Return a writer for the changes of a stateful stream whose state never expires.
+
+    Unless the session has chosen otherwise, it is set to keep state in RocksDB with changelog checkpoints.
+    The state then need not fit in memory, and a batch stores only what it changed.
+    """
+    conf = stream.sparkSession.conf
+    for name, value in _DISK_STATE.items():
+        conf.set(name, conf.get(name, value))
+    return for_each_batch(stream, path, handle).outputMode("update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, batch by batch, and stop."""
     query = writer.trigger(availableNow=True).start()

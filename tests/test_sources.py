@@ -11,10 +11,10 @@ from bidsift.plans.ingest import RequestLog, load_files
 from bidsift.queries import deliveries as delivery_queries
 from bidsift.queries.deliveries_sql import UPSERT_REQUEST_DELIVERIES
 from bidsift.sources import deliveries, schemas
-from bidsift.sources.batch_table import BatchTable
+from bidsift.sources.batch_table import BatchTable, KeyedTable
 from bidsift.sources.storage import collect_bounded, shared_folder
 from bidsift.sources.tables import read_checked, read_csv, read_table, write_result, write_table
-from tests.support import assert_same_table, by_id, frame, run_sql, write_tables
+from tests.support import assert_same_table, by_id, frame, plan_of, run_sql, write_tables
 
 HEADER = ",".join(schemas.BID_REQUESTS.names).upper()
 
@@ -81,11 +81,17 @@ def test_a_result_file_gives_back_exactly_what_was_last_written(spark, tmp_path)
     assert all(file.read_text().startswith("id,is_hcp,taxonomy\n") for file in tmp_path.glob("*.csv"))
 
 
-def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(InputError, match="holds no table to replace"):
-        write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+@pytest.mark.parametrize(
+    "names", [["notes.txt"], ["notes.txt", "seed=1.txt"], ["seed=1.txt"], ["_SUCCESS", "notes.txt"], ["a=1/notes.txt"]]
+)
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / names[0]):
+        with pytest.raises(InputError, match="holds no table to replace"):
+            write_table(spark.range(1), str(path))
+    assert all((tmp_path / name).read_text() == "keep me" for name in names)
 
 
 def test_a_table_with_a_wrong_type_or_a_missing_column_is_refused(spark, tmp_path):
@@ -113,6 +119,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data/warehouse"})
+    assert [shared_folder(session)] == chosen == ["file:/data/warehouse/bidsift"]
+
+
+def test_a_keyed_table_shuffles_only_new_batches_and_keeps_two_snapshots(spark, tmp_path):
+    table, expected = KeyedTable(spark, f"{tmp_path}/it's a log", "id", ["version"]), {}
+    for version in (5, 3, 8, 6):
+        table.compact()
+        ids = range(version, 40, version)
+        table.append(frame(spark, [(id_, version) for id_ in ids], "id long, version int"))
+        expected |= {id_: max(version, expected.get(id_, 0)) for id_ in ids}
+        assert plan_of(table.read()).count("Exchange") == 1
+        assert dict(table.read().collect()) == expected
+    assert len(list(tmp_path.glob("*/snapshot*"))) == 2 and not spark.catalog.listTables()
+
+
 def test_a_batch_table_ignores_unfinished_and_repeated_batches_and_compacts(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), lambda rows: rows.selectExpr("sum(id) AS id"), compact_after=2)
     for number in range(4):
@@ -120,7 +145,7 @@ def test_a_batch_table_ignores_unfinished_and_repeated_batches_and_compacts(spar
     table.write(spark.range(5, 6), 3)
     assert table.read().first().id == 1111
     assert [table.read(up_to).first().id for up_to in range(3)] == [1, 11, 111]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot_0", "batch=3"}
 
     with pytest.raises(Exception, match="stopped on purpose"):
         table.append(spark.range(1).selectExpr("CAST(raise_error('stopped on purpose') AS BIGINT) AS id"))
@@ -133,6 +158,7 @@ def test_deliveries_may_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_pat
     lines = read_table(spark, odd_dir, "request_csv_lines")
     log = RequestLog(spark, str(tmp_path))
     for files in ("file_name >= 'f2'", "file_name < 'f2'", "file_name >= 'f1'"):
+        log.requests.compact()
         log.merge(lines.where(files))
 
     expected = run_sql(UPSERT_REQUEST_DELIVERIES, odd_dir)

@@ -1,6 +1,8 @@
 """Streams must give the batch result after a stop, also when the last batch has to be done again."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from bidsift.queries import streams, streams_sql
 from bidsift.sources import schemas
@@ -61,6 +63,47 @@ def test_model_accuracy(spark, odd_dir, tmp_path):
     assert_equals_sql(job.counts.read(), streams_sql.STREAM_MODEL_ACCURACY, odd_dir)
 
 
+def cost_per_batch(spark, tmp_path, table, batches, start):
+    """Run a job over one file per batch. Return the rows that each shuffled, and the rows of state after each."""
+    (tmp_path / "landing").mkdir()
+    stream = start(watch_folder(spark, f"{tmp_path}/landing", schemas.TABLES[table], files_per_batch=1)).start()
+    context, shuffled = spark.sparkContext, [0]
+    try:
+        for number, columns in enumerate(batches):
+            pq.write_table(pa.table(columns), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / f"landing/{number}.parquet")
+            stream.processAllAvailable()
+            context._jsc.sc().listenerBus().waitUntilEmpty()
+            jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(stream.runId))
+            stage_ids = {id_ for job in jobs for id_ in job.stageIds}
+            stages = map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+            shuffled.append(sum(stage.shuffleWriteRecords() for stage in stages))
+    finally:
+        stream.stop()
+    states = [progress.stateOperators[0] for progress in stream.recentProgress if progress.numInputRows]
+    assert any(name.startswith("rocksdb") for name in states[0].customMetrics)
+    return [after - before for before, after in zip(shuffled, shuffled[1:])], [state.numRowsTotal for state in states]
+
+
+@pytest.mark.parametrize("kind", [UserLabels, EncoderStats])
+def test_a_batch_of_labels_costs_the_same_however_many_came_before(cramped_spark, odd_dir, tmp_path, kind):
+    job = kind(cramped_spark, f"{tmp_path}/job")
+    tables = [read_table(cramped_spark, odd_dir, "specialties")] if kind is UserLabels else []
+    labels = pa.array([0] * 15 + [1] * 5, pa.int32())
+    batches = [{"userplatformuid": [f"{number}/{user}" for user in range(20)], "is_hcp": labels} for number in range(5)]
+    shuffled, _ = cost_per_batch(cramped_spark, tmp_path, "bid_requests", batches, lambda s: job.writer(s, *tables))
+    assert 0 < max(shuffled) <= 1.15 * min(shuffled)
+
+
+def test_a_batch_of_scores_shuffles_no_audit_row_and_keeps_no_unaudited_id(cramped_spark, tmp_path):
+    job = ModelAccuracy(cramped_spark, f"{tmp_path}/job")
+    audit = cramped_spark.range(0, 5000, 10).selectExpr("id", "1 AS is_hcp")
+    copied_ids = [list(range(start, start + 20)) * 9 for start in range(0, 100, 20)]
+    batches = [{"id": ids, "model": ["m"] * 180, "p_hcp": [0.9] * 180} for ids in copied_ids]
+    shuffled, kept = cost_per_batch(cramped_spark, tmp_path, "hcp_scores", batches, lambda s: job.writer(s, audit))
+    assert max(shuffled[1:]) < 30 and kept == [2, 4, 6, 8, 10]
+
+
 def test_request_features(spark, odd_dir, sample_tables, tmp_path):
     job, state = RequestStream(spark, f"{tmp_path}/job"), f"{sample_tables.path}/state"
     run_with_a_crash(spark, odd_dir, "scoring_requests", tmp_path, lambda stream: job.feature_writer(stream, state))
