@@ -12,6 +12,7 @@ from bidsift.constants import HOLDOUT_SHARE
 from bidsift.errors import InputError
 from bidsift.learning.experiment import ModelSettings
 from bidsift.learning.families import FAMILIES, Candidate
+from bidsift.learning.training_set import Budget
 from bidsift.operators.features import FeatureSettings
 from bidsift.plans.deployment import DEFAULT_MODEL, RequestClassifier
 from bidsift.plans.inputs import Inputs, Locations, read_requests
@@ -23,19 +24,18 @@ from bidsift.sources import schemas
 from bidsift.sources.tables import write_result, write_table
 
 
-def _feature_settings(args: argparse.Namespace) -> FeatureSettings:
-    names = [field.name for field in fields(FeatureSettings) if field.name in args]
-    return FeatureSettings(**{name: getattr(args, name) for name in names})
+def _settings[Settings](kind: type[Settings], args: argparse.Namespace, **more: object) -> Settings:
+    """Fill a class of settings from the arguments that are named like its fields."""
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind) if field.name in args}, **more)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    families = {"binary_families": args.families, "multiclass_families": args.families} if args.families else {}
     workflow = Workflow(
         spark,
         Locations(args.requests, args.scoring, args.specialties, args.agent_rules),
         args.output,
-        _feature_settings(args),
-        ModelSettings(tuning_draws=args.tuning_draws, parallelism=args.parallelism, **families),
+        _settings(FeatureSettings, args),
+        _settings(ModelSettings, args, budget=_settings(Budget, args)),
         args.variants,
     )
     print("Stages run:", ", ".join(workflow.run(args.stop_after)) or "none")
@@ -44,11 +44,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
     locations = Locations(args.requests, None, args.specialties, args.agent_rules)
     inputs = Inputs.read(spark, locations, f"{args.output}/preprocessing/loaded")
-    tables = build_model_table(inputs, f"{args.output}/preprocessing", _feature_settings(args), with_holdout=False)
+    settings = _settings(FeatureSettings, args)
+    tables = build_model_table(inputs, f"{args.output}/preprocessing", settings, with_holdout=False)
     models = (Candidate.original(args.hcp_family), Candidate.original(args.specialty_family))
     RequestClassifier.fit(tables, *models).save(f"{args.output}/classifier")
 
 
+def _refit_chosen(spark: SparkSession, args: argparse.Namespace) -> None:
+    workflow = Workflow.load(spark, args.workflow)
+    RequestClassifier.refit_workflow(workflow, f"{args.output}/preprocessing").save(f"{args.output}/classifier")
+
+
+def _specialty(spark: SparkSession, args: argparse.Namespace) -> None:
+    Workflow.load(spark, args.workflow).classify_specialty(args.binary_result, args.output)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     RequestClassifier.from_workflow(spark, args.workflow).save(f"{args.workflow}/classifier")
 
@@ -84,8 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--holdout-share", type=float, default=HOLDOUT_SHARE, help="0 searches on all labelled requests")
     run.add_argument("--split-by-user", action="store_true", help="keep each user on one side of the split")
     run.add_argument("--variants", nargs="*", choices=VARIANTS, default=list(VARIANTS), help="feature tables to store")
-    run.add_argument("--families", nargs="+", choices=FAMILIES, help="the classifier families to compare")
+    run.add_argument("--families", nargs="+", choices=FAMILIES, default=ModelSettings.families, help="those compared")
     run.add_argument("--tuning-draws", type=int, default=ModelSettings.tuning_draws)
+    run.add_argument("--imputation-sweeps", type=int, default=ModelSettings.imputation_sweeps)
+    run.add_argument("--cross-validate-ensembles", action="store_true", help="give blends and stacks fold scores too")
+    for limit in fields(Budget):
+        run.add_argument(f"--{limit.name.replace('_', '-')}", type=limit.type, default=limit.default)
     run.add_argument("--parallelism", type=int, default=ModelSettings.parallelism, help="fits that run at a time")
     run.set_defaults(action=_run)
 
@@ -94,12 +108,23 @@ def _parser() -> argparse.ArgumentParser:
     refit.add_argument("--specialty-family", choices=FAMILIES, default=DEFAULT_MODEL.family)
     refit.set_defaults(action=_refit)
 
+    chosen = commands.add_parser("refit-chosen", help="refit a finished workflow's stacks on all labelled requests")
+    chosen.add_argument("workflow", help="the output folder of `run`")
+    chosen.add_argument("--output", required=True, help="the folder that gets OUTPUT/classifier")
+    chosen.set_defaults(action=_refit_chosen)
+
+    specialty = commands.add_parser("specialty", help="run the specialty job alone, on a given binary result")
+    specialty.add_argument("workflow", help="the output folder of `run`, finished at least up to preprocessing")
+    specialty.add_argument("--binary-result", required=True, help="CSV with id and is_hcp for every scoring request")
+    specialty.add_argument("--output", required=True, help="the folder to write to")
+    specialty.set_defaults(action=_specialty)
+
     export = commands.add_parser("export", help="store a finished workflow's stacks as WORKFLOW/classifier")
     export.add_argument("workflow", help="the output folder of `run`")
     export.set_defaults(action=_export)
 
     score = commands.add_parser("score", help="classify raw requests with a stored classifier")
-    score.add_argument("--classifier", required=True, help="the folder that `refit` or `export` wrote")
+    score.add_argument("--classifier", required=True, help="the folder that `refit`, `refit-chosen` or `export` wrote")
     score.add_argument("--scoring", required=True, help="the requests to classify, as Parquet or CSV")
     score.add_argument("--output", required=True, help="the folder to write to")
     score.set_defaults(action=_score)

@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.functions.sql import arg_max, json_literal, with_columns
-from bidsift.learning.vectors import NARROW
+from bidsift.functions.sql import arg_max, double, json_literal, with_columns
+from bidsift.learning.vectors import VECTOR, sparse_vector
 from bidsift.sources.storage import read_json, write_json
 
 # The one output column that fitted MLlib models are set to write.
@@ -77,24 +77,23 @@ class Constant(Classifier):
         return rows.withColumn(output, json_literal(self.scores, "array<double>"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Linear(Classifier):
-    """One linear function of the narrow vector per class, turned into probabilities if `softmax`."""
+    """One linear margin of the vector per class."""
 
-    weights: Sequence[Sequence[float]]
-    intercepts: Sequence[float]
-    softmax: bool
+    weights: np.ndarray
+    intercepts: np.ndarray
 
     @property
     def gives_margins(self) -> bool:
-        return not self.softmax
+        return True
 
     @property
     def inputs(self) -> Sequence[str]:
-        return [NARROW]
+        return [VECTOR]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        weights, intercepts, softmax = np.array(self.weights), np.array(self.intercepts), self.softmax
+        weights, intercepts = self.weights, self.intercepts
 
         @F.arrow_udf("array<double>")
         def linear_scores(vectors: pa.Array) -> pa.Array:
@@ -103,13 +102,17 @@ class Linear(Classifier):
             indices, values = index_lists.flatten().to_numpy(), value_lists.flatten().to_numpy()
             sums = [np.bincount(row, of_class[indices] * values, len(vectors)) for of_class in weights]
             scores = np.column_stack(sums) + intercepts
-            if softmax:
-                scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-                scores /= scores.sum(axis=1, keepdims=True)
             offsets = np.arange(0, scores.size + 1, len(intercepts), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-        return rows.withColumn(output, linear_scores(F.unwrap_udt(NARROW)))
+        return rows.withColumn(output, linear_scores(F.unwrap_udt(VECTOR)))
+
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        return {"weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, fields: dict) -> Classifier:
+        return cls(np.array(fields["weights"]), np.array(fields["intercepts"]))
 
 
 @dataclass(frozen=True)
@@ -147,33 +150,33 @@ class Mllib(Classifier):
 
 
 @dataclass(frozen=True)
-class OneAgainstRest(Classifier):
-    """One binary model per class, for the families that know only two classes."""
+class Committee(Classifier):
+    """The mean of several models' probabilities, weighted by shares that add up to 1."""
 
     models: Sequence[Classifier]
-
-    @property
-    def gives_margins(self) -> bool:
-        return True
+    shares: Sequence[float]
 
     @property
     def inputs(self) -> Sequence[str]:
         return sorted({column for model in self.models for column in model.inputs})
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        parts = [f"{output}_{label}" for label in range(len(self.models))]
+        parts = [f"{output}_part_{place}" for place in range(len(self.models))]
         for part, model in zip(parts, self.models):
             rows = model.score(rows, part)
-        return with_columns(rows, **{output: f"array({', '.join(f'{part}[1]' for part in parts)})"}).drop(*parts)
+        mean = " + ".join(f"{double(share)} * scores.{part}" for part, share in zip(parts, self.shares))
+        means = f"transform(arrays_zip({', '.join(parts)}), scores -> {mean})"
+        return with_columns(rows, **{output: means}).drop(*parts)
 
     def _store(self, spark: SparkSession, path: str) -> dict:
-        for label, model in enumerate(self.models):
-            model.save(spark, f"{path}/class_{label}")
-        return {"n_classes": len(self.models)}
+        for place, model in enumerate(self.models):
+            model.save(spark, f"{path}/member_{place}")
+        return {"shares": self.shares}
 
     @classmethod
     def _restore(cls, spark: SparkSession, path: str, fields: dict) -> Classifier:
-        return cls([Classifier.load(spark, f"{path}/class_{label}") for label in range(fields["n_classes"])])
+        shares = fields["shares"]
+        return cls([Classifier.load(spark, f"{path}/member_{place}") for place in range(len(shares))], shares)
 
 
 @dataclass(frozen=True)
@@ -202,10 +205,14 @@ class Blend(Classifier):
         return with_columns(with_columns(rows, **votes), **{output: f"array({shares})"}).drop(*votes)
 
 
-def with_stacked_input(rows: DataFrame, members: Sequence[str], passthrough: bool) -> DataFrame:
-    """Add the vector that a stack learns from: its members' scores and, if wanted, the features."""
-    features = [vector_to_array(NARROW)] if passthrough else []
-    return rows.withColumn(STACKED, array_to_vector(F.concat(*members, *features)))
+def with_stacked_input(rows: DataFrame, members: Sequence[str], passthrough_size: int | None) -> DataFrame:
+    """Add the vector that a stack learns from: its members' scores and, given the size of both, the features."""
+    scores = f"concat({', '.join(members)})"
+    if passthrough_size is None:
+        return rows.withColumn(STACKED, array_to_vector(F.expr(scores)))
+    slots = f"concat(_entries.indices, sequence(_entries.size, {passthrough_size - 1}))"
+    vector = sparse_vector(slots, f"concat(_entries.values, {scores})", passthrough_size)
+    return rows.withColumn("_entries", F.unwrap_udt(VECTOR)).withColumn(STACKED, vector).drop("_entries")
 
 
 @dataclass(frozen=True)
@@ -213,19 +220,19 @@ class Stack(Classifier):
     """A model on top of the members' scores (Wolpert, 1992)."""
 
     members: Sequence[str]
-    passthrough: bool
+    passthrough_size: int | None
     top: Classifier
 
     @property
     def inputs(self) -> Sequence[str]:
-        return [*self.members, NARROW] if self.passthrough else self.members
+        return [*self.members, VECTOR] if self.passthrough_size else self.members
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.top.score(with_stacked_input(rows, self.members, self.passthrough), output).drop(STACKED)
+        return self.top.score(with_stacked_input(rows, self.members, self.passthrough_size), output).drop(STACKED)
 
     def _store(self, spark: SparkSession, path: str) -> dict:
         self.top.save(spark, f"{path}/top")
-        return {"members": self.members, "passthrough": self.passthrough}
+        return {"members": self.members, "passthrough_size": self.passthrough_size}
 
     @classmethod
     def _restore(cls, spark: SparkSession, path: str, fields: dict) -> Classifier:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions.sql import double, json_literal, with_columns
-from bidsift.operators.encoders import MAX_CLASSES, m_estimate
+from bidsift.operators.encoders import m_estimate
 from bidsift.operators.levels import LevelStats, drop_stats, level_count
 from bidsift.sources.storage import collect_bounded, read_json, write_json
 
@@ -20,9 +20,9 @@ NUMBER, FLAG, ONE_HOT, TARGET = "number", "flag", "one_hot", "target"
 
 
 def category_stats(train: DataFrame, columns: Sequence[str]) -> LevelStats:
-    """Count the levels of `target` and of the text and boolean features."""
+    """Count the levels of the text and boolean features, or those of `target` if there are none."""
     types = dict(train.dtypes)
-    return LevelStats.fit(train, ["target", *(name for name in columns if types[name] in ("string", "boolean"))])
+    return LevelStats.fit(train, [name for name in columns if types[name] in ("string", "boolean")] or ["target"])
 
 
 def label_index(classes: Sequence[str]) -> Column:
@@ -60,18 +60,18 @@ class FeatureEncoder:
     class_stats: LevelStats | None
 
     @classmethod
-    def fit(cls, train: DataFrame, stats: LevelStats, columns: Sequence[str], is_binary: bool) -> FeatureEncoder:
+    def fit(cls, train: DataFrame, stats: LevelStats, columns: Sequence[str], classes: Sequence[str]) -> FeatureEncoder:
         """Choose each column's encoding from the `category_stats` of the train rows."""
         types = dict(train.dtypes)
         texts = [name for name in columns if types[name] == "string"]
         wide = [name for name in texts if stats.columns[name].n_distinct > MAX_ONE_HOT_LEVELS]
-        levels = {name: [] for name in ["target", *texts] if name not in wide}
+        levels = {name: [] for name in texts if name not in wide}
         listed = stats.table.where(F.col("column_name").isin(*levels)).where("level IS NOT NULL")
-        for row in sorted(collect_bounded(listed, MAX_CLASSES + MAX_ONE_HOT_LEVELS * len(texts), "classes and levels")):
+        for row in sorted(collect_bounded(listed, MAX_ONE_HOT_LEVELS * len(texts), "levels")):
             levels[row.column_name].append(row.level)
 
-        classes = list(BINARY_CLASSES) if is_binary else levels["target"]
-        shared = classes[1:] if is_binary else classes
+        classes = list(classes)
+        shared = classes[1:] if tuple(classes) == BINARY_CLASSES else classes
 
         def choose(name: str) -> ColumnEncoding:
             if name not in texts:

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import combinations
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.constants import FOLDS, SEED, TRAIN
+from bidsift.errors import InputError
 from bidsift.functions.sql import json_literal, named, with_columns
 from bidsift.learning.classifiers import STACKED, Blend, Classifier, Stack, with_stacked_input
+from bidsift.learning.encoding import BINARY_CLASSES
 from bidsift.learning.evaluation import as_cases, model_metrics
-from bidsift.learning.families import BASELINE, Candidate, fit_mllib
+from bidsift.learning.families import BASELINE, FAMILIES, Candidate, fit_candidates, fit_logistic
 from bidsift.learning.model_set import ModelSet, score_vectors
 from bidsift.learning.tasks import FEATURES, Task
-from bidsift.learning.training_set import TrainingSet
-from bidsift.learning.vectors import NARROW, Vectorizer
-from bidsift.operators.sampling import assign_folds
+from bidsift.learning.training_set import Budget, TrainingSet, useful_partitions
+from bidsift.learning.vectors import VECTOR, Vectorizer
+from bidsift.operators.encoders import MAX_CLASSES
+from bidsift.operators.imputation import SWEEPS
+from bidsift.operators.sampling import assign_folds, deal_folds
 from bidsift.session import run_concurrently
-from bidsift.sources.storage import checkpoint
+from bidsift.sources.storage import checkpoint, collect_bounded
 
 ENSEMBLE_SIZES = (5, 2)
-_STACK_SETTINGS = {"regParam": 0.01, "maxIter": 15}
+_STACK_PENALTY = 0.01
+
+# The folds that a fit must not see.
+LeftOut = frozenset[int]
+_NONE: LeftOut = frozenset()
 
 # Rounding away the noise of summation lets equal means tie.
 _MEAN_ACCURACY = "round(avg(accuracy) OVER (PARTITION BY {}), 12)"
@@ -37,88 +45,123 @@ class ModelSettings:
 
     Attributes:
         features: The feature columns; keyword weights are always added.
-        binary_families: The families compared for the professional flag.
-        multiclass_families: Those for the specialty. 'boosting' and 'svm' work too, at one fit per class.
+        families: The classifier families that are compared.
         folds: The number of cross-validation folds.
         tuning_draws: How many random settings are tried for each of the best families.
         seed: Decides folds, draws and permutations.
         stack_passthrough: Let stacks see the features as well as their members' scores.
-        category_sweeps: Sweeps of iterative imputation for missing categories; with 0 they get the mode.
+        imputation_sweeps: Sweeps of iterative imputation; with 0, missing values get the mean or the mode.
+        cross_validate_ensembles: Also report fold scores of the blends and stacks, by nested cross-validation.
+        budget: How long a single fit may go on.
         parallelism: How many fits run at a time. Each caches its own copy of the training rows.
     """
 
     features: Sequence[str] = FEATURES
-    binary_families: Sequence[str] = ("logistic", "ridge", "discriminant", "bayes", "tree", "forest", "boosting", "svm")
-    multiclass_families: Sequence[str] = ("logistic", "ridge", "discriminant", "bayes", "tree", "forest")
+    families: Sequence[str] = tuple(family for family in FAMILIES if family != BASELINE)
     folds: int = FOLDS
     tuning_draws: int = 10
     seed: int = SEED
     stack_passthrough: bool = False
-    category_sweeps: int = 0
+    imputation_sweeps: int = SWEEPS
+    cross_validate_ensembles: bool = False
+    budget: Budget = Budget()
     parallelism: int = 8
 
-    def families(self, task: Task) -> Sequence[str]:
-        """Return the families to compare for a task."""
-        return self.binary_families if task.is_binary else self.multiclass_families
 
+def fit_one(
+    train: DataFrame, task: Task, n_terms: int, candidate: Candidate, settings: ModelSettings = ModelSettings()
+) -> ModelSet:
+    """Fit a single model on all given rows of a task's model input, without folds."""
+    with Experiment(with_columns(train, cv_fold="0"), task, n_terms, replace(settings, parallelism=1)) as experiment:
+        return experiment.refit({candidate.family: candidate})
 
-def _fit_vectorizer(train: DataFrame, task: Task, n_terms: int, settings: ModelSettings) -> Vectorizer:
-    return Vectorizer.fit(train, settings.features, n_terms, task.is_binary, settings.category_sweeps)
 
+def fit_stack(
+    train: DataFrame,
+    task: Task,
+    n_terms: int,
+    members: Mapping[str, Candidate],
+    settings: ModelSettings = ModelSettings(),
+) -> ModelSet:
+    """Fit the members and a stack on all given rows of a task's model input, without an inner holdout."""
+    folded = checkpoint(deal_folds(train, ["target"], settings.folds, seed=settings.seed))
+    with Experiment(folded, task, n_terms, settings) as experiment:
+        return experiment.combine(members, sizes=[len(members)]).only_final()
 
-def _training_set(folded: DataFrame, vectorizer: Vectorizer, n_folds: int, concurrent_fits: int) -> TrainingSet:
-    vectors = vectorizer.transform(vectorizer.with_label(folded), ["label", "cv_fold"])
-    return TrainingSet(vectors, n_folds, len(vectorizer.classes), vectorizer.size(NARROW), concurrent_fits)
 
+@dataclass(frozen=True)
+class _Split:
+    """A vectorizer that was fitted without some folds, the vectors of all rows under it, and those that it saw."""
 
-def fit_one(
-    train: DataFrame, task: Task, n_terms: int, candidate: Candidate, settings: ModelSettings = ModelSettings()
-) -> ModelSet:
-    """Fit a single model on all given rows of a task's model input, without folds."""
-    vectorizer = _fit_vectorizer(train, task, n_terms, settings)
-    with _training_set(with_columns(train, cv_fold="0"), vectorizer, n_folds=1, concurrent_fits=1) as data:
-        return ModelSet(vectorizer, {candidate.family: candidate.fit(data.without(None))}, candidate.family)
+    vectorizer: Vectorizer
+    vectors: DataFrame
+    training: TrainingSet
 
 
 class Experiment:
-    """The folds of one task. Fits are remembered, so comparing, tuning and stacking never repeat one."""
+    """The folds of one task, cached while the `with` block lasts.
+
+    Imputers, encodings and models are all fitted without the fold that they score. Fits are remembered,
+    so comparing, tuning and stacking never repeat one. Rows with a null `cv_fold` are the inner holdout.
+    `refresh` may give the rows with features that were refitted on those that meet a condition.
+    """
 
     def __init__(
-        self, task: Task, settings: ModelSettings, vectorizer: Vectorizer, data: TrainingSet, inner_holdout: DataFrame
+        self,
+        folded: DataFrame,
+        task: Task,
+        n_terms: int,
+        settings: ModelSettings = ModelSettings(),
+        refresh: Callable[[str], DataFrame] | None = None,
     ):
-        self.task, self.settings, self.vectorizer, self.inner_holdout = task, settings, vectorizer, inner_holdout
-        self._data = data
-        self._fitted: dict[tuple[Candidate, int | None], Classifier] = {}
+        self.task, self.settings = task, settings
+        self.inner_holdout = folded.where("cv_fold IS NULL").drop("cv_fold")
+        self._rows, self._n_terms, self._refresh = folded.where("cv_fold IS NOT NULL"), n_terms, refresh
+        self._splits: dict[LeftOut, _Split] = {}
+        self._fitted: dict[tuple[Candidate, LeftOut], Classifier] = {}
+
+        counts = self._rows.groupBy("cv_fold", "target").count()
+        counts = collect_bounded(counts, MAX_CLASSES * settings.folds, "classes in all folds")
+        if not counts:
+            raise InputError("There are no labelled rows to learn from")
+        self._folds = sorted({fold for fold, _, _ in counts})
+        self._classes = list(BINARY_CLASSES) if task.is_binary else sorted({target for _, target, _ in counts})
+        self._class_sizes = np.zeros((settings.folds, len(self._classes)))
+        for fold, target, n_rows in counts:
+            self._class_sizes[fold, self._classes.index(target)] = n_rows
+        self._max_partitions = useful_partitions(self._class_sizes.sum(), settings.parallelism)
 
     @classmethod
-    @contextmanager
-    def start(
-        cls, rows: DataFrame, task: Task, n_terms: int, settings: ModelSettings = ModelSettings()
-    ) -> Iterator[Experiment]:
-        """Set an inner holdout aside from the train rows of model input, and cache the folds."""
+    def start(cls, rows: DataFrame, task: Task, n_terms: int, settings: ModelSettings = ModelSettings()) -> Experiment:
+        """Set an inner holdout aside from the train rows of model input, and deal the others to folds."""
         train = rows.where(f"dataset = '{TRAIN}'")
-        folded = checkpoint(assign_folds(train, folds=settings.folds, seed=settings.seed))
-        in_folds = folded.where("cv_fold IS NOT NULL")
-        vectorizer = _fit_vectorizer(in_folds, task, n_terms, settings)
-        with _training_set(in_folds, vectorizer, settings.folds, settings.parallelism) as data:
-            yield cls(task, settings, vectorizer, data, folded.where("cv_fold IS NULL").drop("cv_fold"))
+        return cls(checkpoint(assign_folds(train, folds=settings.folds, seed=settings.seed)), task, n_terms, settings)
 
-    def out_of_fold(self, candidates: Mapping[str, Candidate], keep: Sequence[str] = ()) -> DataFrame:
-        """Score every row with each candidate as fitted on the other folds, one named column each."""
-        folds = range(self.settings.folds)
-        self._fit(candidates.values(), folds)
+    def __enter__(self) -> Experiment:
+        return self
 
-        def score_fold(fold: int) -> DataFrame:
-            models = {name: self._fitted[candidate, fold] for name, candidate in candidates.items()}
-            scored = score_vectors(self._data.rows.where(f"cv_fold = {fold}"), models)
-            return scored.select("cv_fold", "label", *keep, *candidates)
+    def __exit__(self, *_exception) -> None:
+        for split in self._splits.values():
+            split.training.rows.unpersist()
 
-        return reduce(DataFrame.unionByName, self._run([partial(score_fold, fold) for fold in folds]))
-
-    def refit(self, candidates: Mapping[str, Candidate]) -> dict[str, Classifier]:
-        """Fit the candidates on all folds."""
-        self._fit(candidates.values(), [None])
-        return {name: self._fitted[candidate, None] for name, candidate in candidates.items()}
+    def out_of_fold(self, candidates: Mapping[str, Candidate], without: LeftOut = _NONE) -> DataFrame:
+        """Score every row with each candidate as fitted on the other folds, one named column each."""
+        folds = [fold for fold in self._folds if fold not in without]
+        self._fit(candidates.values(), [without | {fold} for fold in folds])
+        return self._score_folds(folds, without, partial(self.refit, candidates))
+
+    def out_of_fold_ensembles(self, members: Mapping[str, Candidate], others: Mapping[str, Candidate]) -> DataFrame:
+        """Score every row with the candidates, and with blends and stacks of the members that never saw its fold."""
+        self._fit(members.values(), [frozenset(folds) for n in (1, 2) for folds in combinations(self._folds, n)])
+        self._fit(others.values(), [frozenset([fold]) for fold in self._folds])
+        return self._score_folds(self._folds, _NONE, partial(self.combine, members, others, ENSEMBLE_SIZES))
+
+    def refit(self, candidates: Mapping[str, Candidate], without: LeftOut = _NONE) -> ModelSet:
+        """Fit the candidates on all folds. The first is the final model."""
+        self._fit(candidates.values(), [without])
+        models = {name: self._fitted[candidate, without] for name, candidate in candidates.items()}
+        split = self._splits[without]
+        return ModelSet(split.vectorizer, models, next(iter(models)), candidates, int(split.training.class_sizes.sum()))
 
     def compare(self, families: Sequence[str]) -> DataFrame:
         """Return the leaderboard: each family's metrics per fold, its `mean_accuracy` and its `position`."""
@@ -152,42 +195,73 @@ class Experiment:
         ranked = sorted(rows, key=lambda row: (-row.mean_accuracy, row.model))
         return {row.model: self._trials(row.model, row.trial)[row.trial] for row in ranked}
 
-    def combine(self, members: Mapping[str, Candidate], sizes: Sequence[int] = ENSEMBLE_SIZES) -> dict[str, Classifier]:
-        """Refit ranked members, and add `blend<n>` and `stack<n>` of the first n for each size.
-
-        A stack learns from out-of-fold scores, so no member has seen the rows that it is judged on.
+    def combine(
+        self,
+        members: Mapping[str, Candidate],
+        others: Mapping[str, Candidate] | None = None,
+        sizes: Sequence[int] = ENSEMBLE_SIZES,
+        without: LeftOut = _NONE,
+    ) -> ModelSet:
+        """Refit ranked members and any other candidates, and add `blend<n>` and `stack<n>` of the first n members.
+
+        The largest stack is the final model. A stack learns from out-of-fold scores, so no member has
+        seen the rows that it is judged on.
         """
-        passthrough = self.settings.stack_passthrough
 
         def member_scores() -> DataFrame:
-            scored = self.out_of_fold(members, keep=[NARROW] if passthrough else [])
-            return checkpoint(scored).coalesce(self._data.max_partitions)
+            return checkpoint(self.out_of_fold(members, without)).coalesce(self._max_partitions)
 
-        models, scores = self._run([partial(self.refit, members), member_scores])
-        teams = {size: list(members)[:size] for size in sizes}
+        fitted, scores = self._run([partial(self.refit, {**(others or {}), **members}, without), member_scores])
+        split, n_classes = self._splits[without], len(self._classes)
+        if self.settings.stack_passthrough:
+            scores = scores.join(split.vectors.select("id", VECTOR), "id")
 
         def stack(team: list[str]) -> Stack:
-            rows, class_sizes = with_stacked_input(scores, team, passthrough), self._data.without(None).class_sizes
-            top = fit_mllib(LogisticRegression, rows, class_sizes, STACKED, **_STACK_SETTINGS)
-            return Stack(team, passthrough, top)
+            size = split.vectorizer.width + len(team) * n_classes if self.settings.stack_passthrough else None
+            data = replace(split.training, rows=with_stacked_input(scores, team, size))
+            return Stack(team, size, fit_logistic(data, self.settings.budget, STACKED, regParam=_STACK_PENALTY))
 
+        models, teams = dict(fitted.models), {size: list(members)[:size] for size in sizes}
         for size, team in teams.items():
-            hard = any(models[name].gives_margins for name in team)
-            models[f"blend{size}"] = Blend(team, self._data.n_classes, hard)
+            models[f"blend{size}"] = Blend(team, n_classes, hard=any(models[name].gives_margins for name in team))
         stacks = self._run([partial(stack, team) for team in teams.values()])
-        return models | {f"stack{size}": model for size, model in zip(teams, stacks)}
+        models.update((f"stack{size}", model) for size, model in zip(teams, stacks))
+        return replace(fitted, models=models, final=f"stack{max(sizes)}")
 
     def _trials(self, family: str, draws: int) -> list[Candidate]:
         return Candidate.search(family, draws, self.settings.seed)
 
-    def _fit(self, candidates: Iterable[Candidate], left_out: Sequence[int | None]) -> None:
-        wanted = dict.fromkeys((candidate, fold) for candidate in candidates for fold in left_out)
-        missing = [key for key in wanted if key not in self._fitted]
-        models = self._run([partial(candidate.fit, self._data.without(fold)) for candidate, fold in missing])
-        self._fitted.update(zip(missing, models))
+    def _score_folds(self, folds: Sequence[int], without: LeftOut, fit: Callable[[LeftOut], ModelSet]) -> DataFrame:
+        def score(fold: int) -> DataFrame:
+            models = fit(without | {fold}).models
+            vectors = self._splits[without | {fold}].vectors.where(f"cv_fold = {fold}")
+            return score_vectors(vectors, models).select("id", "cv_fold", "label", *models)
+
+        return reduce(DataFrame.unionByName, self._run([partial(score, fold) for fold in folds]))
+
+    def _split(self, without: LeftOut) -> _Split:
+        """Vectorize the rows. The cache is filled from a checkpoint, so a lost executor costs only a read."""
+        seen = [fold for fold in self._folds if fold not in without]
+        is_seen = f"cv_fold IN ({', '.join(map(str, seen))})" if seen else "false"
+        rows, settings = self._refresh(is_seen) if self._refresh else self._rows, self.settings
+        vectorizer = Vectorizer.fit(
+            rows.where(is_seen), settings.features, self._n_terms, self._classes, settings.imputation_sweeps
+        )
+        vectors = checkpoint(vectorizer.transform(vectorizer.with_label(rows), ["id", "cv_fold", "label"]))
+        vectors = vectors.coalesce(self._max_partitions)
+        cached = vectors.where(is_seen).select("label", VECTOR).persist()
+        return _Split(vectorizer, vectors, TrainingSet(cached, self._class_sizes[seen].sum(axis=0), vectorizer.width))
+
+    def _fit(self, candidates: Iterable[Candidate], left_outs: Sequence[LeftOut]) -> None:
+        new = [without for without in left_outs if without not in self._splits]
+        self._splits.update(zip(new, self._run([partial(self._split, without) for without in new])))
+        distinct = dict.fromkeys(candidates)
+        missing = [(c, without) for without in left_outs for c in distinct if (c, without) not in self._fitted]
+        jobs = [(candidate, self._splits[without].training) for candidate, without in missing]
+        self._fitted.update(zip(missing, fit_candidates(jobs, self.settings.budget, self.settings.parallelism)))
 
     def _run(self, jobs: Sequence) -> list:
-        return run_concurrently(self._data.rows.sparkSession, jobs, self.settings.parallelism)
+        return run_concurrently(self._rows.sparkSession, jobs, self.settings.parallelism)
 
 
 def best_families(leaderboard: DataFrame, n: int = max(ENSEMBLE_SIZES)) -> list[str]:

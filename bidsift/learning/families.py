@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -13,7 +14,6 @@ import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
@@ -22,14 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.constants import SEED
-from bidsift.learning.classifiers import MLLIB_OUTPUT, Classifier, Constant, Linear, Mllib, OneAgainstRest
-from bidsift.learning.training_set import TrainingPart
-from bidsift.learning.vectors import NARROW, WIDE
+from bidsift.functions.sql import arg_max, with_columns
+from bidsift.learning.classifiers import MLLIB_OUTPUT, Classifier, Committee, Constant, Mllib
+from bidsift.learning.margins import MarginProblem, fit_margins
+from bidsift.learning.training_set import Budget, TrainingSet, require_model_fits
+from bidsift.learning.vectors import VECTOR
+from bidsift.session import run_concurrently
+from bidsift.sources.storage import checkpoint
 
 BASELINE = "majority"
 
-# The margin of a class that no training row has.
-_NEVER = -1e9
+_TREE_BINS = 16
+_TREE_OPTIONS = {"maxBins": _TREE_BINS, "maxMemoryInMB": 64, "seed": SEED}
+_LEAST_ERROR = 1e-6
 
 
 def fit_mllib(estimator: type, rows: DataFrame, class_sizes: np.ndarray, vector: str, **settings: Any) -> Classifier:
@@ -39,7 +44,7 @@ def fit_mllib(estimator: type, rows: DataFrame, class_sizes: np.ndarray, vector:
         return _class_shares(class_sizes)
     index = F.expr(f"CAST(array_position(array({', '.join(map(str, labels))}), label) - 1 AS DOUBLE)")
     label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
-    model = estimator(featuresCol=vector, **settings).fit(rows.select(label, vector))
+    model = estimator(featuresCol=vector, **settings).fit(rows.withColumn("label", label))
 
     model.setPredictionCol("")
     if model.hasParam("probabilityCol"):
@@ -55,113 +60,95 @@ def _class_shares(class_sizes: np.ndarray) -> Constant:
     return Constant((sizes / sizes.sum()).tolist())
 
 
-def _fit_majority(part: TrainingPart) -> Classifier:
-    return _class_shares(part.class_sizes)
+def _fit_majority(data: TrainingSet, budget: Budget) -> Classifier:
+    return _class_shares(data.class_sizes)
 
 
-def _fit_multiclass(estimator: type, vector: str, part: TrainingPart, **settings: Any) -> Classifier:
-    return fit_mllib(estimator, part.rows, part.class_sizes, vector, **settings)
+def fit_logistic(data: TrainingSet, budget: Budget, vector: str = VECTOR, **settings: Any) -> Classifier:
+    """Fit a logistic regression on the given vector."""
+    limits = {"maxIter": budget.max_iterations, "tol": budget.tolerance}
+    return fit_mllib(LogisticRegression, data.rows, data.class_sizes, vector, **limits, **settings)
 
 
-def _fit_bayes(part: TrainingPart, **settings: Any) -> Classifier:
-    # The Gaussian kind visits every slot of a row, filled or not.
-    return _fit_multiclass(NaiveBayes, NARROW if settings["modelType"] == "gaussian" else WIDE, part, **settings)
+def _fit_bayes(data: TrainingSet, budget: Budget, **settings: Any) -> Classifier:
+    return fit_mllib(NaiveBayes, data.rows, data.class_sizes, VECTOR, **settings)
 
 
-def _fit_two_class(estimator: type, vector: str, part: TrainingPart, **settings: Any) -> Classifier:
-    sizes = part.class_sizes
-    if len(sizes) <= 2:
-        return fit_mllib(estimator, part.rows, sizes, vector, **settings)
+def _fit_tree(
+    data: TrainingSet, budget: Budget, estimator: type = DecisionTreeClassifier, **settings: Any
+) -> Classifier:
+    require_model_fits(data.width * len(data.class_sizes) * _TREE_BINS)
+    return fit_mllib(estimator, data.rows, data.class_sizes, VECTOR, **_TREE_OPTIONS, **settings)
 
-    def against_rest(label: int) -> Classifier:
-        if not sizes[label]:
-            return Constant([-_NEVER, _NEVER])
-        rows = part.rows.withColumn("label", F.expr(f"CAST(label = {label} AS INT)"))
-        return fit_mllib(estimator, rows, np.array([sizes.sum() - sizes[label], sizes[label]]), vector, **settings)
 
-    return OneAgainstRest([against_rest(label) for label in range(len(sizes))])
+def _fit_forest(data: TrainingSet, budget: Budget, **settings: Any) -> Classifier:
+    return _fit_tree(data, budget, RandomForestClassifier, numTrees=budget.forest_trees, **settings)
 
 
-def _fit_ridge(part: TrainingPart, alpha: float) -> Classifier:
-    """Regress +1 for the class and -1 for the rest, for all classes at once."""
-    sizes = part.class_sizes
-    if np.count_nonzero(sizes) < 2:
-        return _class_shares(sizes)
-    gram, class_sums = part.moments()
-    mean = class_sums.sum(axis=1) / sizes.sum()
-    scatter = gram - sizes.sum() * np.outer(mean, mean)
-    weights = np.linalg.solve(scatter + alpha * np.eye(len(mean)), 2 * (class_sums - np.outer(mean, sizes)))
-    return Linear(weights.T.tolist(), (2 * sizes / sizes.sum() - 1 - mean @ weights).tolist(), softmax=False)
+def _fit_boosting(data: TrainingSet, budget: Budget, **settings: Any) -> Classifier:
+    """Boost trees by their gradients for two classes, and by SAMME (Zhu et al., 2009) for more."""
+    n_classes = np.count_nonzero(data.class_sizes)
+    if n_classes == 2:
+        return _fit_tree(data, budget, GBTClassifier, maxIter=budget.boosting_rounds, **settings)
 
-
-def _fit_discriminant(part: TrainingPart, shrinkage: float) -> Classifier:
-    """Fit Gaussian classes with one covariance, shrunk towards a multiple of the identity."""
-    sizes = part.class_sizes
-    if np.count_nonzero(sizes) < 2:
-        return _class_shares(sizes)
-    gram, class_sums = part.moments()
-    means = class_sums / np.maximum(sizes, 1)
-    within = (gram - class_sums @ means.T) / sizes.sum()
-    spherical = max(np.trace(within) / len(within), 1e-9) * np.eye(len(within))
-    weights = np.linalg.solve((1 - shrinkage) * within + shrinkage * spherical, means)
-    intercepts = np.where(sizes > 0, np.log(np.maximum(sizes, 1)) - (means * weights).sum(axis=0) / 2, _NEVER)
-    return Linear(weights.T.tolist(), intercepts.tolist(), softmax=True)
+    rows, trees, says = with_columns(data.rows, weight="1D"), [], []
+    for _ in range(budget.boosting_rounds):
+        trees.append(_fit_tree(replace(data, rows=rows), budget, weightCol="weight", maxDepth=settings["maxDepth"]))
+        scored = with_columns(trees[-1].score(rows, "scores"), is_wrong=f"{arg_max('scores')} <> label")
+        judged = checkpoint(scored.select("label", VECTOR, "weight", "is_wrong"))
+        error = judged.selectExpr("sum(if(is_wrong, weight, 0)) / sum(weight)").first()[0]
+        odds = (1 - error) / max(error, _LEAST_ERROR) * (n_classes - 1)
+        says.append(max(settings["stepSize"] * math.log(odds), _LEAST_ERROR))
+        if error < _LEAST_ERROR or odds <= 1:
+            break
+        boost = math.exp(says[-1])
+        rows = with_columns(judged, weight=f"weight * if(is_wrong, {boost}D, 1D) / {1 + error * (boost - 1)}D")
+    return Committee(trees, [say / sum(says) for say in says])
 
 
 @dataclass(frozen=True)
 class Family:
-    """A way to fit, the settings that it starts with, and the values that each may take in a search."""
+    """A way to fit, the settings that it starts with, and the values that each may take in a search.
+
+    A family that `shares_passes` only states its problem; all those are then solved together.
+    """
 
-    fit: Callable[..., Classifier]
+    fit: Callable[..., Classifier | MarginProblem]
     defaults: Mapping[str, Any]
     space: Mapping[str, Sequence[Any]]
+    shares_passes: bool = False
 
 
-_TREE_OPTIONS = {"maxBins": 16, "seed": SEED}
-# MLlib applies these to standardised features, on which a dozen iterations are enough.
-_PENALTIES = (0.003, 0.01, 0.02, 0.05, 0.1, 0.2)
+_MARGIN_SPACE = {"penalty": (0.1, 0.2, 0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 20.0, 30.0, 50.0, 100.0)}
 
 FAMILIES = {
     BASELINE: Family(_fit_majority, {}, {}),
     "logistic": Family(
-        partial(_fit_multiclass, LogisticRegression, WIDE, maxIter=12),
+        fit_logistic,
         {"regParam": 0.05, "elasticNetParam": 0.0},
-        {"regParam": _PENALTIES, "elasticNetParam": (0.0, 0.02, 0.1)},
-    ),
-    "svm": Family(
-        partial(_fit_two_class, LinearSVC, WIDE),
-        {"regParam": 0.05, "maxIter": 12},
-        {"regParam": _PENALTIES, "maxIter": (12, 20)},
+        {"regParam": (0.003, 0.01, 0.02, 0.05, 0.1, 0.2), "elasticNetParam": (0.0, 0.02, 0.1)},
     ),
+    "ridge": Family(partial(MarginProblem, hinge=False), {"penalty": 1.0}, _MARGIN_SPACE, shares_passes=True),
+    "svm": Family(partial(MarginProblem, hinge=True), {"penalty": 3.0}, _MARGIN_SPACE, shares_passes=True),
     "bayes": Family(
         _fit_bayes,
         {"smoothing": 0.1, "modelType": "multinomial"},
         {"smoothing": (0.01, 0.03, 0.1, 0.3, 1.0), "modelType": ("multinomial", "complement", "gaussian")},
     ),
-    "ridge": Family(
-        _fit_ridge,
-        {"alpha": 1.0},
-        {"alpha": (0.01, 0.03, 0.1, 0.2, 0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 20.0, 30.0, 50.0, 100.0)},
-    ),
-    "discriminant": Family(
-        _fit_discriminant,
-        {"shrinkage": 0.1},
-        {"shrinkage": (0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)},
-    ),
     "tree": Family(
-        partial(_fit_multiclass, DecisionTreeClassifier, NARROW, **_TREE_OPTIONS),
+        _fit_tree,
         {"maxDepth": 8, "minInstancesPerNode": 10},
         {"maxDepth": (4, 6, 8, 10), "minInstancesPerNode": (5, 10, 20, 50)},
     ),
     "forest": Family(
-        partial(_fit_multiclass, RandomForestClassifier, NARROW, minInstancesPerNode=5, **_TREE_OPTIONS),
-        {"numTrees": 12, "maxDepth": 7, "featureSubsetStrategy": "0.2"},
-        {"numTrees": (8, 12, 16), "maxDepth": (6, 7, 8), "featureSubsetStrategy": ("0.1", "0.2", "0.3")},
+        _fit_forest,
+        {"maxDepth": 7, "featureSubsetStrategy": "0.2", "minInstancesPerNode": 5},
+        {"maxDepth": (6, 7, 8), "featureSubsetStrategy": ("0.1", "0.2", "0.3"), "minInstancesPerNode": (5, 10)},
     ),
     "boosting": Family(
-        partial(_fit_two_class, GBTClassifier, NARROW, featureSubsetStrategy="0.5", **_TREE_OPTIONS),
-        {"maxIter": 8, "maxDepth": 3, "stepSize": 0.3},
-        {"maxIter": (6, 8), "maxDepth": (2, 3, 4), "stepSize": (0.2, 0.3, 0.5)},
+        _fit_boosting,
+        {"maxDepth": 3, "stepSize": 0.3},
+        {"maxDepth": (2, 3, 4), "stepSize": (0.1, 0.2, 0.3, 0.5)},
     ),
 }
 
@@ -194,6 +181,23 @@ class Candidate:
         """The settings as text."""
         return ", ".join(f"{name}={value}" for name, value in self.settings)
 
-    def fit(self, part: TrainingPart) -> Classifier:
-        """Fit the candidate."""
-        return FAMILIES[self.family].fit(part, **dict(self.settings))
+
+def fit_candidates(
+    jobs: Sequence[tuple[Candidate, TrainingSet]], budget: Budget, parallelism: int = 1
+) -> list[Classifier]:
+    """Fit each candidate on its training set, `parallelism` at a time. Fewer than two classes give their shares."""
+    models, problems, fits = {}, {}, {}
+    for place, (candidate, data) in enumerate(jobs):
+        require_model_fits(data.width * len(data.class_sizes))
+        family, settings = FAMILIES[candidate.family], dict(candidate.settings)
+        if np.count_nonzero(data.class_sizes) < 2:
+            models[place] = _class_shares(data.class_sizes)
+        elif family.shares_passes:
+            problems[place] = family.fit(data, **settings)
+        else:
+            fits[place] = partial(family.fit, data, budget, **settings)
+    if problems or fits:
+        together = partial(fit_margins, list(problems.values()), budget)
+        solved, *fitted = run_concurrently(jobs[0][1].rows.sparkSession, [together, *fits.values()], parallelism)
+        models.update(zip([*problems, *fits], [*solved, *fitted]))
+    return [models[place] for place in range(len(jobs))]

@@ -19,16 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions.sql import double, named, with_columns
-from bidsift.learning.training_set import useful_partitions
-from bidsift.learning.vectors import TermSlots, as_sparse_vectors
+from bidsift.learning.training_set import require_model_fits, useful_partitions
+from bidsift.learning.vectors import sparse_vector
 from bidsift.operators.keywords import Vocabulary, attach_by_text, distinct_texts
 from bidsift.operators.lookup import Lookup, attach
 from bidsift.session import run_concurrently
 from bidsift.sources.storage import checkpoint, read_json, write_json
 
-# MLlib sends the coefficients to every executor, so their number has to be bounded: 40 MB here.
-KEYWORD_SLOTS = TermSlots(2**22, 2**20)
-
 _SOLVER = {"standardization": False, "tol": 1e-8, "maxIter": 1_000}
 
 
@@ -71,28 +68,26 @@ class KeywordModel:
     intercept: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, slots: TermSlots = KEYWORD_SLOTS) -> KeywordModel:
+    def fit(cls, rows: DataFrame) -> KeywordModel:
         """Fit on requests with `keywords` and `is_h`. Equal requests enter once, with their number as weight."""
         texts = checkpoint(distinct_texts(rows, n_requests="count(*)", n_positive="count_if(is_h = 1)"))
         vocabulary = Vocabulary.fit_texts(texts, "term_rank")
+        size = max(vocabulary.n_terms, 1)
+        require_model_fits(size)
 
         without_terms = texts.where("size(tokens) = 0")
         weighed = vocabulary.weigh_texts(texts, ["term_rank"]).unionByName(without_terms, allowMissingColumns=True)
-        examples = with_columns(weighed, terms="coalesce(terms, array())").selectExpr(
-            f"struct(transform(terms.term_rank, r -> {slots.slot('r')}), terms.weight) AS features",
+        examples = weighed.selectExpr(
+            "coalesce(terms, array()) AS terms",
             "stack(2, 1, n_positive, 0, n_requests - n_positive) AS (label, weight)",
         )
-        size = max(slots.size(vocabulary.n_terms), 1)
-        vectors = as_sparse_vectors(examples.where("weight > 0"), features=size)
-        coefficients, intercept = _optimum(vectors, size)
-
-        by_slot = pa.table({"slot": np.arange(size, dtype=np.int32), "coefficient": coefficients})
-        table = attach(
-            with_columns(vocabulary.table, slot=slots.slot("term_rank")),
-            Lookup.measure(rows.sparkSession.createDataFrame(by_slot), "slot"),
-            spread_by="term",
-        )
-        return cls(Vocabulary(table.drop("slot"), vocabulary.n_terms, vocabulary.size_bytes), intercept)
+        vector = sparse_vector("terms.term_rank", "terms.weight", size)
+        coefficients, intercept = _optimum(examples.where("weight > 0").select(vector, "label", "weight"), size)
+
+        by_rank = pa.table({"term_rank": np.arange(size), "coefficient": coefficients})
+        known = Lookup.measure(rows.sparkSession.createDataFrame(by_rank), "term_rank")
+        table = attach(vocabulary.table, known, spread_by="term")
+        return cls(Vocabulary(table, vocabulary.n_terms, vocabulary.size_bytes), intercept)
 
     @property
     def has_two_classes(self) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from bidsift.errors import InputError
 from bidsift.functions.sql import arg_max, double, json_literal, with_columns
 from bidsift.learning.classifiers import Classifier
-from bidsift.learning.vectors import NARROW, WIDE, Vectorizer
+from bidsift.learning.families import Candidate
+from bidsift.learning.vectors import Vectorizer
 from bidsift.session import run_concurrently
 from bidsift.sources.storage import read_json, write_json
 
@@ -28,22 +29,27 @@ def score_vectors(vectors: DataFrame, models: Mapping[str, Classifier]) -> DataF
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Models by name. Ensembles name their members, so each member is stored and evaluated once."""
+    """Models by name. Ensembles name their members, so each member is stored and evaluated once.
+
+    `candidates` gives the family and settings of each model that is no ensemble, and `n_fitted` the rows
+    that the models were fitted on.
+    """
 
     vectorizer: Vectorizer
     models: Mapping[str, Classifier]
     final: str
+    candidates: Mapping[str, Candidate] = field(default_factory=dict)
+    n_fitted: int = 0
 
     def only_final(self) -> ModelSet:
         """Return the final model and its members, without the rest."""
         needed = {self.final, *self.models[self.final].inputs}
-        return ModelSet(self.vectorizer, {name: m for name, m in self.models.items() if name in needed}, self.final)
+        models = {name: model for name, model in self.models.items() if name in needed}
+        return replace(self, models=models, candidates={n: c for n, c in self.candidates.items() if n in needed})
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the kept columns of model input, and one array of class scores per model."""
-        read = {column for model in self.models.values() for column in model.inputs}
-        vectors = self.vectorizer.transform(rows, keep, [vector for vector in (WIDE, NARROW) if vector in read])
-        return score_vectors(vectors, self.models).select(*keep, *self.models)
+        return score_vectors(self.vectorizer.transform(rows, keep), self.models).select(*keep, *self.models)
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the kept columns of model input with the final model's prediction."""
@@ -59,7 +65,9 @@ class ModelSet:
         """Store the set, with one folder per model, replacing older ones."""
         parts = {"vectorizer": self.vectorizer, **self.models}
         run_concurrently(spark, [partial(part.save, spark, f"{path}/{name}") for name, part in parts.items()])
-        write_json(spark, f"{path}/models.json", {"names": list(self.models), "final": self.final})
+        candidates = {name: asdict(candidate) for name, candidate in self.candidates.items()}
+        stored = {"names": list(self.models), "final": self.final, "candidates": candidates, "n_fitted": self.n_fitted}
+        write_json(spark, f"{path}/models.json", stored)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str | None = None) -> ModelSet:
@@ -72,4 +80,10 @@ class ModelSet:
         names = [member for member in top.inputs if member in stored["names"]]
         loads = [partial(Classifier.load, spark, f"{path}/{member}") for member in names]
         vectorizer, *members = run_concurrently(spark, [partial(Vectorizer.load, spark, f"{path}/vectorizer"), *loads])
-        return cls(vectorizer, {**dict(zip(names, members)), final: top}, final)
+        models = {**dict(zip(names, members)), final: top}
+        candidates = {
+            name: Candidate(fields["family"], fields["trial"], tuple(map(tuple, fields["settings"])))
+            for name in models
+            if (fields := stored["candidates"].get(name))
+        }
+        return cls(vectorizer, models, final, candidates, stored["n_fitted"])

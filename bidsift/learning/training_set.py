@@ -1,116 +1,52 @@
-"""The cached vectors that all fits of a task share, and their sufficient statistics per fold."""
-
-from __future__ import annotations
+"""What a fit is given: cached vectors, and a budget."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from threading import Lock
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bidsift.learning.vectors import NARROW
-from bidsift.sources.storage import checkpoint
+from bidsift.errors import InputError
 
 # Iterative fits start many jobs, and on fewer rows than this a task costs more to start than to run.
 MIN_PARTITION_ROWS = 2_500
 
+# A model is held whole by every task, and its solver keeps several copies: 256 MB each at most.
+MAX_MODEL_NUMBERS = 2**25
+
 
 def useful_partitions(n_rows: float, concurrent_fits: int = 1) -> int:
     """Return the most partitions that pay off for a fit. Fits that run side by side fill the cores with fewer."""
-    return max(2, math.ceil(n_rows / MIN_PARTITION_ROWS / concurrent_fits))
+    return max(1, math.ceil(n_rows / MIN_PARTITION_ROWS / concurrent_fits))
 
 
-class TrainingSet:
-    """Rows with `label`, `cv_fold` and vectors, cached while the `with` block lasts.
+def require_model_fits(n_numbers: int) -> None:
+    """Refuse a model that is too large for memory. Terms are never merged or dropped to make it fit."""
+    if n_numbers > MAX_MODEL_NUMBERS:
+        raise InputError(f"The model needs {n_numbers:,} numbers, but at most {MAX_MODEL_NUMBERS:,} fit in memory")
+
 
-    The cache is filled from a checkpoint, so a lost executor costs a read and not the feature plan.
+@dataclass(frozen=True)
+class Budget:
+    """How much work one fit may take.
+
+    Attributes:
+        max_iterations: The most passes of a linear model or a stack.
+        tolerance: Those stop earlier once they would improve by less than this share.
+        forest_trees: The trees of a random forest.
+        boosting_rounds: The trees of a boosted model.
     """
 
-    def __init__(self, vectors: DataFrame, n_folds: int, n_classes: int, narrow_size: int, concurrent_fits: int = 1):
-        stored = checkpoint(vectors)
-        self.n_folds, self.n_classes, self.narrow_size = n_folds, n_classes, narrow_size
-        self.class_sizes = np.zeros((n_folds, n_classes))
-        for fold, label, n_rows in stored.groupBy("cv_fold", "label").count().collect():
-            self.class_sizes[fold, label] = n_rows
-        self.max_partitions = useful_partitions(self.class_sizes.sum(), concurrent_fits)
-        self.rows = stored.coalesce(self.max_partitions)
-        self._products: np.ndarray | None = None
-        self._products_lock = Lock()
-
-    def __enter__(self) -> TrainingSet:
-        self.rows.persist()
-        return self
-
-    def __exit__(self, *_exception) -> None:
-        self.rows.unpersist()
-
-    def without(self, fold: int | None) -> TrainingPart:
-        """Return the rows of all folds but one, or of all folds for None."""
-        return TrainingPart(self, [other for other in range(self.n_folds) if other != fold])
-
-    def products(self) -> np.ndarray:
-        """Return, per fold, X'[X Y] of the narrow vectors X and the one-hot labels Y.
-
-        One pass computes it, after which least-squares models of any fold and setting need no data.
-        """
-        with self._products_lock:
-            if self._products is None:
-                self._products = self._sum_products()
-            return self._products
-
-    def _sum_products(self) -> np.ndarray:
-        width, shape = self.narrow_size, (self.n_folds, self.narrow_size, self.narrow_size + self.n_classes)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                row, indices, values = np.arange(len(batch)), batch["indices"], batch["values"]
-                block = np.zeros((len(batch), shape[2]))
-                block[np.repeat(row, indices.value_lengths()), indices.flatten()] = values.flatten()
-                block[row, width + batch["label"].to_numpy()] = 1
-                folds = batch["cv_fold"].to_numpy()
-                for fold in np.unique(folds):
-                    part = block[folds == fold]
-                    sums[fold] += (part.T @ part)[:width]
-            cells = np.flatnonzero(np.triu(sums))
-            yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
-
-        entries = self.rows.select("cv_fold", "label", F.unwrap_udt(NARROW).alias("vector"))
-        totals = (
-            entries.select("cv_fold", "label", "vector.indices", "vector.values")
-            .mapInArrow(partial_sums, "cell bigint, value double")
-            .groupBy("cell")
-            .agg(F.expr("sum(value) AS value"))
-            .toArrow()
-        )
-        products = np.zeros(shape)
-        products.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-        products[:, :, :width] += np.triu(products[:, :, :width], 1).transpose(0, 2, 1)
-        return products
+    max_iterations: int = 25
+    tolerance: float = 0.002
+    forest_trees: int = 12
+    boosting_rounds: int = 8
 
 
-@dataclass(frozen=True)
-class TrainingPart:
-    """The folds of a training set that one fit may see."""
-
-    whole: TrainingSet
-    folds: list[int]
-
-    @property
-    def rows(self) -> DataFrame:
-        """Their rows."""
-        return self.whole.rows.where(f"cv_fold IN ({', '.join(map(str, self.folds))})")
-
-    @property
-    def class_sizes(self) -> np.ndarray:
-        """Their number of rows per class."""
-        return self.whole.class_sizes[self.folds].sum(axis=0)
-
-    def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return X'X, and the sum of the vectors of each class as the columns of a matrix."""
-        products = self.whole.products()[self.folds].sum(axis=0)
-        return products[:, : self.whole.narrow_size], products[:, self.whole.narrow_size :]
+@dataclass(frozen=True, eq=False)
+class TrainingSet:
+    """Rows with a `label` and a vector of `width` slots, and their number per class."""
+
+    rows: DataFrame
+    class_sizes: np.ndarray
+    width: int

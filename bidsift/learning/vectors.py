@@ -2,63 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.errors import InputError
-from bidsift.functions.sql import double, named, with_columns
+from bidsift.functions.sql import computed_once, double, named, with_columns
 from bidsift.learning.encoding import FeatureEncoder, category_stats, label_index
 from bidsift.operators.category_imputation import CategoryImputer
-from bidsift.operators.imputation import RegressionImputer
+from bidsift.operators.imputation import SWEEPS, RegressionImputer
 from bidsift.session import run_concurrently
 from bidsift.sources.storage import read_json, write_json
 
-# Models that visit only a row's filled slots get the wide vector. Trees and normal equations pay for
-# every slot, and get the narrow one.
-WIDE = "wide"
-NARROW = "narrow"
+VECTOR = "features"
 
 
-@dataclass(frozen=True)
-class TermSlots:
-    """A bounded place for a vocabulary of any size.
-
-    The most frequent terms get a slot each. All others take turns on the shared slots, where their
-    weights add up, so no term is lost to a model however large the vocabulary grows.
-    """
-
-    own: int
-    shared: int
-
-    def size(self, n_terms: int) -> int:
-        """Return how many slots a vocabulary fills."""
-        return min(n_terms, self.own + self.shared)
-
-    def slot(self, rank: str) -> str:
-        """The slot of a term with the given frequency rank."""
-        return f"CAST(if({rank} < {self.own}, {rank}, {self.own} + ({rank} - {self.own}) % {self.shared}) AS INT)"
-
-
-TERM_SLOTS = {WIDE: TermSlots(2**17, 2**15), NARROW: TermSlots(256, 32)}
-
-
-def as_sparse_vectors(rows: DataFrame, **sizes: int) -> DataFrame:
-    """Turn each named struct of `slots` and `values` into a vector of the given size.
+def sparse_vector(slots: str, values: str, size: int) -> Column:
+    """Return the vector with the given entries, which are SQL for two arrays of equal length.
 
     Null and zero entries are left out, and entries of one slot are added up. Spark SQL cannot
     construct a sparse vector, hence the Arrow batches.
     """
 
-    def vectors(entries: pa.StructArray, size: int) -> pa.StructArray:
-        slot_lists, value_lists = entries.flatten()
-        n_rows = len(entries)
+    @F.arrow_udf(VectorUDT())
+    def vectors(slot_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
+        n_rows = len(slot_lists)
         row = np.repeat(np.arange(n_rows), slot_lists.value_lengths())
         slots = slot_lists.flatten().fill_null(-1).to_numpy()
         values = value_lists.flatten().fill_null(0).to_numpy()
@@ -73,18 +47,12 @@ def as_sparse_vectors(rows: DataFrame, **sizes: int) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            yield pa.record_batch([vectors(batch[n], sizes[n]) if n in sizes else batch[n] for n in names], names)
-
-    fields = [StructField(field.name, VectorUDT()) if field.name in sizes else field for field in rows.schema]
-    return rows.mapInArrow(convert, StructType(fields))
+    return vectors(F.expr(slots).cast("array<long>"), F.expr(values).cast("array<double>")).alias(VECTOR)
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Fills missing features, encodes them and appends the keyword weights."""
+    """Fills missing features, encodes them and appends one slot for every term of the vocabulary."""
 
     numbers: RegressionImputer
     categories: CategoryImputer
@@ -93,9 +61,14 @@ class Vectorizer:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, columns: Sequence[str], n_terms: int, is_binary: bool, category_sweeps: int = 0
+        cls,
+        train: DataFrame,
+        columns: Sequence[str],
+        n_terms: int,
+        classes: Sequence[str],
+        sweeps: int = SWEEPS,
     ) -> Vectorizer:
-        """Fit on a task's train rows. Without `category_sweeps`, missing categories get their mode."""
+        """Fit on a task's train rows. Without `sweeps`, missing values get the mean or the mode."""
         types = dict(train.dtypes)
         numeric = [name for name in columns if types[name] not in ("string", "boolean")]
 
@@ -103,10 +76,10 @@ class Vectorizer:
             stats = category_stats(train, columns)
             if not stats.totals["n_rows"]:
                 raise InputError("There are no labelled rows to learn from")
-            imputer = CategoryImputer.fit(train, stats, columns, category_sweeps)
-            return imputer, FeatureEncoder.fit(imputer.transform(train), stats, columns, is_binary)
+            imputer = CategoryImputer.fit(train, stats, columns, sweeps)
+            return imputer, FeatureEncoder.fit(imputer.transform(train), stats, columns, classes)
 
-        fits = [partial(RegressionImputer.fit, train, numeric), fit_categories]
+        fits = [partial(RegressionImputer.fit, train, numeric, sweeps), fit_categories]
         numbers, (categories, encoder) = run_concurrently(train.sparkSession, fits)
         return cls(numbers, categories, encoder, n_terms)
 
@@ -120,37 +93,35 @@ class Vectorizer:
         """The feature columns."""
         return [encoding.column for encoding in self.encoder.encodings]
 
-    def size(self, vector: str) -> int:
-        """Return the length of the `WIDE` or the `NARROW` vector."""
-        return len(self.encoder.names) + TERM_SLOTS[vector].size(self.n_terms)
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return len(self.encoder.names) + self.n_terms
 
     def with_label(self, rows: DataFrame) -> DataFrame:
         """Add `label`, the index of `target`; it is -1 for a class that no train row had."""
         return rows.withColumn("label", label_index(self.classes))
 
-    def transform(self, rows: DataFrame, keep: Sequence[str], vectors: Sequence[str] = (WIDE, NARROW)) -> DataFrame:
-        """Return the kept columns, unchanged even if they are features, and the named vectors."""
+    def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Return the kept columns, unchanged even if they are features, and the vector."""
         copied = with_columns(rows, **{f"_kept_{name}": name for name in keep})
         filled = self.numbers.transform(self.categories.transform(copied))
         # Counts are brought to about 1 and kept from going negative, which naive Bayes cannot take.
         scales = {name: double(max(mean, 1)) for name, mean in zip(self.numbers.columns, self.numbers.start_values)}
         scaled = with_columns(filled, **{name: f"greatest({name} / {scale}, 0D)" for name, scale in scales.items()})
 
-        first_term = len(self.encoder.names)
-        entries = {
-            vector: f"""struct(
-                concat(slots, transform(terms.term_rank, r -> {first_term} + {TERM_SLOTS[vector].slot("r")})) AS slots,
-                concat(`values`, terms.weight) AS `values`)"""
-            for vector in vectors
-        }
-        listed = self.encoder.encode(scaled).select(*named(**{name: f"_kept_{name}" for name in keep}, **entries))
-        return as_sparse_vectors(listed, **{vector: self.size(vector) for vector in vectors})
+        slots = f"concat(slots, transform(terms.term_rank, rank -> {len(self.encoder.names)} + rank))"
+        entries = f"struct({slots} AS slots, concat(`values`, terms.weight) AS weights)"
+        # Spark cannot hand a Python function an argument into which the imputers' nested lambdas were inlined.
+        listed = computed_once(with_columns(self.encoder.encode(scaled), _entries=entries), "_entries")
+        vector = sparse_vector("_entries.slots", "_entries.weights", self.width)
+        return listed.select(*named(**{name: f"_kept_{name}" for name in keep}), vector)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the vectorizer, replacing an older one."""
         self.encoder.save(spark, path)
-        stored = {"numbers": asdict(self.numbers), "categories": asdict(self.categories), "n_terms": self.n_terms}
-        write_json(spark, f"{path}/vectorizer.json", stored)
+        self.categories.save(spark, f"{path}/categories")
+        write_json(spark, f"{path}/vectorizer.json", {"numbers": asdict(self.numbers), "n_terms": self.n_terms})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vectorizer:
@@ -158,7 +129,7 @@ class Vectorizer:
         stored = read_json(spark, f"{path}/vectorizer.json")
         return cls(
             RegressionImputer(**stored["numbers"]),
-            CategoryImputer(**stored["categories"]),
+            CategoryImputer.load(spark, f"{path}/categories"),
             FeatureEncoder.load(spark, path),
             stored["n_terms"],
         )

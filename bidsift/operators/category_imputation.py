@@ -1,162 +1,239 @@
 """Iterative imputation of text and boolean columns.
 
-Each incomplete column is predicted from all other columns by naive Bayes, which needs only the
-counts of level pairs. The complete rows are counted once for all columns and sweeps. Only the
-incomplete rows, whose values change, are counted again.
+Each incomplete column is predicted from all other columns by naive Bayes, which needs only the counts
+of the pairs of values that occur together. Those stay a table, and every level can be imputed. In the
+first sweep a missing value gives no evidence; later sweeps go by what the sweep before filled in.
+
+A row's values are its `_cells`: text that starts with the column's number. Numbers fall into
+logarithmic bins. The incomplete columns come first, and `_gaps` marks those that the row lacks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.functions.sql import json_literal, with_columns
+from bidsift.functions.sql import named, with_columns
 from bidsift.operators.imputation import SWEEPS
 from bidsift.operators.levels import LevelStats
-from bidsift.sources.storage import checkpoint
+from bidsift.operators.lookup import Lookup, broadcast_limit
+from bidsift.sources.storage import checkpoint, read_json, write_json
+from bidsift.sources.tables import write_table
+
+# A value's chance under a level takes this share from its overall frequency, so that a pair that never
+# occurred is unlikely and not impossible.
+_SMOOTHING = 0.05
+_SCORES_AT_ONCE = 2**17
+_MIN_BLOCK_BYTES = 2**15
+
+
+class _Voters(NamedTuple):
+    """Some levels of one column, and for each `clue` the range of its gains for the levels that it occurs with."""
+
+    levels: np.ndarray
+    log_priors: np.ndarray
+    clues: pa.Array
+    offsets: np.ndarray
+    level_codes: np.ndarray
+    gains: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """The table of `target`, `level`, `clue`, `n_pair` and `clue_share`, broadcast in blocks of whole levels."""
+
+    pairs: Lookup
+
+    @property
+    def n_blocks(self) -> int:
+        limit = max(broadcast_limit(self.pairs.table.sparkSession), _MIN_BLOCK_BYTES)
+        return max(1, math.ceil(self.pairs.size_bytes / limit))
 
-# A column's commonest levels are coded from 1, the mode first, and can be imputed; all rarer levels
-# share the code 0. Numbers fall into logarithmic bins.
-MAX_CODE = 100
-_MISSING = -1
-_MODE = 1
+    @cached_property
+    def only_block(self) -> Broadcast:
+        return self.block(0)
+
+    def block(self, number: int) -> Broadcast:
+        table = self.pairs.table
+        pairs = table.where(f"pmod(xxhash64(level), {self.n_blocks}) = {number}").toArrow().sort_by("clue")
+        targets = pc.unique(pairs["target"]).to_pylist()
+        voters = {target: _voters(pairs.filter(pc.field("target") == target)) for target in targets}
+        return table.sparkSession.sparkContext.broadcast(voters)
 
 
 @dataclass(frozen=True)
 class CategoryImputer:
-    """Fills the columns in `levels` from each other and from the `numbers`. Without `steps`, it fills in the mode."""
+    """Predicts the `targets` from all columns, with one table of evidence per sweep. Other gaps get the mode."""
 
-    levels: Mapping[str, Sequence[str]]
+    modes: Mapping[str, str]
     numbers: Sequence[str]
-    steps: Sequence[dict]
+    targets: Sequence[str]
+    sweeps: Sequence[_Evidence] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, stats: LevelStats, columns: Sequence[str], sweeps: int = SWEEPS) -> CategoryImputer:
         """Fit on the columns. Those in `stats` are categories; the others are numbers that only predict."""
-        categories = [column for column in columns if column in stats.columns and stats.columns[column].n_distinct]
-        numbers = [column for column in columns if column not in stats.columns]
-        targets = [index for index, column in enumerate(categories) if stats.columns[column].n_null]
+        summaries = {name: stats.columns[name] for name in columns if name in stats.columns}
+        modes = {name: summary.top_value for name, summary in summaries.items() if summary.n_distinct}
+        targets = [name for name in modes if summaries[name].n_null]
+        imputer = cls(modes, [name for name in columns if name not in summaries], targets)
         if not (sweeps and targets):
-            return cls({column: [stats.columns[column].top_value] for column in categories}, numbers, [])
-
-        place = "row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, level)"
-        ranked = with_columns(stats.table.where("level IS NOT NULL"), place=place).where(f"place <= {MAX_CODE}")
-        common = sorted(ranked.collect(), key=lambda row: row.place)
-        levels = {column: [row.level for row in common if row.column_name == column] for column in categories}
-        imputer = cls(levels, numbers, [])
-
-        codes = imputer._codes().alias("codes")
-        settled = imputer._pair_counts(rows.where(f"NOT {imputer._is_incomplete}").select(codes), targets)
-        incomplete = checkpoint(rows.where(imputer._is_incomplete).select(codes))
-        n_observed = incomplete.selectExpr(*(f"count_if(codes[{target}] >= 0)" for target in targets)).first()
-        for target, is_observed in list(zip(targets, n_observed)) * sweeps:
-            counts = settled[target]
-            if is_observed:
-                current = incomplete.where(f"codes[{target}] >= 0").withColumn("codes", imputer._swept(F.col("codes")))
-                counts = counts + imputer._pair_counts(current, [target])[target]
-            imputer = replace(imputer, steps=[*imputer.steps, _naive_bayes(counts, target)])
-        return imputer
+            return imputer
+
+        n_observed = [stats.totals["n_rows"] - summaries[name].n_null for name in targets]
+        coded = rows.select(*named(_cells=imputer._cells, _gaps=imputer._gaps))
+        if coded.where("array_max(_gaps) AND NOT array_min(_gaps)").count() == 0:
+            # No row lacks one target and has another, so no imputed value ever enters the counts.
+            return replace(imputer, sweeps=[_evidence(_pair_counts(coded), n_observed)] * sweeps)
+
+        settled = checkpoint(_pair_counts(coded.where("NOT array_max(_gaps)")))
+        incomplete, fitted = coded.where("array_max(_gaps)"), []
+        for _ in range(sweeps):
+            incomplete = checkpoint(_swept(incomplete, fitted[-1:]))
+            counts = settled.union(_pair_counts(incomplete)).groupBy("target", "level", "clue")
+            fitted.append(_evidence(counts.agg(*named(n_pair="sum(n_pair)")), n_observed))
+        return replace(imputer, sweeps=fitted)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the nulls of every category that had values when fitted. Observed values never change."""
         types = dict(rows.dtypes)
-        if not self.steps:
-            return rows.fillna(
-                {name: mode == "true" if types[name] == "boolean" else mode for name, (mode, *_) in self.levels.items()}
-            )
-        swept = rows.where(self._is_incomplete).withColumn("_codes", self._swept(self._codes()))
-        filled = {}
-        for index, (name, levels) in enumerate(self.levels.items()):
-            level = F.element_at(json_literal(levels, "array<string>"), F.expr(f"nullif(_codes[{index}], 0)"))
-            filled[name] = F.coalesce(name, level.cast(types[name]))
-        return rows.where(f"NOT {self._is_incomplete}").unionByName(swept.withColumns(filled).drop("_codes"))
+        is_incomplete = f"array_max({self._gaps})"
+
+        def predicted(part: DataFrame) -> DataFrame:
+            coded = with_columns(part, _cells=f"if({is_incomplete}, {self._cells}, NULL)", _gaps=self._gaps)
+            fills = {
+                name: f"coalesce({name}, CAST(substr(_cells[{index}], {len(f'{index}:') + 1}) AS {types[name]}))"
+                for index, name in enumerate(self.targets)
+            }
+            return with_columns(_swept(coded, self.sweeps), **fills).drop("_cells", "_gaps")
+
+        if any(evidence.n_blocks > 1 for evidence in self.sweeps):
+            rows = rows.where(f"NOT {is_incomplete}").unionByName(predicted(rows.where(is_incomplete)))
+        elif self.sweeps:
+            rows = predicted(rows)
+        modes = {name: mode == "true" if types[name] == "boolean" else mode for name, mode in self.modes.items()}
+        return rows.fillna(modes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the imputer, replacing an older one. Sweeps that share a table store it once."""
+        places: dict[int, int] = {}
+        for evidence in self.sweeps:
+            if id(evidence) not in places:
+                write_table(evidence.pairs.table, f"{path}/pairs_{len(places)}")
+                places[id(evidence)] = len(places)
+        sweeps = [places[id(evidence)] for evidence in self.sweeps]
+        stored = {"modes": self.modes, "numbers": self.numbers, "targets": self.targets, "sweeps": sweeps}
+        write_json(spark, f"{path}/imputer.json", stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CategoryImputer:
+        """Read an imputer that `save` stored."""
+        stored = read_json(spark, f"{path}/imputer.json")
+        places = stored.pop("sweeps")
+        tables = {place: spark.read.parquet(f"{path}/pairs_{place}") for place in set(places)}
+        evidence = {place: _Evidence(Lookup.measure(table)) for place, table in tables.items()}
+        return cls(**stored, sweeps=[evidence[place] for place in places])
 
     @property
-    def columns(self) -> list[str]:
-        """All columns, in the order of their codes."""
-        return [*self.levels, *self.numbers]
+    def _cells(self) -> str:
+        categories = [*self.targets, *(name for name in self.modes if name not in self.targets)]
+        values = [*categories, *(f"floor(6 * sign({name}) * log1p(abs({name})))" for name in self.numbers)]
+        cells = (f"concat('{index}:', CAST({value} AS STRING))" for index, value in enumerate(values))
+        return f"array({', '.join(cells)})"
 
     @property
-    def _is_incomplete(self) -> str:
-        return f"({' OR '.join(f'{name} IS NULL' for name in self.levels)})"
-
-    def _codes(self) -> Column:
-        """Return the codes of all columns as an array."""
-
-        def bin_of(column: str) -> str:
-            return f"if({column} IS NULL, {_MISSING}, least(floor(6 * log1p(abs({column}))), {MAX_CODE}))"
-
-        texts = F.expr(f"array({', '.join(f'CAST({column} AS STRING)' for column in self.levels)})")
-        places = F.zip_with(
-            texts,
-            json_literal(list(self.levels.values()), "array<array<string>>"),
-            lambda text, levels: F.coalesce(F.array_position(levels, text), F.lit(_MISSING)),
-        )
-        bins = F.expr(f"array({', '.join(map(bin_of, self.numbers))})")
-        return F.concat(places, bins).cast("array<int>")
-
-    def _pair_counts(self, coded: DataFrame, targets: Sequence[int]) -> dict[int, np.ndarray]:
-        """Count, per target, the rows by predicting column, its code and the target's level."""
-        pairs = (
-            coded.selectExpr("codes", f"explode(array({', '.join(map(str, targets))})) AS target")
-            .selectExpr("target", "codes[target] - 1 AS level", "posexplode(codes) AS (predictor, code)")
-            .where("level >= 0 AND code >= 0")
-            .groupBy("target", "predictor", "code", "level")
-            .count()
-        )
-        counts = {
-            target: np.zeros((len(self.columns), MAX_CODE + 1, len(self.levels[self.columns[target]])))
-            for target in targets
-        }
-        for target, predictor, code, level, n_rows in pairs.collect():
-            counts[target][predictor, code, level] = n_rows
-        return counts
-
-    def _swept(self, codes: Column) -> Column:
-        """Run all steps on an array of codes."""
-        is_category = np.array([column in self.levels for column in self.columns])
-        width = len(self.columns)
-        steps = [(step["target"], np.array(step["log_prior"]), _evidence_table(step, width)) for step in self.steps]
-
-        @F.arrow_udf("array<int>")
-        def sweep(lists: pa.Array) -> pa.Array:
-            given = lists.flatten().to_numpy().reshape(-1, width)
-            missing = (given == _MISSING) & is_category
-            current = np.where(missing, _MODE, given).astype(np.int32)
-            for target, log_prior, evidence in steps:
-                chosen = missing[:, target]
-                scores = log_prior + evidence[np.arange(width), current[chosen]].sum(axis=1)
-                current[chosen, target] = scores.argmax(axis=1) + 1
-            return pa.ListArray.from_arrays(np.arange(0, current.size + 1, width, dtype=np.int32), current.ravel())
-
-        return sweep(codes)
-
-
-def _naive_bayes(counts: np.ndarray, target: int) -> dict:
-    """Return one step: the levels' log priors, and their log likelihoods for each code that was seen."""
-    level_sizes = counts[target].sum(axis=0)
-    code_sizes = counts.sum(axis=2)
-    code_sizes[target] = 0
-    predictors, codes = np.nonzero(code_sizes)
-    # One average row is added to each level, so a pair that never occurred is unlikely, not impossible.
-    average_row = code_sizes[predictors, codes, None] / level_sizes.sum()
-    likelihood = (counts[predictors, codes] + average_row) / (level_sizes + 1)
-    return {
-        "target": target,
-        "log_prior": np.log(level_sizes).tolist(),
-        "predictors": predictors.tolist(),
-        "codes": codes.tolist(),
-        "log_likelihood": np.log(likelihood).tolist(),
-    }
-
-
-def _evidence_table(step: dict, width: int) -> np.ndarray:
-    # The last code, which a missing number's -1 selects, and all unseen codes favour no level.
-    table = np.zeros((width, MAX_CODE + 2, len(step["log_prior"])), np.float32)
-    table[step["predictors"], step["codes"]] = np.reshape(step["log_likelihood"], (-1, table.shape[2]))
-    return table
+    def _gaps(self) -> str:
+        return f"array({', '.join(f'{name} IS NULL' for name in self.targets)})"
+
+
+def _pair_counts(coded: DataFrame) -> DataFrame:
+    """Count the rows by each observed target's `level` and each `clue`, which is any cell of the row."""
+    levels = coded.selectExpr("_cells", "posexplode(_gaps) AS (target, is_gap)").where("NOT is_gap")
+    pairs = levels.selectExpr("target", "_cells[target] AS level", "_cells")
+    pairs = pairs.selectExpr("target", "level", "explode(_cells) AS clue").where("clue IS NOT NULL")
+    return pairs.groupBy("target", "level", "clue").agg(*named(n_pair="count(*)"))
+
+
+def _evidence(counts: DataFrame, n_observed: Sequence[int]) -> _Evidence:
+    totals = ", ".join(f"{n_rows}L" for n_rows in n_observed)
+    share = f"sum(n_pair) OVER (PARTITION BY target, clue) / array({totals})[target]"
+    return _Evidence(Lookup.stage(with_columns(counts, clue_share=share)))
+
+
+def _voters(pairs: pa.Table) -> _Voters:
+    """Arrange one target's pairs, which are in order of their clues. A level's pair with itself gives its size."""
+    is_own = pc.field("level") == pc.field("clue")
+    own, pairs = pairs.filter(is_own).sort_by([("level", "descending")]), pairs.filter(~is_own)
+    sizes, codes = own["n_pair"].to_numpy(), pc.index_in(pairs["level"], own["level"]).to_numpy()
+    lifts = pairs["n_pair"].to_numpy() / sizes[codes] / pairs["clue_share"].to_numpy()
+    runs = pc.run_end_encode(pairs["clue"].combine_chunks())
+    # One more, empty range stands for every clue that was not seen.
+    offsets = np.concatenate([[0], runs.run_ends, [len(pairs)]])
+    gains = np.log1p((1 - _SMOOTHING) / _SMOOTHING * lifts)
+    return _Voters(own["level"].to_numpy(), np.log(sizes), runs.values, offsets, codes, gains)
+
+
+def _swept(coded: DataFrame, sweeps: Sequence[_Evidence]) -> DataFrame:
+    """Run sweeps over the rows' cells: all in one pass if each table fits a broadcast, else one pass per block."""
+
+    def filled(rows: DataFrame) -> DataFrame:
+        cells = "zip_with(_cells, _best, (cell, best) -> coalesce(best.level, cell))"
+        return with_columns(rows, _cells=cells).drop("_best")
+
+    if sweeps and all(evidence.n_blocks == 1 for evidence in sweeps):
+        return filled(coded.withColumn("_best", _likeliest([evidence.only_block for evidence in sweeps])))
+    for evidence in sweeps:
+        for number in range(evidence.n_blocks):
+            found = coded.withColumn("_found", _likeliest([evidence.block(number)]))
+            best = "zip_with(_best, _found, (a, b) -> greatest(a, b))" if number else "_found"
+            coded = checkpoint(with_columns(found, _best=best).drop("_found"))
+        coded = filled(coded)
+    return coded
+
+
+def _likeliest(blocks: Sequence[Broadcast]) -> Column:
+    """The best score and level for each gap after one sweep with each block. A tie goes to the last level."""
+
+    @F.arrow_udf("array<struct<score: double, level: string>>")
+    def likeliest(cell_lists: pa.Array, gap_lists: pa.Array) -> pa.Array:
+        is_incomplete, n_targets = cell_lists.is_valid(), len(gap_lists[0])
+        gaps = gap_lists.filter(is_incomplete).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_targets)
+        cells = cell_lists.flatten().to_numpy(zero_copy_only=False).reshape(len(gaps), -1 if len(gaps) else n_targets)
+        scores, levels = np.full(gaps.shape, -np.inf), np.full(gaps.shape, None)
+        for block in blocks:
+            for target, voters in block.value.items():
+                rows = np.flatnonzero(gaps[:, target])
+                scores[rows, target], levels[rows, target] = _vote(voters, cells[rows])
+            cells[:, :n_targets][gaps] = levels[gaps]
+        best = pa.StructArray.from_arrays([scores.ravel(), pa.array(levels.ravel(), pa.string())], ["score", "level"])
+        offsets = n_targets * np.append(0, np.cumsum(is_incomplete.to_numpy(zero_copy_only=False)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), best)
+
+    return likeliest("_cells", "_gaps")
+
+
+def _vote(voters: _Voters, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the highest log-probability, up to a constant, and its level for each row of cells."""
+    clues = pc.index_in(pa.array(cells.ravel(), pa.string()), voters.clues).fill_null(len(voters.clues))
+    clues, n_levels = clues.to_numpy().reshape(cells.shape), len(voters.levels)
+    best_scores, best_codes = np.zeros(len(cells)), np.zeros(len(cells), int)
+    step = 1 + _SCORES_AT_ONCE // n_levels
+    for start in range(0, len(cells), step):
+        part = clues[start : start + step]
+        firsts, sizes = voters.offsets[part], voters.offsets[part + 1] - voters.offsets[part]
+        pairs = np.repeat(firsts.ravel() + sizes.ravel() - sizes.cumsum(), sizes.ravel()) + np.arange(sizes.sum())
+        places = np.repeat(np.arange(len(part)) * n_levels, sizes.sum(axis=1)) + voters.level_codes[pairs]
+        gains = np.bincount(places, voters.gains[pairs], len(part) * n_levels)
+        scores = gains.reshape(-1, n_levels) + voters.log_priors
+        best_scores[start : start + step], best_codes[start : start + step] = scores.max(axis=1), scores.argmax(axis=1)
+    return best_scores, voters.levels[best_codes]

@@ -51,6 +51,11 @@ def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the size in bytes of the largest table that may be sent to every executor."""
+    return _setting(spark, BROADCAST_BYTES)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with at most one row per value of `keys`, and an upper bound on its size.
@@ -77,7 +82,7 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
-        return self.size_bytes <= _setting(self.table.sparkSession, BROADCAST_BYTES)
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
 
 def broadcast_checked(lookup: Lookup) -> DataFrame:

@@ -4,22 +4,21 @@ Each writes, under a folder of its own,
 
     models/         the vectorizer and 14 models: five base, five tuned, two blends, two stacks
     reports/        leaderboard, tuning, holdout_metrics, and the final model's confusion_matrix,
-                    roc_curves, roc_areas and feature_ranking
+                    roc_curves, roc_areas and feature_ranking; on request also all models' fold_metrics
     predictions/    the final model's raw predictions for `holdout` and `scoring` rows
     result/         the CSV result for the scoring requests
 """
 
 import logging
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bidsift.constants import HOLDOUT, INNER_HOLDOUT, SCORING
-from bidsift.functions.sql import with_columns
+from bidsift.functions.sql import json_literal, with_columns
 from bidsift.learning.evaluation import class_curves, model_metrics, named_cases
-from bidsift.learning.experiment import ENSEMBLE_SIZES, Experiment, ModelSettings, best_families
+from bidsift.learning.experiment import Experiment, ModelSettings, best_families
 from bidsift.learning.families import Candidate
 from bidsift.learning.importance import permutation_importance
 from bidsift.learning.model_set import ModelSet
@@ -35,7 +34,7 @@ from bidsift.sources.tables import read_result, write_result, write_table
 
 log = logging.getLogger(__name__)
 
-FINAL_MODEL = f"stack{max(ENSEMBLE_SIZES)}"
+HOLDOUT_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -52,9 +51,7 @@ def task_rows(tables: FeatureTables, task: Task, dataset: str, settings: ModelSe
     return task.model_input(tables.features, settings.features).where(f"dataset = '{dataset}'")
 
 
-def start_experiment(
-    tables: FeatureTables, task: Task, settings: ModelSettings = ModelSettings()
-) -> AbstractContextManager[Experiment]:
+def start_experiment(tables: FeatureTables, task: Task, settings: ModelSettings = ModelSettings()) -> Experiment:
     """Start a task's model search on stored feature tables."""
     rows = task.model_input(tables.features, settings.features)
     return Experiment.start(rows, task, tables.state.vocabulary.n_terms, settings)
@@ -89,6 +86,32 @@ def classify_specialty(
     return JobOutput(holdout, spark.read.parquet(scoring_path), result)
 
 
+def scorecard(tables: FeatureTables, task: Task, path: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Search and store a task's 14 models, and return their metrics per fold and, as fold -1, on the holdout.
+
+    Base and tuned models are named by their place on the leaderboard, and come with their `family`.
+    """
+    spark = tables.features.sparkSession
+    with start_experiment(tables, task, replace(settings, cross_validate_ensembles=True)) as experiment:
+        models = _search(experiment, path)
+    models.save(spark, f"{path}/models")
+
+    holdout = models.vectorizer.with_label(task_rows(tables, task, HOLDOUT, settings))
+    metrics = model_metrics(checkpoint(models.score(holdout, ["label"])), models.models, [], task.is_binary)
+    on_holdout = with_columns(_report(path, "holdout_metrics", metrics), cv_fold=str(HOLDOUT_FOLD))
+    both = spark.read.parquet(f"{path}/reports/fold_metrics").unionByName(on_holdout)
+
+    families = list(dict.fromkeys(candidate.family for candidate in models.candidates.values()))
+    names = {
+        name: {"model": f"{name.partition('_')[0]}{families.index(candidate.family) + 1}", "family": candidate.family}
+        for name, candidate in models.candidates.items()
+    }
+    listed = both.withColumn("names", json_literal(names, "map<string, struct<model: string, family: string>>"))
+    mean = "round(avg(if(cv_fold >= 0, accuracy, NULL)) OVER (PARTITION BY model), 12)"
+    renamed = with_columns(listed, model="coalesce(names[model].model, model)", family="names[model].family")
+    return with_columns(renamed.drop("names"), mean_accuracy=mean)
+
+
 def _report(path: str, name: str, table: DataFrame) -> DataFrame:
     return write_table(table, f"{path}/reports/{name}")
 
@@ -102,8 +125,11 @@ def _search(experiment: Experiment, path: str) -> ModelSet:
 
     originals = {f"base_{family}": Candidate.original(family) for family in families}
     members = {f"tuned_{family}": tuned[family] for family in families}
-    fitted = experiment.refit(originals | members) | experiment.combine(members)
-    return ModelSet(experiment.vectorizer, fitted, FINAL_MODEL)
+    if settings.cross_validate_ensembles:
+        scored = checkpoint(experiment.out_of_fold_ensembles(members, originals))
+        names = [name for name in scored.columns if name not in ("id", "cv_fold", "label")]
+        _report(path, "fold_metrics", model_metrics(scored, names, ["cv_fold"], experiment.task.is_binary))
+    return experiment.combine(members, originals)
 
 
 def _train_and_evaluate(

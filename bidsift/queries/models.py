@@ -1,6 +1,8 @@
 """Model search, ensembles, explanations and the complete classification jobs."""
 
+import hashlib
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,44 +11,35 @@ from pyspark.sql import functions as F
 from bidsift.constants import HOLDOUT, SCORING, TRAIN
 from bidsift.functions.sql import json_literal, with_columns
 from bidsift.learning import importance
-from bidsift.learning.evaluation import as_cases
-from bidsift.learning.experiment import ModelSettings, best_families, fit_one
+from bidsift.learning.evaluation import METRICS, as_cases
+from bidsift.learning.experiment import ModelSettings, best_families, fit_one, fit_stack
 from bidsift.learning.families import Candidate
 from bidsift.learning.model_set import ModelSet
 from bidsift.learning.tasks import HCP, SPECIALTY, TASKS, Task
 from bidsift.operators.features import FeatureState
-from bidsift.plans import modelling
+from bidsift.plans import modelling, studies
 from bidsift.plans.deployment import DEFAULT_MODEL, RequestClassifier
-from bidsift.plans.inputs import Locations
-from bidsift.plans.modelling import FINAL_MODEL, start_experiment, task_rows
-from bidsift.plans.preprocessing import FeatureTables
+from bidsift.plans.inputs import Inputs, Locations
+from bidsift.plans.modelling import start_experiment, task_rows
+from bidsift.plans.preprocessing import FeatureTables, build_feature_tables
 from bidsift.plans.workflow import Workflow
 from bidsift.queries.common import labelled_model_tables, model_tables, stacked
 from bidsift.session import run_concurrently
 from bidsift.sources import schemas
-from bidsift.sources.storage import output_folder
+from bidsift.sources.storage import output_folder, shared_folder
 from bidsift.sources.tables import read_table, write_result, write_table
 
-# A short search for the complete jobs. `ModelSettings()` is the full one: every family, ten draws each.
-QUICK_SEARCH = ModelSettings(
-    binary_families=("logistic", "ridge", "discriminant", "svm", "bayes", "tree"),
-    multiclass_families=("logistic", "ridge", "discriminant", "bayes", "tree"),
-    tuning_draws=1,
-)
-
-COMPARED_FAMILIES = {
-    HCP: ("logistic", "ridge", "svm", "bayes", "tree", "forest"),
-    SPECIALTY: ("logistic", "ridge", "bayes", "tree", "forest"),
-}
 # Blends of probabilities need members that give them.
-ENSEMBLE_FAMILIES = ("logistic", "discriminant", "bayes", "tree", "forest")
+ENSEMBLE_FAMILIES = ("logistic", "bayes", "tree", "forest", "boosting")
+
+_SHORT_VARIANT_NAMES = {"mee_tfidf": "mee_tf", "mee_counts": "mee_v", "ce_tfidf": "ce_tf", "ce_counts": "ce_v"}
 
 
 def _compare(spark: SparkSession, data_dir: str, folder: str, task: Task) -> DataFrame:
     with start_experiment(labelled_model_tables(spark, data_dir, folder), task) as experiment:
-        leaderboard = write_table(experiment.compare(COMPARED_FAMILIES[task]), f"{folder}/leaderboard")
+        leaderboard = write_table(experiment.compare(experiment.settings.families), f"{folder}/leaderboard")
         best = experiment.refit({family: Candidate.original(family) for family in best_families(leaderboard)})
-    ModelSet(experiment.vectorizer, best, final=next(iter(best))).save(spark, f"{folder}/models")
+    best.save(spark, f"{folder}/models")
     return leaderboard
 
 
@@ -64,7 +57,7 @@ def _tune(spark: SparkSession, data_dir: str, folder: str, task: Task, family: s
     with start_experiment(labelled_model_tables(spark, data_dir, folder), task) as experiment:
         trials = write_table(experiment.tune([family], experiment.settings.tuning_draws), f"{folder}/trials")
         chosen = experiment.refit(experiment.chosen(trials))
-    ModelSet(experiment.vectorizer, chosen, final=family).save(spark, f"{folder}/models")
+    chosen.save(spark, f"{folder}/models")
     return trials
 
 
@@ -87,12 +80,11 @@ def _ensemble_cases(spark: SparkSession, data_dir: str, folder: str, task: Task)
     tables = labelled_model_tables(spark, data_dir, folder)
     with start_experiment(tables, task) as experiment:
         ranked = experiment.chosen(experiment.tune(ENSEMBLE_FAMILIES, draws=0))
-        fitted = experiment.combine({f"member{place}": member for place, member in enumerate(ranked.values(), 1)})
-    models = ModelSet(experiment.vectorizer, fitted, FINAL_MODEL)
+        models = experiment.combine({f"member{place}": member for place, member in enumerate(ranked.values(), 1)})
     models.save(spark, f"{folder}/models")
 
     holdout = models.vectorizer.with_label(task_rows(tables, task, HOLDOUT))
-    cases = as_cases(models.score(holdout, ["id", "target", "label"]), fitted, ["id", "target"])
+    cases = as_cases(models.score(holdout, ["id", "target", "label"]), models.models, ["id", "target"])
     return cases.withColumn("classes", json_literal(models.vectorizer.classes, "array<string>"))
 
 
@@ -137,16 +129,54 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
 
     def rank(task: Task) -> DataFrame:
         members = {family: Candidate.original(family) for family in ("ridge", "bayes")}
-        with start_experiment(tables, task) as experiment:
-            fitted = experiment.combine(members, sizes=[2])
-        stack = ModelSet(experiment.vectorizer, fitted, "stack2")
+        stack = fit_stack(task_rows(tables, task, TRAIN), task, tables.state.vocabulary.n_terms, members)
         return importance.permutation_importance(stack, task_rows(tables, task, HOLDOUT))
 
     return _for_both_tasks(spark, rank)
 
 
+def _labelled_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    return Inputs.read(spark, replace(Locations.in_folder(data_dir), scoring_requests=None))
+
+
+def compare_feature_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank, per task, the four stored feature tables by the holdout accuracy of one classifier on each."""
+    tables = build_feature_tables(_labelled_inputs(spark, data_dir), output_folder(spark, output_dir))
+
+    def judge(task: Task) -> DataFrame:
+        trials = [partial(studies.judge_variant, tables, name, task, DEFAULT_MODEL) for name in _SHORT_VARIANT_NAMES]
+        return stacked("variant", dict(zip(_SHORT_VARIANT_NAMES.values(), run_concurrently(spark, trials))))
+
+    position = "row_number() OVER (PARTITION BY task ORDER BY accuracy DESC, variant)"
+    return with_columns(_for_both_tasks(spark, judge), position=position)
+
+
+def compare_models_by_user(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Rank the families on folds of requests and on folds of whole users, to show how much the first flatter them."""
+    tables = build_feature_tables(_labelled_inputs(spark, data_dir), output_folder(spark, output_dir), variants=())
+
+    def compare(task: Task) -> DataFrame:
+        boards = {split: studies.leaderboard(tables, task, split == "user", settings) for split in ("request", "user")}
+        return stacked("split", boards)
+
+    mean = "max(if(split = '{}', mean_accuracy, NULL)) OVER (PARTITION BY task, model)"
+    return with_columns(_for_both_tasks(spark, compare), optimism=f"{mean.format('request')} - {mean.format('user')}")
+
+
+def model_search_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Run both tasks' model search, and score all 14 models of each on every fold and on the holdout."""
+    folder = output_folder(spark, output_dir)
+    tables = labelled_model_tables(spark, data_dir, folder)
+    cards = _for_both_tasks(spark, lambda task: modelling.scorecard(tables, task, f"{folder}/{task.name}", settings))
+    return cards.select("task", "model", "cv_fold", "family", "n_rows", *METRICS, "mean_accuracy")
+
+
 def classify_hcp(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Run the binary job, and return the final stack's verdict on every holdout and scoring request."""
     folder = output_folder(spark, output_dir)
@@ -162,17 +192,70 @@ def classify_hcp(
     return stacked("dataset", {HOLDOUT: holdout, SCORING: scoring})
 
 
+def _workflow(spark: SparkSession, data_dir: str, output_dir: str | None, settings: ModelSettings) -> Workflow:
+    """Return the workflow over a data folder. By default a session has one, which its queries resume and share."""
+    name = hashlib.sha256(f"{spark.sparkContext.applicationId} {data_dir}".encode()).hexdigest()[:32]
+    folder = output_dir or f"{shared_folder(spark).rstrip('/')}/bidsift-workflow-{name}"
+    return Workflow(spark, Locations.in_folder(data_dir), folder, model_settings=settings)
+
+
 def classify_requests_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Run the workflow up to the feature tables, resume it to its end, and return the final result."""
-    folder = output_folder(spark, output_dir)
-    workflow = Workflow(spark, Locations.in_folder(data_dir), folder, model_settings=settings)
+    workflow = _workflow(spark, data_dir, output_dir, settings)
     workflow.run(stop_after="preprocessing")
     workflow.run()
     return workflow.binary_predictions().select("id", "prediction_label").join(workflow.result(), "id")
 
 
+def _classify_from_files(spark: SparkSession, data_dir: str, folder: str, *details: str) -> DataFrame:
+    """Classify the raw scoring requests with the classifier in a folder, and store the results beside it."""
+    requests = read_table(spark, data_dir, "scoring_requests")
+    classes = RequestClassifier.load(spark, f"{folder}/classifier").classify(requests, details)
+    predictions = write_table(classes, f"{folder}/predictions")
+    write_result(predictions, f"{folder}/result", schemas.FINAL_RESULT)
+    return predictions
+
+
+def export_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Export the finished workflow's stacks, classify raw requests with them, and show the workflow's result beside."""
+    workflow = _workflow(spark, data_dir, output_dir, settings)
+    workflow.run()
+    RequestClassifier.from_workflow(spark, workflow.path).save(f"{workflow.path}/export/classifier")
+    exported = _classify_from_files(spark, data_dir, f"{workflow.path}/export", "prediction_score", "known_positive")
+
+    raw = workflow.binary_predictions()
+    raw = raw.selectExpr("id", "prediction_label AS workflow_label", "prediction_score AS workflow_score")
+    final = workflow.result().selectExpr("id", "is_hcp AS workflow_is_hcp", "taxonomy AS workflow_taxonomy")
+    return exported.join(raw, "id").join(final, "id")
+
+
+def refit_chosen_stacks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Refit the finished workflow's stacks on all labelled requests, and classify raw requests with them."""
+    workflow = _workflow(spark, data_dir, output_dir, settings)
+    workflow.run()
+    classifier = RequestClassifier.refit_workflow(workflow, f"{workflow.path}/refit/preprocessing")
+    classifier.save(f"{workflow.path}/refit/classifier")
+    refitted = _classify_from_files(spark, data_dir, f"{workflow.path}/refit", "prediction_score")
+
+    before = workflow.binary_predictions().selectExpr("id", "prediction_score AS workflow_score")
+    return refitted.join(before, "id").selectExpr(
+        "id",
+        "prediction_label",
+        "prediction_score",
+        "workflow_score",
+        "is_hcp",
+        "taxonomy",
+        f"{classifier.hcp.n_fitted}L AS n_fitted_hcp",
+        f"{classifier.specialty.n_fitted}L AS n_fitted_specialty",
+    )
+
+
 def refit_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit features and both models on every labelled request, store them, and classify the scoring requests."""
     folder = output_folder(spark, output_dir)

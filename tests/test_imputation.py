@@ -1,6 +1,7 @@
 """The iterative imputers, against a row-by-row version and against values that were hidden from them."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from bidsift.functions.sql import with_columns
@@ -73,6 +74,31 @@ def test_hidden_categories_are_recovered_from_the_other_columns(spark):
     assert set(by_id(modes.where("id % 5 = 0"), "flag")) == {False}
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_every_level_of_a_wide_column_is_recovered_from_the_two_that_determine_it(request, tmp_path, session):
+    spark, columns = request.getfixturevalue(session), ["site", "tens", "units"]
+    digits = {"tens": "string(id % 150 div 10)", "units": "string(id % 10)"}
+    truth = with_columns(spark.range(1500), site="string(id % 150)", **digits)
+    hidden = with_columns(truth, site="if(id < 150, NULL, site)")
+
+    CategoryImputer.fit(hidden, LevelStats.fit(hidden, columns), columns, sweeps=2).save(spark, str(tmp_path))
+    imputer = CategoryImputer.load(spark, str(tmp_path))
+    assert (imputer.sweeps[0].n_blocks > 1) == (session == "cramped_spark")
+    assert by_id(imputer.transform(hidden), "site") == by_id(truth, "site")
+
+
+def test_a_feed_with_scattered_gaps_is_completed_in_keeping_with_its_other_features(spark, sample_dir):
+    given = pd.read_parquet(f"{sample_dir}/partial_features.parquet").set_index("id").sort_index()
+    filled = feature_tables.impute_partial_features(spark, sample_dir).toArrow().to_pandas()
+    filled = filled.set_index("id").sort_index()
+    assert filled.notna().all().all() and (filled.n_imputed == given.isna().sum(axis=1)).all()
+    assert ((filled[given.columns] == given) | given.isna()).all().all()
+
+    usual_ending = given.dropna(subset="end_path").groupby("base_path").end_path.agg(lambda ends: ends.mode()[0])
+    expected = given[given.end_path.isna()].base_path.map(usual_ending).dropna()
+    assert (filled.end_path[expected.index] == expected).mean() > max(0.9, expected.value_counts(normalize=True).max())
+
+
 def test_the_category_query_fills_every_gap_and_changes_nothing_else(spark, odd_dir):
     filled = feature_tables.impute_iterative_categories(spark, odd_dir).orderBy("dataset", "id").toArrow()
     columns = filled.column_names[:-1]

@@ -17,7 +17,7 @@ from bidsift.plans.workflow import STAGES, Workflow, require_one_row_each
 from bidsift.queries.feature_tables_sql import BUILD_FEATURE_TABLES
 from bidsift.sources import schemas
 from bidsift.sources.tables import read_result
-from tests.support import assert_same_table, data_dir, run_sql, write_tables
+from tests.support import assert_same_table, by_id, data_dir, run_sql, write_tables
 
 
 def test_a_rerun_replaces_all_twelve_tables_and_the_state(spark, odd_dir, tmp_path):
@@ -47,6 +47,16 @@ def test_a_rerun_replaces_all_twelve_tables_and_the_state(spark, odd_dir, tmp_pa
     assert shapes["scoring_requests"] == {"n_rows": shapes["scoring"]["n_rows"], "n_columns": 12}
 
 
+def test_a_rerun_with_fewer_variants_and_other_datasets_leaves_no_stale_table(spark, odd_dir, tmp_path):
+    inputs = Inputs.read(spark, Locations.in_folder(odd_dir))
+    build_feature_tables(inputs, str(tmp_path), variants=["ce_counts"])
+    tables = build_feature_tables(inputs, str(tmp_path), variants=(), with_holdout=False)
+
+    assert {path.name for path in tmp_path.glob("variants/*/dataset=*")} == {"dataset=labelled", "dataset=scoring"}
+    stored, current = tables.variant("ce_counts", "scoring"), tables.features.where("dataset = 'scoring'")
+    assert by_id(stored, "usercity_ce") == by_id(current, "usercity_ce")
+
+
 def test_a_repeated_request_id_stops_the_job_before_it_writes(spark, tmp_path):
     folder = write_tables(tmp_path, bid_requests=[{"id": 1, "is_hcp": 1}] * 2)
     with pytest.raises(InputError, match="bid_requests has a null or repeated id"):
@@ -60,7 +70,7 @@ def test_a_restart_redoes_only_unfinished_and_outdated_stages(spark, tmp_path, m
 
     for action in ("_preprocess", "_classify_hcp", "_classify_specialty"):
         monkeypatch.setattr(Workflow, action, lambda _workflow: None)
-    workflow = Workflow(spark, Locations.in_folder("anywhere"), str(tmp_path))
+    workflow = Workflow(spark, Locations.in_folder(write_tables(tmp_path)), f"{tmp_path}/out")
     retuned = replace(workflow, model_settings=ModelSettings(tuning_draws=1))
 
     assert workflow.run(stop_after="preprocessing") == ["preprocessing"]
@@ -70,6 +80,9 @@ def test_a_restart_redoes_only_unfinished_and_outdated_stages(spark, tmp_path, m
         patch.setattr(Workflow, "_classify_hcp", stop)
         retuned.run()
     assert workflow.run() == ["hcp", "specialty"]
+    assert Workflow.load(spark, workflow.path).run() == []
+    write_tables(tmp_path, bid_requests=[{"id": 1}])
+    assert workflow.run() == list(STAGES)
     assert replace(workflow, feature_settings=FeatureSettings(seed=1)).run() == list(STAGES)
 
 

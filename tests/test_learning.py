@@ -1,28 +1,32 @@
 """Vectors, classifier families, ensembles and their storage, on rows with a planted signal."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pytest import approx
 
 from bidsift.errors import InputError
+from bidsift.functions.sql import with_columns
 from bidsift.learning import families
 from bidsift.learning.classifiers import Blend, Constant
 from bidsift.learning.experiment import Experiment, ModelSettings, fit_one
-from bidsift.learning.families import FAMILIES, Candidate, Family
+from bidsift.learning.families import FAMILIES, Candidate, Family, fit_candidates
 from bidsift.learning.importance import permutation_importance, tree_importance
 from bidsift.learning.model_set import ModelSet
-from bidsift.learning.tasks import SPECIALTY
-from bidsift.learning.training_set import TrainingSet
-from bidsift.learning.vectors import NARROW, WIDE, as_sparse_vectors
+from bidsift.learning.tasks import HCP, SPECIALTY
+from bidsift.learning.training_set import Budget, TrainingSet
+from bidsift.learning.vectors import VECTOR, sparse_vector
 from bidsift.operators.keywords import Vocabulary
 from bidsift.operators.ranking import shuffled_positions
 from tests.support import by_id, frame
 
 FEATURES = ("colour", "noise", "constant", "site")
-SETTINGS = ModelSettings(FEATURES, folds=2, stack_passthrough=True, category_sweeps=1)
+SETTINGS = ModelSettings(FEATURES, folds=2, stack_passthrough=True, imputation_sweeps=1)
 N_TERMS = 400
-ENTRIES = "struct<slots: array<int>, values: array<double>>"
+ENTRIES = "slots array<int>, weights array<double>"
+ORIGINALS = {family: Candidate.original(family) for family in FAMILIES}
 
 
 @pytest.fixture(scope="module")
@@ -53,26 +57,44 @@ def experiment(rows):
 
 @pytest.fixture(scope="module")
 def models(experiment):
-    fitted = experiment.refit({family: Candidate.original(family) for family in FAMILIES})
-    ensembles = experiment.combine({family: Candidate.original(family) for family in ("bayes", "tree", "ridge")})
-    return ModelSet(experiment.vectorizer, fitted | ensembles, "stack5")
+    return experiment.combine({family: ORIGINALS[family] for family in ("bayes", "tree", "ridge")}, ORIGINALS)
+
+
+@pytest.fixture(scope="module")
+def vocabulary(spark):
+    return Vocabulary(spark.range(N_TERMS).selectExpr("concat('term ', id) AS term", "id AS term_rank"), N_TERMS, 0)
 
 
 def test_sparse_vectors_skip_gaps_and_add_up_shared_slots(spark):
-    entries = [(1, ([3, None, 1, 3, 2, 0], [1.0, 5.0, 2.0, 0.5, 0.0, None])), (2, ([], []))]
-    vectors = as_sparse_vectors(frame(spark, entries, f"id long, v {ENTRIES}"), v=4)
-    assert by_id(vectors, "v") == [SparseVector(4, {1: 2.0, 3: 1.5}), SparseVector(4, {})]
+    entries = [(1, [3, None, 1, 3, 2, 0], [1.0, 5.0, 2.0, 0.5, 0.0, None]), (2, [], [])]
+    vectors = frame(spark, entries, f"id long, {ENTRIES}").select("id", sparse_vector("slots", "weights", 4))
+    assert by_id(vectors, VECTOR) == [SparseVector(4, {1: 2.0, 3: 1.5}), SparseVector(4, {})]
 
 
-def test_both_vectors_keep_every_term_weight(experiment, holdout):
-    first_term = len(experiment.vectorizer.encoder.names)
-    for wide, narrow in by_id(experiment.vectorizer.transform(holdout, ["id"]), WIDE, NARROW):
-        assert len(narrow) < len(wide) == first_term + N_TERMS
-        assert wide.toArray()[first_term:].sum() == narrow.toArray()[first_term:].sum() == 0.2
+def test_every_term_has_a_slot_of_its_own(models, holdout):
+    first_term = len(models.vectorizer.encoder.names)
+    for id_, vector in models.vectorizer.transform(holdout, ["id"]).collect():
+        assert vector.toArray()[first_term:].tolist() == [0.2 * (rank == id_ % N_TERMS) for rank in range(N_TERMS)]
 
 
-def test_kept_feature_columns_pass_through_unchanged(experiment, holdout):
-    vectors = experiment.vectorizer.transform(holdout, ["id", "noise", "constant"])
+def test_every_family_tells_two_rare_terms_apart_and_the_trees_name_them(spark, vocabulary):
+    planted = spark.range(0, 200, 1, 1).selectExpr(
+        "id",
+        "0 AS cv_fold",
+        "string(id % 2) AS target",
+        "'same' AS colour",
+        "array(struct(300 + 32 * (id % 2) AS term_rank, 1D AS weight)) AS terms",
+    )
+    with Experiment(planted, HCP, N_TERMS, ModelSettings(["colour"])) as experiment:
+        models = experiment.refit(ORIGINALS)
+    scored = models.score(planted, ["id"]).toPandas()
+    assert {name for name in FAMILIES if (np.stack(scored[name]).argmax(axis=1) != scored.id % 2).any()} == {"majority"}
+    ranking = tree_importance(replace(models, final="forest"), vocabulary).collect()
+    assert {(row.feature, row.kind) for row in ranking} == {("term 300", "term"), ("term 332", "term")}
+
+
+def test_kept_feature_columns_pass_through_unchanged(models, holdout):
+    vectors = models.vectorizer.transform(holdout, ["id", "noise", "constant"])
     assert by_id(vectors, "noise", "constant") == by_id(holdout, "noise", "constant")
 
 
@@ -85,54 +107,83 @@ def test_every_family_and_ensemble_finds_the_signal(models, holdout):
         assert model.gives_margins or scores.sum(axis=1) == approx(1), name
 
 
-@pytest.mark.parametrize("name", ["stack5", "blend2", "svm", "majority"])
+@pytest.mark.parametrize("name", ["stack5", "blend2", "svm", "boosting", "majority"])
 def test_a_stored_model_predicts_as_before(spark, models, holdout, tmp_path, name):
-    original = ModelSet(models.vectorizer, models.models, name).only_final()
+    original = replace(models, final=name).only_final()
     original.save(spark, str(tmp_path))
     loaded = ModelSet.load(spark, str(tmp_path))
+    assert (loaded.candidates, loaded.n_fitted) == (original.candidates, 600)
     assert sorted(loaded.predict(holdout, ["id"]).collect()) == sorted(original.predict(holdout, ["id"]).collect())
 
 
-def test_out_of_fold_scores_come_from_fits_that_never_saw_the_row(experiment, monkeypatch):
-    def fit_spy(part):
-        seen = {row.cv_fold for row in part.rows.select("cv_fold").distinct().collect()}
-        return Constant([float(fold in seen) for fold in range(SETTINGS.folds)])
-
-    monkeypatch.setitem(families.FAMILIES, "spy", Family(fit_spy, {}, {}))
+def test_out_of_fold_scores_cover_the_folds_and_come_from_fits_on_the_other_rows(experiment, monkeypatch):
+    monkeypatch.setitem(families.FAMILIES, "spy", Family(lambda data, _: Constant([float(data.rows.count())]), {}, {}))
     scored = experiment.out_of_fold({"seen": Candidate.original("spy")}).collect()
     assert len(scored) == 600 == 750 - experiment.inner_holdout.count()
-    assert all(row.seen[row.cv_fold] == 0 and sum(row.seen) == 1 for row in scored)
+    assert all(row.seen == [300] for row in scored)
 
 
-def small_training_set(spark, features, labels, folds, n_classes):
+def test_a_fold_s_labels_reach_neither_its_encodings_nor_its_models_nor_its_stacks(spark):
+    """The labels are random, and `site` is target-encoded, so a leak would show as accuracy above chance."""
+    folded = spark.range(0, 900, 1, 1).selectExpr(
+        "id",
+        "int(id % 3) AS cv_fold",
+        "concat('class ', pmod(hash(id), 3)) AS target",
+        "concat('site ', pmod(hash(id, 1), 400)) AS site",
+        "array(struct(id % 5 AS term_rank, 1D AS weight)) AS terms",
+    )
+
+    def scores(rows):
+        with Experiment(rows, SPECIALTY, 5, ModelSettings(["site"], folds=3)) as experiment:
+            members = {family: ORIGINALS[family] for family in ("tree", "bayes")}
+            return experiment.out_of_fold_ensembles(members, {}).orderBy("id").toPandas()
+
+    before = scores(folded)
+    after = scores(with_columns(folded, target="if(cv_fold = 1, concat('class ', id % 2), target)"))
+    for name in ("tree", "bayes", "blend2", "stack2"):
+        old, new = np.stack(before[name]), np.stack(after[name])
+        assert (old.argmax(axis=1) == before.label).mean() == approx(1 / 3, abs=0.05), name
+        assert np.allclose(old[1::3], new[1::3]) and not np.allclose(old[::3], new[::3]), name
+
+
+def small_training_set(spark, features, labels, n_classes):
     width = features.shape[1]
-    records = [
-        (id_, int(label), int(fold), *[(list(range(width)), list(values))] * 2)
-        for id_, (label, fold, values) in enumerate(zip(labels, folds, features))
-    ]
-    table = frame(spark, records, f"id long, label int, cv_fold int, wide {ENTRIES}, narrow {ENTRIES}")
-    return TrainingSet(as_sparse_vectors(table, wide=width, narrow=width), 2, n_classes, width)
+    records = [(id_, int(labels[id_]), list(range(width)), list(values)) for id_, values in enumerate(features)]
+    table = frame(spark, records, f"id long, label int, {ENTRIES}").coalesce(2)
+    vectors = table.select("id", "label", sparse_vector("slots", "weights", width)).checkpoint()
+    return TrainingSet(vectors, np.bincount(labels, minlength=n_classes), width)
+
+
+def test_margin_models_that_share_their_passes_each_reach_their_own_optimum(spark):
+    draw, jobs, matrices = np.random.default_rng(0), [], []
+    for width in (4, 2):
+        labels = draw.integers(3, size=90)
+        features = draw.random((90, width)) + (labels[:, None] == np.arange(width))
+        data = small_training_set(spark, features, labels, 3)
+        jobs += [(ORIGINALS["ridge"], data), (ORIGINALS["svm"], data)]
+        matrices += [(features, 2.0 * np.eye(3)[labels] - 1)] * 2
 
+    fitted = fit_candidates(jobs, Budget(max_iterations=100, tolerance=1e-12))
+    for (candidate, data), (features, targets), model in zip(jobs, matrices, fitted):
+        margins = np.array(by_id(model.score(data.rows, "s"), "s"))
+        residuals = (margins - targets) * ((margins * targets < 1) | (candidate.family == "ridge"))
+        gradient = features.T @ residuals + dict(candidate.settings)["penalty"] * model.weights.T
+        np.testing.assert_allclose([*gradient, residuals.sum(axis=0)], 0, atol=1e-3)
 
-def test_ridge_from_fold_sums_equals_ridge_on_the_rows(spark):
-    draw = np.random.default_rng(0)
-    features, labels, folds = draw.random((90, 4)), draw.integers(3, size=90), draw.integers(2, size=90)
-    with small_training_set(spark, features, labels, folds, 3) as data:
-        scores = by_id(Candidate.original("ridge").fit(data.without(0)).score(data.rows, "s"), "s")
 
-    design, targets = np.column_stack([features, np.ones(90)]), 2.0 * np.eye(3)[labels] - 1
-    seen = folds != 0
-    weights = np.linalg.solve(design[seen].T @ design[seen] + np.diag([1, 1, 1, 1, 0]), design[seen].T @ targets[seen])
-    np.testing.assert_allclose(scores, design @ weights, atol=1e-9)
+def test_every_fit_copes_with_classes_that_its_rows_lack(spark):
+    labels = np.array([1, 3] * 20)
+    two_classes = small_training_set(spark, np.eye(4)[labels], labels, 4)
+    one_class = small_training_set(spark, np.eye(4)[[2] * 5], [2] * 5, 4)
+    for data, expected in [(two_classes, [1, 3] * 20), (one_class, [2] * 40)]:
+        jobs = [(ORIGINALS[family], data) for family in SETTINGS.families]
+        for family, model in zip(SETTINGS.families, fit_candidates(jobs, Budget(), parallelism=4)):
+            assert np.argmax(by_id(model.score(two_classes.rows, "s"), "s"), axis=1).tolist() == expected, family
 
 
-@pytest.mark.parametrize("family", ["bayes", "logistic", "tree", "ridge", "discriminant"])
-def test_a_fit_copes_with_classes_that_its_folds_lack(spark, family):
-    labels = np.array([1, 3] * 20 + [0] * 5)
-    with small_training_set(spark, np.eye(4)[labels], labels, labels == 0, 4) as data:
-        for left_out, expected in [(1, [1, 3] * 20), (0, [0] * 40)]:
-            scored = Candidate.original(family).fit(data.without(left_out)).score(data.rows.where("label > 0"), "s")
-            assert np.argmax(by_id(scored, "s"), axis=1).tolist() == expected
+def test_a_model_too_large_for_memory_is_refused(spark):
+    with pytest.raises(InputError, match="fit in memory"):
+        fit_candidates([(ORIGINALS["ridge"], TrainingSet(spark.range(1), np.ones(100), width=10**6))], Budget())
 
 
 def test_soft_and_hard_blends_can_disagree(spark):
@@ -163,9 +214,8 @@ def test_permutation_importance_equals_shuffling_one_column_at_a_time(spark, mod
 
 
 @pytest.mark.parametrize("family", ["tree", "forest"])
-def test_a_tree_model_weighs_the_planted_feature_most(spark, models, family):
-    vocabulary = Vocabulary(spark.range(N_TERMS).selectExpr("string(id) AS term", "id AS term_rank"), N_TERMS, 0)
-    best = tree_importance(ModelSet(models.vectorizer, models.models, family), vocabulary, n=1).first()
+def test_a_tree_model_weighs_the_planted_feature_most(models, vocabulary, family):
+    best = tree_importance(replace(models, final=family), vocabulary, n=1).first()
     assert best.feature.startswith("colour=")
 
 

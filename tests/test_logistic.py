@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from bidsift.errors import InputError
 from bidsift.learning.logistic import KeywordModel, LoggedStack
-from bidsift.learning.vectors import TermSlots
 from bidsift.queries import keywords, keywords_sql, labels_sql, score_logs, score_logs_sql
 from tests.support import by_id, requests, run_sql, write_tables
 
@@ -56,11 +56,11 @@ def test_the_keyword_model_without_anything_to_learn(spark, tmp_path, labels, te
     assert keywords.feature_importance(spark, folder).collect() == []
 
 
-def test_terms_beyond_the_own_slots_share_coefficients(spark):
+def test_a_vocabulary_too_large_for_a_model_is_refused_and_not_merged(spark, monkeypatch):
     rows = requests(spark, keywords=["aa"] * 3 + ["bb", "cc"], is_hcp=[0, 0, 0, 1, 1])
-    table = KeywordModel.fit(rows.withColumnRenamed("is_hcp", "is_h"), TermSlots(own=1, shared=1)).vocabulary.table
-    coefficients = dict(table.select("term", "coefficient").collect())
-    assert coefficients["aa"] < 0 < coefficients["bb"] == coefficients["cc"]
+    monkeypatch.setattr("bidsift.learning.training_set.MAX_MODEL_NUMBERS", 2)
+    with pytest.raises(InputError, match="needs 3 numbers"):
+        KeywordModel.fit(rows.withColumnRenamed("is_hcp", "is_h"))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

@@ -1,41 +1,55 @@
 """The model queries: their invariants, what they store, and their accuracy on held-out rows."""
 
+import hashlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pytest import approx
 
+from bidsift import cli
+from bidsift.learning.experiment import ModelSettings
 from bidsift.learning.model_set import ModelSet
 from bidsift.learning.tasks import FEATURES, HCP
+from bidsift.learning.training_set import Budget
 from bidsift.plans.deployment import RequestClassifier
 from bidsift.plans.modelling import task_rows
 from bidsift.queries.catalog import all_queries
-from bidsift.queries.feature_tables_sql import MODEL_INPUT
+from bidsift.queries.feature_tables_sql import BUILD_FEATURE_TABLES, MODEL_INPUT
 from bidsift.queries.splits_sql import ASSIGN_FOLDS
 from bidsift.queries.streams_sql import STREAM_USER_LABELS
-from bidsift.sources.tables import read_table
+from bidsift.sources import schemas
+from bidsift.sources.tables import read_result, read_table
 from tests.support import assert_same_table, run_sql, stored_models
 
 # By how much a model's accuracy must exceed the share of the commonest class.
 MARGINS = {"hcp": 0.10, "specialty": 0.20}
 
+# The whole search fits about 300 models per task, so the queries that take settings get a small one here.
+SMALL_SEARCH = ModelSettings(
+    families=("logistic", "ridge", "svm", "bayes", "tree"), folds=3, tuning_draws=1, budget=Budget(max_iterations=10)
+)
+WORKFLOW_QUERIES = ("classify_requests_end_to_end", "export_classifier", "refit_chosen_stacks")
 
-@pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, sample_tables, tmp_path_factory):
-    """Start the selected queries a few at a time; each yields its rows and its output folder.
 
-    Those that only train share one feature table instead of each building the same.
-    """
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, tmp_path_factory):
+    """Start the selected queries a few at a time; each yields its rows and its output folder."""
 
     def run(name, folder):
-        return all_queries()[name](spark, sample_dir, str(folder)).toArrow(), folder
+        query = all_queries()[name]
+        if name in WORKFLOW_QUERIES[1:]:
+            folder = started[WORKFLOW_QUERIES[0]].result()[1]
+        options = {"settings": SMALL_SEARCH} if "settings" in inspect.signature(query).parameters else {}
+        return query(spark, sample_dir, str(folder), **options).toArrow(), folder
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(3)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("bidsift.queries.models.labelled_model_tables", lambda *_: sample_tables)
-        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in dict.fromkeys(names)}
-        pool.shutdown(cancel_futures=True)
+    started, pool = {}, ThreadPoolExecutor(3)
+    for name in dict.fromkeys([*(WORKFLOW_QUERIES[0] for name in names if name in WORKFLOW_QUERIES), *names]):
+        started[name] = pool.submit(run, name, tmp_path_factory.mktemp(name))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -62,6 +76,16 @@ def beats_commonest(accuracy, targets, task):
     return accuracy >= targets.value_counts(normalize=True).max() + MARGINS[task]
 
 
+def assert_job_stored_everything(folder, accuracy, n_holdout):
+    reports = {path.name: pd.read_parquet(path) for path in (folder / "reports").iterdir()}
+    metrics = reports["holdout_metrics"].set_index("model")
+    assert set(metrics.index) == stored_models(folder / "models") and len(metrics) == 14
+    assert metrics.accuracy["stack5"] == approx(accuracy)
+    assert reports["confusion_matrix"].query("dataset == 'holdout'").n_rows.sum() == n_holdout
+    assert all(len(reports[name]) for name in ("leaderboard", "tuning", "roc_curves", "roc_areas", "feature_ranking"))
+    return reports
+
+
 def with_users(rows, sample_dir):
     requests = f"scoring_requests LEFT JOIN ({STREAM_USER_LABELS}) USING (userplatformuid)"
     users = run_sql(f"SELECT id, userplatformuid, is_h AS known, tax1 FROM {requests}", sample_dir)
@@ -71,8 +95,7 @@ def with_users(rows, sample_dir):
     return joined
 
 
-@pytest.mark.parametrize("name", ["classify_requests_end_to_end", "refit_full", "stream_classify_requests"])
-def test_final_results_agree_with_what_is_known_of_the_users(rows, inputs, sample_dir):
+def assert_agrees_with_what_is_known_of_the_users(rows, inputs, sample_dir):
     joined = with_users(rows, sample_dir)
     assert (joined.taxonomy.isna() == (joined.is_hcp == 0)).all()
     assert set(joined.taxonomy.dropna()) <= set(inputs[inputs.task == "specialty"].target)
@@ -83,21 +106,72 @@ def test_final_results_agree_with_what_is_known_of_the_users(rows, inputs, sampl
     assert (named.taxonomy == named.tax1).groupby(named.userplatformuid).mean().mean() >= 0.35
 
 
+@pytest.mark.parametrize("name", ["classify_requests_end_to_end", "refit_full", "stream_classify_requests"])
+def test_final_results_agree_with_what_is_known_of_the_users(rows, inputs, sample_dir):
+    assert_agrees_with_what_is_known_of_the_users(rows, inputs, sample_dir)
+
+
+@pytest.mark.parametrize("name", ["model_search_scorecard"])
+def test_the_scorecard_has_every_model_on_every_fold_and_the_holdout(rows, folder, folds, inputs):
+    for task, card in rows.groupby("task"):
+        holdout = inputs.query("task == @task and dataset == 'holdout'")
+        accuracies = card.pivot(index="model", columns="cv_fold", values="accuracy")
+        models = card.drop_duplicates("model").set_index("model").sort_index()
+        assert accuracies.shape == (14, SMALL_SEARCH.folds + 1) and len(stored_models(folder / task / "models")) == 14
+        assert set(card.groupby("model").n_rows.sum()) == {(folds.task == task).sum() + len(holdout)}
+        assert models.mean_accuracy.to_numpy() == approx(accuracies.drop(columns=-1).mean(axis=1).to_numpy())
+
+        base, tuned = (models.loc[[f"{kind}{place}" for place in range(1, 6)]] for kind in ("base", "tuned"))
+        assert base.mean_accuracy.is_monotonic_decreasing and list(base.family) == list(tuned.family)
+        assert (tuned.mean_accuracy.to_numpy() >= base.mean_accuracy.to_numpy()).all()
+        assert set(models[models.family.isna()].index) == {"blend2", "blend5", "stack2", "stack5"}
+        assert beats_commonest(accuracies.loc[["stack2", "stack5"], -1].min(), holdout.target, task)
+
+
+@pytest.mark.parametrize("name", ["compare_models_by_user"])
+def test_folds_of_whole_users_take_the_optimism_away(rows, inputs):
+    ids = inputs.query("task == 'hcp' and dataset == 'train'").id
+    expected = ids.map(lambda id_: int(hashlib.md5(f"101:{id_}".encode()).hexdigest()[:8], 16) % SMALL_SEARCH.folds)
+    best = rows.query("task == 'hcp' and split == 'request' and position == 1")
+    by_user = rows[(rows.task == "hcp") & (rows.split == "user") & rows.model.isin(best.model)]
+    assert dict(zip(best.cv_fold, best.n_rows)) == expected.value_counts().to_dict()
+    assert by_user.n_rows.sum() == len(ids)
+    assert best.optimism.to_numpy() == approx(best.accuracy.mean() - by_user.accuracy.mean())
+    assert best.optimism.min() > 0.02
+
+
+@pytest.mark.parametrize("name", ["compare_feature_variants"])
+def test_each_variant_is_judged_on_its_own_values(rows, inputs, sample_dir):
+    train = run_sql(f"FROM ({BUILD_FEATURE_TABLES}) WHERE dataset = 'train'", sample_dir).to_pandas()
+    assert sorted(rows.position) == [1, 1, 2, 2, 3, 3, 4, 4]
+    for row in rows.itertuples():
+        (encoder, terms), task = row.variant.split("_"), inputs[inputs.task == row.task]
+        own, holdout = train[train.id.isin(task[task.dataset == "train"].id)], task[task.dataset == "holdout"]
+        assert (row.n_train, row.n_holdout) == (len(own), len(holdout))
+        assert row.encoding_sum == approx(own.filter(regex=f"_{encoder}$").sum().sum())
+        assert row.term_sum == approx(own["tfidf_sum" if terms == "tf" else "term_count_sum"].sum())
+        assert beats_commonest(row.accuracy, holdout.target, row.task)
+
+
 @pytest.mark.parametrize("name", ["classify_hcp"])
-def test_the_binary_job_is_accurate_and_stores_everything(spark, rows, folder, sample_dir):
+def test_the_binary_job_is_accurate_and_stores_everything(rows, folder, sample_dir):
     holdout = rows[rows.dataset == "holdout"]
     accuracy = (holdout.prediction_label == holdout.is_h).mean()
     assert beats_commonest(accuracy, holdout.is_h, "hcp")
     assert rows.prediction_score.between(0.5, 1).all()
     with_users(rows[rows.dataset == "scoring"], sample_dir)
 
-    reports = {path.name: spark.read.parquet(str(path)).toPandas() for path in (folder / "hcp/reports").iterdir()}
-    metrics = reports["holdout_metrics"].set_index("model")
-    assert set(metrics.index) == stored_models(folder / "hcp/models") and len(metrics) == 14
-    assert metrics.accuracy["stack5"] == approx(accuracy)
-    assert reports["confusion_matrix"].query("dataset == 'holdout'").n_rows.sum() == len(holdout)
-    assert reports["roc_areas"].set_index(["dataset", "class"]).auc["holdout", "1"] == approx(metrics.auc["stack5"])
-    assert all(len(reports[name]) for name in ("leaderboard", "tuning", "roc_curves", "feature_ranking"))
+    reports = assert_job_stored_everything(folder / "hcp", accuracy, len(holdout))
+    areas, metrics = reports["roc_areas"].set_index(["dataset", "class"]), reports["holdout_metrics"].set_index("model")
+    assert areas.auc["holdout", "1"] == approx(metrics.auc["stack5"])
+
+
+@pytest.mark.parametrize("name", ["classify_requests_end_to_end"])
+def test_the_specialty_job_is_accurate_and_stores_everything(folder):
+    holdout = pd.read_parquet(folder / "specialty/predictions/holdout")
+    accuracy = (holdout.prediction_label == holdout.target).mean()
+    assert beats_commonest(accuracy, holdout.target, "specialty")
+    assert_job_stored_everything(folder / "specialty", accuracy, len(holdout))
 
 
 @pytest.mark.parametrize("name", ["compare_models_hcp", "compare_models_specialty"])
@@ -178,11 +252,39 @@ def test_tree_importance_names_columns_and_terms(rows):
     assert set(rows.kind) == {"column", "term"}
 
 
-@pytest.mark.parametrize("name", ["stream_classify_requests", "classify_requests_end_to_end"])
-def test_batch_scoring_from_the_stored_files_gives_the_same_result(spark, runs, folder, sample_dir, name):
-    if name == "stream_classify_requests":
-        classifier = RequestClassifier.load(spark, f"{folder}/classifier")
-    else:
-        classifier = RequestClassifier.from_workflow(spark, str(folder))
+@pytest.mark.parametrize("name", ["stream_classify_requests"])
+def test_batch_scoring_from_the_stream_s_files_gives_the_same_result(spark, runs, folder, sample_dir, name):
+    classifier = RequestClassifier.load(spark, f"{folder}/classifier")
     classes = classifier.classify(read_table(spark, sample_dir, "scoring_requests"))
     assert_same_table(classes.toArrow(), runs[name].result()[0])
+
+
+@pytest.mark.parametrize("name", ["export_classifier"])
+def test_the_export_reproduces_the_workflow_s_result(rows, inputs, sample_dir):
+    assert_agrees_with_what_is_known_of_the_users(rows, inputs, sample_dir)
+    assert rows.prediction_score.to_numpy() == approx(rows.workflow_score.to_numpy(), abs=1e-4)
+    for own, stored in [("prediction_label", "label"), ("is_hcp", "is_hcp"), ("taxonomy", "taxonomy")]:
+        assert rows[own].equals(rows[f"workflow_{stored}"])
+
+
+@pytest.mark.parametrize("name", ["refit_chosen_stacks"])
+def test_the_chosen_stacks_are_refitted_with_their_settings_on_all_rows(spark, rows, folder, inputs, sample_dir):
+    assert_agrees_with_what_is_known_of_the_users(rows, inputs, sample_dir)
+    assert (rows.prediction_score != rows.workflow_score).any()
+    for task, labelled in inputs[inputs.dataset != "scoring"].groupby("task"):
+        refitted = ModelSet.load(spark, f"{folder}/refit/classifier/{task}")
+        chosen = pd.read_parquet(folder / task / "reports/tuning").query("chosen")
+        settings = {candidate.family: candidate.description for candidate in refitted.candidates.values()}
+        assert settings == dict(zip(chosen.model, chosen.settings)) and refitted.final == "stack5"
+        assert {refitted.n_fitted, *rows[f"n_fitted_{task}"]} == {len(labelled)}
+
+
+@pytest.mark.parametrize("name", ["classify_requests_end_to_end"])
+def test_the_specialty_command_names_only_what_a_given_file_flags(spark, rows, folder, tmp_path, monkeypatch):
+    trained = ModelSet.load(spark, f"{folder}/specialty/models")
+    monkeypatch.setattr("bidsift.plans.modelling._train_and_evaluate", lambda *_: (trained, None))
+    rows.assign(is_hcp=rows.id % 2)[["id", "is_hcp"]].to_csv(tmp_path / "flags.csv", index=False)
+
+    cli.main(["specialty", str(folder), "--binary-result", f"{tmp_path}/flags.csv", "--output", f"{tmp_path}/out"])
+    result = read_result(spark, f"{tmp_path}/out/result", schemas.FINAL_RESULT).collect()
+    assert {row.id: row.taxonomy is not None for row in result} == {id_: id_ % 2 == 1 for id_ in rows.id}
