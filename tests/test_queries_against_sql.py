@@ -4,6 +4,8 @@ import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from bidsift.queries.catalog import all_queries
 from tests.support import assert_same_table, plan_of, run_sql
@@ -44,16 +46,35 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(request):
-    """Start the selected cases several at a time, since each spends most of its time planning on one core."""
+    """Start the selected cases several at a time, since each spends most of its time planning on one core.
 
-    def run(name, session, folder):
-        table = QUERIES[name](session, folder)
-        return table.toArrow(), plan_of(table)
+    Each yields its rows, and the plans of its result and of all that it checkpointed or wrote on the way.
+    """
+    plans = {}
+
+    def recording(action):
+        def record(target, *args, **options):
+            table = target._df if isinstance(target, DataFrameWriter) else target
+            case = table.sparkSession.sparkContext.getLocalProperty("case")
+            if not table.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"):
+                plans[case].append(plan_of(table))
+            return action(target, *args, **options)
+
+        return record
+
+    def run(case, session, folder):
+        plans[key := "-".join(case)] = []
+        session.sparkContext.setLocalProperty("case", key)
+        table = QUERIES[case[0]](session, folder)
+        return table.toArrow(), "".join([*plans.pop(key), plan_of(table)])
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in [(DataFrame, "checkpoint"), (DataFrameWriter, "parquet"), (DataFrameWriter, "csv")]:
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield {case: pool.submit(run, case, *map(request.getfixturevalue, case[1:])) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
