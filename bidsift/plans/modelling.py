@@ -119,7 +119,7 @@ def _report(path: str, name: str, table: DataFrame) -> DataFrame:
 def _search(experiment: Experiment, path: str) -> ModelSet:
     """Compare, tune, blend and stack. Ensembles order their members as the leaderboard did, before tuning."""
     settings = experiment.settings
-    families = best_families(_report(path, "leaderboard", experiment.compare(settings.families(experiment.task))))
+    families = best_families(_report(path, "leaderboard", experiment.compare(settings.families)))
     log.info("Best families for %s: %s", experiment.task.name, ", ".join(families))
     tuned = experiment.chosen(_report(path, "tuning", experiment.tune(families, settings.tuning_draws)))
 
