@@ -1,7 +1,9 @@
 """Vocabulary, term counts and TF-IDF weights of the request keywords.
 
 Keywords describe a page, so many requests share one text. Each distinct text is tokenised and
-weighed once. The vocabulary has no size limit and stays a distributed table.
+weighed once, and joined back. Where the texts outgrow a broadcast but the vocabulary does not, that
+join would shuffle every request, so each request is weighed in place instead. The vocabulary has no
+size limit and stays a distributed table.
 """
 
 from __future__ import annotations
@@ -9,11 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.functions.fields import keyword_terms
 from bidsift.functions.sql import named, with_columns
-from bidsift.operators.lookup import Lookup, attach, total_bytes
+from bidsift.operators.lookup import Lookup, attach, broadcast_limit, total_bytes
 from bidsift.operators.ranking import number_rows
 from bidsift.sources.storage import checkpoint, read_json, write_json
 from bidsift.sources.tables import write_table
@@ -23,6 +29,9 @@ TEXT_KEY = "unhex(sha2(coalesce(keywords, ''), 256))"
 
 ORDERS = {"term_index": ["term"], "term_rank": ["-df", "term"]}
 
+# A text's weighed terms take at most this many times the room of its tokens.
+_WEIGHED_GROWTH = 3.4
+
 
 def distinct_texts(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Return each distinct `keywords` text as `text_key` and `tokens`, with `n_rows` and further aggregates."""
@@ -42,9 +51,11 @@ def attach_by_text(rows: DataFrame, per_text: Lookup) -> DataFrame:
     return attach(with_columns(rows, text_key=TEXT_KEY), per_text).drop("text_key")
 
 
-def add_terms(rows: DataFrame, terms_by_text: Lookup) -> DataFrame:
-    """Add `terms` to every request; it is empty without known terms."""
-    return with_columns(attach_by_text(rows, terms_by_text), terms="coalesce(terms, array())")
+def add_terms(rows: DataFrame, terms: Lookup | Column) -> DataFrame:
+    """Add the `terms` from `Vocabulary.weigh` to every request; they are empty without known terms."""
+    if isinstance(terms, Column):
+        return rows.withColumn("terms", terms)
+    return with_columns(attach_by_text(rows, terms), terms="coalesce(terms, array())")
 
 
 @dataclass(frozen=True)
@@ -65,7 +76,9 @@ class Vocabulary:
         return cls.fit_texts(checkpoint(distinct_texts(rows, n_requests="count(*)")), numbered)
 
     @classmethod
-    def fit_and_weigh(cls, rows: DataFrame, fitted_on: str, numbered: str | None = None) -> tuple[Vocabulary, Lookup]:
+    def fit_and_weigh(
+        cls, rows: DataFrame, fitted_on: str, numbered: str | None = None
+    ) -> tuple[Vocabulary, Lookup | Column]:
         """Fit on the rows that meet a condition and `weigh` all rows, finding the distinct texts only once."""
         texts = checkpoint(distinct_texts(rows, n_requests=f"count_if({fitted_on})"))
         vocabulary = cls.fit_texts(texts.where("n_requests > 0"), numbered)
@@ -118,13 +131,37 @@ class Vocabulary:
             squares -> transform(terms, t -> struct({kept}, t.raw / sqrt(squares) AS weight)))"""
         return with_columns(gathered, terms=scaled)
 
-    def weigh(self, rows: DataFrame) -> Lookup:
-        """Return the `terms` of each distinct text of the requests, for `add_terms`."""
+    def weigh(self, rows: DataFrame) -> Lookup | Column:
+        """Return the `terms` of the requests for `add_terms`: a table by distinct text, or an expression."""
         return self._terms_by_text(checkpoint(distinct_texts(rows)))
 
-    def _terms_by_text(self, texts: DataFrame) -> Lookup:
+    def _terms_by_text(self, texts: DataFrame) -> Lookup | Column:
         numbers = [name for name in ORDERS if name in self.table.columns]
-        return Lookup.stage(self.weigh_texts(texts.select("text_key", "tokens"), numbers), "text_key", key_counts=texts)
+        tokens, limit = texts.select("text_key", "tokens"), broadcast_limit(texts.sparkSession)
+        if self.size_bytes <= limit < _WEIGHED_GROWTH * Lookup.measure(tokens).size_bytes:
+            return self._terms_in_place(numbers)
+        return Lookup.stage(self.weigh_texts(tokens, numbers), "text_key", key_counts=texts)
+
+    def _terms_in_place(self, extras: Sequence[str]) -> Column:
+        """What `weigh_texts` gives for `keywords`, computed row by row with the vocabulary as a broadcast."""
+        listed = self.table.select("term", *extras, "idf").toArrow().sort_by("term").to_struct_array().combine_chunks()
+        shared = self.table.sparkSession.sparkContext.broadcast(listed)
+        numbers = ", ".join(f"{name}: long" for name in (*extras, "n_occurrences"))
+
+        @F.arrow_udf(f"array<struct<term: string, {numbers}, weight: double>>")
+        def weighed(token_lists: pa.Array) -> pa.Array:
+            vocabulary, n_terms = shared.value, max(len(shared.value), 1)
+            places = pc.index_in(token_lists.flatten(), vocabulary.field("term")).fill_null(-1).to_numpy()
+            cells = (pc.list_parent_indices(token_lists).to_numpy() * n_terms + places)[places >= 0]
+            cells, counts = np.unique(cells, return_counts=True)
+            rows, entries = cells // n_terms, vocabulary.take(cells % n_terms)
+            raw = counts * entries.field("idf").to_numpy()
+            columns = {name: entries.field(name) for name in ("term", *extras)}
+            columns |= {"n_occurrences": counts, "weight": raw / np.sqrt(np.bincount(rows, raw * raw))[rows]}
+            offsets = np.searchsorted(rows, np.arange(len(token_lists) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+        return weighed(F.expr(keyword_terms("coalesce(keywords, '')")))
 
 
 def top_terms(rows: DataFrame, group: str, n: int = 10) -> DataFrame:

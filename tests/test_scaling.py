@@ -5,9 +5,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from bidsift.operators.lookup import Lookup, attach
+from bidsift.operators.keywords import Vocabulary, add_terms
+from bidsift.operators.lookup import BROADCAST_BYTES, Lookup, attach
 from bidsift.operators.ranking import keep_first, number_rows, running_sums, shuffled_positions, top_rows
 from bidsift.queries import enrichment, labels
+from bidsift.sources.tables import read_table
 from tests.support import by_id, frame, plan_of
 
 N_ROWS = 3000
@@ -95,3 +97,15 @@ def test_scans_read_only_the_columns_and_rows_that_a_query_needs(spark, sample_d
     assert "PushedFilters: [IsNotNull(is_hcp)]" in plan
     assert "ReadSchema: struct<id:bigint,useragent:string>" in plan_of(enrichment.enrich_user_agent(spark, sample_dir))
     assert "Exchange" not in plan_of(enrichment.url_features(spark, sample_dir))
+
+
+def test_texts_that_outgrow_a_broadcast_are_weighed_in_place_with_the_same_result(spark, sample_dir):
+    session = spark.newSession()
+    requests = read_table(session, sample_dir, "scoring_requests")
+    vocabulary = Vocabulary.fit(requests.where("id % 4 = 0"), "term_rank")
+    joined = add_terms(requests, vocabulary.weigh(requests))
+
+    session.conf.set(BROADCAST_BYTES[0], str(vocabulary.size_bytes))
+    in_place = add_terms(requests, vocabulary.weigh(requests))
+    assert "Exchange" not in plan_of(in_place) and in_place.dtypes == joined.dtypes
+    assert by_id(in_place, "terms") == by_id(joined, "terms")
