@@ -65,10 +65,11 @@ def frequent_levels(rows: DataFrame, columns: Sequence[str], min_share: float, s
 def roc_area(cases: DataFrame, group: str, n_quantiles: int = 1_000) -> DataFrame:
     """Estimate each group's ROC area from `score` and the 0/1 `actual`, to within 1.2 / n_quantiles.
 
-    Each class's scores are replaced by evenly spaced quantiles, and the area of those is taken.
+    Each class's scores in each merge group are replaced by evenly spaced quantiles, which weigh as much
+    as the scores that they stand for, and the area of those is taken.
     """
     midpoints = json_literal([(step + 0.5) / n_quantiles for step in range(n_quantiles)], "array<double>")
-    sketched = cases.groupBy(group, "actual").agg(
+    sketched = with_columns(cases, _group=_MERGE_GROUP).groupBy(group, "actual", "_group").agg(
         F.expr("count(*) AS n_rows"),
         F.percentile_approx("score", midpoints, 10 * n_quantiles).alias("quantiles"),
     )
@@ -76,19 +77,9 @@ def roc_area(cases: DataFrame, group: str, n_quantiles: int = 1_000) -> DataFram
         sketched.selectExpr(group, "actual", "n_rows", "explode(quantiles) AS score")
         .repartition(group)
         .groupBy(group, "score")
-        .agg(
-            *named(
-                positives="count_if(actual = 1)",
-                negatives="count_if(actual = 0)",
-                n_positive="max(if(actual = 1, n_rows, 0))",
-                n_negative="max(if(actual = 0, n_rows, 0))",
-            )
-        )
+        .agg(*named(positives="sum(n_rows * actual)", negatives="sum(n_rows * (1 - actual))"))
     )
     beaten = f"sum(negatives) OVER (PARTITION BY {group} ORDER BY score) - negatives / 2"
-    area = ratio("sum(positives * beaten)", "sum(positives) * sum(negatives)")
-    return (
-        with_columns(points, beaten=beaten)
-        .groupBy(group)
-        .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", approx_auc=area))
-    )
+    area = ratio("sum(positives * beaten)", "1D * sum(positives) * sum(negatives)")
+    counts = {"n_positive": f"sum(positives) div {n_quantiles}", "n_negative": f"sum(negatives) div {n_quantiles}"}
+    return with_columns(points, beaten=beaten).groupBy(group).agg(*named(**counts, approx_auc=area))
