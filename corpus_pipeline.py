@@ -5,6 +5,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 empty tables and further columns of any name are welcome; each stage says what it does with odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from bidsift.llm.mixing import Mix
 from bidsift.llm.near_dedup import drop_near_copies
 from bidsift.llm.quality import drop_low_quality
 from bidsift.llm.queries import read_corpus_table, rotating_weights
+from bidsift.session import build_session
 from bidsift.sources.storage import output_folder
 from bidsift.sources.tables import write_table
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage; the last is the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
