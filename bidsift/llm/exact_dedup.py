@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions.sql import named, with_columns
 from bidsift.llm.rows import DOCUMENT_ORDER, keep_once, keyed
-from bidsift.llm.text import WHITESPACE, chunks
+from bidsift.llm.text import WHITESPACE, row_chunks
 from bidsift.operators.lookup import Lookup, attach
 from bidsift.sources.storage import checkpoint, scratch_folder
 
@@ -126,22 +126,19 @@ def _collapse_in_task(
 ) -> Iterator[pa.RecordBatch]:
     """Normalise the texts, and give each row a `leader` with the same content. Only leaders keep theirs."""
     table = ContentTable(table_bytes)
-    for batch in batches:
-        start = 0
-        for texts in chunks(batch["content"]):
-            rows, start = batch.slice(start, len(texts)), start + len(texts)
-            contents, digests, leaders = [], [], []
-            for serial, text in zip(rows["serial"].to_pylist(), texts.to_pylist()):
-                content = text.translate(None, WHITESPACE)
-                digest = digest_of(content)
-                if (leader := table.first_serial(digest, content, serial)) is None:
-                    table = ContentTable(table_bytes)
-                    leader = table.first_serial(digest, content, serial)
-                contents.append(content if leader == serial else None)
-                digests.append(digest)
-                leaders.append(leader)
-            added = {"content": pa.array(contents, pa.binary()), "digest": digests, "leader": leaders}
-            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+    for rows in row_chunks(batches, "content"):
+        contents, digests, leaders = [], [], []
+        for serial, text in zip(rows["serial"].to_pylist(), rows["content"].to_pylist()):
+            content = text.translate(None, WHITESPACE)
+            digest = digest_of(content)
+            if (leader := table.first_serial(digest, content, serial)) is None:
+                table = ContentTable(table_bytes)
+                leader = table.first_serial(digest, content, serial)
+            contents.append(content if leader == serial else None)
+            digests.append(digest)
+            leaders.append(leader)
+        added = {"content": pa.array(contents, pa.binary()), "digest": digests, "leader": leaders}
+        yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
 def _merge_buckets(records: DataFrame, folder: str, level: int, table_bytes: int) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.errors import InputError
-from bidsift.functions.sql import computed_once, named, with_columns
+from bidsift.functions.sql import named, with_columns
 from bidsift.llm.fitting import count_into
 from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed
 from bidsift.llm.text import (
@@ -35,9 +35,9 @@ from bidsift.llm.text import (
     count_up,
     find_words,
     hash_words,
-    list_array,
-    map_texts,
+    owners_of,
     pack,
+    row_chunks,
     scramble,
     set_hashes,
     struct_array,
@@ -52,6 +52,7 @@ BUCKET_POSTINGS = 250_000
 
 _POSTING = np.dtype([("token", "u4"), ("size", "i4"), ("position", "i4"), ("set_id", "i8"), ("bitmap", "i8")])
 _POSTINGS = "token long, size int, position int, set_id long, bitmap long"
+_LINES = "doc_id long, row_key binary, line_no int, set_id long, set_check long, line string"
 
 # A token that is posted more often than this by one batch, or in all, is hot. Its postings skip the
 # screening and are left to the join, which Spark can split.
@@ -70,9 +71,9 @@ def drop_similar_lines(
     """Remove from `text` each line that is at least `min_percent` similar to an earlier line.
 
     Lines end at line feeds and are ordered by document id, then by `line_no` from 0; a line that goes
-    still counts as earlier. Adds `n_lines` and `removed`, which names for each removed line one earlier
-    match and their similarity. Lines without tokens stay, a null text stays null, and repeated rows are
-    one document and get the same answer.
+    still counts as earlier. Adds `removed`, which names for each removed line one earlier match and
+    their similarity. Lines without tokens stay, a null text stays null, and repeated rows are one
+    document and get the same answer.
 
     Tokens share `rarity_counters` counters. The result is exact for any number of them, but more give
     a better order and so fewer candidates. A task screens about `bucket_postings` postings at a time.
@@ -81,7 +82,7 @@ def drop_similar_lines(
         raise InputError("min_percent must be from 1 to 100")
     rows = keyed(documents, "doc_id", "text")
     postings = checkpoint(_screened_postings(documents, min_percent, rarity_counters, bucket_postings))
-    lines = checkpoint(_lines(rows.drop("row"), postings))
+    lines = checkpoint(_lines(rows, postings))
 
     sets = lines.groupBy("set_id", "set_check").agg(*named(first="min(place)", n_copies="count(*)", line="min(line)"))
     sets = checkpoint(sets.where("n_copies > 1 OR line IS NOT NULL"))
@@ -96,16 +97,20 @@ def drop_similar_lines(
     return _without_lines(attach_by_row(rows.select("row_key", "row"), Lookup.stage(by_row, "row_key")))
 
 
+def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
+    cut = []
+    for text, removed in zip(texts.cast(pa.binary()), line_nos.to_pylist()):
+        gone = set(removed or ())
+        lines = text.as_py().split(b"\n") if gone else []
+        cut.append(b"\n".join(line for line_no, line in enumerate(lines) if line_no not in gone))
+    return pa.array(cut, pa.binary()).view(pa.string())
+
+
 def _without_lines(rows: DataFrame) -> DataFrame:
-    split = computed_once(with_columns(rows, lines=r"split(row.text, '\n')"), "lines")
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), line_no -> lines[line_no])"
-    row = (
-        F.col("row")
-        .withField("text", F.expr(rf"if(removed IS NULL, row.text, array_join({staying}, '\n'))"))
-        .withField("n_lines", F.expr("CAST(coalesce(array_size(lines), 0) AS LONG)"))
-        .withField("removed", F.expr("coalesce(removed, array())"))
-    )
-    return split.select(row.alias("row")).select("row.*")
+    is_cut = F.col("removed").isNotNull()
+    cut = F.arrow_udf(_cut_lines, "string")(F.when(is_cut, F.col("row.text")), "removed.line_no")
+    row = F.col("row").withField("text", F.when(is_cut, cut).otherwise(F.col("row.text")))
+    return rows.select(row.withField("removed", F.expr("coalesce(removed, array())")).alias("row")).select("row.*")
 
 
 def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,23 +257,28 @@ def _with_candidates(postings: np.ndarray, min_percent: int) -> np.ndarray:
     return postings.compress(kept)
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    """Return two hashes of each line's token set. The first is the `set_id` of its postings."""
-    tokens, line_offsets, text_offsets = _line_tokens(texts)
-    sets = to_sets(tokens >> np.uint64(8) << np.uint64(8), line_offsets)
-    has_tokens = np.diff(sets.offsets) > 0
-    lines = struct_array(set_id=set_hashes(sets), set_check=set_hashes(sets, 1), has_tokens=has_tokens)
-    return list_array(lines, text_offsets)
+def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the lines that have tokens, with two hashes of their sets. The first is the `set_id` of their postings."""
+    for rows in row_chunks(batches, "text"):
+        tokens, line_offsets, text_offsets = _line_tokens(rows["text"])
+        sets = to_sets(tokens >> np.uint64(8) << np.uint64(8), line_offsets)
+        owners = owners_of(text_offsets)
+        lines = {
+            "doc_id": rows["doc_id"].take(owners),
+            "row_key": rows["row_key"].take(owners),
+            "line_no": count_up(np.diff(text_offsets)).astype(np.int32),
+            "set_id": set_hashes(sets),
+            "set_check": set_hashes(sets, 1),
+            "line": pc.split_pattern(rows["text"].fill_null(""), "\n").flatten(),
+        }
+        yield pa.record_batch(lines).filter(np.diff(sets.offsets) > 0)
 
 
 def _lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
     """List every line with its `place` and fingerprint, and with its text if it still has postings."""
-    marks = map_texts(_fingerprints, "array<struct<set_id: long, set_check: long, has_tokens: boolean>>")
-    marked = rows.select("doc_id", "row_key", marks.alias("mark"), F.split("text", "\n").alias("line"))
-    entries = marked.selectExpr("doc_id", "row_key", "posexplode(arrays_zip(mark, line)) AS (line_no, entry)")
-    lines = entries.where("entry.mark.has_tokens").selectExpr(
-        f"struct({DOCUMENT_ORDER}, line_no) AS place", "entry.mark.set_id", "entry.mark.set_check", "entry.line"
-    )
+    typed = rows.selectExpr("CAST(doc_id AS LONG) AS doc_id", "row_key", "CAST(text AS STRING) AS text")
+    place = f"struct({DOCUMENT_ORDER}, line_no) AS place"
+    lines = typed.mapInArrow(_fingerprint_lines, _LINES).selectExpr(place, "set_id", "set_check", "line")
     posted = Lookup.stage(postings.select("set_id").distinct().withColumn("is_posted", F.lit(True)), "set_id")
     return with_columns(attach_by_row(lines, posted), line="if(is_posted, line, NULL)").drop("is_posted")
 

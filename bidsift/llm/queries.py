@@ -44,7 +44,7 @@ def _held_out(n_folds: int, fold: int) -> Column:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble earlier ones, and the match of every removed line."""
     cleaned = drop_similar_lines(_texts(spark, data_dir))
-    return cleaned.selectExpr("doc_id", "n_lines", "CAST(size(removed) AS LONG) AS n_removed", "removed", "text")
+    return cleaned.selectExpr("doc_id", "CAST(size(removed) AS LONG) AS n_removed", "removed", "text")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

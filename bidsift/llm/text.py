@@ -31,6 +31,15 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def row_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches of rows where `chunks` cuts one of their columns."""
+    for batch in batches:
+        start = 0
+        for texts in chunks(batch[column]):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, max_bytes: int = CHUNK_BYTES) -> Column:
     """Return the column that a function of text chunks computes from the column `text`."""
 
