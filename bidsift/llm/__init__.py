@@ -8,10 +8,3 @@ They read tables of documents with an integer `doc_id` and a `text`. All of them
 - Other columns may have any name. One that is named like an operator's output is replaced by it.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

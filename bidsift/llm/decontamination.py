@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions.sql import named, with_columns
-from bidsift.llm.rows import attach_by_row, keyed
+from bidsift.llm.rows import attach_by_row, keyed, unpacked
 from bidsift.llm.text import count_up, find_words, list_array, map_texts, offsets_of, owners_of, pack, struct_array
 from bidsift.operators.lookup import Lookup
 from bidsift.sources.storage import checkpoint
@@ -63,7 +63,8 @@ def find_overlaps(
 
     def findings(block: int) -> Column:
         chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(chosen.sort_by([(name, "ascending") for name in chosen.column_names]))
+        in_order = chosen.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        shared = documents.sparkSession.sparkContext.broadcast(in_order)
         prepared: list[_Block] = []
 
         def search(texts: pa.Array) -> pa.Array:
@@ -81,9 +82,8 @@ def find_overlaps(
     newly_hit = "greatest(0L, m.start + m.n_words - greatest(m.start, so_far.reach))"
     step = f"named_struct('hit', so_far.hit + {newly_hit}, 'reach', greatest(so_far.reach, m.start + m.n_words))"
     n_hit = F.expr(f"aggregate(matches, named_struct('hit', 0L, 'reach', 0L), (so_far, m) -> {step}).hit")
-    added = {"n_words": F.col("n_words"), "n_hit": n_hit, "item_ids": F.array_distinct("item_ids"), "matches": F.col("matches")}
-    row = reduce(lambda fields, field: fields.withField(*field), added.items(), F.col("row"))
-    return found.select(row.alias("row")).select("row.*")
+    item_ids = F.array_distinct("item_ids")
+    return unpacked(found, n_words=F.col("n_words"), n_hit=n_hit, item_ids=item_ids, matches=F.col("matches"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -140,7 +140,9 @@ def _encode(words: pa.Array, offsets: np.ndarray, vocabulary: pa.Array) -> tuple
     return np.insert(codes, offsets[1:], _STOP), offsets + np.arange(len(offsets))
 
 
-def _bisect(codes: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _bisect(
+    codes: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
     """Return in each range of the suffix array the first suffix whose code is at least the wanted one."""
     low, high = low.copy(), high.copy()
     searching = np.flatnonzero(low < high)
@@ -177,7 +179,8 @@ class _Block:
         """Return the findings for each text of one shard."""
         codes, offsets = _encode(*_words(texts), self.vocabulary)
         suffixes, n_items = suffix_array(codes), max(len(self.item_ids), 1)
-        longest, origins, pairs = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64), [np.zeros(0, np.int64)]
+        longest, origins = np.zeros((2, len(codes)), np.int64)
+        pairs = [np.zeros(0, np.int64)]
         for depth, queries, low, high in self._matching_ranges(codes, suffixes):
             # Queries that have read the same words share a range, which is visited once.
             distinct = np.unique(low, return_index=True)[1]

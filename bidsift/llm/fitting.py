@@ -1,49 +1,26 @@
 """Statistics of a fixed size that Spark gathers from a whole corpus, and small fits on them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_PAGE_COUNTERS = 2**12
-_PAGES = "page int, counts binary"
+from bidsift.operators.array_sums import sum_arrays
 
 _NEWTON_STEPS = 100
 _TOLERANCE = 1e-9
 
 
 def count_into(rows: DataFrame, counters_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
-    """Count how often each of `size` counters is named by the arrays that a function makes of the rows.
+    """Count how often each of `size` counters is named by the arrays that a function makes of the rows."""
 
-    Tasks count on their own, and their pages of counters are summed across the cluster.
-    """
-    n_pages = -(-size // _PAGE_COUNTERS)
-
-    def as_batch(pages: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(pages.any(axis=1))
-        counts = pa.array([pages[page].tobytes() for page in used], pa.binary())
-        return pa.record_batch({"page": used.astype(np.int32), "counts": counts})
-
-    def summed(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        pages = np.zeros((n_pages, _PAGE_COUNTERS), np.int64)
-        for batch in batches:
-            for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
-                pages[page] += np.frombuffer(counts.as_buffer(), np.int64)
-        return pages
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(n_pages * _PAGE_COUNTERS, np.int64)
+    def count(batches: Iterable[pa.RecordBatch], counters: np.ndarray) -> None:
         for batch in batches:
             for named_counters in counters_of(batch):
                 np.add.at(counters, named_counters, 1)
-        yield as_batch(counters.reshape(n_pages, _PAGE_COUNTERS))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(summed(batches))
 
-    totals = rows.mapInArrow(count, _PAGES).repartition("page").mapInArrow(merge, _PAGES)
-    return summed(totals.toArrow().to_batches()).ravel()[:size]
+    return sum_arrays(rows, count, size, np.int64)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

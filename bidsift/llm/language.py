@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.llm.fitting import count_into, fit_logistic
-from bidsift.llm.text import CHUNK_BYTES, chunks, map_texts, matrix_array, pack, struct_array, to_matrix
+from bidsift.llm.rows import unpacked
+from bidsift.llm.text import CHUNK_BYTES, map_texts, matrix_array, pack, row_chunks, struct_array, to_matrix
 from bidsift.sources.storage import collect_bounded
 
 UNDETERMINED = "und"
@@ -82,7 +83,7 @@ class LanguageModel:
         At most `sample_rows` of them, shared evenly among the languages, fit the bits' mixtures.
         """
         labelled = documents.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-        labelled = labelled.selectExpr("CAST(text AS STRING) AS text", "CAST(lang AS STRING) AS lang")
+        labelled = labelled.selectExpr("make_valid_utf8(text) AS text", "CAST(lang AS STRING) AS lang")
         sizes = dict(sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
         languages = list(sizes) or [UNDETERMINED]
         numbered = labelled.withColumn("lang", F.array_position(F.lit(languages), F.col("lang")) - 1)
@@ -111,13 +112,12 @@ class LanguageModel:
             has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             chosen = np.where(has_letter, names[chances.argmax(axis=1)], UNDETERMINED)
             second, best = np.sort(np.pad(chances, [(0, 0), (1, 0)]))[:, -2:].T * (chosen != UNDETERMINED)
-            return struct_array(lang_pred=pa.array(chosen.tolist()), score=best.copy(), ambiguous=best - second < min_lead)
+            is_close = best - second < min_lead
+            return struct_array(lang_pred=pa.array(chosen.tolist()), score=best.copy(), ambiguous=is_close)
 
         found = map_texts(identify, "lang_pred string, score double, ambiguous boolean")
-        row = F.col("row")
-        for name in ("lang_pred", "score", "ambiguous"):
-            row = row.withField(name, F.col(f"found.{name}"))
-        return documents.select(F.struct("*").alias("row"), found.alias("found")).select(row.alias("row")).select("row.*")
+        rows = documents.select(F.struct("*").alias("row"), found.alias("found"))
+        return unpacked(rows, **{name: F.col(f"found.{name}") for name in ("lang_pred", "score", "ambiguous")})
 
 
 def _grams(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
@@ -154,12 +154,10 @@ def _profiles(numbered: DataFrame, n_languages: int) -> np.ndarray:
     """Return each slot's log-frequency in each language, less its mean over the languages."""
 
     def counters_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        bases = batch["lang"].to_numpy() * _SLOTS
-        for texts in chunks(batch["text"]):
-            for touched, offsets, slots in _grams(texts, CHUNK_BYTES // 8):
-                base = np.repeat(bases[touched], np.diff(offsets))
-                yield from (base + part for part in slots)
-            bases = bases[len(texts) :]
+        for rows in row_chunks([batch], "text"):
+            for touched, offsets, slots in _grams(rows["text"], CHUNK_BYTES // 8):
+                first_counters = np.repeat(rows["lang"].to_numpy()[touched] * _SLOTS, np.diff(offsets))
+                yield from (first_counters + part for part in slots)
 
     counts = count_into(numbered, counters_of, n_languages * _SLOTS).reshape(n_languages, _SLOTS).astype(np.float32)
     frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

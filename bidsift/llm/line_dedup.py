@@ -14,8 +14,11 @@ One earlier match settles a line. So each line first tries its likeliest partner
 unsettled meet all their candidates: a large family of similar lines is never expanded into its pairs.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from bidsift.errors import InputError
 from bidsift.functions.sql import named, with_columns
 from bidsift.llm.fitting import count_into
-from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed
+from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed, unpacked
 from bidsift.llm.text import (
     Sets,
     chunks,
@@ -38,7 +41,6 @@ from bidsift.llm.text import (
     owners_of,
     pack,
     row_chunks,
-    scramble,
     set_hashes,
     struct_array,
     to_sets,
@@ -53,6 +55,7 @@ BUCKET_POSTINGS = 250_000
 _POSTING = np.dtype([("token", "u4"), ("size", "i4"), ("position", "i4"), ("set_id", "i8"), ("bitmap", "i8")])
 _POSTINGS = "token long, size int, position int, set_id long, bitmap long"
 _LINES = "doc_id long, row_key binary, line_no int, set_id long, set_check long, line string"
+_FINGERPRINT = ("set_id", "set_check")
 
 # A token that is posted more often than this by one batch, or in all, is hot. Its postings skip the
 # screening and are left to the join, which Spark can split.
@@ -62,39 +65,90 @@ _HOT_IN_ALL = 8192
 _BUCKET_SLACK = 4
 
 
-def drop_similar_lines(
-    documents: DataFrame,
-    min_percent: int = 80,
-    rarity_counters: int = RARITY_COUNTERS,
-    bucket_postings: int = BUCKET_POSTINGS,
-) -> DataFrame:
+@dataclass(frozen=True)
+class LineIndex:
+    """The lines of a corpus, ready to be joined with each other.
+
+    A `place` is a struct with a line's `doc_id` and `line_no`, and places are in corpus order. Lines with
+    equal token sets form a class, for which its first line stands. `lines` has the fingerprint of every
+    line with tokens, `classes` those with copies or candidates, `ranked` numbers those with candidates,
+    and `postings` are theirs.
+    """
+
+    min_percent: int
+    lines: DataFrame
+    classes: DataFrame
+    ranked: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def build(
+        cls,
+        documents: DataFrame,
+        min_percent: int = 80,
+        rarity_counters: int = RARITY_COUNTERS,
+        bucket_postings: int = BUCKET_POSTINGS,
+    ) -> LineIndex:
+        """Index the lines for a Jaccard similarity of at least `min_percent`.
+
+        Tokens share `rarity_counters` counters. The join is exact for any number of them, but more give
+        a better order and so fewer candidates. A task screens about `bucket_postings` postings at a time.
+        """
+        if not 0 < min_percent <= 100:
+            raise InputError("min_percent must be from 1 to 100")
+        postings = checkpoint(_screened_postings(documents, min_percent, rarity_counters, bucket_postings))
+        lines = checkpoint(_lines(keyed(documents, "doc_id", "text"), postings))
+
+        summary = named(first="min(place)", n_copies="count(*)", line="min(line)")
+        classes = checkpoint(lines.groupBy(*_FINGERPRINT).agg(*summary).where("n_copies > 1 OR line IS NOT NULL"))
+        ranked = number_rows(classes.where("line IS NOT NULL"), ["first"], "rank")
+        numbered = postings.join(ranked.select("set_id", "rank"), "set_id").drop("set_id")
+        return cls(min_percent, lines, classes, ranked, checkpoint(numbered))
+
+    def copies(self) -> DataFrame:
+        """Return the `place` of every line that is not the first of its class, with that `match` and `similarity` 1."""
+        firsts = Lookup.measure(self.classes.where("n_copies > 1").select(*_FINGERPRINT, "first"), *_FINGERPRINT)
+        later = attach_by_row(self.lines.drop("line"), firsts).where("place > first")
+        return later.selectExpr("place", "first AS match", "1D AS similarity")
+
+    def links(self) -> DataFrame:
+        """Return every pair of similar classes as the later `place`, the earlier `match` and their `similarity`."""
+        return self._links_of(self.postings)
+
+    def earlier_matches(self) -> DataFrame:
+        """Return just one of the `links` of each class that has any, without listing them all."""
+        earliest = named(bitmap="min_by(bitmap, rank)", rank="min(rank)")
+        heads = self.postings.groupBy("token", "size", "position").agg(*earliest)
+        closest = named(earlier="min_by(earlier, shiftleft(least(unshared, 32767L), 48) + earlier)")
+        likeliest = _candidates(self.postings, heads, self.min_percent).groupBy("later").agg(*closest)
+        settled = checkpoint(_verified(likeliest, self.ranked, self.min_percent))
+
+        rest = self._links_of(self.postings.join(settled.selectExpr("later AS rank"), "rank", "anti"))
+        chosen = rest.groupBy("place").agg(*named(match="min(match)", similarity="min_by(similarity, match)"))
+        return settled.drop("later").unionByName(chosen)
+
+    def _links_of(self, probes: DataFrame) -> DataFrame:
+        pairs = _candidates(probes, self.postings, self.min_percent).select("later", "earlier").distinct()
+        return _verified(pairs, self.ranked, self.min_percent).drop("later")
+
+
+def drop_similar_lines(documents: DataFrame, min_percent: int = 80, **sizes: int) -> DataFrame:
     """Remove from `text` each line that is at least `min_percent` similar to an earlier line.
 
     Lines end at line feeds and are ordered by document id, then by `line_no` from 0; a line that goes
     still counts as earlier. Adds `removed`, which names for each removed line one earlier match and
     their similarity. Lines without tokens stay, a null text stays null, and repeated rows are one
-    document and get the same answer.
-
-    Tokens share `rarity_counters` counters. The result is exact for any number of them, but more give
-    a better order and so fewer candidates. A task screens about `bucket_postings` postings at a time.
+    document and get the same answer. `sizes` go to `LineIndex.build`.
     """
-    if not 0 < min_percent <= 100:
-        raise InputError("min_percent must be from 1 to 100")
-    rows = keyed(documents, "doc_id", "text")
-    postings = checkpoint(_screened_postings(documents, min_percent, rarity_counters, bucket_postings))
-    lines = checkpoint(_lines(rows, postings))
-
-    sets = lines.groupBy("set_id", "set_check").agg(*named(first="min(place)", n_copies="count(*)", line="min(line)"))
-    sets = checkpoint(sets.where("n_copies > 1 OR line IS NOT NULL"))
-    ranked = number_rows(sets.where("line IS NOT NULL"), ["first"], "rank")
-    matches = _earlier_matches(postings, ranked, min_percent)
-
-    firsts = Lookup.measure(sets.where("n_copies > 1").select("set_id", "set_check", "first"), "set_id", "set_check")
-    copies = attach_by_row(lines.drop("line"), firsts).where("place > first")
-    removals = matches.unionByName(copies.selectExpr("place", "first AS match", "1D AS similarity"))
+    index = LineIndex.build(documents, min_percent, **sizes)
+    removals = index.earlier_matches().unionByName(index.copies())
     removal = "struct(place.line_no, match.doc_id AS match_doc_id, match.line_no AS match_line_no, similarity)"
     by_row = removals.groupBy("place.row_key").agg(*named(removed=f"sort_array(collect_set({removal}))"))
-    return _without_lines(attach_by_row(rows.select("row_key", "row"), Lookup.stage(by_row, "row_key")))
+    rows = attach_by_row(keyed(documents), Lookup.stage(by_row, "row_key"))
+
+    is_cut, text = F.col("removed").isNotNull(), F.col("row.text")
+    cut = F.arrow_udf(_cut_lines, "string")(F.when(is_cut, text), "removed.line_no")
+    return unpacked(rows, text=F.when(is_cut, cut).otherwise(text), removed=F.expr("coalesce(removed, array())"))
 
 
 def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
@@ -106,13 +160,6 @@ def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
     return pa.array(cut, pa.binary()).view(pa.string())
 
 
-def _without_lines(rows: DataFrame) -> DataFrame:
-    is_cut = F.col("removed").isNotNull()
-    cut = F.arrow_udf(_cut_lines, "string")(F.when(is_cut, F.col("row.text")), "removed.line_no")
-    row = F.col("row").withField("text", F.when(is_cut, cut).otherwise(F.col("row.text")))
-    return rows.select(row.withField("removed", F.expr("coalesce(removed, array())")).alias("row")).select("row.*")
-
-
 def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the hashes of all tokens, the offsets of the lines among them, and those of the texts among the lines."""
     data, offsets = pack(pc.ascii_lower(texts))
@@ -250,7 +297,8 @@ def _with_candidates(postings: np.ndarray, min_percent: int) -> np.ndarray:
     while len(one := one[one + step < stops[one]]):
         other, step = one + step, step + 1
         tail_gap = np.abs(sizes[one] - positions[one] - sizes[other] + positions[other])
-        unshared = positions[one] + positions[other] + np.maximum(tail_gap, np.bitwise_count(bitmaps[one] ^ bitmaps[other]))
+        odd_bits = np.bitwise_count(bitmaps[one] ^ bitmaps[other])
+        unshared = positions[one] + positions[other] + np.maximum(tail_gap, odd_bits)
         close = np.flatnonzero((100 + min_percent) * unshared <= (100 - min_percent) * (sizes[one] + sizes[other]))
         close = close[set_ids[one[close]] != set_ids[other[close]]]
         kept[one[close]] = kept[other[close]] = True
@@ -283,20 +331,6 @@ def _lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
     return with_columns(attach_by_row(lines, posted), line="if(is_posted, line, NULL)").drop("is_posted")
 
 
-def _earlier_matches(postings: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:
-    """Return the first `place` of each set that resembles an earlier one, with that `match` and their similarity."""
-    index = checkpoint(postings.join(ranked.select("set_id", "rank"), "set_id").drop("set_id"))
-    heads = index.groupBy("token", "size", "position").agg(*named(bitmap="min_by(bitmap, rank)", rank="min(rank)"))
-    likeliest = _candidates(index, heads, min_percent).groupBy("later")
-    likeliest = likeliest.agg(*named(earlier="min_by(earlier, shiftleft(least(unshared, 32767L), 48) + earlier)"))
-    settled = checkpoint(_verified(likeliest, ranked, min_percent))
-
-    unsettled = index.join(settled.selectExpr("later AS rank"), "rank", "anti")
-    rest = _verified(_candidates(unsettled, index, min_percent).select("later", "earlier").distinct(), ranked, min_percent)
-    earliest = rest.groupBy("place").agg(*named(match="min(match)", similarity="min_by(similarity, match)"))
-    return settled.drop("later").unionByName(earliest)
-
-
 def _candidates(probes: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
     """Pair postings with those of earlier lines under the length, positional and bitmap filters.
 

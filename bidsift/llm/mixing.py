@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bidsift.errors import InputError
 from bidsift.functions.sql import json_literal, literal_table, named, with_columns
-from bidsift.llm.rows import keep_once, keyed
+from bidsift.llm.rows import keep_once, keyed, unpacked
 from bidsift.llm.spans import let
 from bidsift.operators.ranking import running_sums
 from bidsift.sources.storage import checkpoint
@@ -92,7 +92,8 @@ class Mix:
         columns = named(source="CAST(source AS STRING)", size=size, serial="monotonically_increasing_id()")
         sized = checkpoint(keyed(documents, "doc_id", "source", "text").select("doc_id", "row_key", *columns))
 
-        totals = sized.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
+        in_order = sized.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source"))
+        totals = in_order.limit(MAX_SOURCES + 1).collect()
         if len(totals) > MAX_SOURCES:
             raise InputError(f"Expected at most {MAX_SOURCES:,} sources")
         names, sizes = [row[0] for row in totals], [row[1] for row in totals]
@@ -126,20 +127,20 @@ class Mix:
     def shuffled(self) -> DataFrame:
         """Return every copy with its document's columns, `epoch` and `shard`.
 
-        A shard lies in one partition, in random order, so writing by `shard` gives files ready for training.
+        Each shard is one partition in random order, so writing the rows gives files ready for training.
         """
         distinct = keep_once(keyed(self.documents), self.rows.selectExpr("row_key", "true AS kept"))
         copies = distinct.join(checkpoint(self.placements().drop("serial")).hint("shuffle_hash"), "row_key")
         order = F.xxhash64(F.lit(self.settings.seed), "row_key", "epoch")
-        mixed = copies.repartition(self.n_shards, "shard").sortWithinPartitions("shard", order)
-        row = F.col("row").withField("epoch", F.col("epoch")).withField("shard", F.col("shard"))
-        return mixed.select(row.alias("row")).select("row.*")
+        mixed = copies.repartitionById(self.n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", order)
+        return unpacked(mixed, epoch=F.col("epoch"), shard=F.col("shard"))
 
 
 def _on_tape(rows: DataFrame, seed: int) -> DataFrame:
     """Add the place of each document's `middle` word on its source's tape, and its `copies` before the cut."""
     ordered = with_columns(rows, lot=f"xxhash64({seed}L, row_key)")
-    laid = with_columns(running_sums(ordered, ["source_no"], ["lot", "serial"], stop="size"), middle="stop - (size + 1) div 2")
+    summed = running_sums(ordered, ["source_no"], ["lot", "serial"], stop="size")
+    laid = with_columns(summed, middle="stop - (size + 1) div 2")
     copies = "if(size > 0 AND target > middle, ceil((target - middle) / source_size), 0L)"
     return laid.select(*rows.columns, "middle", *named(copies=copies))
 

@@ -71,7 +71,9 @@ class MinHash:
         """Return the 64-bit hashes of each text's distinct shingles."""
         data, offsets = pack(pc.ascii_lower(texts))
         starts, lengths = find_words(data)
-        words, first_words = np.append(hash_words(data, starts, lengths), np.uint64(0)), np.searchsorted(starts, offsets)
+        # The last entry stands in for the words that a short text lacks.
+        words = np.append(hash_words(data, starts, lengths), np.uint64(0))
+        first_words = np.searchsorted(starts, offsets)
 
         n_words = np.diff(first_words)
         n_shingles = np.maximum(n_words - self.shingle_words + 1, np.minimum(n_words, 1))

@@ -96,8 +96,9 @@ class PiiClassifier:
         """
         table = ", ".join(f"array({', '.join(map(double, self.weights[finder.name]))})" for finder in self.finders)
         inputs = "concat(array(1), transform(c.votes, v -> int(v > 0)), transform(c.votes, v -> int(v < 0)), c.traits)"
-        margin = f"aggregate(zip_with({inputs}, array({table})[c.finder], (x, w) -> x * w), 0D, (sum, term) -> sum + term)"
-        fields = f"c.start, c.finder, c.end, c.is_base, array_max(c.votes) > 0 AS is_backed, 1 / (1 + exp(-{margin})) AS score"
+        terms = f"zip_with({inputs}, array({table})[c.finder], (x, weight) -> x * weight)"
+        score = f"1 / (1 + exp(-aggregate({terms}, 0D, (margin, term) -> margin + term)))"
+        fields = f"c.start, c.finder, c.end, c.is_base, array_max(c.votes) > 0 AS is_backed, {score} AS score"
         scored = f"transform({_candidates(self.finders)}, c -> struct({fields}))"
         accepted = f"sort_array(filter({scored}, s -> s.is_base OR s.is_backed AND s.score > {double(min_score)}))"
         kinds = ", ".join(f"'{finder.kind}'" for finder in self.finders)
@@ -125,7 +126,8 @@ def _candidates(finders: Sequence[Finder]) -> str:
     found = []
     for index, finder in enumerate(finders):
         votes = f"array({finder.regex_vote}, {finder.gazetteer_vote}, {finder.context_vote})"
-        fields = f"{index} AS finder, c.start, c.end, {finder.base} AS is_base, {votes} AS votes, array({traits}) AS traits"
+        verdicts = f"{finder.base} AS is_base, {votes} AS votes, array({traits}) AS traits"
+        fields = f"{index} AS finder, c.start, c.end, {verdicts}"
         found.append(f"if({finder.hint}, transform({_matches(finder.pattern)}, c -> struct({fields})), array())")
     return f"""coalesce({let("has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(found)})")}, array())"""
 

@@ -201,7 +201,10 @@ FINDERS = (
         name="full name",
         kind="name",
         hint="true",
-        pattern=r"[A-ZÀ-Þ](?<!\p{L}.)(?<!\p{L}-.)(?!(?<=[DM])(?:r|rs|s|ear) )\p{Ll}++(?: (?:\p{Lu}\. )?\p{Lu}\p{Ll}++){1,2}+",
+        pattern=(
+            r"[A-ZÀ-Þ](?<!\p{L}.)(?<!\p{L}-.)(?!(?<=[DM])(?:r|rs|s|ear) )\p{Ll}++"
+            r"(?: (?:\p{Lu}\. )?\p{Lu}\p{Ll}++){1,2}+"
+        ),
         regex_vote=_vote(_is(r" \p{Lu}\. "), _is(r"(?:^| )(\S++) \1(?: |$)")),
         gazetteer_vote=_yes_or_no(_is(f"(?:^| ){_any_of(_GIVEN_NAMES)} ")),
         context_vote=_context(

@@ -77,7 +77,8 @@ def _text_features(texts: pa.Array) -> pa.Array:
     )
     n_lines = np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")), offsets))
     per_word = np.column_stack(word_counts) / np.maximum(n_words, 1)[:, None]
-    return matrix_array(np.column_stack([class_shares[:, :-1], per_word, np.log1p(n_words), np.log1p(n_words / n_lines)]))
+    sizes = np.log1p([n_words, n_words / n_lines]).T
+    return matrix_array(np.hstack([class_shares[:, :-1], per_word, sizes]))
 
 
 def features() -> Column:

@@ -27,6 +27,14 @@ def keyed(table: DataFrame, *columns: str, text: str = "text") -> DataFrame:
     return table.select(*columns, key.alias("row_key"), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
+    """Return the columns in `row`, with one more for each keyword, or in place of the one of its name."""
+    row = F.col("row")
+    for name, column in added.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def keep_once(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return one of the keyed rows for each key that has a verdict with `kept`. Every row needs a verdict.
 

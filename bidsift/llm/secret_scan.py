@@ -56,7 +56,9 @@ _VALUES = {name: {symbol: value for value, symbol in enumerate("".join(parts))}
 _STEPS_PER_DECADE = 20
 _LEAST_P = 1e-20
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "is_base": pa.bool_(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "is_base": pa.bool_(), "score": pa.float64()}
+)
 _TESTED = pa.struct({"token": pa.string(), "stratum": pa.string(), "step": pa.int32()})
 
 
@@ -147,10 +149,12 @@ class SecretScanner:
 
         tokens = map_texts(tested, "array<struct<token: string, stratum: string, step: int>>")
         tests = documents.select(tokens.alias("tokens")).select(F.inline("tokens"))
+        counted = tests.groupBy("stratum", "step").agg(F.count_distinct(F.xxhash64("token")))
         histograms = defaultdict(dict)
-        for stratum, step, count in tests.groupBy("stratum", "step").agg(F.count_distinct(F.xxhash64("token"))).collect():
+        for stratum, step, count in counted.collect():
             histograms[stratum][10 ** (-step / _STEPS_PER_DECADE)] = count
-        return cls({stratum: largest_discovery(counts, rate) for stratum, counts in histograms.items()}, min_length, rate)
+        cutoffs = {stratum: largest_discovery(counts, rate) for stratum, counts in histograms.items()}
+        return cls(cutoffs, min_length, rate)
 
     def scan(self, documents: DataFrame) -> DataFrame:
         """Add `spans` to each row: the base matches, and the random tokens that none of those contains.

@@ -36,7 +36,8 @@ def redact(scanned: DataFrame) -> DataFrame:
     pieces = f"transform(spans, (span, i) -> if(span.start < {covered}, '', concat({gap}, '[', span.kind, ']')))"
     tail = "slice(chars, array_max(reach) + 1, size(chars))"
     joined = let("reach", running("spans.end", "greatest"), f"array_join(concat({pieces}, {tail}), '')")
-    return scanned.withColumn("text", F.expr(f"""if(size(spans) > 0, {let("chars", "split(text, '')", joined)}, text)"""))
+    redacted = let("chars", "split(text, '')", joined)
+    return scanned.withColumn("text", F.expr(f"if(size(spans) > 0, {redacted}, text)"))
 
 
 def summary(kinds: Sequence[str]) -> list[Column]:

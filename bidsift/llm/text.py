@@ -1,6 +1,6 @@
 """Array helpers with which tasks cut a batch of texts into words, without a Python call per word."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +31,7 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def row_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def row_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches of rows where `chunks` cuts one of their columns."""
     for batch in batches:
         start = 0
@@ -41,13 +41,13 @@ def row_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Re
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, max_bytes: int = CHUNK_BYTES) -> Column:
-    """Return the column that a function of text chunks computes from the column `text`."""
+    """Return the column that a function of text chunks computes from `text`. Malformed bytes read as U+FFFD."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts, max_bytes)])
 
     # The mark keeps the optimizer from copying the call into later filters.
-    return F.arrow_udf(apply, data_type).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(apply, data_type).asNondeterministic()(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 class Packed(NamedTuple):

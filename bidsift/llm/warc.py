@@ -106,10 +106,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Return the records to write. A revisit has no `payload`, and a page too small for one no `payload_key`."""
     rows = pages.selectExpr(
-        "CAST(page_id AS LONG) AS page_id", "CAST(url AS STRING) AS url", "CAST(coalesce(html, '') AS BINARY) AS payload"
+        "CAST(page_id AS LONG) AS page_id",
+        "CAST(url AS STRING) AS url",
+        "CAST(coalesce(html, '') AS BINARY) AS payload",
     )
     # Payloads are told apart by SHA-256, since collisions of the SHA-1 in the headers can be made at will.
-    measures = {"payload_key": "unhex(sha2(payload, 256))", "sha1": "unhex(sha1(payload))", "n_bytes": "length(payload)"}
+    measures = {
+        "payload_key": "unhex(sha2(payload, 256))",
+        "sha1": "unhex(sha1(payload))",
+        "n_bytes": "length(payload)",
+    }
     large = keyed(rows.where(f"length(payload) >= {min_revisit_bytes}"), *rows.columns, text="payload").drop("row")
     listed = checkpoint(with_columns(large, **measures, serial="monotonically_increasing_id()").drop("payload"))
 

@@ -71,7 +71,7 @@ def test_repetitive_short_and_odd_items_in_any_shards_and_blocks(spark, sizes):
     rows = [(id_, babble(draw.randint(0, 40))) for id_ in range(80)] + [(99, "a " * 150_000), *ODD_ROWS]
 
     found = find_overlaps(documents(spark, rows), frame(spark, items, ITEMS), window_words=6, **sizes)
-    actual = Counter((*row[:3], tuple(row[3])) for row in found.select("doc_id", "n_words", "n_hit", "item_ids").collect())
+    actual = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found.collect())
     assert actual == Counter(by_brute_force(rows, items, width=6))
 
 

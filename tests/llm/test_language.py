@@ -32,11 +32,13 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
 
 def test_held_out_labels_change_no_prediction(spark, tmp_path):
     draw = random.Random(13)
-    table = documents(spark, [(id_, prose(draw, 9, LANGUAGES[f"l{id_ % 2}"]), f"l{id_ % 2}") for id_ in range(40)], "lang string")
+    records = [(id_, prose(draw, 9, LANGUAGES[f"l{id_ % 2}"]), f"l{id_ % 2}") for id_ in range(40)]
+    table = documents(spark, records, "lang string")
     spoilt = table.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'wrong', lang) AS lang")
     for name, rows in {"plain": table, "spoilt": spoilt}.items():
         rows.coalesce(1).write.parquet(f"{tmp_path}/{name}/documents.parquet")
-    assert queries.languages(spark, f"{tmp_path}/plain").collect() == queries.languages(spark, f"{tmp_path}/spoilt").collect()
+    one, other = (queries.languages(spark, f"{tmp_path}/{name}").collect() for name in ("plain", "spoilt"))
+    assert one == other
 
 
 def test_many_languages_are_told_apart_and_mixtures_are_flagged(spark, model):

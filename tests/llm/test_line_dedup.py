@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from bidsift.llm import line_dedup, queries
-from bidsift.llm.line_dedup import drop_similar_lines
+from bidsift.llm.line_dedup import LineIndex, drop_similar_lines
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -87,5 +88,13 @@ def test_hot_tokens_and_overfull_buckets_take_the_exact_way_round(cramped_spark,
     assert Counter(row[:2] for row in rows) == by_brute_force(corpus())
 
 
+def test_the_index_lists_every_link_between_different_lines(spark):
+    draw = random.Random(20)
+    sets = sorted({frozenset(draw.sample("abcdefghijkl", draw.randint(4, 11))) for _ in range(120)}, key=sorted)
+    index = LineIndex.build(documents(spark, enumerate(map(" ".join, sets))), rarity_counters=64)
+    expected = [pair for pair in combinations(range(len(sets)), 2) if is_similar(*map(sets.__getitem__, pair), 80)]
+    assert sorted(index.links().select("match.doc_id", "place.doc_id").collect()) == expected
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert drop_similar_lines(documents(spark, []), rarity_counters=64).collect() == []

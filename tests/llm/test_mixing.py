@@ -10,7 +10,15 @@ from pytest import approx
 
 from bidsift.llm import queries
 from bidsift.llm.mixing import Mix, MixSettings, deal_blocks, share_out
-from tests.llm.corpus import ODD_ROWS, documents, keeps_clashing_columns, prose, table_rows, tokens, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    table_rows,
+    tokens,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 SMALL_SHARDS = MixSettings(block_words=100, shard_blocks=8)
@@ -78,7 +86,8 @@ def test_the_mix_holds_the_planned_copies_and_does_not_depend_on_partitions(spar
 @pytest.mark.parametrize("quotas, n_shards", [([7, 0, 1, 30], 5), ([3], 1), ([2, 1], 7), ([], 1)])
 def test_every_block_goes_to_one_shard_and_shards_are_level(spark, quotas, n_shards):
     dealt = deal_blocks(spark, quotas, n_shards, seed=1).collect()
-    assert sorted(row[:2] for row in dealt) == [(source, block) for source, n in enumerate(quotas) for block in range(n)]
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt) == blocks
     sizes = [sum(row.shard == shard for row in dealt) for shard in range(n_shards)]
     assert max(sizes) - min(sizes) <= 1
 

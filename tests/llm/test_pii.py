@@ -45,7 +45,12 @@ RULES = [
 
 
 def base_spans(text):
-    found = [(kind, *m.span()) for kind, pattern, passes in RULES for m in re.finditer(pattern, text or "") if passes(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, passes in RULES
+        for match in re.finditer(pattern, text or "")
+        if passes(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

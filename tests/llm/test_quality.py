@@ -39,13 +39,16 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     folder = data_dir("sf0.001")
     spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(queries.quality_scores(spark, folder).collect())
+    spoilt = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", flipped)
+    spoilt.write.parquet(f"{tmp_path}/labels.parquet")
+    one, other = (sorted(queries.quality_scores(spark, path).collect()) for path in (folder, str(tmp_path)))
+    assert one == other
 
 
 def test_unlabelled_junk_goes_even_behind_a_clean_start(spark, labels):
     spoilt = f"{prose(random.Random(16), 2_000)} {'KALO!! ' * 150_000}"
-    kept = drop_low_quality(with_clashing_columns(documents(spark, [*corpus(), (200, spoilt), *ODD_ROWS])), labels).collect()
+    table = with_clashing_columns(documents(spark, [*corpus(), (200, spoilt), *ODD_ROWS]))
+    kept = drop_low_quality(table, labels).collect()
     assert {row.doc_id for row in kept} & set(range(201)) == {id_ for id_ in range(160) if id_ % 4}
     assert keeps_clashing_columns(kept)
 

@@ -52,12 +52,13 @@ def test_the_query_reads_every_page_back(spark, sample_dir):
 @pytest.mark.parametrize("session, min_bytes, empty_refers_to", [("spark", 0, 7), ("cramped_spark", 1, None)])
 def test_odd_pages_and_revisits_survive_the_round_trip(request, tmp_path, session, min_bytes, empty_refers_to):
     spark, folder = request.getfixturevalue(session), tmp_path / "my 100% archives"
-    assert write_archives(with_clashing_columns(frame(spark, ODD_PAGES, PAGES)), str(folder), min_bytes) == len(ODD_PAGES)
+    pages = with_clashing_columns(frame(spark, ODD_PAGES, PAGES))
+    assert write_archives(pages, str(folder), min_bytes) == len(ODD_PAGES)
     records = read_archives(spark, str(folder), range_bytes=50_000)
 
     targets = [3, None, 3, 3, None, empty_refers_to, None, None]
-    resolved = resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert Counter(map(tuple, resolved.collect())) == Counter(
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert Counter(map(tuple, resolve_revisits(records).select(columns).collect())) == Counter(
         (id_, len((html or "").encode()), digest(html), "revisit" if target else "response", target)
         for (id_, _, html), target in zip(ODD_PAGES, targets)
     )
