@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _PAGE_CELLS = 2**12
-_PAGES = "page int, cells binary"
+_PAGES = "page int, dtype string, cells binary"
 
 Adder = Callable[[Iterable[pa.RecordBatch], np.ndarray], None]
 
@@ -22,17 +22,23 @@ def sum_arrays(rows: DataFrame, add: Adder, size: int, dtype: type = np.float64)
 
     def add_pages(batches: Iterable[pa.RecordBatch], sums: np.ndarray) -> None:
         for batch in batches:
-            for page, cells in zip(batch["page"].to_pylist(), batch["cells"]):
-                sums[page * _PAGE_CELLS : (page + 1) * _PAGE_CELLS] += np.frombuffer(cells.as_buffer(), dtype)
+            for page, stored, cells in zip(batch["page"].to_pylist(), batch["dtype"].to_pylist(), batch["cells"]):
+                sums[page * _PAGE_CELLS : (page + 1) * _PAGE_CELLS] += np.frombuffer(cells.as_buffer(), stored)
 
     def paged(batches: Iterator[pa.RecordBatch], adder: Adder) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size, dtype)
         adder(batches, sums)
         pages = (sums[page * _PAGE_CELLS : (page + 1) * _PAGE_CELLS] for page in range(n_pages))
-        used = {page: cells.tobytes() for page, cells in enumerate(pages) if cells.any()}
-        yield pa.record_batch({"page": pa.array(used, pa.int32()), "cells": pa.array(used.values(), pa.binary())})
+        if used := [(page, _narrowed(cells)) for page, cells in enumerate(pages) if cells.any()]:
+            numbers, dtypes, contents = zip(*((page, cells.dtype.str, cells.tobytes()) for page, cells in used))
+            yield pa.record_batch({"page": pa.array(numbers, pa.int32()), "dtype": dtypes, "cells": contents})
 
     by_page = rows.mapInArrow(partial(paged, adder=add), _PAGES).repartition("page")
     totals = np.zeros(size, dtype)
     add_pages(by_page.mapInArrow(partial(paged, adder=add_pages), _PAGES).toArrow().to_batches(), totals)
     return totals
+
+
+def _narrowed(cells: np.ndarray) -> np.ndarray:
+    """Let whole numbers travel in the smallest signed type that holds them."""
+    return cells.astype(np.min_scalar_type(-1 - np.abs(cells).max())) if cells.dtype.kind == "i" else cells
