@@ -7,7 +7,7 @@ any earlier line of the corpus reaches the Jaccard threshold with it.
 2. Prefix filter: similar lines share one of their first few tokens, so only those are posted.
 3. Length and positional filters, sharpened by a parity bitmap of the tokens that follow (Sandes,
    Teodoro and Melo, 2020), screen the lists of postings. Most lines have no partner and end here.
-4. Lines with equal sets become one, the rest are joined by token under the same filters, and the
+4. Identical lines become one, the rest are joined by token under the same filters, and the
    Jaccard similarity is verified on the tokens themselves.
 
 One earlier match settles a line. So each line first tries its likeliest partner, and only those still
@@ -16,10 +16,12 @@ unsettled meet all their candidates: a large family of similar lines is never ex
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +34,7 @@ from bidsift.errors import InputError
 from bidsift.functions.sql import named, with_columns
 from bidsift.llm.fitting import count_into
 from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed, unpacked
-from bidsift.llm.text import (
-    Sets,
-    chunks,
-    count_up,
-    find_words,
-    hash_words,
-    owners_of,
-    pack,
-    row_chunks,
-    set_hashes,
-    struct_array,
-    to_sets,
-)
+from bidsift.llm.text import chunks, count_up, find_words, hash_words, pack, row_chunks, struct_array, to_sets
 from bidsift.operators.lookup import Lookup
 from bidsift.operators.ranking import number_rows
 from bidsift.sources.storage import checkpoint
@@ -52,10 +42,10 @@ from bidsift.sources.storage import checkpoint
 RARITY_COUNTERS = 2**21
 BUCKET_POSTINGS = 250_000
 
-_POSTING = np.dtype([("token", "u4"), ("size", "i4"), ("position", "i4"), ("set_id", "i8"), ("bitmap", "i8")])
-_POSTINGS = "token long, size int, position int, set_id long, bitmap long"
-_LINES = "doc_id long, row_key binary, line_no int, set_id long, set_check long, line string"
-_FINGERPRINT = ("set_id", "set_check")
+_POSTING = np.dtype([("token", "u4"), ("size", "i4"), ("position", "i4"), ("line_id", "i8"), ("bitmap", "i8")])
+_POSTINGS = "token long, size int, position int, line_id long, bitmap long"
+_LINES = "doc_id long, row_key binary, line_no int, line_id long, line_check long, line string"
+_FINGERPRINT = ("line_id", "line_check")
 
 # A token that is posted more often than this by one batch, or in all, is hot. Its postings skip the
 # screening and are left to the join, which Spark can split.
@@ -69,8 +59,8 @@ _BUCKET_SLACK = 4
 class LineIndex:
     """The lines of a corpus, ready to be joined with each other.
 
-    A `place` is a struct with a line's `doc_id` and `line_no`, and places are in corpus order. Lines with
-    equal token sets form a class, for which its first line stands. `lines` has the fingerprint of every
+    A `place` is a struct with a line's `doc_id` and `line_no`, and places are in corpus order. Identical
+    lines form a class, for which its first line stands. `lines` has the fingerprint of every
     line with tokens, `classes` those with copies or candidates, `ranked` numbers those with candidates,
     and `postings` are theirs.
     """
@@ -102,7 +92,7 @@ class LineIndex:
         summary = named(first="min(place)", n_copies="count(*)", line="min(line)")
         classes = checkpoint(lines.groupBy(*_FINGERPRINT).agg(*summary).where("n_copies > 1 OR line IS NOT NULL"))
         ranked = number_rows(classes.where("line IS NOT NULL"), ["first"], "rank")
-        numbered = postings.join(ranked.select("set_id", "rank"), "set_id").drop("set_id")
+        numbered = postings.join(ranked.select("line_id", "rank"), "line_id").drop("line_id")
         return cls(min_percent, lines, classes, ranked, checkpoint(numbered))
 
     def copies(self) -> DataFrame:
@@ -160,13 +150,22 @@ def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
     return pa.array(cut, pa.binary()).view(pa.string())
 
 
-def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the hashes of all tokens, the offsets of the lines among them, and those of the texts among the lines."""
-    data, offsets = pack(pc.ascii_lower(texts))
+def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all tokens, and the offsets of the lines among them."""
+    data = pack(pc.ascii_lower(texts)).data
     starts, lengths = find_words(data)
     line_starts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
-    tokens = hash_words(data, starts, lengths)
-    return tokens, np.searchsorted(starts, line_starts), np.searchsorted(line_starts, offsets)
+    return hash_words(data, starts, lengths), np.searchsorted(starts, line_starts)
+
+
+def _split_lines(texts: pa.Array) -> list[list[bytes]]:
+    return [(text or b"").split(b"\n") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _fingerprints(lines: Iterable[bytes]) -> np.ndarray:
+    """Return the two halves of each line's 128-bit hash. Postings carry only the first, as `line_id`."""
+    digests = b"".join([hashlib.blake2b(line, digest_size=16).digest() for line in lines])
+    return np.frombuffer(digests, "<i8").reshape(-1, 2).T.copy()
 
 
 def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -197,10 +196,9 @@ def _screened_postings(documents: DataFrame, min_percent: int, n_counters: int,
 
 def _prefix_postings(texts: pa.Array, rarity: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the tokens in the prefixes of all lines, and a posting for each."""
-    tokens, line_offsets, _ = _line_tokens(texts)
+    tokens, line_offsets = _line_tokens(texts)
     ranks = rarity[_scaled(tokens, len(rarity))].astype(np.uint64) << np.uint64(56) | tokens >> np.uint64(8)
     ordered, offsets = to_sets(ranks, line_offsets)
-    tokens = ordered << np.uint64(8)
     parities = np.bitwise_xor.accumulate(np.uint64(1) << (ordered & np.uint64(63)))
 
     sizes = np.diff(offsets)
@@ -210,9 +208,9 @@ def _prefix_postings(texts: pa.Array, rarity: np.ndarray, min_percent: int) -> t
 
     postings = np.empty(len(places), _POSTING)
     postings["token"], postings["size"], postings["position"] = ordered[places], sizes[lines], positions
-    postings["set_id"] = set_hashes(Sets(tokens, offsets))[lines]
+    postings["line_id"] = _fingerprints(chain.from_iterable(_split_lines(texts)))[0][lines]
     postings["bitmap"] = (parities[offsets[lines + 1] - 1] ^ parities[places]).view(np.int64)
-    return tokens[places], postings
+    return ordered[places] << np.uint64(8), postings
 
 
 def _post(
@@ -229,14 +227,14 @@ def _post(
             continue
         opens_line = postings["position"] == 0
         is_first_copy = np.zeros(np.count_nonzero(opens_line), bool)
-        is_first_copy[np.unique(postings["set_id"][opens_line], return_index=True)[1]] = True
+        is_first_copy[np.unique(postings["line_id"][opens_line], return_index=True)[1]] = True
         kept = np.flatnonzero(is_first_copy[np.cumsum(opens_line) - 1])
         kept = kept[np.argsort(tokens[kept])]
         tokens, postings = tokens[kept], postings.take(kept)
 
         starts, lengths = _runs(tokens)
         buckets, is_hot = _scaled(tokens, n_buckets), np.repeat(lengths > _HOT_IN_BATCH, lengths)
-        yield _parcels(buckets[is_hot], postings.compress(is_hot), salt=int(postings["set_id"].sum()) | 1)
+        yield _parcels(buckets[is_hot], postings.compress(is_hot), salt=int(postings["line_id"].sum()) | 1)
         notices = starts[lengths > _HOT_IN_BATCH]
         postings["size"][notices], is_hot[notices] = 0, False
         yield _parcels(buckets[~is_hot], postings.compress(~is_hot), salt=0)
@@ -284,7 +282,7 @@ def _with_candidates(postings: np.ndarray, min_percent: int) -> np.ndarray:
     keys = postings["token"].astype(np.uint64) << np.uint64(32) | postings["size"].astype(np.uint64)
     order = np.argsort(keys)
     postings, keys = postings.take(order), keys[order]
-    sizes, positions, set_ids = (postings[name].astype(np.int64) for name in ("size", "position", "set_id"))
+    sizes, positions, line_ids = (postings[name].astype(np.int64) for name in ("size", "position", "line_id"))
     bitmaps = postings["bitmap"].astype(np.uint64)
     starts, lengths = _runs(postings["token"])
     kept = np.repeat((lengths > _HOT_IN_ALL) | (sizes[starts] == 0), lengths)
@@ -292,42 +290,39 @@ def _with_candidates(postings: np.ndarray, min_percent: int) -> np.ndarray:
     # A list is in order of size, so the length filter ends each posting's walk. The shorter line of a
     # pair has the shared token in an even shorter prefix.
     stops = np.searchsorted(keys, keys + (sizes * 100 // min_percent - sizes).astype(np.uint64), "right")
-    one = np.flatnonzero(~kept & ((100 + min_percent) * positions <= (100 - min_percent) * sizes))
-    step = 1
-    while len(one := one[one + step < stops[one]]):
-        other, step = one + step, step + 1
-        tail_gap = np.abs(sizes[one] - positions[one] - sizes[other] + positions[other])
-        odd_bits = np.bitwise_count(bitmaps[one] ^ bitmaps[other])
-        unshared = positions[one] + positions[other] + np.maximum(tail_gap, odd_bits)
-        close = np.flatnonzero((100 + min_percent) * unshared <= (100 - min_percent) * (sizes[one] + sizes[other]))
-        close = close[set_ids[one[close]] != set_ids[other[close]]]
-        kept[one[close]] = kept[other[close]] = True
+    slack = (100 - min_percent) * sizes - (100 + min_percent) * positions
+    walking, step, tails = np.flatnonzero(~kept & (slack >= 0)), 1, sizes - positions
+    while len(walking := walking[walking + step < stops[walking]]):
+        allowed = (slack[walking] + slack[step:][walking]) // (100 + min_percent)
+        close = np.flatnonzero(np.bitwise_count(bitmaps[walking] ^ bitmaps[step:][walking]) <= allowed)
+        one, other, step = walking[close], walking[close] + step, step + 1
+        passes = (np.abs(tails[one] - tails[other]) <= allowed[close]) & (line_ids[one] != line_ids[other])
+        kept[one[passes]] = kept[other[passes]] = True
     return postings.compress(kept)
 
 
 def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the lines that have tokens, with two hashes of their sets. The first is the `set_id` of their postings."""
+    """List the lines that have tokens, with their fingerprints."""
     for rows in row_chunks(batches, "text"):
-        tokens, line_offsets, text_offsets = _line_tokens(rows["text"])
-        sets = to_sets(tokens >> np.uint64(8) << np.uint64(8), line_offsets)
-        owners = owners_of(text_offsets)
-        lines = {
+        by_text = _split_lines(rows["text"])
+        lines, n_lines = list(chain.from_iterable(by_text)), list(map(len, by_text))
+        owners = np.repeat(np.arange(len(rows)), n_lines)
+        columns = {
             "doc_id": rows["doc_id"].take(owners),
             "row_key": rows["row_key"].take(owners),
-            "line_no": count_up(np.diff(text_offsets)).astype(np.int32),
-            "set_id": set_hashes(sets),
-            "set_check": set_hashes(sets, 1),
-            "line": pc.split_pattern(rows["text"].fill_null(""), "\n").flatten(),
+            "line_no": count_up(n_lines).astype(np.int32),
+            **dict(zip(_FINGERPRINT, _fingerprints(lines))),
+            "line": pa.array(lines, pa.binary()).view(pa.string()),
         }
-        yield pa.record_batch(lines).filter(np.diff(sets.offsets) > 0)
+        yield pa.record_batch(columns).filter([bool(line.strip()) for line in lines])
 
 
 def _lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
     """List every line with its `place` and fingerprint, and with its text if it still has postings."""
     typed = rows.selectExpr("CAST(doc_id AS LONG) AS doc_id", "row_key", "CAST(text AS STRING) AS text")
     place = f"struct({DOCUMENT_ORDER}, line_no) AS place"
-    lines = typed.mapInArrow(_fingerprint_lines, _LINES).selectExpr(place, "set_id", "set_check", "line")
-    posted = Lookup.stage(postings.select("set_id").distinct().withColumn("is_posted", F.lit(True)), "set_id")
+    lines = typed.mapInArrow(_fingerprint_lines, _LINES).selectExpr(place, "line_id", "line_check", "line")
+    posted = Lookup.stage(postings.select("line_id").distinct().withColumn("is_posted", F.lit(True)), "line_id")
     return with_columns(attach_by_row(lines, posted), line="if(is_posted, line, NULL)").drop("is_posted")
 
 
