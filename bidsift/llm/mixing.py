@@ -36,6 +36,7 @@ _STRIDE = 2**61 - 1
 # A draw considers all counts within this many standard deviations; the rest have under 1e-20 of the mass.
 _DRAW_DEVIATIONS = 10
 _LEVELS_PER_SHUFFLE = 6
+_MAX_PARTITIONS = 2**17
 
 Source = str | None
 
@@ -127,13 +128,13 @@ class Mix:
     def shuffled(self) -> DataFrame:
         """Return every copy with its document's columns, `epoch` and `shard`.
 
-        Each shard is one partition in random order, so writing the rows gives files ready for training.
+        A shard lies in one partition in random order, so writing the rows gives files ready for training.
         """
         distinct = keep_once(keyed(self.documents), self.rows.selectExpr("row_key", "true AS kept"))
         copies = distinct.join(checkpoint(self.placements().drop("serial")).hint("shuffle_hash"), "row_key")
         order = F.xxhash64(F.lit(self.settings.seed), "row_key", "epoch")
-        mixed = copies.repartitionById(self.n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", order)
-        return unpacked(mixed, epoch=F.col("epoch"), shard=F.col("shard"))
+        dealt = copies.repartitionById(min(self.n_shards, _MAX_PARTITIONS), F.col("shard").cast("int"))
+        return unpacked(dealt.sortWithinPartitions("shard", order), epoch=F.col("epoch"), shard=F.col("shard"))
 
 
 def _on_tape(rows: DataFrame, seed: int) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.functions.hashing import unit_hash
 from bidsift.functions.sql import named
 from bidsift.llm.fitting import fit_logistic
 from bidsift.llm.rows import attach_by_row
@@ -153,8 +154,9 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, reject_share: floa
 
 
 def _sample(rows: DataFrame, n_rows: int) -> np.ndarray:
-    """Return the features of the distinct texts that come first by hash."""
-    first = rows.select("features").distinct().orderBy(F.xxhash64("features")).limit(n_rows)
+    """Return the features of the distinct texts that come first by hash. Only about twice as many are ranked."""
+    draw = F.expr(unit_hash("features", seed=0))
+    first = rows.select("features").where(draw * rows.count() < 2 * n_rows).distinct().orderBy(draw).limit(n_rows)
     return to_matrix(first.toArrow()["features"], _N_FEATURES)
 
 
