@@ -67,7 +67,8 @@ class _Evidence:
         table = self.pairs.table
         pairs = table.where(f"pmod(xxhash64(level), {self.n_blocks}) = {number}").toArrow().sort_by("clue")
         targets = pc.unique(pairs["target"]).to_pylist()
-        voters = {target: _voters(pairs.filter(pc.field("target") == target)) for target in targets}
+        # Unlike task code, a broadcast names its classes, so it must hold none of this library's.
+        voters = {target: tuple(_voters(pairs.filter(pc.field("target") == target))) for target in targets}
         return table.sparkSession.sparkContext.broadcast(voters)
 
 
@@ -213,7 +214,7 @@ def _likeliest(blocks: Sequence[Broadcast]) -> Column:
         for block in blocks:
             for target, voters in block.value.items():
                 rows = np.flatnonzero(gaps[:, target])
-                scores[rows, target], levels[rows, target] = _vote(voters, cells[rows])
+                scores[rows, target], levels[rows, target] = _vote(_Voters(*voters), cells[rows])
             cells[:, :n_targets][gaps] = levels[gaps]
         best = pa.StructArray.from_arrays([scores.ravel(), pa.array(levels.ravel(), pa.string())], ["score", "level"])
         offsets = n_targets * np.append(0, np.cumsum(is_incomplete.to_numpy(zero_copy_only=False)))
