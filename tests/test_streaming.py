@@ -67,15 +67,16 @@ def cost_per_batch(spark, tmp_path, table, batches, start):
     """Run a job over one file per batch. Return the rows that each shuffled, and the rows of state after each."""
     (tmp_path / "landing").mkdir()
     stream = start(watch_folder(spark, f"{tmp_path}/landing", schemas.TABLES[table], files_per_batch=1)).start()
-    context, shuffled = spark.sparkContext, [0]
+    context, tracker, shuffled = spark.sparkContext, spark.sparkContext.statusTracker(), [0]
     try:
         for number, columns in enumerate(batches):
             pq.write_table(pa.table(columns), tmp_path / "arriving")
             (tmp_path / "arriving").rename(tmp_path / f"landing/{number}.parquet")
             stream.processAllAvailable()
             context._jsc.sc().listenerBus().waitUntilEmpty()
-            jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(stream.runId))
-            stage_ids = {id_ for job in jobs for id_ in job.stageIds}
+            jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+            # A long-lived session forgets the stages that it skipped.
+            stage_ids = {id_ for job in jobs for id_ in job.stageIds if tracker.getStageInfo(id_)}
             stages = map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
             shuffled.append(sum(stage.shuffleWriteRecords() for stage in stages))
     finally:
