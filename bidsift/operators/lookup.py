@@ -23,6 +23,7 @@ ROWS_PER_SALT = ("spark.bidsift.rowsPerSalt", 20_000)
 # other key holds under a 100,000th of the rows and is joined as it is.
 MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 2**16
+SALT = "_salt"
 
 _FIELD_BYTES = 8
 _ROW_BYTES = 40
@@ -85,6 +86,42 @@ class Lookup:
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
 
+@dataclass(frozen=True)
+class Salts:
+    """The hashes of the keys that have too many rows for one task, and how many salts each needs.
+
+    To spread a join, `deal` the side that was counted, `repeat` the other, and join on the keys and the
+    salt. Equal keys hash alike only if they have the same type on both sides.
+    """
+
+    table: DataFrame
+    keys: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str, key_counts: DataFrame | None = None) -> Salts:
+        """Count the rows of each key, unless `key_counts` already gives their `n_rows`."""
+        rows_per_salt = _setting(rows.sparkSession, ROWS_PER_SALT)
+        is_hot = f"n_rows > {rows_per_salt}"
+        counted = with_columns(rows, n_rows="1L") if key_counts is None else key_counts.where(is_hot)
+        counts = counted.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(n_rows="sum(n_rows)"))
+        largest = counts.where(is_hot).orderBy(F.desc("n_rows")).limit(MAX_SALTED_KEYS)
+        salts = f"CAST(least(ceil(n_rows / {rows_per_salt}), {MAX_SALTS}) AS INT)"
+        return cls(checkpoint(largest.select("_key_hash", *named(_salts=salts))), keys)
+
+    def deal(self, rows: DataFrame, spread_by: str, name: str = SALT) -> DataFrame:
+        """Give each row one of its key's salts. `spread_by` names columns that differ between the rows of one key."""
+        return self._salted(rows, name, f"CAST(pmod(xxhash64({spread_by}), _salts) AS INT)")
+
+    def repeat(self, rows: DataFrame, name: str = SALT) -> DataFrame:
+        """Return each row once for every salt of its key."""
+        return self._salted(rows, name, "explode(sequence(0, _salts - 1))")
+
+    def _salted(self, rows: DataFrame, name: str, salt: str) -> DataFrame:
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        marked = hashed.join(F.broadcast(self.table), "_key_hash", "left").fillna({"_salts": 1})
+        return with_columns(marked, **{name: salt}).drop("_key_hash", "_salts")
+
+
 def broadcast_checked(lookup: Lookup) -> DataFrame:
     """Return the table for a join of the caller's own, marked for broadcast only if it is small."""
     return F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table
@@ -98,7 +135,7 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = "id") -> DataFram
     large = [lookup for lookup in lookups if not lookup.fits_broadcast]
     if large:
         combined = _combine(rows, large) if len(large) > 1 else large[0]
-        rows = _salted_join(rows, combined, _hot_keys(rows, combined.keys, combined.key_counts), spread_by)
+        rows = _salted_join(rows, combined, Salts.of(rows, *combined.keys, key_counts=combined.key_counts), spread_by)
     for lookup in lookups:
         if lookup.fits_broadcast:
             rows = _left_join(rows, F.broadcast(lookup.table), lookup.keys)
@@ -111,7 +148,7 @@ def _combine(rows: DataFrame, lookups: list[Lookup]) -> Lookup:
     counts = checkpoint(rows.groupBy(*keys).agg(*named(n_rows="count(*)")))
     table = combinations = counts.select(*keys)
     for lookup in lookups:
-        table = _salted_join(table, lookup, _hot_keys(combinations, lookup.keys), spread_by=", ".join(keys))
+        table = _salted_join(table, lookup, Salts.of(combinations, *lookup.keys), spread_by=", ".join(keys))
     return Lookup(table, keys, _UNMEASURED, counts)
 
 
@@ -122,29 +159,8 @@ def _left_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Data
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), "left").drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: tuple[str, ...], key_counts: DataFrame | None = None) -> DataFrame:
-    """List the hashes of the keys with too many rows for one task, and how many salts each needs."""
-    rows_per_salt = _setting(rows.sparkSession, ROWS_PER_SALT)
-    is_hot = f"n_rows > {rows_per_salt}"
-    counted = with_columns(rows, n_rows="1L") if key_counts is None else key_counts.where(is_hot)
-    counts = counted.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(n_rows="sum(n_rows)"))
-    largest = counts.where(is_hot).orderBy(F.desc("n_rows")).limit(MAX_SALTED_KEYS)
-    salts = f"CAST(least(ceil(n_rows / {rows_per_salt}), {MAX_SALTS}) AS INT)"
-    return checkpoint(largest.select("_key_hash", *named(_salts=salts)))
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, salts: Salts, spread_by: str) -> DataFrame:
     """Give each row of a hot key one of its salts, and repeat the key's lookup row for all of them."""
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        hashed = frame.withColumn("_key_hash", F.xxhash64(*lookup.keys))
-        marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
-        return with_columns(marked, _salt=salt).drop("_key_hash", "_salts")
-
-    # Equal keys hash alike only if they have the same type on both sides.
     table = lookup.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys})
-    return _left_join(
-        salted(rows, f"CAST(pmod(xxhash64({spread_by}), _salts) AS INT)"),
-        salted(table, "explode(sequence(0, _salts - 1))").hint("merge"),
-        (*lookup.keys, "_salt"),
-    ).drop("_salt")
+    repeated = salts.repeat(table).hint("merge")
+    return _left_join(salts.deal(rows, spread_by), repeated, (*lookup.keys, SALT)).drop(SALT)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidsift.operators.keywords import Vocabulary, add_terms
-from bidsift.operators.lookup import BROADCAST_BYTES, Lookup, attach
+from bidsift.operators.lookup import BROADCAST_BYTES, Lookup, Salts, attach
 from bidsift.operators.ranking import keep_first, number_rows, running_sums, shuffled_positions, top_rows
 from bidsift.queries import enrichment, labels
 from bidsift.sources.tables import read_table
@@ -42,6 +42,17 @@ def test_a_shuffled_lookup_spreads_hot_keys_over_the_tasks(cramped_spark):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_salts_spread_a_join_with_several_rows_per_key_on_both_sides(cramped_spark):
+    rows = skewed_rows(cramped_spark)
+    others = frame(cramped_spark, [("hot", 1), ("hot", 2), ("4", 3)], "key string, value int")
+    salts = Salts.of(rows, "key")
+    joined = salts.deal(rows, "id", "salt").join(salts.repeat(others, "salt"), ["key", "salt"])
+
+    expected = [(id_, value) for id_ in range(0, N_ROWS, 3) for value in (1, 2)] + [(4, 3)]
+    assert sorted(joined.select("id", "value").collect()) == sorted(expected)
+    assert largest_partition_share(joined) < 0.25
+
+
 def test_several_large_lookups_shuffle_the_rows_only_once(cramped_spark):
     rows = skewed_rows(cramped_spark).selectExpr("*", "id % 5 AS other", "uuid() AS payload")
     lookups = [Lookup.stage(rows.groupBy(key).count().toDF(key, f"n_{key}"), key) for key in ("key", "other")]
