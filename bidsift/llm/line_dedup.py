@@ -12,6 +12,7 @@ any earlier line of the corpus reaches the Jaccard threshold with it.
 
 One earlier match settles a line. So each line first tries its likeliest partner, and only those still
 unsettled meet all their candidates: a large family of similar lines is never expanded into its pairs.
+The joins salt hot tokens and much matched lines, so no task gets a whole family either.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from bidsift.functions.sql import named, with_columns
 from bidsift.llm.fitting import count_into
 from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed, unpacked
 from bidsift.llm.text import chunks, count_up, find_words, hash_words, pack, row_chunks, struct_array, to_sets
-from bidsift.operators.lookup import Lookup
+from bidsift.operators.lookup import SALT, Lookup, Salts
 from bidsift.operators.ranking import number_rows
 from bidsift.sources.storage import checkpoint
 
@@ -48,7 +49,7 @@ _LINES = "doc_id long, row_key binary, line_no int, line_id long, line_check lon
 _FINGERPRINT = ("line_id", "line_check")
 
 # A token that is posted more often than this by one batch, or in all, is hot. Its postings skip the
-# screening and are left to the join, which Spark can split.
+# screening and are left to the salted join.
 _HOT_IN_BATCH = 128
 _HOT_IN_ALL = 8192
 # So do the postings of a bucket that outgrows its plan this many times.
@@ -62,7 +63,7 @@ class LineIndex:
     A `place` is a struct with a line's `doc_id` and `line_no`, and places are in corpus order. Identical
     lines form a class, for which its first line stands. `lines` has the fingerprint of every
     line with tokens, `classes` those with copies or candidates, `ranked` numbers those with candidates,
-    and `postings` are theirs.
+    and `postings` are theirs. `salts` spread the postings of hot tokens.
     """
 
     min_percent: int
@@ -70,6 +71,7 @@ class LineIndex:
     classes: DataFrame
     ranked: DataFrame
     postings: DataFrame
+    salts: Salts
 
     @classmethod
     def build(
@@ -92,8 +94,8 @@ class LineIndex:
         summary = named(first="min(place)", n_copies="count(*)", line="min(line)")
         classes = checkpoint(lines.groupBy(*_FINGERPRINT).agg(*summary).where("n_copies > 1 OR line IS NOT NULL"))
         ranked = number_rows(classes.where("line IS NOT NULL"), ["first"], "rank")
-        numbered = postings.join(ranked.select("line_id", "rank"), "line_id").drop("line_id")
-        return cls(min_percent, lines, classes, ranked, checkpoint(numbered))
+        numbered = checkpoint(postings.join(ranked.select("line_id", "rank"), "line_id").drop("line_id"))
+        return cls(min_percent, lines, classes, ranked, numbered, Salts.of(numbered, "token"))
 
     def copies(self) -> DataFrame:
         """Return the `place` of every line that is not the first of its class, with that `match` and `similarity` 1."""
@@ -110,16 +112,20 @@ class LineIndex:
         earliest = named(bitmap="min_by(bitmap, rank)", rank="min(rank)")
         heads = self.postings.groupBy("token", "size", "position").agg(*earliest)
         closest = named(earlier="min_by(earlier, shiftleft(least(unshared, 32767L), 48) + earlier)")
-        likeliest = _candidates(self.postings, heads, self.min_percent).groupBy("later").agg(*closest)
-        settled = checkpoint(_verified(likeliest, self.ranked, self.min_percent))
+        pairs = _candidates(self.salts.deal(self.postings, "rank"), self.salts.repeat(heads), self.min_percent, SALT)
+        settled = checkpoint(_verified(pairs.groupBy("later").agg(*closest), self.ranked, self.min_percent))
 
-        rest = self._links_of(self.postings.join(settled.selectExpr("later AS rank"), "rank", "anti"))
+        rest = self._links_of(checkpoint(self.postings.join(settled.selectExpr("later AS rank"), "rank", "anti")))
         chosen = rest.groupBy("place").agg(*named(match="min(match)", similarity="min_by(similarity, match)"))
         return settled.drop("later").unionByName(chosen)
 
     def _links_of(self, probes: DataFrame) -> DataFrame:
-        pairs = _candidates(probes, self.postings, self.min_percent).select("later", "earlier").distinct()
-        return _verified(pairs, self.ranked, self.min_percent).drop("later")
+        """Join stored probes to all postings. A token that is hot on both sides is joined in a grid of tiles."""
+        rows, columns = Salts.of(probes, "token"), self.salts
+        probes = columns.repeat(rows.deal(probes, "rank", "tile_row"), "tile_column")
+        index = rows.repeat(columns.deal(self.postings, "rank", "tile_column"), "tile_row")
+        pairs = _candidates(probes, index, self.min_percent, "tile_row", "tile_column")
+        return _verified(pairs.select("later", "earlier").distinct(), self.ranked, self.min_percent).drop("later")
 
 
 def drop_similar_lines(documents: DataFrame, min_percent: int = 80, **sizes: int) -> DataFrame:
@@ -326,7 +332,7 @@ def _lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
     return with_columns(attach_by_row(lines, posted), line="if(is_posted, line, NULL)").drop("is_posted")
 
 
-def _candidates(probes: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+def _candidates(probes: DataFrame, index: DataFrame, min_percent: int, *salts: str) -> DataFrame:
     """Pair postings with those of earlier lines under the length, positional and bitmap filters.
 
     At the first token that two lines share, all tokens before it are `unshared`, and of those behind
@@ -335,7 +341,8 @@ def _candidates(probes: DataFrame, index: DataFrame, min_percent: int) -> DataFr
     tails = "greatest(abs(l.size - l.position - e.size + e.position), bit_count(l.bitmap ^ e.bitmap))"
     unshared = f"CAST(l.position + e.position + {tails} AS LONG)"
     conditions = (
-        "l.token = e.token AND l.rank > e.rank",
+        *(f"l.{key} = e.{key}" for key in ("token", *salts)),
+        "l.rank > e.rank",
         f"100L * least(l.size, e.size) >= {min_percent}L * greatest(l.size, e.size)",
         f"{100 + min_percent}L * {unshared} <= {100 - min_percent}L * (l.size + e.size)",
     )
@@ -353,9 +360,14 @@ def _overlaps(lines: pa.Array, other_lines: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:
+    """Fetch both lines of each pair, and keep the pairs that reach the threshold. One line may be in most pairs."""
     later = ranked.selectExpr("rank AS later", "first AS place", "line")
     earlier = ranked.selectExpr("rank AS earlier", "first AS match", "line AS earlier_line")
+    complete = pairs = checkpoint(pairs)
+    for end, lines in (("earlier", earlier), ("later", later)):
+        salts = Salts.of(pairs, end)
+        complete = salts.deal(complete, "later, earlier").join(salts.repeat(lines), [end, SALT]).drop(SALT)
+
     overlap = F.arrow_udf(_overlaps, "shared long, union long").asNondeterministic()("line", "earlier_line")
-    measured = pairs.join(earlier, "earlier").join(later, "later").withColumn("overlap", overlap)
-    similar = measured.where(f"100 * overlap.shared >= {min_percent} * overlap.union")
+    similar = complete.withColumn("overlap", overlap).where(f"100 * overlap.shared >= {min_percent} * overlap.union")
     return similar.selectExpr("later", "place", "match", "overlap.shared / overlap.union AS similarity")

@@ -88,12 +88,14 @@ def test_hot_tokens_and_overfull_buckets_take_the_exact_way_round(cramped_spark,
     assert Counter(row[:2] for row in rows) == by_brute_force(corpus())
 
 
-def test_the_index_lists_every_link_between_different_lines(spark):
-    draw = random.Random(20)
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_the_index_lists_every_link_between_different_lines(request, session):
+    spark, draw = request.getfixturevalue(session), random.Random(20)
     sets = sorted({frozenset(draw.sample("abcdefghijkl", draw.randint(4, 11))) for _ in range(120)}, key=sorted)
     index = LineIndex.build(documents(spark, enumerate(map(" ".join, sets))), rarity_counters=64)
     expected = [pair for pair in combinations(range(len(sets)), 2) if is_similar(*map(sets.__getitem__, pair), 80)]
     assert sorted(index.links().select("match.doc_id", "place.doc_id").collect()) == expected
+    assert index.salts.table.isEmpty() == (session == "spark")
 
 
 def test_an_empty_table_has_no_lines(spark):
