@@ -26,6 +26,7 @@ from bidsift.errors import InputError
 from bidsift.functions.sql import json_literal, literal_table, named, with_columns
 from bidsift.llm.rows import keep_once, keyed, unpacked
 from bidsift.llm.spans import let
+from bidsift.operators.lookup import SALT, Salts
 from bidsift.operators.ranking import running_sums
 from bidsift.sources.storage import checkpoint
 
@@ -131,7 +132,10 @@ class Mix:
         A shard lies in one partition in random order, so writing the rows gives files ready for training.
         """
         distinct = keep_once(keyed(self.documents), self.rows.selectExpr("row_key", "true AS kept"))
-        copies = distinct.join(checkpoint(self.placements().drop("serial")).hint("shuffle_hash"), "row_key")
+        placements = checkpoint(self.placements().drop("serial"))
+        # Repeated rows share their key, and may make up much of the mix.
+        salts = Salts.of(placements, "row_key")
+        copies = salts.repeat(distinct).join(salts.deal(placements, "shard").hint("shuffle_hash"), ["row_key", SALT])
         order = F.xxhash64(F.lit(self.settings.seed), "row_key", "epoch")
         dealt = copies.repartitionById(min(self.n_shards, _MAX_PARTITIONS), F.col("shard").cast("int"))
         return unpacked(dealt.sortWithinPartitions("shard", order), epoch=F.col("epoch"), shard=F.col("shard"))

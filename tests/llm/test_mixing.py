@@ -99,3 +99,9 @@ def test_a_shard_s_share_of_each_source_is_hypergeometric(spark):
         rest = sum(quotas) - quota
         expected = [comb(quota, n) * comb(rest, per_shard - n) / comb(sum(quotas), per_shard) for n in range(7)]
         assert [drawn.count(n) / n_shards for n in range(7)] == approx(expected, abs=0.03)
+
+
+def test_a_much_repeated_row_is_taken_once_for_each_of_its_copies(cramped_spark):
+    rows = [(1, "one row many times", "web")] * 300 + [(id_, "a row by itself", "web") for id_ in range(2, 100)]
+    mix = Mix.plan(documents(cramped_spark, rows, "source string"), {"web": 1}, MixSettings(2, 2, 20, 4))
+    assert Counter(row[:3] for row in mix.shuffled().collect()) == Counter(rows * 2)
