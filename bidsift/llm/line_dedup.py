@@ -36,7 +36,7 @@ from bidsift.functions.sql import named, with_columns
 from bidsift.llm.fitting import count_into
 from bidsift.llm.rows import DOCUMENT_ORDER, attach_by_row, keyed, unpacked
 from bidsift.llm.text import chunks, count_up, find_words, hash_words, pack, row_chunks, struct_array, to_sets
-from bidsift.operators.lookup import SALT, Lookup, Salts
+from bidsift.operators.lookup import SALT, Lookup, Salts, broadcast_checked
 from bidsift.operators.ranking import number_rows
 from bidsift.sources.storage import checkpoint
 
@@ -360,13 +360,14 @@ def _overlaps(lines: pa.Array, other_lines: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:
-    """Fetch both lines of each pair, and keep the pairs that reach the threshold. One line may be in most pairs."""
+    """Keep the pairs that reach the threshold. Only their lines are fetched, and one may be in most of them."""
     later = ranked.selectExpr("rank AS later", "first AS place", "line")
     earlier = ranked.selectExpr("rank AS earlier", "first AS match", "line AS earlier_line")
     complete = pairs = checkpoint(pairs)
     for end, lines in (("earlier", earlier), ("later", later)):
-        salts = Salts.of(pairs, end)
-        complete = salts.deal(complete, "later, earlier").join(salts.repeat(lines), [end, SALT]).drop(SALT)
+        uses = Lookup.stage(pairs.groupBy(end).agg(*named(n_rows="count(*)")), end)
+        wanted, salts = lines.join(broadcast_checked(uses), end, "semi"), Salts.of(pairs, end, key_counts=uses.table)
+        complete = salts.deal(complete, "later, earlier").join(salts.repeat(wanted), [end, SALT]).drop(SALT)
 
     overlap = F.arrow_udf(_overlaps, "shared long, union long").asNondeterministic()("line", "earlier_line")
     similar = complete.withColumn("overlap", overlap).where(f"100 * overlap.shared >= {min_percent} * overlap.union")
