@@ -1,8 +1,8 @@
 """Document quality by Bradley-Terry ranking (Bradley and Terry, 1952).
 
-Labels give preference pairs: a good document beats a bad one. A document's strength is a sum of
-piecewise-linear curves over statistics of its whole text, fitted by logistic loss on the differences
-within pairs. Pairs fix no zero point, so the cut-off is a quantile of the strengths of all documents.
+Preference pairs come from raters, or from labels, by which a good document beats a bad one. A document's
+strength is a sum of piecewise-linear curves over statistics of its whole text, fitted by logistic loss on
+the differences within pairs. Pairs fix no zero point, so the cut-off is a quantile of all strengths.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,13 +111,39 @@ class QualityRanker:
         verdicts = Lookup.stage(votes.where("mean <> 0.5").selectExpr("doc_id", "mean > 0.5 AS is_good"), "doc_id")
         judged = attach_by_row(featured.select("doc_id", "features"), verdicts)
 
-        good, bad = (_sample(judged.where(side), sample_rows // 2) for side in ("is_good", "NOT is_good"))
+        sides = (judged.where(side).select("features") for side in ("is_good", "NOT is_good"))
+        good, bad = (to_matrix(_sample(side, sample_rows // 2)["features"], _N_FEATURES) for side in sides)
         if not len(good) or not len(bad):
             return cls()
         random, n_pairs = np.random.default_rng(0), _PARTNERS * max(len(good), len(bad))
         ranker = cls.fit_pairs(*(side[random.permutation(n_pairs) % len(side)] for side in (good, bad)))
         return replace(ranker, cutoff=_quantile_cutoff(judged.withColumn("strength", ranker.strength()), reject_share))
 
+    @classmethod
+    def fit_preferences(
+        cls, featured: DataFrame, preferences: DataFrame, reject_share: float, sample_rows: int = SAMPLE_ROWS
+    ) -> QualityRanker:
+        """Learn from rows of `winner_id` and `loser_id`, and cut all documents at the `reject_share` quantile.
+
+        The fit sees the pairs of at most `sample_rows` documents. A repeated pair counts once, and one with
+        null, equal or unknown ids is ignored. Of several texts with one id, that with the least features
+        stands for it. Without any pair, every document scores 0.5 and passes.
+        """
+        ends = named(winner_id="CAST(winner_id AS LONG)", loser_id="CAST(loser_id AS LONG)")
+        pairs = _sample(preferences.select(*ends).where("winner_id <> loser_id"), sample_rows // 2)
+        if not len(pairs):
+            return cls()
+        ids = pa.table({"doc_id": np.union1d(*pairs.columns)})
+        compared = featured.join(F.broadcast(featured.sparkSession.createDataFrame(ids)), "doc_id", "semi")
+        known = compared.groupBy("doc_id").agg(*named(features="min(features)")).toArrow()
+
+        places = pa.table({end: pc.index_in(pairs[end], known["doc_id"]) for end in pairs.column_names}).drop_null()
+        if not len(places):
+            return cls()
+        ranker = cls.fit_pairs(*(to_matrix(known["features"].take(end), _N_FEATURES) for end in places.columns))
+        unjudged = featured.select(ranker.strength().alias("strength"), *named(is_good="CAST(NULL AS BOOLEAN)"))
+        return replace(ranker, cutoff=_quantile_cutoff(unjudged, reject_share))
+
     @classmethod
     def fit_pairs(cls, winners: np.ndarray, losers: np.ndarray) -> QualityRanker:
         """Fit the curves so that each row of features in `winners` is stronger than the same row of `losers`."""
@@ -153,11 +180,14 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, reject_share: floa
     return scored.where(F.col("score") >= PASS_SCORE).select("row.*")
 
 
-def _sample(rows: DataFrame, n_rows: int) -> np.ndarray:
-    """Return the features of the distinct texts that come first by hash. Only about twice as many are ranked."""
-    draw = F.expr(unit_hash("features", seed=0))
-    first = rows.select("features").where(draw * rows.count() < 2 * n_rows).distinct().orderBy(draw).limit(n_rows)
-    return to_matrix(first.toArrow()["features"], _N_FEATURES)
+def _sample(rows: DataFrame, n_rows: int) -> pa.Table:
+    """Return the distinct rows that come first by hash. Only about twice as many are ranked.
+
+    Copies count once, so that a much copied row does not thin out the sample.
+    """
+    draw = F.expr(unit_hash(", ".join(rows.columns), seed=0))
+    n_distinct = rows.select(F.approx_count_distinct(draw)).first()[0]
+    return rows.where(draw * n_distinct < 2 * n_rows).distinct().orderBy(draw).limit(n_rows).toArrow()
 
 
 def _quantile_cutoff(judged: DataFrame, reject_share: float | None) -> float:

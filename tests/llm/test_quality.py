@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from bidsift.llm import queries
-from bidsift.llm.quality import QualityRanker, drop_low_quality, features
+from bidsift.llm.quality import PASS_SCORE, QualityRanker, drop_low_quality, features
 from bidsift.sources.storage import checkpoint
 from tests.llm.corpus import ODD_ROWS, documents, keeps_clashing_columns, prose, table_rows, with_clashing_columns
 from tests.support import data_dir, frame
 
 LABELS = "doc_id long, quality int"
+PREFERENCES = "winner_id long, loser_id long"
 
 
 def corpus():
@@ -63,6 +64,31 @@ def test_without_pairs_every_document_scores_a_half(spark):
     assert [row.score for row in featured.select(ranker.score()).collect()] == pytest.approx([0.5] * len(ODD_ROWS))
 
 
+def test_raters_preferences_rank_the_documents_that_no_rater_saw(spark):
+    featured = checkpoint(documents(spark, corpus()).select("doc_id", features()))
+    pairs = [(junk + step, junk) for junk in range(0, 80, 4) for step in (1, 2, 3)]
+    odd = [(None, 0), (1, None), (2, 2), (1, 0), (5000, 1)]
+    ranker = QualityRanker.fit_preferences(featured, frame(spark, pairs + odd, PREFERENCES), reject_share=0.25)
+    scores = featured.select("doc_id", ranker.score()).collect()
+    assert {doc_id for doc_id, score in scores if score < PASS_SCORE} == set(range(0, 160, 4))
+
+
+@pytest.mark.parametrize("pairs", [[], [(903, 5000), (None, 903)]])
+def test_without_usable_preferences_every_document_passes(spark, pairs):
+    featured = checkpoint(documents(spark, ODD_ROWS).select("doc_id", features()))
+    assert QualityRanker.fit_preferences(featured, frame(spark, pairs, PREFERENCES), 0.5) == QualityRanker()
+
+
+def test_a_much_copied_document_does_not_crowd_the_others_out_of_the_sample(spark):
+    _, copied = corpus()[1]
+    rows = corpus() + [(id_, copied) for id_ in range(1001, 21_001, 4)]
+    featured = checkpoint(documents(spark, rows).select("doc_id", features()))
+    labels = frame(spark, [(id_, int(id_ % 4 > 0)) for id_, _ in rows], LABELS)
+    tables = (featured, featured.where("doc_id < 160"))
+    one, other = (QualityRanker.fit(table, labels, sample_rows=80) for table in tables)
+    assert np.concatenate(one.heights) == pytest.approx(np.concatenate(other.heights))
+
+
 def test_strengths_are_recovered_from_noisy_comparisons():
     draw = np.random.default_rng(1)
     one, other = draw.random((2, 40_000, 2))
