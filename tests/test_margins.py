@@ -1,11 +1,15 @@
 """What a pass of the margin models carries."""
 
 import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from bidsift.learning import margins
+from bidsift.learning.classifiers import Linear
 from bidsift.learning.families import Candidate, fit_candidates
 from bidsift.learning.training_set import Budget
 from bidsift.operators.array_sums import sum_arrays
+from tests.support import by_id
 from tests.test_learning import small_training_set
 
 
@@ -21,3 +25,13 @@ def test_two_classes_take_one_margin_and_reach_the_ridge_solution(spark, monkeyp
     expected = np.linalg.solve(design.T @ design + np.diag([1, 1, 1, 0]), design.T @ (2 * np.eye(2)[labels] - 1))
     np.testing.assert_allclose(np.vstack([model.weights.T, model.intercepts]), expected, atol=1e-5)
     assert set(sizes[1:]) == {len(expected) + 1}
+
+
+def test_scoring_tasks_do_not_each_carry_the_weights(spark, monkeypatch):
+    draw, functions, arrow_udf = np.random.default_rng(3), [], F.arrow_udf
+    features = draw.random((4, 500)) * np.array([0, 1, 1, 0])[:, None]
+    rows, model = small_training_set(spark, features, [0] * 4, 1).rows, Linear(draw.random((50, 500)), draw.random(50))
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda code: functions.append(code) or arrow_udf(kind)(code))
+
+    np.testing.assert_allclose(by_id(model.score(rows, "s"), "s"), features @ model.weights.T + model.intercepts)
+    assert len(cloudpickle.dumps(functions)) < model.weights.nbytes / 10
