@@ -93,11 +93,10 @@ class FeatureEncoder:
         """The name of every slot."""
         return [name for encoding in self.encodings for name in encoding.names]
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the arrays `slots` and `values`. Entries whose slot or value is null stand for nothing."""
+    def encode(self, rows: DataFrame, first: int = 0) -> DataFrame:
+        """Add the arrays `slots`, counted from `first`, and `values`. Entries with a null stand for nothing."""
         numbers: dict[int, str] = {}
         level_slots: dict[str, dict[str, int]] = {}
-        first = 0
         for encoding in self.encodings:
             if encoding.kind == NUMBER:
                 numbers[first] = f"CAST({encoding.column} AS DOUBLE)"
@@ -109,13 +108,12 @@ class FeatureEncoder:
 
         wide = list(self.class_stats.columns) if self.class_stats else []
         counted = self.class_stats.attach(rows, wide) if wide else rows
-        marked = f"zip_with(array({', '.join(level_slots)}), _level_slots, (level, slot_of) -> slot_of[level])"
-        encoded = with_columns(
-            counted.withColumn("_level_slots", json_literal(list(level_slots.values()), "array<map<string, int>>")),
-            slots=f"concat(array({', '.join(map(str, numbers))}), {marked})",
-            values=f"concat(array({', '.join(numbers.values())}), array_repeat(1D, {len(level_slots)}))",
-        )
-        return drop_stats(encoded, wide).drop("_level_slots")
+        marked = (json_literal(slots, "map<string, int>")[F.col(column)] for column, slots in level_slots.items())
+        arrays = {
+            "slots": F.concat(json_literal(list(numbers), "array<int>"), F.array(*marked)),
+            "values": F.expr(f"array({', '.join([*numbers.values(), *['1D'] * len(level_slots)])})"),
+        }
+        return drop_stats(counted.withColumns(arrays), wide)
 
     def _class_shares(self, encoding: ColumnEncoding) -> list[str]:
         column, counts = encoding.column, [f"n_class_{index}" for index in range(len(encoding.levels))]
