@@ -1,5 +1,6 @@
 """How the feature tables are written."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -22,3 +23,8 @@ def test_requests_reach_their_dataset_s_folder_without_a_sort(written):
     folder, sorted_by = written
     assert {path.name for path in folder.glob("features/*")} == {"dataset=labelled", "dataset=scoring"}
     assert sorted_by == []
+
+
+def test_every_copy_of_the_requests_is_compressed_with_zstandard(written):
+    files = [pq.read_metadata(file) for file in written[0].glob("**/dataset=*/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
