@@ -34,19 +34,26 @@ from bidsift.sources.tables import write_table
 # A value's chance under a level takes this share from its overall frequency, so that a pair that never
 # occurred is unlikely and not impossible.
 _SMOOTHING = 0.05
-_SCORES_AT_ONCE = 2**17
+_SCORES_AT_ONCE = 2**18
+# A clue that this share of the rows has occurs with most levels, so its gains are held densely.
+_COMMON_SHARE = 1 / 64
+# Scores in single precision are off by far less than this share.
+_ROUGH_ERROR = 1e-4
 _MIN_BLOCK_BYTES = 2**15
 
 
 class _Voters(NamedTuple):
     """Some levels of one column, and for each `clue` the range of its gains for the levels that it occurs with."""
 
-    levels: np.ndarray
+    levels: pa.Array
     log_priors: np.ndarray
     clues: pa.Array
     offsets: np.ndarray
     level_codes: np.ndarray
     gains: np.ndarray
+    pair_keys: np.ndarray
+    common_clues: np.ndarray
+    common_gains: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -203,7 +210,18 @@ def _voters(pairs: pa.Table) -> _Voters:
     # One more, empty range stands for every clue that was not seen.
     offsets = np.concatenate([[0], runs.run_ends, [len(pairs)]])
     gains = np.log1p((1 - _SMOOTHING) / _SMOOTHING * lifts)
-    return _Voters(own["level"].to_numpy(), np.log(sizes), runs.values, offsets, codes, gains)
+    clue_codes = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+    is_common = pairs["clue_share"].to_numpy() >= _COMMON_SHARE
+    common_clues, places = np.unique(clue_codes[is_common], return_inverse=True)
+    common_gains = np.zeros((len(common_clues), len(own)), np.float32)
+    common_gains[places, codes[is_common]] = gains[is_common]
+    keys = clue_codes * len(own) + codes
+    order = np.argsort(keys)
+    # One more, last pair without gain stands for every pair that was not seen.
+    listed = codes[order], np.append(gains[order], 0), np.append(keys[order], len(offsets) * len(own))
+    levels = own["level"].combine_chunks().cast(pa.string())
+    return _Voters(levels, np.log(sizes), runs.values, offsets, *listed, common_clues, common_gains)
 
 
 def _swept(coded: DataFrame, sweeps: Sequence[_Evidence]) -> DataFrame:
@@ -234,32 +252,58 @@ def _likeliest(blocks: Sequence[Broadcast]) -> Column:
     def likeliest(cell_lists: pa.Array, gap_lists: pa.Array) -> pa.Array:
         is_incomplete, n_targets = cell_lists.is_valid(), len(gap_lists[0])
         gaps = gap_lists.filter(is_incomplete).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_targets)
-        cells = cell_lists.flatten().to_numpy(zero_copy_only=False).reshape(len(gaps), -1 if len(gaps) else n_targets)
-        scores, levels = np.full(gaps.shape, -np.inf), np.full(gaps.shape, None)
-        for block in blocks:
-            for target, voters in block.value.items():
-                rows = np.flatnonzero(gaps[:, target])
-                scores[rows, target], levels[rows, target] = _vote(_Voters(*voters), cells[rows])
+        names, cells = _numbered(cell_lists, len(gaps)) if len(gaps) else (pa.nulls(1, pa.string()), None)
+        scores, levels = np.full(gaps.shape, -np.inf), np.zeros(gaps.shape, np.int32)
+        for block in blocks if len(gaps) else ():
+            for target, fields in block.value.items():
+                voters, rows = _Voters(*fields), np.flatnonzero(gaps[:, target])
+                clues = pc.index_in(names, voters.clues).fill_null(len(voters.clues)).to_numpy()
+                scores[rows, target], codes = _vote(voters, clues[cells[rows]])
+                winners, places = np.unique(codes, return_inverse=True)
+                levels[rows, target] = len(names) + places
+                names = pa.concat_arrays([names, voters.levels.take(winners)])
             cells[:, :n_targets][gaps] = levels[gaps]
-        best = pa.StructArray.from_arrays([scores.ravel(), pa.array(levels.ravel(), pa.string())], ["score", "level"])
+        best = pa.StructArray.from_arrays([scores.ravel(), names.take(levels.ravel())], ["score", "level"])
         offsets = n_targets * np.append(0, np.cumsum(is_incomplete.to_numpy(zero_copy_only=False)))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), best)
 
     return likeliest("_cells", "_gaps")
 
 
-def _vote(voters: _Voters, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the highest log-probability, up to a constant, and its level for each row of cells."""
-    clues = pc.index_in(pa.array(cells.ravel(), pa.string()), voters.clues).fill_null(len(voters.clues))
-    clues, n_levels = clues.to_numpy().reshape(cells.shape), len(voters.levels)
-    best_scores, best_codes = np.zeros(len(cells)), np.zeros(len(cells), int)
+def _vote(voters: _Voters, clues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the highest log-probability, up to a constant, and its level's code for each row of clues' codes.
+
+    Rough scores rule out nearly all levels. Those that rounding leaves in doubt are summed exactly.
+    """
+    n_levels, best_scores, best_codes = len(voters.levels), np.zeros(len(clues)), np.zeros(len(clues), int)
     step = 1 + _SCORES_AT_ONCE // n_levels
-    for start in range(0, len(cells), step):
-        part = clues[start : start + step]
-        firsts, sizes = voters.offsets[part], voters.offsets[part + 1] - voters.offsets[part]
-        pairs = np.repeat(firsts.ravel() + sizes.ravel() - sizes.cumsum(), sizes.ravel()) + np.arange(sizes.sum())
-        places = np.repeat(np.arange(len(part)) * n_levels, sizes.sum(axis=1)) + voters.level_codes[pairs]
-        gains = np.bincount(places, voters.gains[pairs], len(part) * n_levels)
-        scores = gains.reshape(-1, n_levels) + voters.log_priors
-        best_scores[start : start + step], best_codes[start : start + step] = scores.max(axis=1), scores.argmax(axis=1)
-    return best_scores, voters.levels[best_codes]
+    for start in range(0, len(clues), step):
+        part = clues[start : start + step].astype(np.int64)
+        rough = _rough_scores(voters, part)
+        is_close = rough >= rough.max(axis=1, keepdims=True) * (1 - _ROUGH_ERROR)
+        rows, codes = np.divmod(np.flatnonzero(is_close), n_levels)
+
+        keys = part[rows].T * n_levels + codes
+        pairs = np.searchsorted(voters.pair_keys, keys)
+        scores = (voters.gains[pairs] * (voters.pair_keys[pairs] == keys)).cumsum(axis=0)[-1] + voters.log_priors[codes]
+        best = np.lexsort((-scores, rows))[np.searchsorted(rows, np.arange(len(part)))]
+        best_scores[start : start + step], best_codes[start : start + step] = scores[best], codes[best]
+    return best_scores, best_codes
+
+
+def _rough_scores(voters: _Voters, clues: np.ndarray) -> np.ndarray:
+    """Score every level in single precision: common clues by one matrix product, the others pair by pair."""
+    n_common, n_levels = voters.common_gains.shape
+    column_of = np.full(len(voters.offsets), n_common)
+    column_of[voters.common_clues] = np.arange(n_common)
+    columns, marks = column_of[clues], np.zeros((len(clues), n_common + 1), np.float32)
+    marks[np.arange(len(clues))[:, None], columns] = 1
+    scores = marks[:, :-1] @ voters.common_gains + voters.log_priors.astype(np.float32)
+
+    places = np.flatnonzero(columns == n_common)
+    rare = clues.ravel()[places]
+    stops, sizes = voters.offsets[rare + 1], voters.offsets[rare + 1] - voters.offsets[rare]
+    pairs = np.repeat(stops - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+    cells = np.repeat(places // clues.shape[1] * n_levels, sizes) + voters.level_codes[pairs]
+    np.add.at(scores.ravel(), cells, voters.gains[pairs].astype(np.float32))
+    return scores

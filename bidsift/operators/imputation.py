@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bidsift.constants import UNKNOWN
-from bidsift.functions.sql import double, json_literal, named, with_columns
+from bidsift.functions.sql import double, named, with_columns
 from bidsift.operators.levels import LevelStats
 from bidsift.sources.storage import collect_bounded
 
@@ -58,7 +59,7 @@ def _condense(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.n
     )
     schema = "pattern bigint, row array<double>"
     merge_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_MERGE_TASKS)
-    merged = numbers.mapInArrow(factorize, schema).repartition(merge_tasks).mapInArrow(factorize, schema)
+    merged = numbers.mapInArrow(factorize, schema).repartition(merge_tasks, "pattern").mapInArrow(factorize, schema)
     found = collect_bounded(merged, MAX_CONDENSED_ROWS, "condensed rows; there are too many patterns of missing values")
 
     matrix = np.reshape([row for _, row in found], (-1, width))
@@ -116,15 +117,31 @@ class RegressionImputer:
         """Turn the columns into doubles without nulls, and add `n_imputed`. Observed values never change."""
         if not self.columns:
             return with_columns(rows, n_imputed="0")
-        steps = json_literal(self.steps, "array<struct<target: int, intercept: double, slopes: array<double>>>")
-        started = (f"coalesce({name}, {double(value)})" for name, value in zip(self.columns, self.start_values))
-        observed = ", ".join(f"{name} IS NOT NULL" for name in self.columns)
-        prediction = "aggregate(zip_with(now, step.slopes, (x, w) -> x * w), step.intercept, (a, b) -> a + b)"
-        swept = f"""aggregate(_steps, array({", ".join(started)}), (now, step) ->
-            if(array({observed})[step.target], now, transform(now, (x, i) -> if(i = step.target, {prediction}, x))))"""
-
         n_imputed = " + ".join(f"CAST({name} IS NULL AS INT)" for name in self.columns)
-        counted = with_columns(rows.withColumn("_steps", steps), n_imputed=n_imputed)
-        filled = with_columns(counted, _filled=f"if(n_imputed > 0, {swept}, NULL)")
-        values = {name: f"coalesce({name}, _filled[{index}])" for index, name in enumerate(self.columns)}
-        return with_columns(filled, **values).drop("_steps", "_filled")
+        counted, fills = with_columns(rows, n_imputed=n_imputed), map(double, self.start_values)
+        if self.steps:
+            given = ", ".join(f"CAST({name} AS DOUBLE)" for name in self.columns)
+            counted = counted.withColumn("_filled", self._swept(F.expr(f"if(n_imputed > 0, array({given}), NULL)")))
+            fills = (f"get(_filled, {index})" for index in range(len(self.columns)))
+        values = {name: f"coalesce({name}, {fill})" for name, fill in zip(self.columns, fills)}
+        return with_columns(counted, **values).drop("_filled")
+
+    def _swept(self, given: Column) -> Column:
+        """An array of the columns after all steps, each of which fills its gap in a whole batch at once."""
+        start_values, steps, width = self.start_values, self.steps, len(self.columns)
+
+        @F.arrow_udf("array<double>")
+        def regressed(value_lists: pa.Array) -> pa.Array:
+            numbers = value_lists.flatten()
+            missing = numbers.is_null().to_numpy(zero_copy_only=False).reshape(-1, width)
+            values = np.where(missing, start_values, numbers.fill_null(0).to_numpy().reshape(-1, width))
+            for step in steps:
+                absent = np.flatnonzero(missing[:, step["target"]])
+                terms = values[absent] * step["slopes"]
+                terms[:, 0] += step["intercept"]
+                # Summing in column order gives equal rows exactly equal values in any batch.
+                values[absent, step["target"]] = terms.cumsum(axis=1)[:, -1]
+            offsets = width * np.append(0, np.cumsum(value_lists.is_valid().to_numpy(zero_copy_only=False)))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), values.ravel())
+
+        return regressed(given)

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from bidsift.operators import category_imputation
-from tests.support import frame, plan_of
+from bidsift.operators.imputation import RegressionImputer
+from tests.support import by_id, frame, plan_of
 
 
 def test_pairs_are_counted_exactly_without_a_row_for_each(spark):
@@ -17,3 +19,22 @@ def test_pairs_are_counted_exactly_without_a_row_for_each(spark):
     pairs = ((target, cells[target], clue) for cells in cell_lists for target in (0, 1) for clue in cells)
     assert "Generate" not in plan_of(counts)
     assert {row[:3]: row.n_pair for row in counts.collect()} == Counter(pair for pair in pairs if None not in pair)
+
+
+def test_rough_scores_lose_neither_a_narrow_winner_nor_the_order_of_ties():
+    sizes = {"0:a": 10**9 + 1, "0:b": 10**9, "0:c": 10**9}
+    pairs = [(level, clue, size, 0.5) for level, size in sizes.items() for clue in (level, "1:common")]
+    pairs += [(level, "2:rare", 10**6, 0.001) for level in ("0:b", "0:c")]
+    table = pa.table(list(map(list, zip(*pairs))), ["level", "clue", "n_pair", "clue_share"])
+    voters = category_imputation._voters(table.sort_by("clue"))
+
+    common, rare, unseen = range(3)
+    _, codes = category_imputation._vote(voters, np.array([[common, unseen], [common, rare], [unseen, unseen]]))
+    assert voters.levels.take(codes).to_pylist() == ["0:a", "0:c", "0:a"]
+
+
+def test_numbers_are_filled_without_interpreting_every_step_for_every_row(spark):
+    rows = spark.range(6).selectExpr("id", "id AS x", "if(id = 4, NULL, 2 * id) AS y")
+    filled = RegressionImputer.fit(rows, ["x", "y"]).transform(rows)
+    assert "lambdafunction" not in plan_of(filled)
+    np.testing.assert_allclose(by_id(filled, "y"), range(0, 12, 2))
