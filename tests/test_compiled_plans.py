@@ -26,3 +26,8 @@ def test_levels_find_their_slots_without_an_interpreted_lambda(rows, vectorizer)
     listed = vectorizer.encoder.long_form(rows, ["id"])
     assert "lambdafunction" not in plan_of(listed)
     assert sorted(listed.where("id IN (2, 7)").collect()) == [(2, "colour=c2", 1), (2, "size", 2), (7, "size", 1)]
+
+
+def test_vectors_are_built_without_an_interpreted_lambda_or_a_copy_of_each_row(rows, vectorizer):
+    plan = plan_of(vectorizer.transform(rows, ["id"]))
+    assert "lambdafunction" not in plan and "Generate" not in plan
