@@ -1,17 +1,15 @@
 """Label repair and encoder statistics that follow a stream of labelled requests."""
 
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from bidsift.functions.sql import double, named, with_columns
+from bidsift.operators.batches import gathered
 from bidsift.operators.encoders import ENCODED_COLUMNS, m_estimate
 from bidsift.operators.enrichment import with_encoder_levels
 from bidsift.operators.labels import IDENTIFIED_USER, IS_IDENTIFIED, USER, code_list, labelled_rows
@@ -60,9 +58,10 @@ def _add_up_levels(changes: DataFrame) -> DataFrame:
 class EncoderStats:
     """Keeps the level counts of the count and target encoders, under repaired labels.
 
-    A user's first positive request also turns their earlier ones positive. So the state store keeps each
-    user's level counts while they are negative, and only a mark once they are positive. A batch touches
-    the state of its own users and no other.
+    A user's first positive request also turns their other ones positive. So every request is counted under
+    its own label at once, and the negative ones are joined, as a stream, to the users who turn positive.
+    That yields each of them once, whichever came first. The state store keeps their levels and a mark per
+    positive user. A batch touches the state of its own users and no other.
     """
 
     INPUT_COLUMNS = (USER, "bidrequestip", "usercity", "userzipcode", "url", "is_hcp")
@@ -74,21 +73,21 @@ class EncoderStats:
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         """Return the job for a stream of labelled requests."""
         rows = with_columns(with_encoder_levels(labelled_rows(requests)), owner=IDENTIFIED_USER)
-        counts = unpivot_levels(rows, ENCODED_COLUMNS, ["owner", "is_hcp"]).mapInArrow(
-            _count_in_task, "owner string, lane int, column_name string, level string, n_rows long, n_positive long"
-        )
-        changes = counts.groupBy("owner", "lane").applyInPandasWithState(
-            _settle,
-            outputStructType="column_name string, level string, n_rows long, n_positive long",
-            stateStructType="is_positive boolean, columns array<string>, levels array<string>, counts array<long>",
-            outputMode="update",
-            timeoutConf="NoTimeout",
-        )
+        levels = named(**{column: f"CAST({column} AS STRING)" for column in ENCODED_COLUMNS})
+        counted = rows.select(*levels, *named(n_rows="1L", n_positive="if(owner IS NULL OR is_hcp = 1, is_hcp, 0)"))
+
+        fields = ", ".join(f"{column}: string" for column in ENCODED_COLUMNS)
+        negatives = rows.where("owner IS NOT NULL AND is_hcp <> 1").select("owner", *levels)
+        pending = negatives.mapInArrow(_list_by_owner, f"owner string, requests array<struct<{fields}, n: long>>")
+        positives = rows.where("owner IS NOT NULL AND is_hcp = 1").select("owner")
+        turned = pending.join(positives.mapInArrow(_distinct_owners, "owner string").dropDuplicates(), "owner")
+        repaired = turned.selectExpr("inline(requests)").selectExpr(*ENCODED_COLUMNS, "0L AS n_rows", "n AS n_positive")
+        changes = unpivot_levels(counted.unionByName(repaired), ENCODED_COLUMNS, ["n_rows", "n_positive"])
 
         def store(batch: DataFrame, number: int) -> None:
             self.levels.write_stateful(_add_up_levels(batch), number)
 
-        return for_each_update(changes, self.path, store)
+        return for_each_update(changes, self.path, store).outputMode("append")
 
     def read(self, m: float = 1.0) -> DataFrame:
         """Read each level's `n_rows`, `n_positive` and `m_estimate` as they stand."""
@@ -97,48 +96,20 @@ class EncoderStats:
         return with_columns(levels, m_estimate=m_estimate("n_positive", "n_rows", double(prior), m))
 
 
-def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count levels before the shuffle, so that a busy user sends counts and not requests.
+def _distinct_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle, so that a busy user's requests do not all travel to one task."""
+    for batch in gathered(batches):
+        yield pa.record_batch({"owner": pc.unique(batch["owner"])})
 
-    The label is already final for anonymous requests, and for users with a positive request at hand.
-    Their counts have no owner and travel in the task's own lane; such a user sends just one row without
-    a column.
-    """
-    for batch in batches:
-        positives = pc.unique(batch["owner"].filter(pc.equal(batch["is_hcp"], 1))).drop_null()
-        is_positive = pc.is_in(batch["owner"], positives)
-        owners = pc.if_else(is_positive, None, batch["owner"])
-        lanes = pc.if_else(owners.is_null(), TaskContext.get().partitionId(), 0).cast(pa.int32())
-        keys = {"owner": owners, "lane": lanes, "column_name": batch["column_name"], "level": batch["level"]}
-        rows = pa.table(keys | {"is_h": pc.if_else(is_positive, 1, batch["is_hcp"])})
-        counts = rows.group_by(list(keys), use_threads=False).aggregate([("is_h", "count"), ("is_h", "sum")])
-        counts = counts.rename_columns({"is_h_count": "n_rows", "is_h_sum": "n_positive"})
-        marks = pa.table({"owner": positives, "lane": pa.repeat(pa.scalar(0, pa.int32()), len(positives))})
-        yield from pa.concat_tables([counts, marks], promote_options="default").to_batches()
-
-
-def _settle(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Yield what one owner's new counts change in the statistics."""
-    columns = ["column_name", "level", "n_rows", "n_positive"]
-    if key[0] is None:
-        yield from (part[columns] for part in parts)
-        return
-
-    is_positive, names, levels, counts = state.getOption or (False, [], [], [])
-    pending, arrived = Counter(dict(zip(zip(names, levels), counts))), Counter()
-    for part in parts:
-        for name, level, n_rows in zip(part["column_name"], part["level"], part["n_rows"]):
-            if name is None:
-                is_positive = True
-            else:
-                arrived[name, level] += int(n_rows)
-    pending.update(arrived)
-
-    if is_positive:
-        changes = [(*pair, arrived[pair], n_rows) for pair, n_rows in pending.items()]
-        pending.clear()
-    else:
-        changes = [(*pair, n_rows, 0) for pair, n_rows in arrived.items()]
-    state.update((is_positive, [name for name, _ in pending], [level for _, level in pending], list(pending.values())))
-    if changes:
-        yield pd.DataFrame(changes, columns=columns)
+
+def _list_by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count requests by their levels before the shuffle, so that a busy user sends one list of counts."""
+    for batch in gathered(batches):
+        owners = pc.dictionary_encode(batch["owner"])
+        rows = pa.table(batch.drop_columns("owner").append_column("owner", owners.indices))
+        counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")]).sort_by("owner")
+        offsets = np.searchsorted(counts["owner"].to_numpy(), np.arange(len(owners.dictionary) + 1))
+        fields = [counts[name].combine_chunks() for name in (*ENCODED_COLUMNS, "count_all")]
+        entries = pa.StructArray.from_arrays(fields, [*ENCODED_COLUMNS, "n"])
+        requests = pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+        yield pa.record_batch({"owner": owners.dictionary, "requests": requests})

@@ -57,6 +57,21 @@ def test_encoder_statistics(spark, odd_dir, tmp_path):
     assert_equals_sql(job.read(), streams_sql.STREAM_ENCODER_STATS, odd_dir)
 
 
+def test_a_user_s_requests_turn_positive_once_without_a_python_call_per_user(spark, tmp_path, capsys):
+    job, landing = EncoderStats(spark, f"{tmp_path}/job"), tmp_path / "landing"
+    landing.mkdir()
+    for number, labels in enumerate([[0, 0, 0], [1, 0, 0], [0, 1, 0]]):
+        columns = {"userplatformuid": list("aab"), "usercity": list("xxy"), "is_hcp": pa.array(labels, pa.int32())}
+        pq.write_table(pa.table(columns), landing / f"{number}.parquet")
+    stream = job.writer(watch_folder(spark, str(landing), schemas.BID_REQUESTS, 1)).trigger(availableNow=True).start()
+    stream.awaitTermination()
+    stream.explain()
+
+    assert "InPandas" not in capsys.readouterr().out
+    cities = job.read().where("column_name = 'usercity'").select("level", "n_rows", "n_positive")
+    assert sorted(cities.collect()) == [("x", 6, 6), ("y", 3, 0)]
+
+
 def test_model_accuracy(spark, odd_dir, tmp_path):
     job, audit = ModelAccuracy(spark, f"{tmp_path}/job"), read_table(spark, odd_dir, "audit_requests")
     run_with_a_crash(spark, odd_dir, "hcp_scores", tmp_path, lambda stream: job.writer(stream, audit))
