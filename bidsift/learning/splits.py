@@ -7,6 +7,7 @@ shuffled by node, so only the winning splits reach the caller.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -25,6 +26,9 @@ BINS = 16
 # A smaller share of a node's weight is rounding noise.
 _NOISE = 1e-9
 _MERGED_AT_ONCE = 16
+# A feature that this share of the rows fills is held as a column, so that only nodes that draw it read it.
+_COMMON_SHARE = 1 / 8
+_SIFTED_AT_ONCE = 2**12
 _DRAW_BITS = 12
 _POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(count) for count in range(8)])
 _POISSON_DRAWS = np.searchsorted(_POISSON_SHARES, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
@@ -89,33 +93,83 @@ def best_splits(binned: DataFrame, levels: Mapping[int, Level], n_tasks: int) ->
     return splits.sort_by([("tree", "ascending"), ("node", "ascending")]).to_pylist()
 
 
+class _Keys:
+    """The entries of some rows as keys, each of which stands for a cell and a class."""
+
+    def __init__(self, offsets: np.ndarray, cells: np.ndarray, labels: np.ndarray, n_classes: int):
+        self._offsets, self._cells, self._labels, self._n_classes = offsets, cells, labels, n_classes
+
+    def of_rows(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the offsets and all keys of the given rows."""
+        return unpack(self._lists.take(own), np.int32)
+
+    def count_drawn(self, own: np.ndarray, is_drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the distinct keys that the given rows have in the marked features, and their counts."""
+        (common, columns, rare_lists), n_classes = self._by_frequency, self._n_classes
+        per_feature, drawn, sifted = BINS * n_classes, np.flatnonzero(is_drawn[common]), []
+        counts = np.zeros((len(drawn), per_feature), int)
+        for place, column in enumerate(drawn):
+            counts[place] = np.bincount(columns[column].take(own), minlength=per_feature + n_classes)[n_classes:]
+        places, codes = counts.nonzero()
+
+        for start in range(0, len(own), _SIFTED_AT_ONCE):
+            _, keys = unpack(rare_lists.take(own[start : start + _SIFTED_AT_ONCE]), np.int32)
+            sifted.append(keys.compress(is_drawn.take(keys // per_feature)))
+        rare_keys, rare_counts = add_up(np.concatenate(sifted))
+        keys = np.concatenate([common[drawn[places]] * per_feature + codes, rare_keys], dtype=np.int32)
+        return keys, np.concatenate([counts[places, codes], rare_counts])
+
+    @cached_property
+    def _lists(self) -> pa.Array:
+        return self._listed(self._offsets, self._cells)
+
+    @cached_property
+    def _by_frequency(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The common features, a column of bin and class for each, and every row's keys in the other features."""
+        n_rows, features = len(self._labels), (self._cells // BINS).astype(np.intp)
+        is_common = np.bincount(features) >= _COMMON_SHARE * n_rows
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common.take(features))
+        # Bins count from 1 here. The first column takes all rare features and is dropped.
+        columns = np.zeros((1 + len(common), n_rows), np.min_scalar_type((BINS + 1) * self._n_classes))
+        places = (is_common.cumsum() * is_common * n_rows).take(features)
+        places += np.repeat(np.arange(n_rows, dtype=np.int32), np.diff(self._offsets))
+        columns.ravel()[places] = (self._cells & BINS - 1).astype(columns.dtype) + 1
+        columns = columns[1:] * self._n_classes + self._labels.astype(columns.dtype)
+        return common, columns, self._listed(np.searchsorted(rare, self._offsets), self._cells.take(rare))
+
+    def _listed(self, offsets: np.ndarray, cells: np.ndarray) -> pa.Array:
+        return pack(offsets, cells * self._n_classes + np.repeat(self._labels, np.diff(offsets)))
+
+
 def _histograms(rows: pa.RecordBatch, level: Level) -> Iterator[pa.RecordBatch]:
     """Sum the rows of every open node by key, which stands for a cell and a class."""
     nodes, n_classes = Nodes(*level.nodes), level.n_classes
     labels, draws = rows["label"].to_numpy(), rows["draw"].to_numpy().view(np.uint64)
     offsets, cells = unpack(rows["cells"], np.int32)
     reached = descend(nodes, offsets, cells // BINS, (cells & BINS - 1).astype(np.uint8) + 1)
-    key_lists = pack(offsets, cells * n_classes + np.repeat(labels, np.diff(offsets)))
+    entries = _Keys(offsets, cells, labels, n_classes)
 
     for search in map(Search._make, level.searches):
         node_of = reached[search.place] - nodes.roots[search.place]
-        members = np.argsort(node_of.astype(np.min_scalar_type(node_of.max())), kind="stable")
+        node_of, members = node_of.astype(np.min_scalar_type(node_of.max())), np.arange(len(labels))
         if search.seed is not None:
-            members = np.repeat(members, _bootstrap(draws, search.seed)[members])
+            members = np.repeat(members, _bootstrap(draws, search.seed))
+        members = members.take(np.argsort(node_of.take(members), kind="stable"))
         weights = _boosting_weights(search, level.outputs, reached, labels) if search.earlier else None
-        starts, stops = (np.searchsorted(node_of[members], search.open_nodes, side) for side in ("left", "right"))
+        starts, stops = np.searchsorted(node_of.take(members), np.add.outer([0, 1], search.open_nodes))
 
         found = []
         for node, start, stop in zip(search.open_nodes, starts, stops):
             if start < stop:
                 own = members[start:stop]
-                own_offsets, keys = unpack(key_lists.take(own), np.int32)
-                if search.feature_share < 1:
-                    keys = keys.compress(_drawn_features(search, node, level.width).take(keys // (BINS * n_classes)))
                 of_rows = None if weights is None else weights[own]
-                of_keys = None if weights is None else np.repeat(of_rows, np.diff(own_offsets))
-                totals = np.bincount(*_class_sums(labels[own], of_rows, search.sides, n_classes), n_classes)
-                keys, sums = _class_sums(keys, of_keys, search.sides, n_classes)
+                totals = np.bincount(*_class_sums(labels.take(own), of_rows, search.sides, n_classes), n_classes)
+                if search.feature_share < 1:
+                    keys, sums = entries.count_drawn(own, _drawn_features(search, node, level.width))
+                else:
+                    own_offsets, keys = entries.of_rows(own)
+                    of_keys = None if weights is None else np.repeat(of_rows, np.diff(own_offsets))
+                    keys, sums = _class_sums(keys, of_keys, search.sides, n_classes)
                 arrays = {"totals": totals, "keys": keys, "sums": sums.astype(float)}
                 found.append({"tree": search.tree, "node": node} | {name: a.tobytes() for name, a in arrays.items()})
         if found:

@@ -1,11 +1,13 @@
 """Trees on sparse vectors, against MLlib's dense ones and under different partitioning."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
+from bidsift.learning import splits
 from bidsift.learning.families import Candidate, fit_candidates, fit_mllib
 from bidsift.learning.training_set import Budget, TrainingSet
 from bidsift.learning.vectors import VECTOR, sparse_vector
@@ -59,3 +61,18 @@ def test_a_tree_costs_the_filled_slots_and_not_the_vocabulary(spark):
     data = TrainingSet(rows, np.full(2, n_rows / 2), width)
     (tree,) = fit_candidates([(Candidate.original("tree"), data)], BUDGET)
     assert tree.score(rows, "s").where("s[label] <> 1").isEmpty()
+
+
+@pytest.mark.parametrize("n_classes", [2, 30])
+def test_a_forest_s_node_counts_its_drawn_features_without_sifting_the_common_ones(monkeypatch, n_classes):
+    draw, n_sifted, unpack = np.random.default_rng(6), [], splits.unpack
+    rows, features = np.nonzero(draw.random((500, 60)) < np.repeat([1, 0.5, 0.02], 20))
+    cells = (features * splits.BINS + draw.integers(splits.BINS, size=len(rows))).astype(np.int32)
+    labels, own = draw.integers(n_classes, size=500, dtype=np.int32), draw.integers(500, size=5_000)
+    is_drawn = np.arange(60) % 3 == 0
+    monkeypatch.setattr(splits, "unpack", lambda *given: n_sifted.append(len(unpack(*given)[1])) or unpack(*given))
+
+    entries = splits._Keys(np.searchsorted(rows, np.arange(501)), cells, labels, n_classes)
+    drawn = (cell * n_classes + labels[row] for row in own for cell in cells[(rows == row) & is_drawn[features]])
+    assert sorted(zip(*entries.count_drawn(own, is_drawn))) == sorted(Counter(drawn).items())
+    assert sum(n_sifted) == np.bincount(rows[features >= 40], minlength=500)[own].sum()
