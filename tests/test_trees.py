@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
-from bidsift.learning import splits
+from bidsift.learning import splits, trees
 from bidsift.learning.families import Candidate, fit_candidates, fit_mllib
 from bidsift.learning.training_set import Budget, TrainingSet
 from bidsift.learning.vectors import VECTOR, sparse_vector
@@ -76,3 +76,25 @@ def test_a_forest_s_node_counts_its_drawn_features_without_sifting_the_common_on
     drawn = (cell * n_classes + labels[row] for row in own for cell in cells[(rows == row) & is_drawn[features]])
     assert sorted(zip(*entries.count_drawn(own, is_drawn))) == sorted(Counter(drawn).items())
     assert sum(n_sifted) == np.bincount(rows[features >= 40], minlength=500)[own].sum()
+
+
+@pytest.mark.parametrize(
+    ("family", "name", "values"),
+    [
+        ("tree", "minInstancesPerNode", (5, 90)),
+        ("forest", "minInstancesPerNode", (5, 200)),
+        ("boosting", "stepSize", (0.1, 0.5)),
+    ],
+)
+def test_settings_count_the_nodes_that_they_share_once_and_keep_their_own_splits(
+    spark, monkeypatch, family, name, values
+):
+    data, passes = noisy_set(spark, 2), []
+    jobs = [(Candidate(family, 0, (("maxDepth", 2), (name, value))), data) for value in values]
+    alone = [scores(fit_candidates([job], BUDGET)[0], data) for job in jobs]
+    monkeypatch.setattr(trees, "best_splits", lambda *given: passes.append(given[1]) or splits.best_splits(*given))
+
+    np.testing.assert_array_equal([scores(model, data) for model in fit_candidates(jobs, BUDGET)], alone)
+    assert not np.array_equal(*alone)
+    assert len(passes[0][0].searches) == (BUDGET.forest_trees if family == "forest" else 1)
+    assert family != "boosting" or len(passes[2][0].searches) == 1
