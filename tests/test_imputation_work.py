@@ -1,12 +1,15 @@
 """The imputers' bulk arithmetic, against plain counting and summing."""
 
 from collections import Counter
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from bidsift.operators import category_imputation
 from bidsift.operators.imputation import RegressionImputer
+from bidsift.operators.levels import LevelStats
 from tests.support import by_id, frame, plan_of
 
 
@@ -38,3 +41,24 @@ def test_numbers_are_filled_without_interpreting_every_step_for_every_row(spark)
     filled = RegressionImputer.fit(rows, ["x", "y"]).transform(rows)
     assert "lambdafunction" not in plan_of(filled)
     np.testing.assert_allclose(by_id(filled, "y"), range(0, 12, 2))
+
+
+def test_complete_rows_reach_the_imputers_as_empty_lists_and_not_as_runs_of_nulls(spark, monkeypatch):
+    def refusing_nulls(code):
+        @wraps(code)
+        def checked(*columns):
+            if any(column.null_count for column in columns):
+                raise ValueError("A null list was handed to Arrow")
+            return code(*columns)
+
+        return checked
+
+    arrow_udf = F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda code: arrow_udf(kind)(refusing_nulls(code)))
+    rows = spark.range(0, 8, 1, 2).selectExpr(
+        "id", "id % 2 AS x", "if(id = 5, NULL, 2 * x) AS y", "if(id = 7, NULL, string(x)) AS colour"
+    )
+    categories = category_imputation.CategoryImputer.fit(rows, LevelStats.fit(rows, ["colour"]), ["colour", "x"])
+    filled = RegressionImputer.fit(rows, ["x", "y"]).transform(categories.transform(rows))
+    assert by_id(filled, "colour") == ["0", "1"] * 4
+    np.testing.assert_allclose(by_id(filled, "y"), [0, 2] * 4, atol=1e-12)
