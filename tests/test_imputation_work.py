@@ -62,3 +62,20 @@ def test_complete_rows_reach_the_imputers_as_empty_lists_and_not_as_runs_of_null
     filled = RegressionImputer.fit(rows, ["x", "y"]).transform(categories.transform(rows))
     assert by_id(filled, "colour") == ["0", "1"] * 4
     np.testing.assert_allclose(by_id(filled, "y"), [0, 2] * 4, atol=1e-12)
+
+
+def test_pairs_of_plain_values_are_those_of_the_text_cells_without_text_for_each_row(spark):
+    rows = spark.range(0, 200, 1, 2).selectExpr(
+        "if(id % 7 = 0, NULL, repeat('é', int(id % 3))) AS colour",
+        "if(id % 11 = 0, NULL, id % 2 = 0) AS flag",
+        "if(id % 13 = 0, NULL, id % 9 - 4.5D) AS size",
+        "CAST(NULL AS INT) AS unknown",
+    )
+    modes = {"colour": "é", "flag": "true"}
+    imputer = category_imputation.CategoryImputer(modes, ["size", "unknown"], list(modes))
+    plain, text = (
+        category_imputation._pair_counts(rows.selectExpr(f"{cells} AS _cells", f"{imputer._gaps} AS _gaps"))
+        for cells in (imputer._plain_cells, imputer._cells)
+    )
+    assert "concat" not in plan_of(plain)
+    assert sorted(plain.collect()) == sorted(text.collect())
