@@ -1,6 +1,7 @@
 """What a pass of the margin models carries."""
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def test_scoring_tasks_do_not_each_carry_the_weights(spark, monkeypatch):
 
     np.testing.assert_allclose(by_id(model.score(rows, "s"), "s"), features @ model.weights.T + model.intercepts)
     assert len(cloudpickle.dumps(functions)) < model.weights.nbytes / 10
+
+
+@pytest.mark.parametrize(("n_classes", "families"), [(2, ["ridge", "svm"]), (3, ["svm"])])
+def test_a_few_margins_need_no_dense_blocks_to_reach_the_same_weights(spark, monkeypatch, n_classes, families):
+    draw = np.random.default_rng(8)
+    labels = draw.integers(n_classes, size=200)
+    features = (draw.random((200, 3)) + labels[:, None]) * (draw.random((200, 3)) < 0.4)
+    data = small_training_set(spark, features, labels, n_classes)
+
+    def weights(name, value):
+        with monkeypatch.context() as patch:
+            patch.setattr(margins, name, value)
+            models = fit_candidates([(Candidate.original(family), data) for family in families], Budget(4))
+        return [np.column_stack([model.weights, model.intercepts]) for model in models]
+
+    np.testing.assert_allclose(weights("_dense_blocks", None), weights("_FEW_MARGINS", 0), atol=1e-10)
