@@ -1,13 +1,15 @@
-"""Gaussian naive Bayes from the filled slots alone, against MLlib's scores from all slots."""
+"""Naive Bayes from the filled slots alone, against MLlib's scores from all slots."""
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import NaiveBayes
 
 from bidsift.learning.classifiers import Classifier, Mllib
 from bidsift.learning.families import Candidate, fit_candidates, fit_mllib
+from bidsift.learning.model_set import score_vectors
 from bidsift.learning.training_set import Budget
 from bidsift.learning.vectors import VECTOR
-from tests.support import by_id
+from tests.support import by_id, plan_of
 from tests.test_learning import small_training_set
 
 
@@ -23,3 +25,18 @@ def test_a_stored_gaussian_model_scores_sparse_rows_as_mllib_scores_dense_ones(s
     dense = fit_mllib(NaiveBayes, data.rows, data.class_sizes, VECTOR, modelType="gaussian")
     assert not isinstance(sparse, Mllib)
     np.testing.assert_allclose(*(by_id(model.score(data.rows, "s"), "s") for model in (sparse, dense)), atol=1e-9)
+
+
+@pytest.mark.parametrize("form", ["multinomial", "complement"])
+def test_counting_models_give_mllib_s_scores_in_the_one_pass_of_all_members(spark, form):
+    draw = np.random.default_rng(9)
+    labels = draw.choice([0, 1, 3], 120, p=[0.6, 0.3, 0.1])
+    features = draw.random((120, 4)) * (draw.random((120, 4)) < 0.5) + np.eye(4)[labels]
+    data = small_training_set(spark, features, labels, 4)
+    members = [Candidate.original("logistic"), Candidate("bayes", 1, (("modelType", form),))]
+    fitted = fit_candidates([(member, data) for member in members], Budget(max_iterations=2))
+
+    scored = score_vectors(data.rows, dict(zip(("logistic", "s"), fitted)))
+    mllib = fit_mllib(NaiveBayes, data.rows, data.class_sizes, VECTOR, modelType=form)
+    assert plan_of(scored).count("ArrowEvalPython") == 1 and "UDF(" not in plan_of(scored)
+    np.testing.assert_allclose(by_id(scored, "s"), by_id(mllib.score(data.rows, "s"), "s"), atol=1e-12)
