@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
 from bidsift.learning import splits, trees
+from bidsift.learning.experiment import Experiment, ModelSettings
 from bidsift.learning.families import Candidate, fit_candidates, fit_mllib
+from bidsift.learning.tasks import HCP
 from bidsift.learning.training_set import Budget, TrainingSet
 from bidsift.learning.vectors import VECTOR, sparse_vector
 from tests.support import by_id
@@ -98,3 +100,20 @@ def test_settings_count_the_nodes_that_they_share_once_and_keep_their_own_splits
     assert not np.array_equal(*alone)
     assert len(passes[0][0].searches) == (BUDGET.forest_trees if family == "forest" else 1)
     assert family != "boosting" or len(passes[2][0].searches) == 1
+
+
+def test_fitting_ahead_grows_the_trees_of_the_folds_and_the_final_one_in_the_same_passes(spark, monkeypatch):
+    rows = spark.range(0, 120, 1, 1).selectExpr(
+        "id",
+        "int(id < 60) AS cv_fold",
+        "string(id % 2) AS target",
+        "string(id % 2) AS colour",
+        "array(struct(0L AS term_rank, 1D AS weight)) AS terms",
+    )
+    members, passes = {"tree": Candidate.original("tree")}, []
+    monkeypatch.setattr(trees, "best_splits", lambda *given: passes.append(len(given[1])) or splits.best_splits(*given))
+    with Experiment(rows, HCP, 1, ModelSettings(["colour"], folds=2)) as experiment:
+        experiment.fit_ahead(members.values())
+        assert experiment.out_of_fold(members).where("tree[label] = 1").count() == 120
+        assert experiment.refit(members).n_fitted == 120
+    assert passes == [3]
