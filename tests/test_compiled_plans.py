@@ -1,8 +1,14 @@
 """The work per row must run as compiled code."""
 
+import re
+
 import pytest
 
+from bidsift.learning.tasks import FEATURES
 from bidsift.learning.vectors import Vectorizer
+from bidsift.operators.features import FeatureSettings, FeatureState
+from bidsift.queries.common import agent_rules, enriched, repaired_requests
+from bidsift.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -31,3 +37,22 @@ def test_levels_find_their_slots_without_an_interpreted_lambda(rows, vectorizer)
 def test_vectors_are_built_without_an_interpreted_lambda_or_a_copy_of_each_row(rows, vectorizer):
     plan = plan_of(vectorizer.transform(rows, ["id"]))
     assert "lambdafunction" not in plan and "Generate" not in plan
+
+
+@pytest.fixture(scope="module")
+def featurized(spark, odd_dir):
+    session = spark.newSession()
+    labelled = enriched(session, odd_dir, repaired_requests(session, odd_dir))
+    state = FeatureState.fit(labelled, agent_rules(session, odd_dir), FeatureSettings())
+    features = state.featurize(read_table(session, odd_dir, "scoring_requests"))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return features
+
+
+def longest_method(table, capsys):
+    table.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_raw_requests_get_their_model_features_in_methods_that_the_jvm_compiles(featurized, capsys):
+    assert longest_method(featurized.select("id", *FEATURES, "terms"), capsys) <= 8_000
