@@ -56,3 +56,7 @@ def longest_method(table, capsys):
 
 def test_raw_requests_get_their_model_features_in_methods_that_the_jvm_compiles(featurized, capsys):
     assert longest_method(featurized.select("id", *FEATURES, "terms"), capsys) <= 8_000
+
+
+def test_the_full_feature_table_is_built_in_methods_that_the_jvm_compiles(featurized, capsys):
+    assert longest_method(featurized.select("*"), capsys) <= 8_000
